@@ -1,0 +1,70 @@
+"""One place to get any feed, or any table of the star schema built from the feeds."""
+
+from collections.abc import Callable
+from functools import cached_property
+
+from pyspark.sql import Column, DataFrame, SparkSession
+
+from panelspark.operators.joins import keep_keys
+from panelspark.plans import dimensions, facts
+from panelspark.sources.feeds import CASES, LOCATIONS, POLICY, POPULATION, VACCINATION_TOTALS, Feed
+
+_SHORT_CODE_COLUMNS = {CASES.name: "country_code", VACCINATION_TOTALS.name: "location_key"}
+
+
+class Panel:
+    """The star schema as lazy plans over a set of feeds. A feed is opened only when a table needs it."""
+
+    def __init__(self, read: Callable[[Feed], DataFrame]) -> None:
+        self._read = read
+        self._opened: dict[tuple[str, ...], DataFrame] = {}
+
+    @classmethod
+    def from_folder(cls, spark: SparkSession, data_dir: str) -> "Panel":
+        """The panel over the feeds in a data folder."""
+        return cls(lambda feed: feed.read(spark, data_dir))
+
+    def feed(self, feed: Feed) -> DataFrame:
+        """A feed's rows as published."""
+        key = (feed.name, *feed.columns)
+        if key not in self._opened:
+            self._opened[key] = self._read(feed)
+        return self._opened[key]
+
+    def only(self, countries: Column) -> "Panel":
+        """The panel whose case and vaccination feeds hold just the locations that meet a condition.
+
+        Spark cannot push a filter on names or long codes below the windows, so this narrows the feeds instead.
+        """
+
+        def read(feed: Feed) -> DataFrame:
+            code = _SHORT_CODE_COLUMNS.get(feed.name)
+            rows = self.feed(feed)
+            return keep_keys(rows, code, self.location.where(countries).select("alpha_2")) if code else rows
+
+        return Panel(read)
+
+    @cached_property
+    def location(self) -> DataFrame:
+        """See `dimensions.location_dim`."""
+        return dimensions.location_dim(self.feed(LOCATIONS))
+
+    @cached_property
+    def population(self) -> DataFrame:
+        """See `dimensions.population_by_year`."""
+        return dimensions.population_by_year(self.feed(POPULATION))
+
+    @cached_property
+    def case_fact(self) -> DataFrame:
+        """See `facts.case_fact`."""
+        return facts.case_fact(self.feed(CASES), self.location, self.population)
+
+    @cached_property
+    def vaccinations(self) -> DataFrame:
+        """See `facts.vaccination_table`."""
+        return facts.vaccination_table(self.feed(VACCINATION_TOTALS), self.location, self.population)
+
+    @cached_property
+    def policy(self) -> DataFrame:
+        """See `facts.policy_table`."""
+        return facts.policy_table(self.feed(POLICY))
