@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from panelspark.functions.columns import ColumnOrName, as_column
 
+BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+
 # One field as RFC 4180 defines it. Possessive quantifiers keep long fields from overflowing the regex stack.
 _CSV_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
 
@@ -28,7 +30,7 @@ def ascii_lower(text: ColumnOrName) -> Column:
 def without_byte_order_mark(text: ColumnOrName) -> Column:
     """The text without a leading byte order mark."""
     text = as_column(text)
-    return F.when(text.startswith("﻿"), F.substr(text, F.lit(2))).otherwise(text)
+    return F.when(text.startswith(BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
 
 
 def parse_iso_date(text: ColumnOrName) -> Column:
