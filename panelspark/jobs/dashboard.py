@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from panelspark.jobs.warehouse import export_cases_extract, export_vaccinations_extract
 from panelspark.plans import charts, maps
 from panelspark.plans.map_classes import CASE_MAPS, DEATH_MAPS
-from panelspark.plans.panel import Panel
+from panelspark.panel import open_panel
 from panelspark.sources.feeds import CASES
 from panelspark.sources.target import Target, save
 
@@ -23,7 +23,7 @@ def map_frames_cases(spark: SparkSession, data_dir: str, target: str | None = No
 
 def map_frames_deaths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class every country and day for the three animated maps of deaths."""
-    return maps.frames(Panel.from_folder(spark, data_dir).case_fact, "date_reported", DEATH_MAPS)
+    return maps.frames(open_panel(spark, data_dir).case_fact, "date_reported", DEATH_MAPS)
 
 
 def map_frames_vaccinations(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -35,17 +35,17 @@ def map_legend_counts(spark: SparkSession, data_dir: str, measure: str = "new_de
     """The legend of a map of cases or deaths: each class's order, colour and number of countries on each day."""
     # Daily counts are never negative once cleaned, so only the other measures need a class below the first edge.
     underflow = not measure.startswith("new_")
-    return maps.legend_counts(Panel.from_folder(spark, data_dir).case_fact, "date_reported", measure, underflow)
+    return maps.legend_counts(open_panel(spark, data_dir).case_fact, "date_reported", measure, underflow)
 
 
 def approx_rate_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate yearly deciles of the six mapped measures of cases and deaths, for choosing class edges."""
-    return maps.yearly_deciles(Panel.from_folder(spark, data_dir).case_fact, "date_reported", CASE_MAPS + DEATH_MAPS)
+    return maps.yearly_deciles(open_panel(spark, data_dir).case_fact, "date_reported", CASE_MAPS + DEATH_MAPS)
 
 
 def country_name_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sorted names that the dashboard offers for selection."""
-    panel = Panel.from_folder(spark, data_dir)
+    panel = open_panel(spark, data_dir)
     return charts.country_names(panel.feed(CASES), panel.location)
 
 
@@ -53,8 +53,8 @@ def line_chart_series(
     spark: SparkSession, data_dir: str, names: Sequence[str] = DEFAULT_NAMES, measure: str = DEFAULT_MEASURE
 ) -> DataFrame:
     """One measure's series for the countries of up to five names, with the ranges of both axes."""
-    panel = Panel.from_folder(spark, data_dir)
-    chosen = panel.only(F.col("country").isin(list(names)))
+    panel = open_panel(spark, data_dir)
+    chosen = panel.narrowed(F.col("country").isin(list(names)))
     return charts.line_series(chosen.case_fact, charts.date_axis(panel.feed(CASES)), names, measure)
 
 
@@ -67,7 +67,7 @@ def line_chart_frames(
     stride: int = 1,
 ) -> DataFrame:
     """Write the points of every frame of the animated line chart, paced by the first code, and summarize them."""
-    chosen = Panel.from_folder(spark, data_dir).only(F.col("alpha_3").isin(list(codes)))
+    chosen = open_panel(spark, data_dir).narrowed(F.col("alpha_3").isin(list(codes)))
     points = charts.frame_points(chosen.case_fact, codes, measure, paced_by=codes[0], stride=stride)
     return charts.frame_summary(save(points, Target(spark, target).production("line_chart_points")))
 
@@ -76,6 +76,6 @@ def vaccination_impact_panel(
     spark: SparkSession, data_dir: str, codes: Sequence[str] = charts.FEATURED_COUNTRIES
 ) -> DataFrame:
     """New deaths, total doses and new cases of a few countries on one date axis, for the three-panel chart."""
-    panel = Panel.from_folder(spark, data_dir)
-    chosen = panel.only(F.col("alpha_3").isin(list(codes)))
-    return charts.impact_panel(chosen.case_fact, chosen.vaccinations, charts.date_axis(panel.feed(CASES)), codes)
+    panel = open_panel(spark, data_dir)
+    chosen = panel.narrowed(F.col("alpha_3").isin(list(codes)))
+    return charts.impact_panel(chosen.case_fact, chosen.doses, charts.date_axis(panel.feed(CASES)), codes)

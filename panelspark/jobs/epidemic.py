@@ -4,25 +4,25 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelspark.plans import outbreaks, star, trends
 from panelspark.plans.dimensions import time_dim
-from panelspark.plans.panel import Panel
+from panelspark.panel import open_panel
 from panelspark.sources.feeds import CASES, VACCINATION_TOTALS
 
 
 def star_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """One wide table for analysis: the case fact with vaccinations, policy, regions and the calendar."""
-    panel = Panel.from_folder(spark, data_dir)
-    return star.wide_table(panel.case_fact, panel.vaccinations, panel.policy, panel.location, time_dim(spark))
+    panel = open_panel(spark, data_dir)
+    return star.wide_table(panel.case_fact, panel.doses, panel.policy, panel.location, time_dim(spark))
 
 
 def region_period_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals and rates for the world, regions and sub-regions, by year, semester, trimester and month."""
-    panel = Panel.from_folder(spark, data_dir)
+    panel = open_panel(spark, data_dir)
     return star.totals_by_region_and_period(panel.case_fact, panel.location)
 
 
 def country_latest_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """One line per country with its latest known cases, deaths, doses and stringency, and the date of each."""
-    panel = Panel.from_folder(spark, data_dir)
+    panel = open_panel(spark, data_dir)
     return star.latest_status(panel.location, panel.feed(CASES), panel.feed(VACCINATION_TOTALS), panel.policy)
 
 
@@ -53,26 +53,26 @@ def case_fatality_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def most_affected_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten countries with the most cases, and the ten with the most deaths, per million at their last report."""
-    return outbreaks.most_affected(Panel.from_folder(spark, data_dir).case_fact)
+    return outbreaks.most_affected(open_panel(spark, data_dir).case_fact)
 
 
 def spread_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """When the disease reached each country, and in what order within its region."""
-    panel = Panel.from_folder(spark, data_dir)
+    panel = open_panel(spark, data_dir)
     return outbreaks.arrivals(panel.feed(CASES), panel.location)
 
 
 def outbreak_aligned_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typical course of an outbreak in each region, counted in days since a country's hundredth case."""
-    panel = Panel.from_folder(spark, data_dir)
+    panel = open_panel(spark, data_dir)
     return outbreaks.aligned_curves(panel.case_fact, panel.location)
 
 
 def epidemic_waves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each country's waves, with start, end, peak and toll."""
-    return outbreaks.waves(Panel.from_folder(spark, data_dir).case_fact)
+    return outbreaks.waves(open_panel(spark, data_dir).case_fact)
 
 
 def daily_hotspot_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every day, the ten countries with the highest weekly incidence, and where they stood a week before."""
-    return outbreaks.hotspots(Panel.from_folder(spark, data_dir).case_fact)
+    return outbreaks.hotspots(open_panel(spark, data_dir).case_fact)

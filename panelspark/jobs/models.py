@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from panelspark.models import averted, curves, forecasts, regression, smoothing, uptake
-from panelspark.plans.panel import Panel
+from panelspark.panel import open_panel
 from panelspark.sources.feeds import CASES, VACCINATION_TOTALS
 from panelspark.sources.target import Target, save
 
@@ -34,7 +34,7 @@ def approx_similar_countries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def synchronous_country_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of each sub-region's countries whose epidemics moved together, directly or through others."""
-    panel = Panel.from_folder(spark, data_dir)
+    panel = open_panel(spark, data_dir)
     return curves.synchronous_groups(panel.feed(CASES), panel.location)
 
 
@@ -48,8 +48,8 @@ def cluster_epidemic_curves(spark: SparkSession, data_dir: str, target: str | No
 
 def mortality_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """The coefficients of one linear model of weekly deaths on earlier cases, vaccination and policy."""
-    panel = Panel.from_folder(spark, data_dir)
-    return regression.mortality_model(panel.case_fact, panel.vaccinations, panel.policy)
+    panel = open_panel(spark, data_dir)
+    return regression.mortality_model(panel.case_fact, panel.doses, panel.policy)
 
 
 def forecast_weekly_deaths(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -64,8 +64,8 @@ def predict_case_surge(spark: SparkSession, data_dir: str, target: str | None =
 
 def estimate_deaths_averted(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Estimate how many deaths vaccination prevented in each country, allowing for waves and policy."""
-    panel = Panel.from_folder(spark, data_dir)
-    weeks = averted.weekly_panel(panel.case_fact, panel.vaccinations, panel.policy)
+    panel = open_panel(spark, data_dir)
+    weeks = averted.weekly_panel(panel.case_fact, panel.doses, panel.policy)
     effects = averted.fit_effects(weeks)
     terms = [(term, value, effects.standard_errors[term]) for term, value in effects.coefficients.items()]
     fitted = spark.createDataFrame(terms, "term string, coefficient double, standard_error double")

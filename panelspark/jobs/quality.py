@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from panelspark.operators.joins import union_all
 from panelspark.plans import quality
 from panelspark.plans.facts import CASE_SERIES, PLACE_SERIES
-from panelspark.plans.panel import Panel
+from panelspark.panel import open_panel
 from panelspark.sources.feeds import (
     CASE_COUNTS,
     CASES,
@@ -24,7 +24,7 @@ def cumulative_monotonic_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def primary_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated and incomplete (date, code) keys in the three daily feeds and in the two tables with rates."""
-    panel = Panel.from_folder(spark, data_dir)
+    panel = open_panel(spark, data_dir)
     return union_all(
         [
             quality.broken_keys(CASES.name, panel.feed(CASES), "date_reported", "country_code"),
@@ -47,7 +47,7 @@ def feed_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unmatched_codes_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The codes and years of each feed that find no country or no population, and so get no rates."""
-    panel = Panel.from_folder(spark, data_dir)
+    panel = open_panel(spark, data_dir)
     return quality.unmatched_codes(
         panel.feed(CASES), panel.feed(VACCINATION_TOTALS), panel.policy, panel.location, panel.population
     )

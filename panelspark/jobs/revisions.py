@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelspark.plans import revisions
-from panelspark.plans.panel import Panel
+from panelspark.panel import open_panel
 from panelspark.refresh.incremental import IncrementalCaseFact, RevisedFeed, YearlyCaseFact, load_name
 from panelspark.sources.feeds import CASE_UPDATES, CASES
 from panelspark.sources.target import Target
@@ -27,7 +27,7 @@ def incremental_fact_refresh(
     spark: SparkSession, data_dir: str, target: str | None = None, cutoff: datetime.date = DEFAULT_CUTOFF
 ) -> DataFrame:
     """Bring the stored case fact up to date in two loads: the updates published before `cutoff`, then the rest."""
-    panel = Panel.from_folder(spark, data_dir)
+    panel = open_panel(spark, data_dir)
     fact = IncrementalCaseFact(Target(spark, target), panel.location, panel.population)
     if not fact.exists():
         fact.reset(panel.feed(CASES))
@@ -40,11 +40,11 @@ def incremental_fact_refresh(
 
 def backfill_fact_year(spark: SparkSession, data_dir: str, target: str | None = None, year: int = 2021) -> DataFrame:
     """Restate one year of the stored case fact from the revised feed, and leave all other years as they are."""
-    panel = Panel.from_folder(spark, data_dir)
+    panel = open_panel(spark, data_dir)
     fact = YearlyCaseFact(Target(spark, target), panel.location, panel.population)
     if not fact.exists():
         fact.reset(panel.feed(CASES))
-    fact.restate(year, revisions.revised(panel.feed(CASES), panel.feed(CASE_UPDATES)))
+    fact.restate(year, panel.feed(CASES), panel.feed(CASE_UPDATES))
     return fact.rows()
 
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelspark.plans.panel import Panel
+from panelspark.panel import open_panel
 from panelspark.sources.feeds import CASE_UPDATES, CASES, DOWNLOADS, VACCINATION_TOTALS
 from panelspark.sources.target import Target
 from panelspark.streaming.alerts import GrowthAlerts
@@ -28,7 +28,7 @@ def stream_update_activity(spark: SparkSession, data_dir: str, target: str | Non
 
 def stream_weekly_doses(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Keep every country's weekly doses per hundred people current."""
-    panel = Panel.from_folder(spark, data_dir)
+    panel = open_panel(spark, data_dir)
     view = WeeklyDoses(Target(spark, target), panel.location, panel.population)
     return view.catch_up(VACCINATION_TOTALS.stream(spark, data_dir))
 

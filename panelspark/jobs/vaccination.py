@@ -3,31 +3,31 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from panelspark.plans import campaign, places
-from panelspark.plans.panel import Panel
+from panelspark.panel import open_panel
 from panelspark.sources.feeds import VACCINATION_TOTALS, VACCINATIONS
 
 
 def vaccination_milestones(spark: SparkSession, data_dir: str) -> DataFrame:
     """How fast each country's campaign reached 50, 100 and more doses per hundred people."""
-    return campaign.milestones(Panel.from_folder(spark, data_dir).vaccinations)
+    return campaign.milestones(open_panel(spark, data_dir).doses)
 
 
 def region_vaccination_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each region's people who are fully vaccinated, day by day."""
-    panel = Panel.from_folder(spark, data_dir)
+    panel = open_panel(spark, data_dir)
     return campaign.regional_coverage(panel.vaccinations, panel.location)
 
 
 def vaccination_outcome_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per country, how the progress of vaccination correlates with new cases and new deaths."""
-    panel = Panel.from_folder(spark, data_dir)
+    panel = open_panel(spark, data_dir)
     return campaign.outcome_correlations(panel.vaccinations, panel.case_fact)
 
 
 def outcomes_by_vaccination_level(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cases, deaths and lethality per region at each level of vaccination."""
-    panel = Panel.from_folder(spark, data_dir)
-    return campaign.outcomes_by_level(panel.vaccinations, panel.case_fact, panel.location)
+    panel = open_panel(spark, data_dir)
+    return campaign.outcomes_by_level(panel.doses, panel.case_fact, panel.location)
 
 
 def interpolate_vaccinations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from panelspark.operators.checks import column_counts
 from panelspark.operators.joins import union_all
 from panelspark.plans.facts import DECLARED_CASE_FACT, policy_rejects, published
-from panelspark.plans.panel import Panel
+from panelspark.panel import open_panel
 from panelspark.refresh import staging
 from panelspark.refresh.daily import DailyRefresh
 from panelspark.refresh.extracts import CASES_EXTRACT, VACCINATIONS_EXTRACT, Extract
@@ -34,7 +34,7 @@ def resume_refresh(spark: SparkSession, data_dir: str, target: str) -> DataFrame
 def load_warehouse(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Replace all five warehouse tables straight from the feeds, and count the known values of each column."""
     out = Target(spark, target)
-    steps = staging.staging_steps(Panel.from_folder(spark, data_dir), out)
+    steps = staging.staging_steps(open_panel(spark, data_dir), out)
     run_steps(spark, steps, Journal.new(out.journal("load_warehouse")))
     return union_all(
         column_counts(out.warehouse.table(name)).select(F.lit(name).alias("table_name"), "*") for name in staging.TABLES
@@ -43,29 +43,29 @@ def load_warehouse(spark: SparkSession, data_dir: str, target: str | None = None
 
 def build_cases_deaths(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Load the case fact: cleaned counts, weekly sums and growth, long codes, population and rates per million."""
-    return _load_with_copy("cases_deaths", Panel.from_folder(spark, data_dir).case_fact, Target(spark, target))
+    return _load_with_copy("cases_deaths", open_panel(spark, data_dir).case_fact, Target(spark, target))
 
 
 def build_vaccinations(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Load the vaccination table: countries on one calendar, with weekly sums, growth and rates per hundred."""
-    return _load_with_copy("vaccinations", Panel.from_folder(spark, data_dir).vaccinations, Target(spark, target))
+    return _load_with_copy("vaccinations", open_panel(spark, data_dir).vaccinations, Target(spark, target))
 
 
 def build_government_measures(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Load the policy table, with four indexes per country and day, and quarantine the rows with a bad date."""
-    panel, out = Panel.from_folder(spark, data_dir), Target(spark, target)
+    panel, out = open_panel(spark, data_dir), Target(spark, target)
     save(policy_rejects(panel.feed(POLICY)), out.quarantine("government_measures"))
     return _load_with_copy("government_measures", panel.policy, out)
 
 
 def build_location_dim(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Load the country dimension: both codes, the name and the region hierarchy."""
-    return _load_with_copy("location", Panel.from_folder(spark, data_dir).location, Target(spark, target))
+    return _load_with_copy("location", open_panel(spark, data_dir).location, Target(spark, target))
 
 
 def build_population(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Write each economy's population for 2019 to 2023, one row per year, as the denominator of all rates."""
-    population = Panel.from_folder(spark, data_dir).population
+    population = open_panel(spark, data_dir).population
     write_csv(population, Target(spark, target).wrangled("population_data"))
     return population
 
@@ -73,7 +73,7 @@ def build_population(spark: SparkSession, data_dir: str, target: str | None = No
 def conform_cases_schema(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Load the case fact with a relational warehouse's names, 32-bit counts and key, and quarantine misfits."""
     out = Target(spark, target)
-    with cached(published(Panel.from_folder(spark, data_dir).case_fact)) as case_fact:
+    with cached(published(open_panel(spark, data_dir).case_fact)) as case_fact:
         fitting, misfits = DECLARED_CASE_FACT.split(case_fact)
         save(misfits, out.quarantine("cases_deaths_conformed"))
         return out.warehouse.load("cases_deaths_conformed", fitting)
@@ -81,12 +81,12 @@ def conform_cases_schema(spark: SparkSession, data_dir: str, target: str | None
 
 def export_cases_extract(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Load the case fact and publish the dashboard's CSV extract of it, with a row index. Returns it, read back."""
-    return _export(CASES_EXTRACT, Panel.from_folder(spark, data_dir).case_fact, Target(spark, target))
+    return _export(CASES_EXTRACT, open_panel(spark, data_dir).case_fact, Target(spark, target))
 
 
 def export_vaccinations_extract(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Load the vaccination table and publish the dashboard's CSV extract of it. Returns it, read back."""
-    return _export(VACCINATIONS_EXTRACT, Panel.from_folder(spark, data_dir).vaccinations, Target(spark, target))
+    return _export(VACCINATIONS_EXTRACT, open_panel(spark, data_dir).vaccinations, Target(spark, target))
 
 
 def _load_with_copy(name: str, rows: DataFrame, target: Target) -> DataFrame:

@@ -26,7 +26,7 @@ def case_trend(cases: DataFrame, weight: float = 0.25) -> DataFrame:
 def repaired_doses(vaccinations: DataFrame) -> DataFrame:
     """Each place's `reported` total of doses beside the closest series, in least squares, that never falls."""
     known = vaccinations.select("location_key", "date", F.col(TOTAL_DOSES).alias("reported")).dropna()
-    return _with_transformed(PLACE_SERIES.drop_copies(known), PLACE_SERIES, "reported", never_falling, "repaired")
+    return _with_transformed(PLACE_SERIES.gather(known), PLACE_SERIES, "reported", never_falling, "repaired")
 
 
 def never_falling(values: np.ndarray) -> np.ndarray:

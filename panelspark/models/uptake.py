@@ -27,7 +27,7 @@ def uptake_curves(vaccinations: DataFrame, min_distinct: int = MIN_DISTINCT_VALU
     The midpoint counts days from the start of the campaign. `rmse` is the curve's error over the place's `points`.
     """
     persons = F.col("cumulative_persons_vaccinated")
-    reports = PLACE_SERIES.identified(vaccinations.where(persons > 0))
+    reports = PLACE_SERIES.gather_identified(vaccinations.where(persons > 0))
     points = reports.select("location_key", *named(day=F.datediff("date", F.lit(CAMPAIGN_START)), persons=persons))
 
     def fit_place(rows: pa.Table) -> pa.Table:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelspark.functions.columns import named, stack_rows
+from panelspark.operators.skew import hot_keys
 from panelspark.sources.workspace import materialize
 
 MAX_LOCAL_EDGES = 500_000
@@ -23,7 +24,7 @@ def connected_components(edges: DataFrame, max_local_edges: int = MAX_LOCAL_EDGE
     edges = materialize(_simplified(edges))
     merges = []
     for seed in count():
-        if edges.groupBy("group").count().where(F.col("count") > max_local_edges).isEmpty():
+        if hot_keys(edges, ["group"], max_local_edges).isEmpty():
             break
         merges.append(materialize(_least_hashed_neighbours(edges, seed)))
         edges = materialize(_simplified(_relabelled(_relabelled(edges, "left", merges[-1]), "right", merges[-1])))

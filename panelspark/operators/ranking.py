@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from panelspark.functions.columns import ColumnOrName, named
 from panelspark.operators.joins import join_null_safe
+from panelspark.operators.skew import hot_keys
 from panelspark.sources.workspace import materialize
 
 MAX_WINDOW_ROWS = 100_000
@@ -48,12 +49,12 @@ def with_succession(
     of more than `max_window_rows` rows are cut into ranges of the order, which are numbered on their own and then
     stitched together.
     """
-    hot_keys = df.groupBy(*keys).count().where(F.col("count") > max_window_rows).select(*keys)
-    if hot_keys.isEmpty():
+    hot = hot_keys(df, keys, max_window_rows)
+    if hot.isEmpty():
         return _succession_by_window(df, keys, order, value)
-    hot_keys = materialize(hot_keys)
-    cold = _succession_by_window(join_null_safe(df, hot_keys, keys, "left_anti"), keys, order, value)
-    return cold.unionByName(_succession_by_ranges(join_null_safe(df, hot_keys, keys, "left_semi"), keys, order, value))
+    hot = materialize(hot)
+    cold = _succession_by_window(join_null_safe(df, hot, keys, "left_anti"), keys, order, value)
+    return cold.unionByName(_succession_by_ranges(join_null_safe(df, hot, keys, "left_semi"), keys, order, value))
 
 
 def _succession_by_window(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """Daily series: calendars, trailing sums, growth and interpolation.
 
-Windows here hold one series each. Once `Series.drop_copies` has run, a series has at most one row per day, so its
-size is bounded by the calendar however large or skewed the table is. All operators partition by the series' keys,
-and a chain of them shares one shuffle.
+Windows here hold one series each. Once `Series.gather` has run, a series has at most one row per day, so its size
+is bounded by the calendar however large or skewed the table is. All operators partition by the series' keys, and a
+chain of them shares one shuffle.
 """
 
 from collections.abc import Mapping, Sequence
@@ -15,9 +15,13 @@ from pyspark.sql import functions as F
 from panelspark.functions.columns import ColumnOrName, named
 from panelspark.functions.dates import WEEK, days_from_to
 from panelspark.functions.numbers import pct_growth
+from panelspark.operators.skew import hot_keys
 
 REPORTED = "reported"
 
+# More than 25 years of days. A series with more rows than this is taken to be flooded with copies.
+MAX_SERIES_ROWS = 10_000
+
 
 class Series:
     """How a table's rows form daily series: `keys` name a series and `date` orders its rows."""
@@ -26,13 +30,35 @@ class Series:
         self.keys = keys
         self.date = date
 
+    @property
+    def is_identified(self) -> Column:
+        """Whether a row says which series it belongs to."""
+        return reduce(and_, (F.col(key).isNotNull() for key in self.keys))
+
     def drop_copies(self, df: DataFrame) -> DataFrame:
         """One row per series and day. Copies collapse before the shuffle, so a flood of them overloads no task."""
         return df.dropDuplicates([*self.keys, self.date])
 
-    def identified(self, df: DataFrame) -> DataFrame:
-        """One row per series and day, leaving out rows that do not say which series they belong to."""
-        return self.drop_copies(df.where(reduce(and_, (F.col(key).isNotNull() for key in self.keys))))
+    def gather(self, df: DataFrame) -> DataFrame:
+        """The rows of `drop_copies`, but from the one shuffle by series that later windows need anyway."""
+        return self.first_of_each_day(self.without_floods(df))
+
+    def gather_identified(self, df: DataFrame) -> DataFrame:
+        """`gather`, leaving out the rows that do not say which series they belong to."""
+        return self.gather(df.where(self.is_identified))
+
+    def without_floods(self, df: DataFrame, max_rows: int = MAX_SERIES_ROWS) -> DataFrame:
+        """The table, made safe to shuffle by series: if any has more than `max_rows` rows, copies are dropped first.
+
+        The rows are counted at once, from the keys alone.
+        """
+        return df if hot_keys(df, self.keys, max_rows).isEmpty() else self.drop_copies(df)
+
+    def first_of_each_day(self, df: DataFrame, *preference: Column) -> DataFrame:
+        """The first row of each series and day in the order of `preference`, for a table without floods."""
+        date_before = F.lag(self.date).over(self.whole.orderBy(self.date, *preference))
+        marked = df.withColumn("_repeats_day", date_before.eqNullSafe(F.col(self.date)))
+        return marked.where(~F.col("_repeats_day")).drop("_repeats_day")
 
     @property
     def whole(self) -> WindowSpec:

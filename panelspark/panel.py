@@ -1,4 +1,4 @@
-"""One place to get any feed, or any table of the star schema built from the feeds."""
+"""One place to get any feed, or any table of the star schema."""
 
 from collections.abc import Callable
 from functools import cached_property
@@ -8,22 +8,31 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from panelspark.operators.joins import keep_keys
 from panelspark.plans import dimensions, facts
 from panelspark.sources.feeds import CASES, LOCATIONS, POLICY, POPULATION, VACCINATION_TOTALS, Feed
+from panelspark.sources.target import Target
+from panelspark.sources.warehouse import Warehouse
 
 _SHORT_CODE_COLUMNS = {CASES.name: "country_code", VACCINATION_TOTALS.name: "location_key"}
 
 
+def open_panel(spark: SparkSession, data_dir: str, loaded: str | None = None) -> "Panel":
+    """The panel over the feeds in a data folder.
+
+    `loaded` is the target of an earlier refresh from these feeds. Its tables are then read, not built again.
+    """
+
+    def read(feed: Feed) -> DataFrame:
+        return feed.read(spark, data_dir)
+
+    return LoadedPanel(read, Target(spark, loaded).warehouse) if loaded else Panel(read)
+
+
 class Panel:
-    """The star schema as lazy plans over a set of feeds. A feed is opened only when a table needs it."""
+    """The star schema as plans over a set of feeds. A feed is opened only when a table needs it."""
 
     def __init__(self, read: Callable[[Feed], DataFrame]) -> None:
         self._read = read
         self._opened: dict[tuple[str, ...], DataFrame] = {}
 
-    @classmethod
-    def from_folder(cls, spark: SparkSession, data_dir: str) -> "Panel":
-        """The panel over the feeds in a data folder."""
-        return cls(lambda feed: feed.read(spark, data_dir))
-
     def feed(self, feed: Feed) -> DataFrame:
         """A feed's rows as published."""
         key = (feed.name, *feed.columns)
@@ -31,10 +40,10 @@ class Panel:
             self._opened[key] = self._read(feed)
         return self._opened[key]
 
-    def only(self, countries: Column) -> "Panel":
-        """The panel whose case and vaccination feeds hold just the locations that meet a condition.
+    def narrowed(self, countries: Column) -> "Panel":
+        """A panel that need not build its cases and vaccinations for locations other than `countries`.
 
-        Spark cannot push a filter on names or long codes below the windows, so this narrows the feeds instead.
+        Spark cannot push a filter on names or long codes below the windows, so this filters the feeds instead.
         """
 
         def read(feed: Feed) -> DataFrame:
@@ -64,7 +73,44 @@ class Panel:
         """See `facts.vaccination_table`."""
         return facts.vaccination_table(self.feed(VACCINATION_TOTALS), self.location, self.population)
 
+    @cached_property
+    def doses(self) -> DataFrame:
+        """See `facts.dose_reports`."""
+        return facts.dose_reports(self.feed(VACCINATION_TOTALS), self.location, self.population)
+
     @cached_property
     def policy(self) -> DataFrame:
         """See `facts.policy_table`."""
         return facts.policy_table(self.feed(POLICY))
+
+
+class LoadedPanel(Panel):
+    """The star schema as a warehouse holds it."""
+
+    def __init__(self, read: Callable[[Feed], DataFrame], warehouse: Warehouse) -> None:
+        super().__init__(read)
+        self._warehouse = warehouse
+
+    def narrowed(self, countries: Column) -> Panel:
+        """The same panel: on stored tables, a later filter reaches the scan by itself."""
+        return self
+
+    @cached_property
+    def location(self) -> DataFrame:
+        return self._warehouse.table("location")
+
+    @cached_property
+    def case_fact(self) -> DataFrame:
+        return self._warehouse.table("cases_deaths")
+
+    @cached_property
+    def vaccinations(self) -> DataFrame:
+        return self._warehouse.table("vaccinations")
+
+    @cached_property
+    def doses(self) -> DataFrame:
+        return facts.of_known_countries(self.vaccinations)
+
+    @cached_property
+    def policy(self) -> DataFrame:
+        return self._warehouse.table("government_measures")

@@ -39,6 +39,7 @@ DOSES_PER_HUNDRED = "cumulative_vaccine_doses_administered_per_hundred"
 CASE_SERIES = Series("country_code", date="date_reported")
 PLACE_SERIES = Series("location_key", date="date")
 POLICY_SERIES = Series("countrycode", date="date")
+_NATIONAL_SERIES = Series(FEED_CODE, date="date")
 
 
 def _prefixed(prefixes: Sequence[str], measures: Sequence[str]) -> list[str]:
@@ -70,8 +71,8 @@ def daily_cases(cases: DataFrame) -> DataFrame:
 
 
 def coded_daily_cases(cases: DataFrame) -> DataFrame:
-    """`daily_cases` without the rows that lack a code."""
-    return daily_cases(cases.where(F.col("country_code").isNotNull()))
+    """The rows of `daily_cases` that have a code, gathered into one series per code."""
+    return _without_negatives(CASE_SERIES.gather_identified(cases), CASE_MEASURES)
 
 
 def case_fact(cases: DataFrame, location: DataFrame, population: DataFrame) -> DataFrame:
@@ -80,7 +81,12 @@ def case_fact(cases: DataFrame, location: DataFrame, population: DataFrame) -> D
     A week is seven rows, whatever their dates. A code that `location` lacks keeps its rows and its weekly figures,
     with a null long code and no rates. Rows without any code are not one series, so they get no weekly figures.
     """
-    days = daily_cases(cases).withColumnRenamed("country_code", FEED_CODE)
+    return fact_of_days(CASE_SERIES.gather(cases), location, population)
+
+
+def fact_of_days(cases: DataFrame, location: DataFrame, population: DataFrame) -> DataFrame:
+    """`case_fact` for a feed that already has just one row per code and day."""
+    days = _without_negatives(cases, CASE_MEASURES).withColumnRenamed("country_code", FEED_CODE)
     grown = with_period_growth(days, Series(FEED_CODE, date="date_reported"), _daily_columns(CASE_MEASURES))
     weekly = _prefixed(["weekly", "weekly_pct_growth"], CASE_MEASURES)
     return with_country(grown, location, population, "date_reported").select(
@@ -109,13 +115,11 @@ def vaccination_table(
     without a report has no counts and no name. Codes that `location` lacks share the null long code and have no
     weekly figures; together they also cover every day.
     """
-    countries = vaccinations.where(is_country("location_key"))
-    reports = countries.select(F.col("location_key").alias(FEED_CODE), "date", *VACCINATION_COUNTS)
+    reports = _national_reports(vaccinations)
     first_day, last_day = F.lit(start), F.lit(end) if end else overall(reports, F.max("date"))
 
-    series = Series(FEED_CODE, date="date")
-    days = fill_days(_without_negatives(series.drop_copies(reports), VACCINATION_MEASURES), series, first_day, last_day)
-    grown = with_period_growth(days, series, _daily_columns(VACCINATION_MEASURES))
+    days = fill_days(_NATIONAL_SERIES.gather(reports), _NATIONAL_SERIES, first_day, last_day)
+    grown = with_period_growth(days, _NATIONAL_SERIES, _daily_columns(VACCINATION_MEASURES))
     matched, reported = F.col("country_code").isNotNull(), F.col(REPORTED)
     table = (
         with_country(grown, location, population, "date")
@@ -135,9 +139,22 @@ def vaccination_table(
     return table.unionByName(_days_left_open(unmatched, first_day, last_day), allowMissingColumns=True)
 
 
+def dose_reports(
+    vaccinations: DataFrame, location: DataFrame, population: DataFrame, start: datetime.date = CAMPAIGN_START
+) -> DataFrame:
+    """The daily and total doses of `vaccination_table`, for the known countries and their reported days only.
+
+    This is all that a lookup by country and day can find there, and it takes neither a calendar nor weekly windows.
+    """
+    reports = _NATIONAL_SERIES.gather(_national_reports(vaccinations).where(F.col("date") >= start))
+    rate = per_capita(TOTAL_DOSES, "population", HUNDRED).alias(DOSES_PER_HUNDRED)
+    located = of_known_countries(with_country(reports, location, population, "date"))
+    return located.select("date", "country_code", NEW_DOSES, TOTAL_DOSES, rate, FEED_CODE)
+
+
 def policy_table(policy: DataFrame) -> DataFrame:
     """One row per country and day with a valid date: who it is about, and the four indexes."""
-    rows = POLICY_SERIES.drop_copies(policy.select(*POLICY.columns).withColumn("date", parse_compact_date("date")))
+    rows = POLICY_SERIES.gather(policy.select(*POLICY.columns).withColumn("date", parse_compact_date("date")))
     return rows.where(F.col("date").isNotNull()).withColumns({index: finite(index) for index in POLICY_INDEXES})
 
 
@@ -189,6 +206,12 @@ def _without_negatives(df: DataFrame, measures: Sequence[str]) -> DataFrame:
     return df.withColumns({name: non_negative(name) for name in _daily_columns(measures).values()})
 
 
+def _national_reports(vaccinations: DataFrame) -> DataFrame:
+    countries = vaccinations.where(is_country("location_key"))
+    reports = countries.select(F.col("location_key").alias(FEED_CODE), "date", *VACCINATION_COUNTS)
+    return _without_negatives(reports, VACCINATION_MEASURES)
+
+
 def _only_where(condition: Column, names: Sequence[str]) -> list[Column]:
     return [F.when(condition, F.col(name)).alias(name) for name in names]
 

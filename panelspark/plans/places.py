@@ -20,6 +20,7 @@ from panelspark.operators.ranking import top_k
 from panelspark.operators.series import fill_days, interpolate, rolling_sum
 from panelspark.plans.facts import CAMPAIGN_END, CAMPAIGN_START, NEW_DOSES, PLACE_SERIES, TOTAL_DOSES
 from panelspark.sources.feeds import VACCINATION_MEASURES, VACCINE_PRODUCTS
+from panelspark.sources.workspace import materialize
 
 # 2**15 registers give a standard error below half a percent. Small sets are kept exactly, in less space.
 _SKETCH_BITS = 15
@@ -30,7 +31,7 @@ def interpolated_totals(
 ) -> DataFrame:
     """Every place's three cumulative series on every day of the campaign, with their holes interpolated."""
     totals = [f"cumulative_{measure}" for measure in VACCINATION_MEASURES]
-    reports = PLACE_SERIES.identified(vaccinations.select("location_key", "date", *totals))
+    reports = PLACE_SERIES.gather_identified(vaccinations.select("location_key", "date", *totals))
     return interpolate(fill_days(reports, PLACE_SERIES, F.lit(start), F.lit(end)), PLACE_SERIES, totals)
 
 
@@ -39,7 +40,7 @@ def children_against_parent(vaccinations: DataFrame) -> DataFrame:
 
     Every report counts once for its parent and once for itself, so one aggregate does the work of a self-join.
     """
-    reports = PLACE_SERIES.identified(vaccinations.where(F.col(TOTAL_DOSES).isNotNull()))
+    reports = PLACE_SERIES.drop_copies(vaccinations.where(F.col(TOTAL_DOSES).isNotNull()))
     as_child = {"parent_key": parent_key("location_key"), "is_child": F.lit(True)}
     as_parent = {"parent_key": "location_key", "is_child": F.lit(False)}
     is_child, doses = F.col("is_child"), F.col(TOTAL_DOSES)
@@ -91,8 +92,8 @@ def rollout_lag(vaccinations: DataFrame) -> DataFrame:
     """When each subdivision had vaccinated half of its final number of people, against its country's median."""
     persons, final = F.col("cumulative_persons_vaccinated"), F.col("final_persons")
     group = ["country_key", "depth"]
-    places = (
-        PLACE_SERIES.drop_copies(vaccinations.where(is_subdivision("location_key") & persons.isNotNull()))
+    places = materialize(
+        PLACE_SERIES.gather(vaccinations.where(is_subdivision("location_key") & persons.isNotNull()))
         .withColumn("final_persons", latest_known(persons, "date").over(PLACE_SERIES.whole))
         .where(final > 0)
         .groupBy("location_key", final)
@@ -109,7 +110,7 @@ def product_mix(vaccinations: DataFrame) -> DataFrame:
     """Each place's monthly doses of each vaccine product, and the product's share of them."""
     daily = {product: non_negative(f"new_doses_product_{product}") for product in VACCINE_PRODUCTS}
     months = (
-        PLACE_SERIES.identified(vaccinations.where(F.coalesce(*daily.values()).isNotNull()))
+        PLACE_SERIES.gather_identified(vaccinations.where(F.coalesce(*daily.values()).isNotNull()))
         .groupBy("location_key", F.trunc("date", "month").alias("month_start"))
         .agg(
             *(F.count(doses).cast("int").alias(f"days_{product}") for product, doses in daily.items()),
@@ -145,4 +146,4 @@ def reporting_places(vaccinations: DataFrame) -> DataFrame:
 def _subdivision_days(vaccinations: DataFrame) -> DataFrame:
     """The daily doses of provinces and districts, one row per place and day."""
     days = vaccinations.where(is_subdivision("location_key"))
-    return days.select("location_key", "date", "reporting_country", NEW_DOSES).distinct()
+    return PLACE_SERIES.gather(days.select("location_key", "date", "reporting_country", NEW_DOSES))

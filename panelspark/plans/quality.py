@@ -32,7 +32,7 @@ def falling_totals(cases: DataFrame, vaccinations: DataFrame) -> DataFrame:
         (VACCINATIONS.name, vaccinations, PLACE_SERIES, VACCINATION_MEASURES),
     ]
     return union_all(
-        falling_values(series.identified(rows), series, [f"cumulative_{measure}" for measure in measures])
+        falling_values(series.gather_identified(rows), series, [f"cumulative_{measure}" for measure in measures])
         .withColumnRenamed(series.keys[0], "code")
         .select(F.lit(feed).alias("feed"), "*")
         for feed, rows, series, measures in checks
@@ -114,7 +114,7 @@ def dose_gaps(
     first_day, last_day = F.lit(start), F.lit(end)
     covers = F.col(TOTAL_DOSES).isNotNull() & F.col("date").between(first_day, last_day)
     day = F.when(covers, F.col("date")).otherwise(F.date_sub(first_day, 1))
-    covered = PLACE_SERIES.identified(vaccinations.select("location_key", day.alias("date")))
+    covered = PLACE_SERIES.gather_identified(vaccinations.select("location_key", day.alias("date")))
 
     window = PLACE_SERIES.in_order
     bounds = covered.withColumns(
@@ -145,7 +145,7 @@ def daily_against_cumulative(cases: DataFrame) -> DataFrame:
     each_measure = stack_rows({"measure": F.lit(measure), "discrepancy": measure} for measure in CASE_MEASURES)
     mismatch = F.col("discrepancy") > 0
     return (
-        CASE_SERIES.identified(cases)
+        CASE_SERIES.gather_identified(cases)
         .withColumns(discrepancies)
         .select("country_code", "date_reported", each_measure)
         .groupBy("country_code", "measure")

@@ -33,14 +33,24 @@ def newest(versions: DataFrame) -> DataFrame:
     return winners.select(*COUNTRY_DAY, "winner.*").select(*versions.columns)
 
 
+def newest_of_few(versions: DataFrame) -> DataFrame:
+    """`newest`, gathered into one series per code, for a table that has only a few versions of any day."""
+    return CASE_SERIES.first_of_each_day(versions, *(F.desc_nulls_last(name) for name in _VERSION_ORDER))
+
+
 def in_force(winners: DataFrame) -> DataFrame:
     """The winning versions that are not withdrawals."""
     return winners.where(~F.col("withdrawn")).drop("withdrawn")
 
 
 def revised(cases: DataFrame, updates: DataFrame) -> DataFrame:
-    """The case feed with all of `updates` applied."""
-    return in_force(newest(first_versions(cases).unionByName(updates)))
+    """The case feed with all of `updates` applied, gathered into one series per code."""
+    return overlaid(CASE_SERIES.without_floods(cases), newest(updates))
+
+
+def overlaid(cases: DataFrame, winners: DataFrame) -> DataFrame:
+    """`revised` for a feed without floods of copies, and updates that are already reduced to the `newest`."""
+    return in_force(newest_of_few(first_versions(cases).unionByName(winners)))
 
 
 def changes(cases: DataFrame, updates: DataFrame) -> DataFrame:
@@ -48,7 +58,7 @@ def changes(cases: DataFrame, updates: DataFrame) -> DataFrame:
 
     Only updated keys can differ, so the winners are looked up in the feed and no revised copy is built.
     """
-    before = CASE_SERIES.identified(cases).select(*COUNTRY_DAY, F.struct(*CASE_COUNTS).alias("before"))
+    before = CASE_SERIES.drop_copies(cases).select(*COUNTRY_DAY, F.struct(*CASE_COUNTS).alias("before"))
     winners = newest(updates.select(*COUNTRY_DAY, *_VERSION_ORDER, "withdrawn", *CASE_COUNTS))
     after = winners.select(*COUNTRY_DAY, F.when(~F.col("withdrawn"), F.struct(*CASE_COUNTS)).alias("after"))
     change = F.when(F.col("before").isNull(), "added").when(F.col("after").isNull(), "removed").otherwise("restated")

@@ -1,25 +1,31 @@
-"""Stored case tables that take in revisions without a full reload."""
+"""Stored case tables that take in revisions without a full reload.
+
+Nearly every country revises its figures, but mostly those of recent weeks. The tables are therefore partitioned by
+year, not by country, and a load leaves the years before its earliest revision alone.
+"""
 
 import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelspark.functions.dates import WEEK
+from panelspark.operators.ranking import top_k
 from panelspark.plans import revisions
-from panelspark.plans.facts import CASE_SERIES, FEED_CODE, case_fact, published
+from panelspark.plans.facts import CASE_SERIES, FEED_CODE, case_fact, fact_of_days, published
+from panelspark.sources.feeds import CASE_COUNTS
 from panelspark.sources.target import Target
 
-CODE_BUCKETS = 16
+# Weekly growth looks back this many rows.
+_LEAD_IN_ROWS = 2 * WEEK - 1
+_FACT_INPUTS = ("date_reported", "who_region", *CASE_COUNTS)
 
 
 class RevisedFeed:
-    """The case feed with the winning version of each country-day, stored in `buckets` partitions by code.
-
-    More buckets mean less to rewrite when few countries are revised. Their number is fixed for a target's life.
-    """
+    """The case feed with the winning version of each country-day."""
 
-    def __init__(self, target: Target, buckets: int = CODE_BUCKETS) -> None:
-        self._table = target.table("revised_cases", _bucket("country_code", buckets))
+    def __init__(self, target: Target) -> None:
+        self._table = target.table("revised_cases", "date_reported")
 
     def exists(self) -> bool:
         """Whether the feed has been stored."""
@@ -27,23 +33,27 @@ class RevisedFeed:
 
     def reset(self, cases: DataFrame) -> None:
         """Start again from the feed as first published."""
-        self._table.replace(revisions.first_versions(CASE_SERIES.drop_copies(cases)))
+        self._table.replace(revisions.first_versions(CASE_SERIES.gather(cases)))
 
-    def merge(self, updates: DataFrame) -> list[str]:
-        """Insert, replace and withdraw rows by key, in one step, and return the buckets that were rewritten."""
-        return self._table.merge(updates, revisions.newest)
+    def merge(self, updates: DataFrame) -> None:
+        """Insert, replace and withdraw rows by key, in one step. Merging the same updates again changes nothing."""
+        self._table.merge(revisions.newest(updates), revisions.newest_of_few)
 
-    def rows(self, buckets: list[str] | None = None) -> DataFrame:
+    def rows(self) -> DataFrame:
         """The rows in force, each with the `update_id` and `published_at` of the update that set it, if any."""
-        return revisions.in_force(self._table.read(buckets))
+        return revisions.in_force(self._table.read())
 
 
 class IncrementalCaseFact:
-    """A stored case fact that, after each load of updates, equals a full rebuild from the revised feed."""
+    """A stored case fact that, after each load of updates, equals a full rebuild from the revised feed.
+
+    The fact holds the counts that it was computed from, so no copy of the feed is kept. Only the winning updates
+    are, so that an old update in a late load cannot undo a newer one.
+    """
 
-    def __init__(self, target: Target, location: DataFrame, population: DataFrame, buckets: int = CODE_BUCKETS):
-        self._feed = RevisedFeed(target, buckets)
-        self._fact = target.table("incremental_case_fact", _bucket(FEED_CODE, buckets))
+    def __init__(self, target: Target, location: DataFrame, population: DataFrame) -> None:
+        self._fact = target.table("incremental_case_fact", "date_reported")
+        self._winners = target.table("incremental_case_winners", "date_reported")
         self._dimensions = (location, population)
 
     def exists(self) -> bool:
@@ -52,7 +62,6 @@ class IncrementalCaseFact:
 
     def reset(self, cases: DataFrame) -> None:
         """Build the fact from the feed as first published, and forget all loads."""
-        self._feed.reset(cases)
         self._fact.replace(case_fact(cases, *self._dimensions))
 
     def applied_loads(self) -> list[str]:
@@ -63,26 +72,48 @@ class IncrementalCaseFact:
         """Take in the updates of a named load, unless it has been applied, recomputing only the codes they name.
 
         The load is recorded together with the fact's new rows. If the job stops earlier, applying the load again
-        repeats the merge into the feed, which changes nothing.
+        repeats the merge of its winners, which changes nothing.
         """
         if load in self.applied_loads():
             return
-        buckets = self._feed.merge(updates)
+        revised_years = self._remember(updates.drop("country"))
+        stored_years = self._fact.partitions()
+        settled_years = [year for year in stored_years if all(year < revised for revised in revised_years)]
+        stale_years = sorted({*stored_years, *revised_years} - set(settled_years))
+
         codes = updates.select("country_code").distinct()
-        rebuilt = case_fact(self._feed.rows(buckets).join(codes, "country_code", "left_semi"), *self._dimensions)
-        untouched = self._fact.read(buckets).join(codes.toDF(FEED_CODE), FEED_CODE, "left_anti")
-        self._fact.replace_partitions(rebuilt.unionByName(untouched), buckets, load)
+        lead_in = top_k(self._inputs(settled_years, codes), ["country_code"], [F.desc("date_reported")], _LEAD_IN_ROWS)
+        days = revisions.overlaid(
+            lead_in.drop("rank").unionByName(self._inputs(stale_years, codes)),
+            self._winners.read(revised_years).join(codes, "country_code", "left_semi"),
+        )
+        is_stale = F.trunc("date_reported", "year").isin([datetime.date.fromisoformat(year) for year in stale_years])
+        rebuilt = fact_of_days(days, *self._dimensions).where(is_stale)
+        untouched = self._fact.read(stale_years).join(codes.toDF(FEED_CODE), FEED_CODE, "left_anti")
+        self._fact.replace_partitions(rebuilt.unionByName(untouched), stale_years, load)
 
     def rows(self) -> DataFrame:
         """The current fact."""
         return published(self._fact.read())
 
+    def _remember(self, updates: DataFrame) -> list[str]:
+        """Add the updates to the winners, which the first load after a reset starts anew, and return their years."""
+        if self.applied_loads():
+            return self._winners.merge(updates, revisions.newest)
+        self._winners.replace(revisions.newest(updates))
+        return self._winners.partitions()
+
+    def _inputs(self, years: list[str], codes: DataFrame) -> DataFrame:
+        """The stored rows of some years and codes, as rows of the feed."""
+        rows = self._fact.read(years).select(F.col(FEED_CODE).alias("country_code"), *_FACT_INPUTS)
+        return rows.join(codes, "country_code", "left_semi")
+
 
 class YearlyCaseFact:
-    """A case fact stored by year, so that one year can be restated while the others stay as published."""
+    """A stored case fact of which one year can be restated while the others stay as published."""
 
     def __init__(self, target: Target, location: DataFrame, population: DataFrame) -> None:
-        self._fact = target.table("yearly_case_fact", F.year("date_reported"))
+        self._fact = target.table("yearly_case_fact", "date_reported")
         self._dimensions = (location, population)
 
     def exists(self) -> bool:
@@ -93,14 +124,16 @@ class YearlyCaseFact:
         """Build all years from `cases`."""
         self._fact.replace(published(case_fact(cases, *self._dimensions)))
 
-    def restate(self, year: int, cases: DataFrame) -> None:
-        """Replace one year with what `cases` gives for it.
+    def restate(self, year: int, cases: DataFrame, updates: DataFrame) -> None:
+        """Replace one year with what `cases` gives for it once `updates` are applied.
 
         Later years are not read. Earlier ones are, since weeks count rows and so can reach back any distance.
         """
-        up_to_year_end = cases.where(F.col("date_reported") <= datetime.date(year, 12, 31))
-        rebuilt = published(case_fact(up_to_year_end, *self._dimensions))
-        self._fact.replace_partitions(rebuilt.where(F.year("date_reported") == year), [str(year)])
+        new_year = datetime.date(year, 1, 1)
+        needed = F.col("date_reported") <= datetime.date(year, 12, 31)
+        days = revisions.revised(cases.where(needed), updates.where(needed))
+        rebuilt = published(fact_of_days(days, *self._dimensions))
+        self._fact.replace_partitions(rebuilt.where(F.col("date_reported") >= new_year), [new_year.isoformat()])
 
     def rows(self) -> DataFrame:
         """The current fact."""
@@ -108,10 +141,7 @@ class YearlyCaseFact:
 
 
 def load_name(updates: DataFrame) -> str:
-    """A name for a load that stays the same when the load is repeated, and changes when it gains updates."""
-    rows, first, last = updates.agg(F.count("*"), F.min("update_id"), F.max("update_id")).first()
-    return f"{rows} updates with ids {first} to {last}"
-
-
-def _bucket(code: str, buckets: int) -> Column:
-    return F.pmod(F.xxhash64(code), F.lit(buckets))
+    """A name for a load that stays the same when the load is repeated, and changes when its updates do."""
+    checksum = F.coalesce(F.sum(F.xxhash64("update_id").cast("decimal(28)")), F.lit(0))
+    rows, ids = updates.agg(F.count("*"), checksum).first()
+    return f"{rows} updates with checksum {ids}"

@@ -30,9 +30,12 @@ class Folder:
 
     def names(self, prefix: str) -> list[str]:
         """The sorted names in the folder that start with `prefix`; none if the folder does not exist."""
-        folder = self._hadoop_path(self.path)
-        entries = self._files.listStatus(folder) if self._files.exists(folder) else []
-        return sorted(name for entry in entries if (name := entry.getPath().getName()).startswith(prefix))
+        return [entry.getPath().getName() for entry in self._sorted_entries(prefix)]
+
+    def last_name(self, prefix: str) -> str | None:
+        """The last of `names`, found without fetching all the others from the JVM."""
+        entries = self._sorted_entries(prefix)
+        return entries[-1].getPath().getName() if entries else None
 
     def read_json(self, name: str) -> dict:
         """The content of a file made by `create_json`."""
@@ -55,3 +58,6 @@ class Folder:
 
     def _entry(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
+
+    def _sorted_entries(self, prefix: str):
+        return self._files.globStatus(self._entry(f"{prefix}*")) or []

@@ -4,11 +4,16 @@ from collections.abc import Callable, Collection
 from dataclasses import asdict, dataclass, field
 from itertools import count
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from panelspark.functions.columns import ColumnOrName
+from panelspark.functions.dates import iso_text
 from panelspark.sources.folders import Folder
 
+PERIODS = ("week", "month", "quarter", "year")
+
 _PARTITION = "part"
 _WHOLE_TABLE = "all"
 
@@ -17,6 +22,7 @@ _WHOLE_TABLE = "all"
 class Commit:
     """One state of a table: its schema, the folder that holds each partition, and the loads it contains."""
 
+    period: str
     version: int = 0
     schema: dict | None = None
     partitions: dict[str, str] = field(default_factory=dict)
@@ -30,13 +36,17 @@ class StoredTable:
     file names it. If the write stops before that, the earlier state stays readable. Later writes reuse free slots,
     so a reader of one state is safe until the second write after it begins.
 
-    `partition` gives each row's partition: a number or a date, never null, with a bounded number of values.
+    With a `date`, which is never null, the table has one partition per `period`, named by its first day as
+    yyyy-MM-dd. A table keeps the period it was created with until it is replaced whole.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partition: Column | None = None) -> None:
+    def __init__(self, spark: SparkSession, path: str, date: ColumnOrName | None = None, period: str = "year") -> None:
+        if period not in PERIODS:
+            raise ValueError(f"period must be one of {', '.join(PERIODS)}, got {period!r}")
         self._spark = spark
         self._folder = Folder(spark, path)
-        self._partition = partition
+        self._date = date
+        self._period = period
 
     def exists(self) -> bool:
         """Whether a write has ever finished."""
@@ -46,6 +56,10 @@ class StoredTable:
         """The names of the loads that have been applied since the table was last replaced whole."""
         return self._current().loads
 
+    def period(self) -> str:
+        """The time that one partition covers."""
+        return self._current().period
+
     def schema(self) -> StructType:
         """The columns as last written."""
         return self._schema_of(self._current())
@@ -54,6 +68,15 @@ class StoredTable:
         """The folder that holds the rows of a table without partitions."""
         return f"{self._folder.uri}/{self._current().partitions[_WHOLE_TABLE]}"
 
+    def partitions(self) -> list[str]:
+        """The partitions that hold rows, in date order."""
+        return sorted(self._current().partitions)
+
+    def partitions_of(self, rows: DataFrame) -> list[str]:
+        """The partitions that `rows` belong to, in date order. The calendar bounds their number."""
+        names = rows.select(F.trunc(self._date, self.period()).alias(_PARTITION)).distinct()
+        return sorted(name for (name,) in names.select(iso_text(_PARTITION)).collect())
+
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows. With `partitions`, the files of all others are not even listed."""
         commit = self._current()
@@ -61,14 +84,11 @@ class StoredTable:
         paths = [f"{self._folder.path}/{folder}" for folder in chosen]
         return self._spark.read.schema(self._schema_of(commit)).parquet(*paths)
 
-    def partitions_of(self, rows: DataFrame) -> list[str]:
-        """The partitions that `rows` belong to."""
-        return sorted(name for (name,) in rows.select(self._partition.cast("string")).distinct().collect())
-
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole table."""
         before = self._current()
-        self._commit(Commit(before.version + 1, rows.schema.jsonValue(), self._write(rows, before)))
+        written = self._write(rows, before, self._period)
+        self._commit(Commit(self._period, before.version + 1, rows.schema.jsonValue(), written))
 
     def replace_partitions(self, rows: DataFrame, partitions: Collection[str], load: str | None = None) -> None:
         """Make `rows` the content of `partitions`, emptying those without rows. No other file is touched.
@@ -76,12 +96,12 @@ class StoredTable:
         The name `load` is recorded in the same step, so it is listed exactly if its rows are in the table.
         """
         before = self._current()
-        written = self._write(rows, before)
+        written = self._write(rows, before, before.period)
         if strays := sorted(written.keys() - set(partitions)):
             raise ValueError(f"rows lie outside the partitions to replace, in {', '.join(strays)}")
         kept = {name: folder for name, folder in before.partitions.items() if name not in partitions}
         loads = before.loads if load is None or load in before.loads else [*before.loads, load]
-        self._commit(Commit(before.version + 1, rows.schema.jsonValue(), kept | written, loads))
+        self._commit(Commit(before.period, before.version + 1, rows.schema.jsonValue(), kept | written, loads))
 
     def merge(self, rows: DataFrame, resolve: Callable[[DataFrame], DataFrame]) -> list[str]:
         """Add `rows`, rewriting only the partitions they fall in, and return those partitions.
@@ -93,16 +113,18 @@ class StoredTable:
         self.replace_partitions(resolve(combined), touched)
         return touched
 
-    def _write(self, rows: DataFrame, before: Commit) -> dict[str, str]:
+    def _write(self, rows: DataFrame, before: Commit, period: str) -> dict[str, str]:
         """Write `rows` to a free slot and return the folder of each partition that received any."""
         in_use = {folder.split("/")[0] for folder in before.partitions.values()}
         slot = next(name for number in count() if (name := f"slot-{number}") not in in_use)
         folder = self._folder.child(slot)
-        if self._partition is None:
+        if self._date is None:
             rows.write.parquet(folder.path, mode="overwrite")
             return {_WHOLE_TABLE: slot}
-        # Rebalancing gathers a small partition into one file and splits a large one over many tasks.
-        balanced = rows.withColumn(_PARTITION, self._partition).hint("rebalance", _PARTITION)
+        placed = rows.withColumn(_PARTITION, F.trunc(self._date, period))
+        # A task's rows fill a file for each of a few years. Shorter periods would get a sliver from every task, so
+        # their rows are rebalanced, which gathers a small partition and splits a large one.
+        balanced = placed if period == "year" else placed.hint("rebalance", _PARTITION)
         balanced.write.parquet(folder.path, mode="overwrite", partitionBy=_PARTITION)
         return {name.split("=")[1]: f"{slot}/{name}" for name in folder.names(f"{_PARTITION}=")}
 
@@ -110,8 +132,8 @@ class StoredTable:
         self._folder.create_json(f"commit-{commit.version:010d}.json", asdict(commit))
 
     def _current(self) -> Commit:
-        commits = self._folder.names("commit-")
-        return Commit(**self._folder.read_json(commits[-1])) if commits else Commit()
+        latest = self._folder.last_name("commit-")
+        return Commit(**self._folder.read_json(latest)) if latest else Commit(self._period)
 
     def _schema_of(self, commit: Commit) -> StructType:
         if commit.schema is None:

@@ -2,8 +2,9 @@
 
 import re
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from panelspark.functions.columns import ColumnOrName
 from panelspark.sources.folders import Folder
 from panelspark.sources.tables import StoredTable
 from panelspark.sources.warehouse import Warehouse
@@ -58,9 +59,9 @@ class Target:
         """The outcomes of a job's tasks."""
         return Folder(self.spark, f"{self.path}/journal/{name}")
 
-    def table(self, name: str, partition: Column | None = None) -> StoredTable:
-        """A table that is kept up to date by merges."""
-        return StoredTable(self.spark, f"{self.path}/tables/{name}", partition)
+    def table(self, name: str, date: ColumnOrName | None = None, period: str = "year") -> StoredTable:
+        """A table that is kept up to date by merges, partitioned by the `period` of `date` if that is given."""
+        return StoredTable(self.spark, f"{self.path}/tables/{name}", date, period)
 
 
 def save(df: DataFrame, path: str) -> DataFrame:

@@ -23,10 +23,8 @@ class Warehouse:
         return self.table(name)
 
     def table(self, name: str) -> DataFrame:
-        """A loaded table. It is registered first if this session's catalog has not seen the load."""
-        if not self._spark.catalog.tableExists(self._qualified(name)):
-            self._register(name)
-        return self._spark.table(self._qualified(name))
+        """A table as last loaded, by this process or any other."""
+        return self._stored(name).read()
 
     def table_names(self) -> list[str]:
         """The tables that have been loaded."""
@@ -34,23 +32,24 @@ class Warehouse:
 
     def sql(self, query: str, parameters: Mapping[str, object] | None = None) -> DataFrame:
         """Run a query that names the tables without their database. `:name` in it stands for a parameter."""
-        for name in self.table_names():
-            self.table(name)
-        catalog = self._spark.catalog
-        previous = catalog.currentDatabase()
-        catalog.setCurrentDatabase(self.database)
-        try:
-            return self._spark.sql(query, dict(parameters or {}))
-        finally:
-            catalog.setCurrentDatabase(previous)
+        names = self.table_names()
+        if not names:
+            raise FileNotFoundError(f"no table has been loaded into {self._folder.path}")
+        for name in names:
+            self._register(name)
+        aliases = ", ".join(f"`{name}` AS (TABLE {self._qualified(name)})" for name in names)
+        return self._spark.sql(f"WITH {aliases} ({query.strip().rstrip(';')}\n)", dict(parameters or {}))
 
     def _register(self, name: str) -> None:
         """Point the catalog at the table's current files. The entry is external, so dropping it removes none."""
-        stored, table = self._stored(name), self._qualified(name)
-        schema = stored.schema()
-        self._spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION {{at}}", at=self._folder.uri)
-        self._spark.sql(f"DROP TABLE IF EXISTS {table}")
-        self._spark.catalog.createTable(table, stored.location(), "parquet", schema)
+        spark, stored, table = self._spark, self._stored(name), self._qualified(name)
+        schema, location = stored.schema(), stored.location()
+        if spark.catalog.tableExists(table) and spark.table(table).schema == schema.toNullable():
+            spark.sql(f"ALTER TABLE {table} SET LOCATION {{at}}", at=location)
+            return
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION {{at}}", at=self._folder.uri)
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
+        spark.catalog.createTable(table, location, "parquet", schema)
 
     def _stored(self, name: str) -> StoredTable:
         return StoredTable(self._spark, f"{self._folder.path}/{name}")

@@ -3,7 +3,6 @@
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from panelspark.functions.columns import ColumnOrName
@@ -50,4 +49,4 @@ class LiveView(ABC):
         return self.result()
 
     def _table(self, part: str, date: ColumnOrName) -> StoredTable:
-        return self.target.table(f"{self.name}/{part}", F.trunc(date, self.period))
+        return self.target.table(f"{self.name}/{part}", date, self.period)
