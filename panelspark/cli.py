@@ -28,7 +28,21 @@ Job = Callable[..., DataFrame]
 
 _JOB_MODULES = (warehouse, ingestion, dashboard, quality, epidemic, policy, vaccination, revisions, streams, models)
 _WRITERS = {"parquet": save, "csv": write_csv, "json": write_documents}
-_OPTION_TYPES = {int: {"type": int}, datetime.date: {"type": datetime.date.fromisoformat}, Sequence[str]: {"nargs": "+"}}
+_OPTION_TYPES = {
+    bool: {"action": "store_true"},
+    int: {"type": int},
+    datetime.date: {"type": datetime.date.fromisoformat},
+    Sequence[str]: {"nargs": "+"},
+}
+_HELP = {
+    "data_dir": "the folder that holds the feeds",
+    "target": "the folder that holds the outputs",
+    "loaded": "the target of an earlier refresh, whose tables are read instead of being built again",
+    "compat": "number semesters and label values below the first class the way older reports do",
+    "period": "the time that one stored partition covers: week, month, quarter or year",
+    "sql": "the query",
+    "url": "the JDBC address of the database",
+}
 
 
 def all_jobs() -> dict[str, Job]:
@@ -62,13 +76,13 @@ def _parser() -> argparse.ArgumentParser:
     for name, job in all_jobs().items():
         command = commands.add_parser(name, help=inspect.getdoc(job).splitlines()[0], description=inspect.getdoc(job))
         _session, folder, *parameters = inspect.signature(job).parameters.values()
-        command.add_argument(folder.name)
+        command.add_argument(folder.name, help=_HELP[folder.name])
         for parameter in parameters:
             command.add_argument(
                 f"--{parameter.name.replace('_', '-')}",
                 required=parameter.default is parameter.empty,
                 default=parameter.default,
-                help=None if parameter.default in (None, parameter.empty) else "default: %(default)s",
+                help=_HELP.get(parameter.name, "default: %(default)s"),
                 **_OPTION_TYPES.get(parameter.annotation, {}),
             )
         command.add_argument("--output", help="write the result to <output>/<job> instead of showing its first rows")

@@ -7,6 +7,8 @@ from panelspark.functions.columns import ColumnOrName, as_column
 
 MILLION = 1_000_000
 HUNDRED = 100
+# 95 percent of a normal distribution lie within this many standard deviations of its mean.
+NORMAL_95 = 1.959964
 
 
 def finite(value: ColumnOrName) -> Column:

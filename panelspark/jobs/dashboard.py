@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelspark.jobs.warehouse import export_cases_extract, export_vaccinations_extract
-from panelspark.plans import charts, maps
-from panelspark.plans.map_classes import CASE_MAPS, DEATH_MAPS
 from panelspark.panel import open_panel
+from panelspark.plans import charts, maps
+from panelspark.plans.map_classes import CASE_MAPS, DEATH_MAPS, VACCINATION_MAPS
 from panelspark.sources.feeds import CASES
 from panelspark.sources.target import Target, save
 
@@ -16,31 +16,43 @@ DEFAULT_MEASURE = "new_cases_per_million"
 DEFAULT_NAMES = ("Arvandia", "Belquoré", "Cindrath", "Dovrenmark", "Nauvexia")
 
 
-def map_frames_cases(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def map_frames_cases(spark: SparkSession, data_dir: str, target: str | None = None, compat: bool = False) -> DataFrame:
     """Publish the case extract and, from it, class every country and day for the three animated maps of cases."""
-    return maps.frames(export_cases_extract(spark, data_dir, target), "date_reported", CASE_MAPS)
+    return maps.frames(export_cases_extract(spark, data_dir, target), "date_reported", CASE_MAPS, compat)
 
 
-def map_frames_deaths(spark: SparkSession, data_dir: str) -> DataFrame:
+def map_frames_deaths(spark: SparkSession, data_dir: str, loaded: str | None = None, compat: bool = False) -> DataFrame:
     """Class every country and day for the three animated maps of deaths."""
-    return maps.frames(open_panel(spark, data_dir).case_fact, "date_reported", DEATH_MAPS)
+    return maps.frames(open_panel(spark, data_dir, loaded).case_fact, "date_reported", DEATH_MAPS, compat)
 
 
-def map_frames_vaccinations(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def map_frames_vaccinations(
+    spark: SparkSession, data_dir: str, target: str | None = None, compat: bool = False
+) -> DataFrame:
     """Publish the vaccination extract and, from it, class every country and day for the two maps of doses."""
-    return maps.vaccination_frames(export_vaccinations_extract(spark, data_dir, target))
+    return maps.vaccination_frames(export_vaccinations_extract(spark, data_dir, target), compat)
 
 
-def map_legend_counts(spark: SparkSession, data_dir: str, measure: str = "new_deaths_per_million") -> DataFrame:
+def map_legend_counts(
+    spark: SparkSession, data_dir: str, loaded: str | None = None, measure: str = "new_deaths_per_million"
+) -> DataFrame:
     """The legend of a map of cases or deaths: each class's order, colour and number of countries on each day."""
     # Daily counts are never negative once cleaned, so only the other measures need a class below the first edge.
     underflow = not measure.startswith("new_")
-    return maps.legend_counts(open_panel(spark, data_dir).case_fact, "date_reported", measure, underflow)
+    daily = maps.legends(open_panel(spark, data_dir, loaded).case_fact, [measure], ["date_reported"], underflow)
+    return daily.drop("measure").withColumnRenamed("country_days", "countries")
+
+
+def map_legends(spark: SparkSession, data_dir: str, loaded: str | None = None) -> DataFrame:
+    """The legends of all eight maps, with the country-days drawn in each class, to show how well the edges fit."""
+    panel = open_panel(spark, data_dir, loaded)
+    doses = maps.legends(maps.with_steady_totals(panel.vaccinations), VACCINATION_MAPS)
+    return maps.legends(panel.case_fact, CASE_MAPS + DEATH_MAPS).unionByName(doses)
 
 
-def approx_rate_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_rate_quantiles(spark: SparkSession, data_dir: str, loaded: str | None = None) -> DataFrame:
     """Approximate yearly deciles of the six mapped measures of cases and deaths, for choosing class edges."""
-    return maps.yearly_deciles(open_panel(spark, data_dir).case_fact, "date_reported", CASE_MAPS + DEATH_MAPS)
+    return maps.yearly_deciles(open_panel(spark, data_dir, loaded).case_fact, "date_reported", CASE_MAPS + DEATH_MAPS)
 
 
 def country_name_list(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,10 +62,14 @@ def country_name_list(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def line_chart_series(
-    spark: SparkSession, data_dir: str, names: Sequence[str] = DEFAULT_NAMES, measure: str = DEFAULT_MEASURE
+    spark: SparkSession,
+    data_dir: str,
+    loaded: str | None = None,
+    names: Sequence[str] = DEFAULT_NAMES,
+    measure: str = DEFAULT_MEASURE,
 ) -> DataFrame:
     """One measure's series for the countries of up to five names, with the ranges of both axes."""
-    panel = open_panel(spark, data_dir)
+    panel = open_panel(spark, data_dir, loaded)
     chosen = panel.narrowed(F.col("country").isin(list(names)))
     return charts.line_series(chosen.case_fact, charts.date_axis(panel.feed(CASES)), names, measure)
 
@@ -62,20 +78,21 @@ def line_chart_frames(
     spark: SparkSession,
     data_dir: str,
     target: str | None = None,
+    loaded: str | None = None,
     codes: Sequence[str] = charts.FEATURED_COUNTRIES,
     measure: str = DEFAULT_MEASURE,
     stride: int = 1,
 ) -> DataFrame:
     """Write the points of every frame of the animated line chart, paced by the first code, and summarize them."""
-    chosen = open_panel(spark, data_dir).narrowed(F.col("alpha_3").isin(list(codes)))
+    chosen = open_panel(spark, data_dir, loaded).narrowed(F.col("alpha_3").isin(list(codes)))
     points = charts.frame_points(chosen.case_fact, codes, measure, paced_by=codes[0], stride=stride)
     return charts.frame_summary(save(points, Target(spark, target).production("line_chart_points")))
 
 
 def vaccination_impact_panel(
-    spark: SparkSession, data_dir: str, codes: Sequence[str] = charts.FEATURED_COUNTRIES
+    spark: SparkSession, data_dir: str, loaded: str | None = None, codes: Sequence[str] = charts.FEATURED_COUNTRIES
 ) -> DataFrame:
     """New deaths, total doses and new cases of a few countries on one date axis, for the three-panel chart."""
-    panel = open_panel(spark, data_dir)
+    panel = open_panel(spark, data_dir, loaded)
     chosen = panel.narrowed(F.col("alpha_3").isin(list(codes)))
     return charts.impact_panel(chosen.case_fact, chosen.doses, charts.date_axis(panel.feed(CASES)), codes)

@@ -2,28 +2,28 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from panelspark.panel import open_panel
 from panelspark.plans import outbreaks, star, trends
 from panelspark.plans.dimensions import time_dim
-from panelspark.panel import open_panel
-from panelspark.sources.feeds import CASES, VACCINATION_TOTALS
+from panelspark.sources.feeds import CASES, POLICY, VACCINATION_TOTALS
 
 
-def star_join(spark: SparkSession, data_dir: str) -> DataFrame:
+def star_join(spark: SparkSession, data_dir: str, loaded: str | None = None) -> DataFrame:
     """One wide table for analysis: the case fact with vaccinations, policy, regions and the calendar."""
-    panel = open_panel(spark, data_dir)
+    panel = open_panel(spark, data_dir, loaded)
     return star.wide_table(panel.case_fact, panel.doses, panel.policy, panel.location, time_dim(spark))
 
 
-def region_period_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def region_period_rollup(spark: SparkSession, data_dir: str, loaded: str | None = None) -> DataFrame:
     """Totals and rates for the world, regions and sub-regions, by year, semester, trimester and month."""
-    panel = open_panel(spark, data_dir)
+    panel = open_panel(spark, data_dir, loaded)
     return star.totals_by_region_and_period(panel.case_fact, panel.location)
 
 
 def country_latest_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """One line per country with its latest known cases, deaths, doses and stringency, and the date of each."""
     panel = open_panel(spark, data_dir)
-    return star.latest_status(panel.location, panel.feed(CASES), panel.feed(VACCINATION_TOTALS), panel.policy)
+    return star.latest_status(panel.location, panel.feed(CASES), panel.feed(VACCINATION_TOTALS), panel.feed(POLICY))
 
 
 def rolling_weekly_mean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,9 +51,9 @@ def case_fatality_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.fatality_by_quarter(CASES.read(spark, data_dir))
 
 
-def most_affected_countries(spark: SparkSession, data_dir: str) -> DataFrame:
+def most_affected_countries(spark: SparkSession, data_dir: str, loaded: str | None = None) -> DataFrame:
     """The ten countries with the most cases, and the ten with the most deaths, per million at their last report."""
-    return outbreaks.most_affected(open_panel(spark, data_dir).case_fact)
+    return outbreaks.most_affected(open_panel(spark, data_dir, loaded).case_fact)
 
 
 def spread_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,17 +62,17 @@ def spread_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     return outbreaks.arrivals(panel.feed(CASES), panel.location)
 
 
-def outbreak_aligned_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+def outbreak_aligned_curves(spark: SparkSession, data_dir: str, loaded: str | None = None) -> DataFrame:
     """The typical course of an outbreak in each region, counted in days since a country's hundredth case."""
-    panel = open_panel(spark, data_dir)
+    panel = open_panel(spark, data_dir, loaded)
     return outbreaks.aligned_curves(panel.case_fact, panel.location)
 
 
-def epidemic_waves(spark: SparkSession, data_dir: str) -> DataFrame:
+def epidemic_waves(spark: SparkSession, data_dir: str, loaded: str | None = None) -> DataFrame:
     """Each country's waves, with start, end, peak and toll."""
-    return outbreaks.waves(open_panel(spark, data_dir).case_fact)
+    return outbreaks.waves(open_panel(spark, data_dir, loaded).case_fact)
 
 
-def daily_hotspot_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_hotspot_ranking(spark: SparkSession, data_dir: str, loaded: str | None = None) -> DataFrame:
     """For every day, the ten countries with the highest weekly incidence, and where they stood a week before."""
-    return outbreaks.hotspots(open_panel(spark, data_dir).case_fact)
+    return outbreaks.hotspots(open_panel(spark, data_dir, loaded).case_fact)

@@ -3,45 +3,29 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelspark.functions.aggregates import total
 from panelspark.functions.columns import named
 from panelspark.operators.checks import column_counts
 from panelspark.operators.joins import union_all
-from panelspark.refresh.landing import (
-    RAW_CASES,
-    RAW_COLLECTIONS,
-    RAW_GDP_GROWTH,
-    RAW_LOCATION,
-    RAW_POLICY,
-    RAW_VACCINATIONS,
-    STAGED_COLLECTIONS,
-    RawCollection,
+from panelspark.refresh.downloads import (
+    FETCHED_CASES,
+    FETCHED_FEEDS,
+    FETCHED_LOCATIONS,
+    FETCHED_POLICY,
+    FETCHED_VACCINATIONS,
+    FetchedFeed,
 )
+from panelspark.refresh.landing import RAW_CASES, RAW_COLLECTIONS, RAW_GDP_GROWTH, STAGED_COLLECTIONS, landing_tasks
 from panelspark.refresh.tasks import side_by_side
-from panelspark.sources.downloads import ParsedDownloads, parse_csv, parse_json_arrays
 from panelspark.sources.feeds import DOWNLOADS
-from panelspark.sources.files import read_csv, read_documents, write_csv
+from panelspark.sources.files import read_csv, write_csv
 from panelspark.sources.target import Target, save
 
-# The keys of a country record in a downloaded location file.
-LOCATION_KEYS = (
-    "name",
-    "alpha-2",
-    "alpha-3",
-    "country-code",
-    "iso_3166-2",
-    "region",
-    "sub-region",
-    "intermediate-region",
-    "region-code",
-    "sub-region-code",
-    "intermediate-region-code",
-)
-
 
 def land_raw_collections(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Replace the six raw collections, and count the documents and nulls of each field as written."""
     out = Target(spark, target)
-    _land(spark, data_dir, out, RAW_COLLECTIONS)
+    side_by_side(spark, lambda task: task.write(), landing_tasks(data_dir, out, RAW_COLLECTIONS))
     counts = union_all(
         column_counts(collection.read(out)).withColumn("collection", F.lit(collection.name))
         for collection in RAW_COLLECTIONS
@@ -53,33 +37,29 @@ def land_raw_collections(spark: SparkSession, data_dir: str, target: str | None
 def stage_raw_collections(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Land five collections and copy each to CSV for tools that read no JSON. Returns the case copy, read back."""
     out = Target(spark, target)
-    _land(spark, data_dir, out, STAGED_COLLECTIONS)
+    side_by_side(spark, lambda task: task.write(), landing_tasks(data_dir, out, STAGED_COLLECTIONS))
     side_by_side(spark, lambda raw: write_csv(raw.read(out), out.staged(raw.name)), STAGED_COLLECTIONS)
     return read_csv(spark, out.staged(RAW_CASES.name), RAW_CASES.schema)
 
 
 def ingest_cases_csv(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Replace the raw cases with the good lines of the downloaded case files, whose columns may be in any order."""
-    parsed = parse_csv(DOWNLOADS.read(spark, data_dir), RAW_CASES.name, RAW_CASES.schema)
-    return _land_downloads(parsed, RAW_CASES, Target(spark, target))
+    return FETCHED_CASES.land(DOWNLOADS.read(spark, data_dir), Target(spark, target))
 
 
 def ingest_vaccinations_csv(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Replace the raw vaccinations with the first nine fields of the downloaded files' good country lines."""
-    parsed = parse_csv(DOWNLOADS.read(spark, data_dir), RAW_VACCINATIONS.name, RAW_VACCINATIONS.schema, by_position=True)
-    return _land_downloads(parsed, RAW_VACCINATIONS, Target(spark, target))
+    return FETCHED_VACCINATIONS.land(DOWNLOADS.read(spark, data_dir), Target(spark, target))
 
 
 def ingest_policy_csv(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Replace the raw policy collection with the identifying columns and four indexes of the downloaded files."""
-    parsed = parse_csv(DOWNLOADS.read(spark, data_dir), RAW_POLICY.name, RAW_POLICY.schema)
-    return _land_downloads(parsed, RAW_POLICY, Target(spark, target))
+    return FETCHED_POLICY.land(DOWNLOADS.read(spark, data_dir), Target(spark, target))
 
 
 def ingest_locations_json(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Replace the raw locations with the country records of the downloaded JSON arrays."""
-    parsed = parse_json_arrays(DOWNLOADS.read(spark, data_dir), RAW_LOCATION.name, LOCATION_KEYS)
-    return _land_downloads(parsed, RAW_LOCATION, Target(spark, target))
+    return FETCHED_LOCATIONS.land(DOWNLOADS.read(spark, data_dir), Target(spark, target))
 
 
 def ingest_gdp_growth(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -89,17 +69,16 @@ def ingest_gdp_growth(spark: SparkSession, data_dir: str, target: str | None = N
     return RAW_GDP_GROWTH.read(out)
 
 
-def _land(spark: SparkSession, data_dir: str, target: Target, collections: tuple[RawCollection, ...]) -> None:
-    """Open all feeds, which checks their columns, and only then replace the collections."""
-    sources = side_by_side(spark, lambda collection: collection.source.read(spark, data_dir), collections)
-    side_by_side(spark, lambda at: collections[at].land(sources[at], target), range(len(collections)))
+def consolidate_downloads(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Merge overlapping downloads into feeds with one row per key, the last fetched, that the other jobs can read.
+
+    They are written to `<target>/feeds`. Returns each feed's good lines, its rows, and those whose lines differed.
+    """
+    downloads, out = DOWNLOADS.read(spark, data_dir), Target(spark, target)
 
+    def consolidated(fetched: FetchedFeed) -> DataFrame:
+        name = fetched.collection.source.name
+        counts = named(lines=total("lines"), row_count=F.count("*"), contested_rows=F.count_if("contested"))
+        return save(fetched.consolidate(downloads), out.feed(name)).agg(F.lit(name).alias("feed"), *counts)
 
-def _land_downloads(downloads: ParsedDownloads, collection: RawCollection, target: Target) -> DataFrame:
-    """Write the collection, the quarantine of bad lines and the ledger of downloads, and return the collection."""
-    with downloads.parsed_once() as parsed:
-        rows = parsed.rows()
-        collection.land(rows, target)
-        save(parsed.quarantine(), target.quarantine(f"{collection.name}_lines"))
-        save(parsed.ledger(), target.report(f"{collection.name}_downloads"))
-    return read_documents(target.spark, target.raw(collection.name), rows.schema)
+    return union_all(side_by_side(spark, consolidated, FETCHED_FEEDS))

@@ -4,7 +4,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelspark.models import averted, curves, forecasts, regression, smoothing, uptake
+from panelspark.models import averted, curves, forecasts, regression, reproduction, smoothing, uptake
 from panelspark.panel import open_panel
 from panelspark.sources.feeds import CASES, VACCINATION_TOTALS
 from panelspark.sources.target import Target, save
@@ -17,6 +17,11 @@ def smooth_case_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return smoothing.case_trend(CASES.read(spark, data_dir))
 
 
+def reproduction_number(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many people each case infected, per country and day; above 1 the epidemic is growing."""
+    return reproduction.reproduction_numbers(CASES.read(spark, data_dir))
+
+
 def repair_cumulative_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each place's total of doses, replaced by the closest series that never falls."""
     return smoothing.repaired_doses(VACCINATION_TOTALS.read(spark, data_dir))
@@ -46,9 +51,9 @@ def cluster_epidemic_curves(spark: SparkSession, data_dir: str, target: str | No
     return countries
 
 
-def mortality_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+def mortality_regression(spark: SparkSession, data_dir: str, loaded: str | None = None) -> DataFrame:
     """The coefficients of one linear model of weekly deaths on earlier cases, vaccination and policy."""
-    panel = open_panel(spark, data_dir)
+    panel = open_panel(spark, data_dir, loaded)
     return regression.mortality_model(panel.case_fact, panel.doses, panel.policy)
 
 
@@ -62,9 +67,11 @@ def predict_case_surge(spark: SparkSession, data_dir: str, target: str | None =
     return _keep(forecasts.case_surges(CASES.read(spark, data_dir)), "case_surge", Target(spark, target))
 
 
-def estimate_deaths_averted(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def estimate_deaths_averted(
+    spark: SparkSession, data_dir: str, target: str | None = None, loaded: str | None = None
+) -> DataFrame:
     """Estimate how many deaths vaccination prevented in each country, allowing for waves and policy."""
-    panel = open_panel(spark, data_dir)
+    panel = open_panel(spark, data_dir, loaded)
     weeks = averted.weekly_panel(panel.case_fact, panel.doses, panel.policy)
     effects = averted.fit_effects(weeks)
     terms = [(term, value, effects.standard_errors[term]) for term, value in effects.coefficients.items()]

@@ -2,36 +2,36 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from panelspark.panel import open_panel
 from panelspark.plans import policy
 from panelspark.plans.dimensions import indicator_by_economy
-from panelspark.panel import open_panel
 from panelspark.sources.feeds import CASES, INDICATORS
 
 
-def policy_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+def policy_periods(spark: SparkSession, data_dir: str, loaded: str | None = None) -> DataFrame:
     """The daily policy table compressed into periods of unchanged policy."""
-    return policy.unchanged_periods(open_panel(spark, data_dir).policy)
+    return policy.unchanged_periods(open_panel(spark, data_dir, loaded).policy)
 
 
-def policy_lag_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+def policy_lag_correlation(spark: SparkSession, data_dir: str, loaded: str | None = None) -> DataFrame:
     """Per country, how stringency correlates with the growth of cases and deaths zero to eight weeks later."""
-    panel = open_panel(spark, data_dir)
+    panel = open_panel(spark, data_dir, loaded)
     return policy.lagged_correlations(panel.policy, panel.case_fact)
 
 
-def policy_tightening_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+def policy_tightening_outcomes(spark: SparkSession, data_dir: str, loaded: str | None = None) -> DataFrame:
     """Daily cases in the four weeks before and after every sharp tightening of policy."""
-    panel = open_panel(spark, data_dir)
+    panel = open_panel(spark, data_dir, loaded)
     return policy.tightening_outcomes(panel.policy, panel.feed(CASES), panel.location)
 
 
-def region_policy_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def region_policy_trend(spark: SparkSession, data_dir: str, loaded: str | None = None) -> DataFrame:
     """The monthly, population-weighted level of each policy index per region."""
-    panel = open_panel(spark, data_dir)
+    panel = open_panel(spark, data_dir, loaded)
     return policy.regional_levels(panel.policy, panel.location, panel.population)
 
 
-def gdp_and_mortality(spark: SparkSession, data_dir: str) -> DataFrame:
+def gdp_and_mortality(spark: SparkSession, data_dir: str, loaded: str | None = None) -> DataFrame:
     """Each country's yearly mortality and economic support beside its GDP growth."""
-    panel = open_panel(spark, data_dir)
+    panel = open_panel(spark, data_dir, loaded)
     return policy.economy_and_mortality(panel.case_fact, panel.policy, indicator_by_economy(panel.feed(INDICATORS)))

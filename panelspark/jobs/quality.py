@@ -3,17 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from panelspark.operators.joins import union_all
+from panelspark.panel import open_panel
 from panelspark.plans import quality
+from panelspark.plans.dimensions import time_dim
 from panelspark.plans.facts import CASE_SERIES, PLACE_SERIES
-from panelspark.panel import open_panel
 from panelspark.sources.feeds import (
-    CASE_COUNTS,
     CASES,
+    CASE_COUNTS,
     POLICY,
     PRODUCT_COUNTS,
+    VACCINATIONS,
     VACCINATION_COUNTS,
     VACCINATION_TOTALS,
-    VACCINATIONS,
 )
 
 
@@ -22,9 +23,9 @@ def cumulative_monotonic_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.falling_totals(CASES.read(spark, data_dir), VACCINATION_TOTALS.read(spark, data_dir))
 
 
-def primary_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def primary_key_check(spark: SparkSession, data_dir: str, loaded: str | None = None) -> DataFrame:
     """Repeated and incomplete (date, code) keys in the three daily feeds and in the two tables with rates."""
-    panel = open_panel(spark, data_dir)
+    panel = open_panel(spark, data_dir, loaded)
     return union_all(
         [
             quality.broken_keys(CASES.name, panel.feed(CASES), "date_reported", "country_code"),
@@ -36,6 +37,12 @@ def primary_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def foreign_key_check(spark: SparkSession, data_dir: str, loaded: str | None = None) -> DataFrame:
+    """How many rows of each daily table find no location, no calendar day or no row of the case fact."""
+    panel = open_panel(spark, data_dir, loaded)
+    return quality.dangling_rows(panel.case_fact, panel.vaccinations, panel.policy, panel.location, time_dim(spark))
+
+
 def feed_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size, places, dates, nulls, negatives and range of every count in the case and vaccination feeds."""
     cases = quality.measure_profile(CASES.name, CASES.read(spark, data_dir), CASE_SERIES, CASE_COUNTS)
@@ -45,9 +52,9 @@ def feed_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return cases.unionByName(vaccinations)
 
 
-def unmatched_codes_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def unmatched_codes_audit(spark: SparkSession, data_dir: str, loaded: str | None = None) -> DataFrame:
     """The codes and years of each feed that find no country or no population, and so get no rates."""
-    panel = open_panel(spark, data_dir)
+    panel = open_panel(spark, data_dir, loaded)
     return quality.unmatched_codes(
         panel.feed(CASES), panel.feed(VACCINATION_TOTALS), panel.policy, panel.location, panel.population
     )

@@ -5,10 +5,10 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelspark.plans import revisions
 from panelspark.panel import open_panel
+from panelspark.plans import revisions
 from panelspark.refresh.incremental import IncrementalCaseFact, RevisedFeed, YearlyCaseFact, load_name
-from panelspark.sources.feeds import CASE_UPDATES, CASES
+from panelspark.sources.feeds import CASES, CASE_UPDATES
 from panelspark.sources.target import Target
 
 DEFAULT_CUTOFF = datetime.date(2023, 12, 1)
@@ -60,6 +60,12 @@ def case_revision_history(spark: SparkSession, data_dir: str, target: str | None
     return table.read()
 
 
+def revision_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many cases and deaths each country's revisions added or took back, by month of publication."""
+    versions = revisions.history(CASES.read(spark, data_dir), CASE_UPDATES.read(spark, data_dir))
+    return revisions.monthly_impact(versions)
+
+
 def publication_delay_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late each country revises its figures, to judge how far back a refresh must look."""
     return revisions.delays(CASE_UPDATES.read(spark, data_dir))

@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from panelspark.panel import open_panel
-from panelspark.sources.feeds import CASE_UPDATES, CASES, DOWNLOADS, VACCINATION_TOTALS
+from panelspark.sources.feeds import CASES, CASE_UPDATES, DOWNLOADS, VACCINATION_TOTALS
 from panelspark.sources.target import Target
 from panelspark.streaming.alerts import GrowthAlerts
 from panelspark.streaming.doses import CasesWithDoses, WeeklyDoses
 from panelspark.streaming.downloads import CaseDownloads
 from panelspark.streaming.updates import NewestRevisions, UpdateActivity
+from panelspark.streaming.views import DEFAULT_PERIOD
 
 
 def stream_download_ingest(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -16,29 +17,39 @@ def stream_download_ingest(spark: SparkSession, data_dir: str, target: str | Non
     return CaseDownloads(Target(spark, target)).catch_up(DOWNLOADS.stream(spark, data_dir))
 
 
-def stream_upsert_cases(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def stream_upsert_cases(
+    spark: SparkSession, data_dir: str, target: str | None = None, period: str = DEFAULT_PERIOD
+) -> DataFrame:
     """Keep the newest revision of every country-day, in whatever order the updates come."""
-    return NewestRevisions(Target(spark, target)).catch_up(CASE_UPDATES.stream(spark, data_dir))
+    return NewestRevisions(Target(spark, target), period).catch_up(CASE_UPDATES.stream(spark, data_dir))
 
 
-def stream_update_activity(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def stream_update_activity(
+    spark: SparkSession, data_dir: str, target: str | None = None, period: str = DEFAULT_PERIOD
+) -> DataFrame:
     """Keep count of each country's revisions per day of publication, despite late and repeated deliveries."""
-    return UpdateActivity(Target(spark, target)).catch_up(CASE_UPDATES.stream(spark, data_dir))
+    return UpdateActivity(Target(spark, target), period).catch_up(CASE_UPDATES.stream(spark, data_dir))
 
 
-def stream_weekly_doses(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def stream_weekly_doses(
+    spark: SparkSession, data_dir: str, target: str | None = None, period: str = DEFAULT_PERIOD
+) -> DataFrame:
     """Keep every country's weekly doses per hundred people current."""
     panel = open_panel(spark, data_dir)
-    view = WeeklyDoses(Target(spark, target), panel.location, panel.population)
+    view = WeeklyDoses(Target(spark, target), panel.location, panel.population, period)
     return view.catch_up(VACCINATION_TOTALS.stream(spark, data_dir))
 
 
-def stream_growth_alerts(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def stream_growth_alerts(
+    spark: SparkSession, data_dir: str, target: str | None = None, period: str = DEFAULT_PERIOD
+) -> DataFrame:
     """Raise an alert when a country's weekly cases double, and correct the alerts when late days arrive."""
-    return GrowthAlerts(Target(spark, target)).catch_up(CASES.stream(spark, data_dir))
+    return GrowthAlerts(Target(spark, target), period).catch_up(CASES.stream(spark, data_dir))
 
 
-def stream_cases_with_doses(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def stream_cases_with_doses(
+    spark: SparkSession, data_dir: str, target: str | None = None, period: str = DEFAULT_PERIOD
+) -> DataFrame:
     """Keep cases, deaths and doses side by side for every country and day while both feeds arrive independently."""
     both = CasesWithDoses.half_rows(CASES.stream(spark, data_dir), VACCINATION_TOTALS.stream(spark, data_dir))
-    return CasesWithDoses(Target(spark, target)).catch_up(both)
+    return CasesWithDoses(Target(spark, target), period).catch_up(both)

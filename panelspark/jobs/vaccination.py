@@ -2,31 +2,31 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelspark.plans import campaign, places
 from panelspark.panel import open_panel
-from panelspark.sources.feeds import VACCINATION_TOTALS, VACCINATIONS
+from panelspark.plans import campaign, places
+from panelspark.sources.feeds import VACCINATIONS, VACCINATION_TOTALS
 
 
-def vaccination_milestones(spark: SparkSession, data_dir: str) -> DataFrame:
+def vaccination_milestones(spark: SparkSession, data_dir: str, loaded: str | None = None) -> DataFrame:
     """How fast each country's campaign reached 50, 100 and more doses per hundred people."""
-    return campaign.milestones(open_panel(spark, data_dir).doses)
+    return campaign.milestones(open_panel(spark, data_dir, loaded).doses)
 
 
-def region_vaccination_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def region_vaccination_coverage(spark: SparkSession, data_dir: str, loaded: str | None = None) -> DataFrame:
     """The share of each region's people who are fully vaccinated, day by day."""
-    panel = open_panel(spark, data_dir)
+    panel = open_panel(spark, data_dir, loaded)
     return campaign.regional_coverage(panel.vaccinations, panel.location)
 
 
-def vaccination_outcome_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+def vaccination_outcome_correlation(spark: SparkSession, data_dir: str, loaded: str | None = None) -> DataFrame:
     """Per country, how the progress of vaccination correlates with new cases and new deaths."""
-    panel = open_panel(spark, data_dir)
+    panel = open_panel(spark, data_dir, loaded)
     return campaign.outcome_correlations(panel.vaccinations, panel.case_fact)
 
 
-def outcomes_by_vaccination_level(spark: SparkSession, data_dir: str) -> DataFrame:
+def outcomes_by_vaccination_level(spark: SparkSession, data_dir: str, loaded: str | None = None) -> DataFrame:
     """Cases, deaths and lethality per region at each level of vaccination."""
-    panel = open_panel(spark, data_dir)
+    panel = open_panel(spark, data_dir, loaded)
     return campaign.outcomes_by_level(panel.doses, panel.case_fact, panel.location)
 
 

@@ -5,17 +5,48 @@ from pyspark.sql import functions as F
 
 from panelspark.operators.checks import column_counts
 from panelspark.operators.joins import union_all
-from panelspark.plans.facts import DECLARED_CASE_FACT, policy_rejects, published
 from panelspark.panel import open_panel
+from panelspark.plans.dimensions import time_dim
+from panelspark.plans.facts import DECLARED_CASE_FACT, policy_rejects, published
 from panelspark.refresh import staging
 from panelspark.refresh.daily import DailyRefresh
 from panelspark.refresh.extracts import CASES_EXTRACT, VACCINATIONS_EXTRACT, Extract
 from panelspark.refresh.tasks import Journal, run_steps
+from panelspark.sources.database import MAX_CONNECTIONS, Database
 from panelspark.sources.feeds import POLICY
 from panelspark.sources.files import write_csv
 from panelspark.sources.target import Target, save
 from panelspark.sources.workspace import cached
 
+YEARLY_REPORT = """
+WITH countries AS (
+    SELECT /*+ MERGE(given, policy) */
+        fact.country_code,
+        time_table.year,
+        sum(fact.new_cases) AS cases,
+        sum(fact.new_deaths) AS deaths,
+        sum(given.new_vaccine_doses_administered) AS doses,
+        sum(policy.stringencyindex_average) AS stringency,
+        count(policy.stringencyindex_average) AS policy_days
+    FROM cases_deaths fact
+    JOIN time_table ON time_table.date = fact.date_reported
+    LEFT JOIN vaccinations given ON given.country_code = fact.country_code AND given.date = fact.date_reported
+    LEFT JOIN government_measures policy ON policy.countrycode = fact.country_code AND policy.date = fact.date_reported
+    GROUP BY ALL
+)
+SELECT
+    region,
+    year,
+    count(*) AS countries,
+    sum(cases) AS cases,
+    sum(deaths) AS deaths,
+    sum(doses) AS doses,
+    try_divide(sum(stringency), sum(policy_days)) AS mean_stringency
+FROM countries
+JOIN location ON location.alpha_3 = countries.country_code
+GROUP BY ALL
+"""
+
 
 def full_refresh(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The daily job: land the feeds, rebuild the star schema, publish the extracts, and count each output's rows."""
@@ -34,13 +65,37 @@ def resume_refresh(spark: SparkSession, data_dir: str, target: str) -> DataFrame
 def load_warehouse(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Replace all five warehouse tables straight from the feeds, and count the known values of each column."""
     out = Target(spark, target)
-    steps = staging.staging_steps(open_panel(spark, data_dir), out)
-    run_steps(spark, steps, Journal.new(out.journal("load_warehouse")))
+    _load_all(data_dir, out)
     return union_all(
         column_counts(out.warehouse.table(name)).select(F.lit(name).alias("table_name"), "*") for name in staging.TABLES
     )
 
 
+def query_warehouse(spark: SparkSession, target: str, sql: str) -> DataFrame:
+    """Run a SELECT over the loaded tables of a target, which it names without a database."""
+    return Target(spark, target).warehouse.sql(sql)
+
+
+def warehouse_yearly_report(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Cases, deaths, doses and stringency per region and year, by SQL over all five tables, loading them if need be."""
+    out = Target(spark, target)
+    if not set(staging.TABLES) <= set(out.warehouse.table_names()):
+        _load_all(data_dir, out)
+    return out.warehouse.sql(YEARLY_REPORT)
+
+
+def copy_warehouse_to_database(
+    spark: SparkSession, target: str, url: str, connections: int = MAX_CONNECTIONS
+) -> DataFrame:
+    """Replace the five tables in a JDBC database with those loaded in a target, and count the rows that arrived."""
+    warehouse, database = Target(spark, target).warehouse, Database(url, connections=connections)
+    tables = {name: warehouse.table(name) for name in staging.TABLES}
+    for name, rows in tables.items():
+        database.load(name, rows)
+    counts = {name: database.sql(spark, f"SELECT count(*) AS row_count FROM {name}") for name in tables}
+    return union_all(count.select(F.lit(name).alias("table_name"), "row_count") for name, count in counts.items())
+
+
 def build_cases_deaths(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Load the case fact: cleaned counts, weekly sums and growth, long codes, population and rates per million."""
     return _load_with_copy("cases_deaths", open_panel(spark, data_dir).case_fact, Target(spark, target))
@@ -63,6 +118,11 @@ def build_location_dim(spark: SparkSession, data_dir: str, target: str | None =
     return _load_with_copy("location", open_panel(spark, data_dir).location, Target(spark, target))
 
 
+def build_time_dim(spark: SparkSession, target: str, compat: bool = False) -> DataFrame:
+    """Load the calendar of 2019 to 2023, with the week, month, trimester, semester and year of each day."""
+    return _load_with_copy("time_table", time_dim(spark, compat=compat), Target(spark, target))
+
+
 def build_population(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Write each economy's population for 2019 to 2023, one row per year, as the denominator of all rates."""
     population = open_panel(spark, data_dir).population
@@ -89,6 +149,11 @@ def export_vaccinations_extract(spark: SparkSession, data_dir: str, target: str
     return _export(VACCINATIONS_EXTRACT, open_panel(spark, data_dir).vaccinations, Target(spark, target))
 
 
+def _load_all(data_dir: str, target: Target) -> None:
+    steps = staging.staging_steps(open_panel(target.spark, data_dir), target)
+    run_steps(target.spark, steps, Journal.new(target.journal("load_warehouse")))
+
+
 def _load_with_copy(name: str, rows: DataFrame, target: Target) -> DataFrame:
     """Replace a warehouse table and, from the loaded files, its wrangled CSV copy."""
     loaded = target.warehouse.load(name, published(rows))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from panelspark.functions.aggregates import total
 from panelspark.functions.columns import named
 from panelspark.functions.dates import WEEK, week_start
-from panelspark.functions.numbers import MILLION, positive, ratio
+from panelspark.functions.numbers import MILLION, NORMAL_95, positive, ratio
 from panelspark.operators.series import Series
 from panelspark.plans.facts import DOSES_PER_HUNDRED, of_known_countries
 from panelspark.plans.policy import STRINGENCY
@@ -29,7 +29,6 @@ TERMS = ("coverage", "log_cases", "stringency")
 
 # Two doses for everybody count as full coverage.
 _FULL_COVERAGE_DOSES = 200
-_NORMAL_95 = 1.959964
 _MAX_STEPS = 50
 _MAX_STEP_LENGTH = 1.0
 _SETTLED_STEP = 1e-4
@@ -107,8 +106,8 @@ def deaths_averted(panel: DataFrame, effects: Effects) -> DataFrame:
             observed_deaths=F.sum("deaths"),
             deaths_without_vaccines=F.sum("deaths") + averted(0),
             deaths_averted=averted(0),
-            deaths_averted_low=averted(-_NORMAL_95),
-            deaths_averted_high=averted(_NORMAL_95),
+            deaths_averted_low=averted(-NORMAL_95),
+            deaths_averted_high=averted(NORMAL_95),
             deaths_averted_per_million=ratio(averted(0), F.avg("population"), MILLION),
         )
     )

@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 from panelspark.functions.columns import named
 from panelspark.plans.facts import DOSES_PER_HUNDRED, country_series, of_known_countries
 from panelspark.plans.policy import STRINGENCY
-from panelspark.plans.star import COUNTRY_DAY, policy_by_day, vaccinations_by_day
+from panelspark.plans.star import COUNTRY_DAY, join_days, policy_by_day, vaccinations_by_day
 from panelspark.plans.trends import DAYS_TO_DEATH
 
+MORTALITY = "weekly_deaths_per_million"
+
 # Below this eigenvalue of their correlation matrix, terms are taken to be linearly dependent.
 _DEPENDENT = 1e-12
 
@@ -22,14 +24,11 @@ def mortality_model(case_fact: DataFrame, vaccinations: DataFrame, policy: DataF
     A negative coefficient of the last term means that a case was less deadly where more doses had been given.
     """
     earlier_cases = country_series(case_fact, "date_reported").days_before("weekly_cases_per_million", DAYS_TO_DEATH)
-    observations = (
-        of_known_countries(case_fact)
-        .select(*COUNTRY_DAY, *named(deaths="weekly_deaths_per_million", cases=earlier_cases))
-        .join(vaccinations_by_day(vaccinations, [DOSES_PER_HUNDRED]), COUNTRY_DAY)
-        .join(policy_by_day(policy, [STRINGENCY]), COUNTRY_DAY)
-        .withColumnsRenamed({DOSES_PER_HUNDRED: "doses", STRINGENCY: "stringency"})
-        .withColumn("cases_x_doses", F.col("cases") * F.col("doses"))
-    )
+    outcomes = of_known_countries(case_fact).select(*COUNTRY_DAY, *named(deaths=MORTALITY, cases=earlier_cases))
+    doses = vaccinations_by_day(vaccinations, [DOSES_PER_HUNDRED]).withColumnRenamed(DOSES_PER_HUNDRED, "doses")
+    stringency = policy_by_day(policy, [STRINGENCY]).withColumnRenamed(STRINGENCY, "stringency")
+    joined = join_days(join_days(outcomes, doses), stringency)
+    observations = joined.withColumn("cases_x_doses", F.col("cases") * F.col("doses"))
     return least_squares(observations, "deaths", ["cases", "doses", "stringency", "cases_x_doses"])
 
 

@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -47,12 +47,17 @@ def nearest(distances: np.ndarray, count: int = 1) -> np.ndarray:
     return chosen
 
 
+def fingerprint(vector: str) -> Column:
+    """A short key that equal vectors share. Vectors with the same key differ by at most 1e-13 in any place."""
+    return F.sha2(F.to_json(F.transform(vector, lambda value: F.rint(value * 1e13).cast("bigint"))), 256)
+
+
 def fit_centres(points: DataFrame, size: int, cells: int) -> np.ndarray:
     """Up to `cells` centres that follow the density of `size` points. They decide speed only, never a result."""
     cells = min(cells, MAX_CELLS)
     if cells < 2:
         return np.array([points.first()["vector"]])
-    training = points.where(F.pmod(F.xxhash64("id"), F.lit(size)) < cells * _TRAINING_POINTS_PER_CELL)
+    training = points.sample(min(1.0, cells * _TRAINING_POINTS_PER_CELL / size), seed=1)
     return kmeans_centres(training, KMeans(k=cells, initMode="random", maxIter=_TRAINING_PASSES, seed=1))
 
 

@@ -15,6 +15,7 @@ from panelspark.operators.cells import (
     TILE_ROWS,
     compare_in_tiles,
     dot_products,
+    fingerprint,
     fit_centres,
     nearest,
     route,
@@ -33,11 +34,22 @@ _DISTANCE_SLACK = 1e-6
 def linked_components(points: DataFrame, threshold: float, tile_rows: int = TILE_ROWS) -> DataFrame:
     """The `component` of every point (`group`, `id`, `vector`), where a link is a dot product of `threshold` or more.
 
-    Only points of one group can be linked. A first pass compares each point with its nearest cells, which finds
-    most connections. A second pass makes the result exact. A link that is still missing has an end outside the
-    group's largest component, so only those points search on, in every cell that geometry cannot rule out.
+    Only points of one group can be linked. Equal vectors are linked whatever the threshold, so one of them stands
+    for all, and a crowd of copies costs no comparisons.
+    """
+    placed = points.withColumn("spot", fingerprint("vector"))
+    spots = materialize(top_k(placed, ["group", "spot"], ["id"], 1).select("group", "spot", "id", "vector"))
+    components = spots.join(_components_of_distinct(spots.drop("spot"), threshold, tile_rows), "id")
+    return placed.join(components.select("group", "spot", "component"), ["group", "spot"]).select("id", "component")
+
+
+def _components_of_distinct(points: DataFrame, threshold: float, tile_rows: int) -> DataFrame:
+    """`linked_components` in two passes.
+
+    The first compares each point with its nearest cells, which finds most connections. The second makes the result
+    exact. A link that is still missing has an end outside the group's largest component, so only those points
+    search on, in every cell that geometry cannot rule out.
     """
-    points = materialize(points.select("group", "id", "vector"))
     size = points.count()
     if size == 0:
         return points.select("id", F.col("id").alias("component"))

@@ -17,6 +17,7 @@ from panelspark.operators.cells import (
     as_matrix,
     compare_in_tiles,
     dot_products,
+    fingerprint,
     fit_centres,
     in_chunks,
     nearest,
@@ -58,8 +59,7 @@ def nearest_neighbours(points: DataFrame, k: int, recall: float = 0.97, tile_row
 
 def _without_surplus_copies(points: DataFrame, k: int) -> DataFrame:
     """At most `k + 1` points of the same vector. Further copies could only tie with these, so no answer needs them."""
-    position = F.xxhash64(F.transform("vector", lambda value: F.rint(value * 1e10).cast("bigint")))
-    return top_k(points.withColumn("position", position), ["position"], ["id"], k + 1).select("id", "vector")
+    return top_k(points.withColumn("spot", fingerprint("vector")), ["spot"], ["id"], k + 1).select("id", "vector")
 
 
 def _occupied(points: DataFrame, centres: np.ndarray) -> np.ndarray:
@@ -82,7 +82,8 @@ def _probes_needed(points: DataFrame, candidates: DataFrame, centres: np.ndarray
             similarity = vectors @ members.T
             rows, columns = _best_columns(similarity, k + 1)
             found = {"id": pa.array(ids).take(rows), "neighbour": chunk["id"].take(columns)}
-            yield pa.record_batch({**found, "similarity": similarity[rows, columns], "probe": order[rows, home[columns]]})
+            probe = order[rows, home[columns]]
+            yield pa.record_batch({**found, "similarity": similarity[rows, columns], "probe": probe})
 
     exact = _best_others(candidates.mapInArrow(best_in_chunks, f"{_SCHEMA}, probe int"), k)
     return math.ceil(exact.agg(F.percentile("probe", recall)).first()[0])

@@ -3,16 +3,13 @@
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelspark.functions.columns import ColumnOrName, named
 from panelspark.operators.joins import join_null_safe
-from panelspark.operators.skew import hot_keys
 from panelspark.sources.workspace import materialize
 
-MAX_WINDOW_ROWS = 100_000
-
 # `monotonically_increasing_id` counts the rows of a partition in its lower 33 bits.
 _ROW_IN_PARTITION_MASK = 2**33 - 1
 
@@ -37,29 +34,29 @@ def with_row_index(df: DataFrame, order: Sequence[ColumnOrName], name: str, star
     sizes = dict(ordered.groupBy(F.spark_partition_id()).count().collect())
     offsets = list(accumulate((sizes.get(partition, 0) for partition in range(max(sizes, default=0))), initial=start))
     offset = F.get(F.lit(offsets), F.spark_partition_id())
-    return ordered.select((offset + F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION_MASK)).alias(name), "*")
+    row_in_partition = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION_MASK)
+    return ordered.select((offset + row_in_partition).alias(name), "*")
 
 
 def with_succession(
-    df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, max_window_rows: int = MAX_WINDOW_ROWS
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, hot: Column | None
 ) -> DataFrame:
     """Add each row's `position` in its group, from 1, and `following`, the `value` of the next row.
 
-    This is `row_number` and `lead` for groups of any size; `order` must tell the rows of a group apart. Groups
-    of more than `max_window_rows` rows are cut into ranges of the order, which are numbered on their own and then
-    stitched together.
+    This is `row_number` and `lead` for groups of any size; `order` must tell the rows of a group apart. The groups
+    that are `hot`, as `skew.in_hot_group` finds them, are cut into ranges of the order, which are numbered on their
+    own and then stitched together.
     """
-    hot = hot_keys(df, keys, max_window_rows)
-    if hot.isEmpty():
+    if hot is None:
         return _succession_by_window(df, keys, order, value)
-    hot = materialize(hot)
-    cold = _succession_by_window(join_null_safe(df, hot, keys, "left_anti"), keys, order, value)
-    return cold.unionByName(_succession_by_ranges(join_null_safe(df, hot, keys, "left_semi"), keys, order, value))
+    cold = _succession_by_window(df.where(~hot), keys, order, value)
+    return cold.unionByName(_succession_by_ranges(df.where(hot), keys, order, value))
 
 
 def _succession_by_window(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str) -> DataFrame:
     group = Window.partitionBy(*keys).orderBy(*order)
-    return df.withColumns({"position": F.row_number().over(group).cast("bigint"), "following": F.lead(value).over(group)})
+    position = F.row_number().over(group).cast("bigint")
+    return df.withColumns({"position": position, "following": F.lead(value).over(group)})
 
 
 def _succession_by_ranges(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from panelspark.functions.columns import ColumnOrName, named
 from panelspark.functions.dates import WEEK, days_from_to
 from panelspark.functions.numbers import pct_growth
-from panelspark.operators.skew import hot_keys
+from panelspark.operators.skew import in_hot_group
 
 REPORTED = "reported"
 
@@ -48,11 +48,9 @@ class Series:
         return self.gather(df.where(self.is_identified))
 
     def without_floods(self, df: DataFrame, max_rows: int = MAX_SERIES_ROWS) -> DataFrame:
-        """The table, made safe to shuffle by series: if any has more than `max_rows` rows, copies are dropped first.
-
-        The rows are counted at once, from the keys alone.
-        """
-        return df if hot_keys(df, self.keys, max_rows).isEmpty() else self.drop_copies(df)
+        """The table, made safe to shuffle by series: those with more than `max_rows` rows lose their copies first."""
+        flooded = in_hot_group(df, self.keys, max_rows)
+        return df if flooded is None else df.where(~flooded).unionByName(self.drop_copies(df.where(flooded)))
 
     def first_of_each_day(self, df: DataFrame, *preference: Column) -> DataFrame:
         """The first row of each series and day in the order of `preference`, for a table without floods."""

@@ -1,11 +1,30 @@
-"""Finding the groups that are too large for one task."""
+"""Finding the groups that are too large for one task, so that they alone take a slower, safe route."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_, or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+MAX_LISTED_GROUPS = 64
+
 
 def hot_keys(df: DataFrame, keys: Sequence[str], max_rows: int) -> DataFrame:
     """The keys of the groups with more than `max_rows` rows. Only the keys are read, and they combine map-side."""
     return df.groupBy(*keys).count().where(F.col("count") > max_rows).select(*keys)
+
+
+def in_hot_group(
+    df: DataFrame, keys: Sequence[str], max_rows: int, max_listed: int = MAX_LISTED_GROUPS
+) -> Column | None:
+    """Count the groups now, and return a condition that covers those above `max_rows` rows; `None` if none is.
+
+    Up to `max_listed` groups are named one by one, which a scan can use to skip row groups. With more, the
+    condition holds for every row.
+    """
+    hot = hot_keys(df, keys, max_rows).orderBy(*keys).take(max_listed + 1)
+    if len(hot) > max_listed:
+        return F.lit(True)
+    matches = [reduce(and_, (F.col(key).eqNullSafe(F.lit(group[key])) for key in keys)) for group in hot]
+    return reduce(or_, matches) if matches else None

@@ -19,7 +19,7 @@ from panelspark.plans.facts import (
     with_regions,
 )
 from panelspark.plans.map_classes import SCHEMES
-from panelspark.plans.star import COUNTRY_DAY, vaccinations_by_day
+from panelspark.plans.star import COUNTRY_DAY, join_days, vaccinations_by_day
 
 DOSE_MILESTONES = (50, 100, 150, 200, 250, 300)
 
@@ -54,9 +54,13 @@ def regional_coverage(vaccinations: DataFrame, location: DataFrame) -> DataFrame
 
 def outcome_correlations(vaccinations: DataFrame, case_fact: DataFrame) -> DataFrame:
     """Per country, how three measures of vaccination correlate with the same day's new cases and new deaths."""
-    measures = [DOSES_PER_HUNDRED, "weekly_persons_vaccinated_per_hundred", "weekly_persons_fully_vaccinated_per_hundred"]
+    measures = [
+        DOSES_PER_HUNDRED,
+        "weekly_persons_vaccinated_per_hundred",
+        "weekly_persons_fully_vaccinated_per_hundred",
+    ]
     outcomes = ["new_cases_per_million", "new_deaths_per_million"]
-    days = case_fact.join(vaccinations_by_day(vaccinations, measures), COUNTRY_DAY)
+    days = join_days(case_fact, vaccinations_by_day(vaccinations, measures))
     by_measure = correlations(days, ["country_code"], {measure: measure for measure in measures}, outcomes)
     return by_measure.withColumnRenamed("factor", "vaccination_measure")
 

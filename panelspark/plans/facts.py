@@ -152,10 +152,15 @@ def dose_reports(
     return located.select("date", "country_code", NEW_DOSES, TOTAL_DOSES, rate, FEED_CODE)
 
 
+def typed_policy(policy: DataFrame) -> DataFrame:
+    """The policy feed's identifying columns and four indexes, with null for a bad date or a non-finite index."""
+    indexes = {index: finite(index) for index in POLICY_INDEXES}
+    return policy.select(*POLICY.columns).withColumns({"date": parse_compact_date("date"), **indexes})
+
+
 def policy_table(policy: DataFrame) -> DataFrame:
-    """One row per country and day with a valid date: who it is about, and the four indexes."""
-    rows = POLICY_SERIES.gather(policy.select(*POLICY.columns).withColumn("date", parse_compact_date("date")))
-    return rows.where(F.col("date").isNotNull()).withColumns({index: finite(index) for index in POLICY_INDEXES})
+    """One row of `typed_policy` per country and valid date."""
+    return POLICY_SERIES.gather(typed_policy(policy)).where(F.col("date").isNotNull())
 
 
 def policy_rejects(policy: DataFrame) -> DataFrame:

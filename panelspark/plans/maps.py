@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelspark.functions.aggregates import total
 from panelspark.functions.columns import named, stack_rows
 from panelspark.functions.dates import iso_text
 from panelspark.operators.quantiles import SKETCH_ACCURACY
@@ -19,41 +20,44 @@ def frames(table: DataFrame, date: str, measures: Sequence[str], compat: bool =
     An animated map builds its legend from the first frame, so every frame is padded with one empty row for each
     class that the measure ever takes. For `compat`, see `ClassScheme.label`.
     """
-    classes = ({"measure": F.lit(name), "value": name, "category": SCHEMES[name].label(name, compat)} for name in measures)
-    classed = table.select(F.col(date).alias("day"), "country_code", stack_rows(classes))
-    # Both sets are bounded, by the calendar and by the scheme, however many countries there are.
-    seen = classed.groupBy("measure").agg(*named(days=F.collect_set("day"), categories=F.collect_set("category")))
-    padding = seen.withColumn("day", F.explode("days")).select("measure", "day", *named(category=F.explode("categories")))
-    return (
-        classed.withColumn("is_padding", F.lit(False))
-        .unionByName(padding.withColumn("is_padding", F.lit(True)), allowMissingColumns=True)
-        .select("measure", iso_text("day").alias("frame"), "country_code", "value", "category", "is_padding")
+    each_measure = stack_rows(
+        {"measure": F.lit(name), "value": name, "category": SCHEMES[name].label(name, compat)} for name in measures
     )
+    classed = table.select(F.col(date).alias("day"), "country_code", each_measure, F.lit(False).alias("is_padding"))
+    padded = classed.unionByName(_padding(table, date, measures, compat), allowMissingColumns=True)
+    return padded.select("measure", iso_text("day").alias("frame"), "country_code", "value", "category", "is_padding")
+
+
+def with_steady_totals(vaccinations: DataFrame) -> DataFrame:
+    """The known countries' rows with the holes in their total doses interpolated, so that a map does not flicker."""
+    return interpolate(of_known_countries(vaccinations), country_series(vaccinations, "date"), [DOSES_PER_HUNDRED])
 
 
 def vaccination_frames(vaccinations: DataFrame, compat: bool = False) -> DataFrame:
-    """`frames` of daily and total doses. Holes in the total are interpolated, so that countries do not flicker."""
-    filled = interpolate(of_known_countries(vaccinations), country_series(vaccinations, "date"), [DOSES_PER_HUNDRED])
+    """`frames` of daily doses and of steady totals."""
     uncoded = vaccinations.where(F.col("country_code").isNull())
-    return frames(filled.unionByName(uncoded), "date", VACCINATION_MAPS, compat)
+    return frames(with_steady_totals(vaccinations).unionByName(uncoded), "date", VACCINATION_MAPS, compat)
 
 
-def legend_counts(table: DataFrame, date: str, measure: str, underflow: bool) -> DataFrame:
-    """For every day, each class of a measure with its place in the legend, its colour and its number of countries.
+def legends(table: DataFrame, measures: Sequence[str], by: Sequence[str] = (), underflow: bool = True) -> DataFrame:
+    """Every class of each measure, with its `ordinal` in the legend, its `colour` and its `country_days`.
 
-    `underflow` adds the class below the first edge, for measures that can fall there.
+    They are counted per group of the columns `by`, in one pass. `underflow` includes the class below the first edge.
     """
-    scheme = SCHEMES[measure]
-    legend = list(enumerate(scheme.legend(underflow).items()))
-    classed = of_known_countries(table).select(date, scheme.label(measure).alias("category"))
-    counts = classed.groupBy(date).agg(
-        *(F.count_if(F.col("category") == label).alias(f"class_{ordinal}") for ordinal, (label, _) in legend)
-    )
-    entries = stack_rows(
-        {"category": F.lit(label), "ordinal": F.lit(ordinal), "colour": F.lit(colour), "countries": f"class_{ordinal}"}
-        for ordinal, (label, colour) in legend
+    classed = of_known_countries(table).select(*by, *(SCHEMES[name].label(name).alias(name) for name in measures))
+    combinations = classed.groupBy(*classed.columns).count()
+    entries = (
+        {
+            "measure": F.lit(measure),
+            "category": F.lit(label),
+            "ordinal": F.lit(ordinal),
+            "colour": F.lit(colour),
+            "country_days": total(F.when(F.col(measure) == label, F.col("count"))),
+        }
+        for measure in measures
+        for ordinal, (label, colour) in enumerate(SCHEMES[measure].legend(underflow).items())
     )
-    return counts.select(date, entries)
+    return combinations.groupBy(*by).agg(stack_rows(entries))
 
 
 def yearly_deciles(table: DataFrame, date: str, measures: Sequence[str]) -> DataFrame:
@@ -72,3 +76,15 @@ def yearly_deciles(table: DataFrame, date: str, measures: Sequence[str]) -> Data
         .select("*", F.posexplode("deciles").alias("offset", "value"))
         .select("measure", "year", (F.col("offset") + 1).alias("decile"), "known_values", "value")
     )
+
+
+def _padding(table: DataFrame, date: str, measures: Sequence[str], compat: bool) -> DataFrame:
+    """A row for every observed day and class. The calendar and the schemes bound both, whatever the table's size."""
+    labels = (SCHEMES[name].label(name, compat).alias(name) for name in measures)
+    combinations = table.select(F.col(date).alias("day"), *labels).distinct()
+    seen = combinations.agg(*(F.collect_set(name).alias(name) for name in combinations.columns))
+    return (
+        seen.select("day", stack_rows({"measure": F.lit(name), "categories": name} for name in measures))
+        .withColumn("day", F.explode("day"))
+        .select("measure", "day", *named(category=F.explode("categories"), is_padding=F.lit(True)))
+    )

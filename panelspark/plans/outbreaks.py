@@ -13,6 +13,7 @@ from panelspark.operators.quantiles import cumulative_counts, median_summary
 from panelspark.operators.ranking import top_k
 from panelspark.operators.series import with_run_number
 from panelspark.plans.facts import country_series, of_known_countries, with_regions
+from panelspark.sources.workspace import materialize
 
 INCIDENCE = "weekly_cases_per_million"
 TOLL_MEASURES = ("cumulative_cases_per_million", "cumulative_deaths_per_million")
@@ -95,17 +96,18 @@ def hotspots(case_fact: DataFrame) -> DataFrame:
     Ranking all countries would sort each day in one task. An earlier rank is needed for the leaders alone, and it
     is the number of countries that were not behind them, which adds up on the map side.
     """
-    rates = of_known_countries(case_fact).select("date_reported", "country_code", INCIDENCE).dropna()
+    known = of_known_countries(case_fact)
+    week_before = country_series(case_fact, "date_reported").days_before(INCIDENCE, WEEK)
+    rates = known.select("date_reported", "country_code", INCIDENCE, week_before.alias("earlier"))
+    rated = rates.where(F.col(INCIDENCE).isNotNull())
     # Ten rows per calendar day, whatever the number of countries: small enough to broadcast.
-    leaders = top_k(rates, ["date_reported"], [F.desc(INCIDENCE), "country_code"], LEAGUE_SIZE)
-    last_week = rates.withColumn("date_reported", F.date_add("date_reported", WEEK))
-    leaders_last_week = last_week.join(F.broadcast(leaders), ["date_reported", "country_code"], "left_semi")
+    leaders = materialize(top_k(rated, ["date_reported"], [F.desc(INCIDENCE), "country_code"], LEAGUE_SIZE))
 
-    rivals = last_week.toDF("date_reported", "rival", "rival_rate")
-    tied_but_ahead = (F.col("rival_rate") == F.col(INCIDENCE)) & (F.col("rival") <= F.col("country_code"))
+    rivals = known.select(*named(date_reported=F.date_add("date_reported", WEEK), rival="country_code", rate=INCIDENCE))
+    tied_but_ahead = (F.col("rate") == F.col("earlier")) & (F.col("rival") <= F.col("country_code"))
     earlier_ranks = (
-        rivals.join(F.broadcast(leaders_last_week), "date_reported")
-        .where((F.col("rival_rate") > F.col(INCIDENCE)) | tied_but_ahead)
+        rivals.join(F.broadcast(leaders), "date_reported")
+        .where((F.col("rate") > F.col("earlier")) | tied_but_ahead)
         .groupBy("date_reported", "country_code")
         .agg(F.count("*").cast("int").alias("rank_week_before"))
     )

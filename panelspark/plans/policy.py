@@ -12,8 +12,8 @@ from panelspark.functions.numbers import MILLION, positive, ratio
 from panelspark.operators.correlation import correlations
 from panelspark.operators.series import with_run_number
 from panelspark.operators.years import year_label
-from panelspark.plans.facts import CASE_SERIES, POLICY_SERIES, coded_daily_cases, of_known_countries
-from panelspark.plans.star import COUNTRY_DAY, policy_by_day
+from panelspark.plans.facts import CASE_SERIES, POLICY_SERIES, daily_cases, of_known_countries
+from panelspark.plans.star import COUNTRY_DAY, join_days, policy_by_day
 from panelspark.sources.feeds import INDICATOR_YEARS, POLICY_INDEXES
 
 STRINGENCY = "stringencyindex_average"
@@ -68,11 +68,10 @@ def tightening_outcomes(
     )
     # Naming the days around each tightening turns a range join into an equi-join of bounded fan-out.
     around = tightenings.withColumn("offset", F.explode(F.sequence(F.lit(-days), F.lit(days))))
-    reports = coded_daily_cases(cases).select(*COUNTRY_DAY, "new_cases")
+    reports = daily_cases(cases).select(*COUNTRY_DAY, "new_cases")
     before, after = F.when(F.col("offset") < 0, F.col("new_cases")), F.when(F.col("offset") > 0, F.col("new_cases"))
     return (
-        around.withColumn("date_reported", F.date_add("date", "offset"))
-        .join(reports, COUNTRY_DAY, "left")
+        join_days(around.withColumn("date_reported", F.date_add("date", "offset")), reports, "left")
         .groupBy("countrycode", "date", "rise")
         .agg(
             *named(days_before=F.count(before).cast("int"), mean_before=F.avg(before)),

@@ -3,7 +3,7 @@
 import datetime
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelspark.functions.aggregates import first_date_where, total
@@ -22,7 +22,8 @@ from panelspark.plans.facts import (
     TOTAL_DOSES,
     coded_daily_cases,
 )
-from panelspark.sources.feeds import CASE_MEASURES, CASES, POLICY, VACCINATION_MEASURES, VACCINATIONS
+from panelspark.plans.star import COUNTRY_DAY, policy_by_day
+from panelspark.sources.feeds import CASES, CASE_MEASURES, POLICY, VACCINATIONS, VACCINATION_MEASURES
 
 
 def falling_totals(cases: DataFrame, vaccinations: DataFrame) -> DataFrame:
@@ -46,6 +47,43 @@ def broken_keys(dataset: str, rows: DataFrame, date: str, code: str) -> DataFram
     )
 
 
+def dangling_rows(
+    case_fact: DataFrame, vaccinations: DataFrame, policy: DataFrame, location: DataFrame, calendar: DataFrame
+) -> DataFrame:
+    """For each daily table, the rows that an inner join with the locations, the calendar or the case fact would lose.
+
+    The keys of all three are counted in one aggregate, and reduced to one row per code before the locations join.
+    """
+    tables = {
+        CASES.name: case_fact.select(*COUNTRY_DAY),
+        VACCINATIONS.name: vaccinations.select("country_code", F.col("date").alias("date_reported")),
+        POLICY.name: policy_by_day(policy, []),
+    }
+    days = (
+        union_all(keys.withColumn("table_name", F.lit(name)) for name, keys in tables.items())
+        .groupBy(*COUNTRY_DAY)
+        .agg(*(F.count_if(F.col("table_name") == name).alias(name) for name in tables))
+        .join(F.broadcast(calendar.select("date")), F.col("date") == F.col("date_reported"), "left")
+    )
+    flags = {
+        "without_calendar_day": F.col("date").isNull(),
+        "without_case_row": F.col("country_code").isNull() | (F.col(CASES.name) == 0),
+    }
+    codes = (
+        days.groupBy("country_code", *named(**flags))
+        .agg(*(F.sum(name).alias(name) for name in tables))
+        .join(location.select("alpha_3"), F.col("alpha_3") == F.col("country_code"), "left")
+    )
+    counted = {"row_count": F.lit(True), "without_location": F.col("alpha_3").isNull()}
+    counted |= {flag: F.col(flag) for flag in flags}
+
+    def figures(table: str) -> dict[str, Column]:
+        sums = {figure: total(F.when(applies, F.col(table))) for figure, applies in counted.items()}
+        return {"table_name": F.lit(table), **sums}
+
+    return codes.select(stack_rows(figures(table) for table in tables))
+
+
 def measure_profile(feed: str, rows: DataFrame, series: Series, measures: Sequence[str]) -> DataFrame:
     """One row per measure: its nulls and negatives, and the places, dates and range of its known values.
 

@@ -4,15 +4,22 @@ A row as first published and each of its updates are versions of one country-day
 the greatest update id. A first publication has neither, so any update beats it.
 """
 
+import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelspark.functions.columns import named
+from panelspark.functions.aggregates import total
+from panelspark.functions.columns import named, stack_rows
 from panelspark.operators.quantiles import cumulative_counts, percentile_of_counts
-from panelspark.operators.ranking import MAX_WINDOW_ROWS, with_succession
+from panelspark.operators.ranking import with_succession
+from panelspark.operators.skew import in_hot_group
+from panelspark.operators.versions import latest_versions
 from panelspark.plans.facts import CASE_SERIES
-from panelspark.plans.star import COUNTRY_DAY
-from panelspark.sources.feeds import CASE_COUNTS
+from panelspark.plans.star import COUNTRY_DAY, join_days
+from panelspark.sources.feeds import CASE_COUNTS, CASE_MEASURES
+
+MAX_VERSIONS_PER_WINDOW = 10_000
 
 _VERSION_ORDER = ["published_at", "update_id"]
 
@@ -24,13 +31,8 @@ def first_versions(cases: DataFrame) -> DataFrame:
 
 
 def newest(versions: DataFrame) -> DataFrame:
-    """The winning version of each country-day. A withdrawal stays as a row, so that no older update can undo it.
-
-    Taking a maximum ignores order and repeats, and it is reduced on the map side.
-    """
-    others = [name for name in versions.columns if name not in COUNTRY_DAY + _VERSION_ORDER]
-    winners = versions.groupBy(*COUNTRY_DAY).agg(F.max(F.struct(*_VERSION_ORDER, *others)).alias("winner"))
-    return winners.select(*COUNTRY_DAY, "winner.*").select(*versions.columns)
+    """The winning version of each country-day. A withdrawal stays as a row, so that no older update can undo it."""
+    return latest_versions(versions, COUNTRY_DAY, _VERSION_ORDER)
 
 
 def newest_of_few(versions: DataFrame) -> DataFrame:
@@ -63,11 +65,11 @@ def changes(cases: DataFrame, updates: DataFrame) -> DataFrame:
     after = winners.select(*COUNTRY_DAY, F.when(~F.col("withdrawn"), F.struct(*CASE_COUNTS)).alias("after"))
     change = F.when(F.col("before").isNull(), "added").when(F.col("after").isNull(), "removed").otherwise("restated")
     counts = (F.col(side)[count].alias(f"{side}_{count}") for side in ("before", "after") for count in CASE_COUNTS)
-    differing = after.join(before, COUNTRY_DAY, "left").where(~F.col("before").eqNullSafe(F.col("after")))
+    differing = join_days(after, before, "left").where(~F.col("before").eqNullSafe(F.col("after")))
     return differing.select(*COUNTRY_DAY, change.alias("change"), *counts)
 
 
-def history(cases: DataFrame, updates: DataFrame, max_window_rows: int = MAX_WINDOW_ROWS) -> DataFrame:
+def history(cases: DataFrame, updates: DataFrame, max_window_rows: int = MAX_VERSIONS_PER_WINDOW) -> DataFrame:
     """Every version of each country-day, numbered, and valid from its publication until the next one's.
 
     Nothing bounds the number of updates of one day, so a day with very many is numbered in pieces.
@@ -75,7 +77,8 @@ def history(cases: DataFrame, updates: DataFrame, max_window_rows: int = MAX_WIN
     payload = ["withdrawn", "new_cases", "new_deaths"]
     versions = first_versions(cases.where(F.col("country_code").isNotNull())).unionByName(updates)
     distinct = versions.select(*COUNTRY_DAY, *_VERSION_ORDER, *payload).distinct()
-    return with_succession(distinct, COUNTRY_DAY, _VERSION_ORDER, "published_at", max_window_rows).select(
+    much_revised = in_hot_group(updates, COUNTRY_DAY, max_window_rows)
+    return with_succession(distinct, COUNTRY_DAY, _VERSION_ORDER, "published_at", much_revised).select(
         *COUNTRY_DAY,
         F.col("position").cast("int").alias("version"),
         *named(update_id="update_id", valid_from="published_at", valid_to="following"),
@@ -83,6 +86,34 @@ def history(cases: DataFrame, updates: DataFrame, max_window_rows: int = MAX_WIN
     )
 
 
+def as_of(versions: DataFrame, moment: datetime.datetime) -> DataFrame:
+    """The rows of a `history` that were in force at a moment, given in UTC without a zone.
+
+    A first publication carries no time, so it counts from the start of the day that it reports on.
+    """
+    now = F.lit(moment.isoformat()).cast("timestamp_ntz")
+    began = F.coalesce("valid_from", F.col("date_reported").cast("timestamp_ntz")) <= now
+    lasted = F.col("valid_to").isNull() | (F.col("valid_to") > now)
+    return in_force(versions.where(began & lasted))
+
+
+def monthly_impact(versions: DataFrame) -> DataFrame:
+    """From a `history`, the cases and deaths that each country's updates of each month added, less those removed.
+
+    A version adds its counts when it takes effect and takes them back when it is replaced, so none is paired with
+    its predecessor.
+    """
+    events = stack_rows([{"moment": "valid_from", "sign": F.lit(1)}, {"moment": "valid_to", "sign": F.lit(-1)}])
+    weight = F.when(~F.col("withdrawn"), F.col("sign"))
+    net = (total(weight * F.col(f"new_{measure}")).alias(f"net_{measure}") for measure in CASE_MEASURES)
+    return (
+        versions.select("*", events)
+        .where(F.col("moment").isNotNull())
+        .groupBy("country_code", F.trunc(F.to_date("moment"), "month").alias("month_start"))
+        .agg(F.count_if(F.col("sign") > 0).alias("updates"), *net)
+    )
+
+
 def delays(updates: DataFrame) -> DataFrame:
     """Per country, how many days after the reported day its updates were published.
 

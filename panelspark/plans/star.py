@@ -17,6 +17,7 @@ from panelspark.plans.facts import (
     TOTAL_DOSES,
     country_series,
     of_known_countries,
+    typed_policy,
     with_regions,
 )
 from panelspark.sources.feeds import CASE_MEASURES, POLICY_INDEXES
@@ -34,6 +35,15 @@ def policy_by_day(policy: DataFrame, indexes: Sequence[str]) -> DataFrame:
     return policy.select(*named(country_code="countrycode", date_reported="date"), *indexes)
 
 
+def join_days(left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:
+    """Join two daily tables on country and day.
+
+    Daily series compress so well that Spark takes millions of rows for a small table. The hint keeps it from
+    broadcasting them.
+    """
+    return left.join(right.hint("merge"), COUNTRY_DAY, how)
+
+
 def wide_table(
     case_fact: DataFrame, vaccinations: DataFrame, policy: DataFrame, location: DataFrame, calendar: DataFrame
 ) -> DataFrame:
@@ -45,10 +55,9 @@ def wide_table(
     fact_columns = ["population", "new_cases", "new_deaths", "weekly_cases_per_million", "weekly_deaths_per_million"]
     doses = [NEW_DOSES, DOSES_PER_HUNDRED]
     descriptions = ["region", "sub_region", "week", "month", "trimester", "semester", "year"]
+    with_doses = join_days(with_regions(case_fact, location), vaccinations_by_day(vaccinations, doses), "left")
     return (
-        with_regions(case_fact, location)
-        .join(vaccinations_by_day(vaccinations, doses), COUNTRY_DAY, "left")
-        .join(policy_by_day(policy, POLICY_INDEXES), COUNTRY_DAY, "left")
+        join_days(with_doses, policy_by_day(policy, POLICY_INDEXES), "left")
         .join(F.broadcast(calendar.withColumnRenamed("date", "date_reported")), "date_reported", "left")
         .select("date_reported", "country_code", "country_name", *fact_columns, *doses, *POLICY_INDEXES, *descriptions)
     )
@@ -72,7 +81,8 @@ def totals_by_region_and_period(
     )
     period = ["period_level", "period_start"]
     sums = [F.sum(measure).alias(measure) for measure in CASE_MEASURES]
-    countries = months.select("*", periods).groupBy(*country, *period).agg(*sums, *named(population=F.max("population")))
+    population = F.max("population").alias("population")
+    countries = months.select("*", periods).groupBy(*country, *period).agg(*sums, population)
 
     places = ["region", "sub_region"]
     levels = [[*places, *period], ["region", *period], period]
@@ -91,7 +101,7 @@ def totals_by_region_and_period(
 def latest_status(location: DataFrame, cases: DataFrame, vaccinations: DataFrame, policy: DataFrame) -> DataFrame:
     """Each country's latest known totals and stringency, each with its own date.
 
-    `cases` and `vaccinations` are the raw feeds: copies do not change a latest value, so none need dropping.
+    The three daily tables are the raw feeds: copies do not change a latest value, so none need dropping.
     """
     counts = cases.groupBy(F.col("country_code").alias("alpha_2")).agg(
         *named(
@@ -104,7 +114,7 @@ def latest_status(location: DataFrame, cases: DataFrame, vaccinations: DataFrame
     doses = vaccinations.groupBy(F.col("location_key").alias("alpha_2")).agg(
         *named(cumulative_doses=latest_known(TOTAL_DOSES, "date"), doses_date=latest_known_date(TOTAL_DOSES, "date"))
     )
-    stringency = policy.groupBy(F.col("countrycode").alias("alpha_3")).agg(
+    stringency = typed_policy(policy).groupBy(F.col("countrycode").alias("alpha_3")).agg(
         latest_known("stringencyindex_average", "date").alias("stringency"),
         latest_known_date("stringencyindex_average", "date").alias("stringency_date"),
     )

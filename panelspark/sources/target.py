@@ -23,6 +23,10 @@ class Target:
         database = "panel_" + re.sub("[^a-z0-9]", "_", self.path.rsplit("/", 1)[-1].lower())
         self.warehouse = Warehouse(spark, f"{self.path}/warehouse", database)
 
+    def feed(self, name: str) -> str:
+        """A feed made from downloads. Its parent folder can serve as the data folder of other jobs."""
+        return f"{self.path}/feeds/{name}.parquet"
+
     def raw(self, name: str) -> str:
         """A collection of JSON documents, as landed."""
         return f"{self.path}/raw/{name}"

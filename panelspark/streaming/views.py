@@ -16,7 +16,7 @@ class LiveView(ABC):
     """A result that is stored in `target` and brought up to date batch by batch.
 
     `period` is the time that one partition covers: "week", "month", "quarter" or "year". A shorter one means less
-    to rewrite per batch and more files. It must stay the same for the life of a target.
+    to rewrite per batch and more files. A view refuses to go on with another period than it began with.
     """
 
     name: str
@@ -49,4 +49,7 @@ class LiveView(ABC):
         return self.result()
 
     def _table(self, part: str, date: ColumnOrName) -> StoredTable:
-        return self.target.table(f"{self.name}/{part}", date, self.period)
+        table = self.target.table(f"{self.name}/{part}", date, self.period)
+        if table.period() != self.period:
+            raise ValueError(f"{self.name} is stored by {table.period()}, not by {self.period}")
+        return table

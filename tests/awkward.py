@@ -188,6 +188,7 @@ def _downloads() -> list[dict]:
     policy_lines = [f'"a, b",{index},1,2.5,,any date,NAT,,Vor' for index in ["-0.25", "", "1.", ".5", "NaN", "1e2"]]
     record = {"name": 'V\N{GRINNING FACE}"r', "alpha-2": "NA", "country-code": "007", "region": "", "sub-region": None}
     array = json.dumps([record, record, {"Name": "wrong case", "extra": 1}], indent=1)
+    not_arrays_of_objects = [array[:-9], f"{array} x", json.dumps(record), "[{}, 1]", "[{}, null]", "[{'name': ''}]"]
     bodies = {
         "cases_deaths": [
             "\n".join([cases, *case_lines]),
@@ -198,7 +199,7 @@ def _downloads() -> list[dict]:
         ],
         "vaccinations": ["\n".join([doses.title(), *dose_lines]), f"extra,{doses}\nx,{dose_lines[0]}", "date"],
         "government_measures": ["\r\n".join([policy, *policy_lines]), f"{policy},date\n{policy_lines[0]},x"],
-        "location": [array, array[:-9], f"{array} x", json.dumps(record), "[]", "[{}, 1]", "[{}, null]", "[{'name': ''}]"],
+        "location": [array, "[]", *not_arrays_of_objects],
         "other": [f"{cases}\n{case_lines[0]}"],
     }
     ids, fetched_at = count(), datetime.datetime(2021, 9, 26, 2, 30)

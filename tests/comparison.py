@@ -27,7 +27,8 @@ def specified_rows(data_dir: str, name: str) -> pa.Table:
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, tolerance: float = 1e-9) -> None:
     """Require the same columns, types and rows, in any row order. Doubles may differ by `tolerance`, relatively."""
     actual, expected = (rows.toArrow() if isinstance(rows, DataFrame) else rows for rows in (actual, expected))
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert actual.schema.names == expected.schema.names
+    assert actual.schema.types == expected.schema.types
     assert len(actual) == len(expected)
 
     doubles = [field.name for field in expected.schema if pa.types.is_floating(field.type)]

@@ -1,4 +1,4 @@
-"""Building small feeds inside a test. Columns that a row leaves out are null."""
+"""Building small feeds inside a test, and looking at written files. Columns that a row leaves out are null."""
 
 import datetime
 from collections.abc import Iterable, Sequence
@@ -7,11 +7,13 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from panelspark.sources.feeds import (
-    CASE_UPDATES,
     CASES,
+    CASE_UPDATES,
     DOWNLOADS,
     INDICATORS,
     LOCATIONS,
@@ -44,8 +46,8 @@ def feed_frame(spark: SparkSession, feed: Feed, rows: Iterable[dict]) -> DataFra
 
 def frame(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFrame:
     """Tuples as a DataFrame. Going through Arrow spares every action a round trip to Python workers."""
-    columns = spark.createDataFrame([], schema).schema
-    return feed_frame(spark, Feed("", {c.name: c.dataType for c in columns}), (dict(zip(columns.names, r)) for r in rows))
+    feed = Feed("", {column.name: column.dataType for column in StructType.fromDDL(schema)})
+    return feed_frame(spark, feed, (dict(zip(feed.columns, row)) for row in rows))
 
 
 def write_feed(folder: Path, feed: Feed, rows: Iterable[dict]) -> str:
@@ -63,3 +65,19 @@ def read_feed(folder: str, feed: Feed) -> list[dict]:
 
 def _table(feed: Feed, rows: Iterable[dict]) -> pa.Table:
     return pa.Table.from_pylist(list(rows), to_arrow_schema(feed.schema))
+
+
+def files_in(folder: str) -> dict[str, int]:
+    """Every file under a folder, with the time it was last written."""
+    return {str(path): path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
+
+
+def lines_in(folder: str) -> list[str]:
+    """The lines of a folder's data files, in the order of the files' names."""
+    return [line for path in sorted(Path(folder).glob("part-*")) for line in path.read_text("utf-8").splitlines()]
+
+
+def poisoned(rows: DataFrame) -> DataFrame:
+    """The rows, with one more task that fails when they are written."""
+    failing = rows.sparkSession.range(1, numPartitions=1).select(F.raise_error("made-up fault").alias(rows.columns[0]))
+    return rows.unionByName(failing, allowMissingColumns=True)
