@@ -1,5 +1,6 @@
 """Small conveniences for passing columns around."""
 
+import json
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
@@ -18,9 +19,19 @@ def named(**columns: ColumnOrName) -> list[Column]:
     return [as_column(column).alias(name) for name, column in columns.items()]
 
 
+def array_literal(values: list, element_type: str) -> Column:
+    """A constant array. It goes to the JVM as one text, where `lit` would make a call for every element."""
+    return F.from_json(F.lit(json.dumps(values)), f"array<{element_type}>")
+
+
 def stack_rows(rows: Iterable[Mapping[str, ColumnOrName]]) -> Column:
     """A generator that turns each input row into the given rows.
 
     Unlike `DataFrame.unpivot` it carries several values per row and keeps the input's partitioning.
     """
     return F.inline(F.array(*(F.struct(*named(**row)) for row in rows)))
+
+
+def computed_once(**columns: ColumnOrName) -> Column:
+    """The columns, as a generator of one row. Spark would copy their expressions into any later filter on them."""
+    return stack_rows([columns])

@@ -1,6 +1,9 @@
-"""The entry points. Every job takes a session and the folder of the feeds, and returns a DataFrame.
+"""The entry points. A job takes a session and the folder of the feeds, and returns a DataFrame.
 
 A job that writes also takes a `target` folder; without one it writes to a new folder under `spark.checkpoint.dir`.
+A job that analyses the star schema builds the tables it needs from the feeds, unless `loaded` names the target of an
+earlier refresh.
+
 The folder `sql` states in plain DuckDB SQL what each job with an exact result returns, and the tests hold the jobs
 to it.
 """

@@ -5,7 +5,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelspark.functions.aggregates import total
-from panelspark.functions.columns import named
+from panelspark.functions.columns import array_literal, named
 from panelspark.operators.cells import TILE_ROWS
 from panelspark.operators.clustering import cluster
 from panelspark.operators.joins import with_group_aggregates
@@ -26,7 +26,7 @@ def monthly_curves(cases: DataFrame) -> DataFrame:
         .groupBy("id")
         .agg(F.map_from_entries(F.collect_list(F.struct("month", "cases"))).alias("by_month"))
     )
-    curve = F.transform(F.lit(months).cast("array<int>"), lambda at: F.coalesce(F.col("by_month")[at], F.lit(0)))
+    curve = F.transform(array_literal(months, "int"), lambda at: F.coalesce(F.col("by_month")[at], F.lit(0)))
     return by_month.select("id", curve.alias("curve"))
 
 
@@ -50,7 +50,8 @@ def synchronous_groups(
         *named(country_code="id", sub_region="group", component=F.coalesce("component", "id"))
     )
     summary = named(group_code=F.min("country_code"), group_size=F.count("*"))
-    return with_group_aggregates(materialize(members), ["component"], *summary).drop("component")
+    grouped = with_group_aggregates(materialize(members), ["component"], *summary, spread_by="country_code")
+    return grouped.drop("component")
 
 
 def typical_shapes(cases: DataFrame, k: int = 5) -> tuple[DataFrame, np.ndarray]:

@@ -9,6 +9,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelspark.functions.columns import array_literal
 from panelspark.operators.cells import kmeans_centres
 from panelspark.sources.workspace import materialize
 
@@ -70,4 +71,4 @@ def _distance_to(centre: Column) -> Column:
 
 
 def _literal(vectors: np.ndarray) -> Column:
-    return F.from_json(F.lit(str(vectors.tolist())), "array<array<double>>")
+    return array_literal(vectors.tolist(), "array<double>")

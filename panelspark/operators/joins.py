@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 MAX_LISTED_KEYS = 1_000
 
+_SALTS = 4_096
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, with columns matched by name."""
@@ -21,13 +23,20 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(twins), matches, how).drop(*twins.values())
 
 
-def with_group_aggregates(df: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+def with_group_aggregates(
+    df: DataFrame, keys: Sequence[str], *aggregates: Column, spread_by: str | None = None
+) -> DataFrame:
     """Add aggregates of each row's group, for groups of any size.
 
-    A window would pull a whole group into one task. Here groups are reduced on the map side, and adaptive
-    execution either broadcasts the result, having seen its size, or splits the hot keys of the join.
+    A window would pull a whole group into one task. Here groups are reduced on the map side and joined back. Where
+    one group may hold much of the table, name a column to `spread_by`: it salts the join, and a group's aggregates
+    are copied only for the salts that occur in it.
     """
-    return join_null_safe(df, df.groupBy(*keys).agg(*aggregates), keys)
+    if spread_by is None:
+        return join_null_safe(df, df.groupBy(*keys).agg(*aggregates), keys)
+    salted = df.withColumn("_salt", F.xxhash64(spread_by).bitwiseAND(_SALTS - 1))
+    groups = salted.groupBy(*keys).agg(*aggregates, F.explode(F.collect_set("_salt")).alias("_salt"))
+    return join_null_safe(salted, groups, [*keys, "_salt"]).drop("_salt")
 
 
 def overall(df: DataFrame, aggregate: Column) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelspark.functions.columns import named
-from panelspark.operators.joins import join_null_safe
+from panelspark.operators.joins import with_group_aggregates
 
 SKETCH_ACCURACY = 10_000
 
@@ -28,17 +28,20 @@ def percentile_of_counts(value: str, percent: int) -> Column:
     return F.min(F.when(F.col("rows_up_to") * 100 >= F.col("rows_in_group") * percent, F.col(value)))
 
 
-def median_summary(df: DataFrame, keys: Sequence[str], value: str, accuracy: int = SKETCH_ACCURACY) -> DataFrame:
+def median_summary(
+    df: DataFrame, keys: Sequence[str], value: str, spread_by: str | None = None, accuracy: int = SKETCH_ACCURACY
+) -> DataFrame:
     """The `count`, `min`, exact `median` and `max` of each group's known values, for values of any range.
 
     A sketch first finds two values that surely enclose the middle. Clamping all values to them leaves the median
     as it is, and leaves only about `4 / accuracy` of a group's values distinct, which are then counted exactly.
+    For `spread_by`, see `with_group_aggregates`.
     """
-    values = df.where(F.col(value).isNotNull()).select(*keys, F.col(value).cast("double").alias("_value"))
+    values = df.where(F.col(value).isNotNull()).withColumn("_value", F.col(value).cast("double"))
     # The sketch's rank error is at most `count / accuracy`. Twice that also takes in both middle values.
     margin = 2 / accuracy
     bracket = F.percentile_approx("_value", [0.5 - margin, 0.5 + margin], accuracy).alias("_bracket")
-    bracketed = join_null_safe(values, values.groupBy(*keys).agg(bracket), keys)
+    bracketed = with_group_aggregates(values, keys, bracket, spread_by=spread_by)
     clamped = bracketed.withColumn("_near", F.least(F.greatest("_value", F.get("_bracket", 0)), F.get("_bracket", 1)))
 
     counts = cumulative_counts(clamped, keys, "_near", *named(min=F.min("_value"), max=F.max("_value")))

@@ -6,7 +6,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelspark.functions.columns import ColumnOrName, named
+from panelspark.functions.columns import ColumnOrName, array_literal, named
 from panelspark.operators.joins import join_null_safe
 from panelspark.sources.workspace import materialize
 
@@ -33,7 +33,7 @@ def with_row_index(df: DataFrame, order: Sequence[ColumnOrName], name: str, star
     ordered = materialize(df.orderBy(*order))
     sizes = dict(ordered.groupBy(F.spark_partition_id()).count().collect())
     offsets = list(accumulate((sizes.get(partition, 0) for partition in range(max(sizes, default=0))), initial=start))
-    offset = F.get(F.lit(offsets), F.spark_partition_id())
+    offset = F.get(array_literal(offsets, "bigint"), F.spark_partition_id())
     row_in_partition = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION_MASK)
     return ordered.select((offset + row_in_partition).alias(name), "*")
 

@@ -1 +1 @@
-"""The epidemic tables and reports as DataFrame plans. Nothing here reads a feed or writes an output."""
+"""The epidemic tables and reports, from DataFrames to DataFrames. Nothing here opens a feed or writes an output."""

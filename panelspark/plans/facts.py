@@ -135,8 +135,8 @@ def vaccination_table(
             FEED_CODE,
         )
     )
-    unmatched = reports.join(location.select(F.col("alpha_2").alias(FEED_CODE)), FEED_CODE, "left_anti")
-    return table.unionByName(_days_left_open(unmatched, first_day, last_day), allowMissingColumns=True)
+    silent_days = _days_without_unmatched(reports, location, days_from_to(first_day, last_day))
+    return table.unionByName(silent_days, allowMissingColumns=True)
 
 
 def dose_reports(
@@ -221,8 +221,12 @@ def _only_where(condition: Column, names: Sequence[str]) -> list[Column]:
     return [F.when(condition, F.col(name)).alias(name) for name in names]
 
 
-def _days_left_open(rows: DataFrame, first_day: Column, last_day: Column) -> DataFrame:
-    """The days in a range on which none of `rows` is dated; none at all if there are no rows."""
-    covered = rows.agg(F.collect_set("date").alias("covered")).where(F.size("covered") > 0)
-    open_days = covered.select(F.array_except(days_from_to(first_day, last_day), "covered").alias("days"))
-    return open_days.select(F.explode("days").alias("date"))
+def _days_without_unmatched(reports: DataFrame, location: DataFrame, days: Column) -> DataFrame:
+    """Those of `days` on which no unmatched code reported; none at all if every code is matched.
+
+    Each code is reduced to its set of dates first, which the calendar bounds, so the join moves no copies.
+    """
+    codes = reports.groupBy(F.col(FEED_CODE).alias("alpha_2")).agg(F.collect_set("date").alias("dates"))
+    unmatched = codes.join(location, "alpha_2", "left_anti").select(F.explode("dates").alias("date"))
+    covered = unmatched.agg(F.collect_set("date").alias("covered")).where(F.size("covered") > 0)
+    return covered.select(F.array_except(days, "covered").alias("days")).select(F.explode("days").alias("date"))

@@ -6,7 +6,7 @@ country is an aggregate that combines on the map side.
 
 import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelspark.functions.aggregates import first_date_where, latest_known, total
@@ -83,7 +83,7 @@ def record_days(vaccinations: DataFrame, k: int = 10) -> DataFrame:
     usable = vaccinations.where(F.col("reporting_country").isNotNull() & (F.col(NEW_DOSES) >= 0))
     days = _subdivision_days(usable).withColumns({"depth": depth("location_key"), "doses": F.col(NEW_DOSES)})
     records = top_k(days, group, [F.desc("doses"), "date", "location_key"], k)
-    return records.join(median_summary(days, group, "doses"), group).select(
+    return records.join(median_summary(days, group, "doses", spread_by="location_key"), group).select(
         *group, "rank", "location_key", "date", "doses", F.col("median").alias("median_doses")
     )
 
@@ -100,10 +100,10 @@ def rollout_lag(vaccinations: DataFrame) -> DataFrame:
         .agg(first_date_where(persons >= final - F.shiftright(final, 1), "date").alias("halfway_on"))
         .withColumns({"country_key": country_key("location_key"), "depth": depth("location_key")})
     )
-    median = percentile_of_counts("halfway_on", 50).alias("median")
-    medians = cumulative_counts(places, group, "halfway_on").groupBy(*group).agg(median)
-    lag_days = F.datediff("halfway_on", "median").alias("lag_days")
-    return places.join(medians, group).select("location_key", *group, final, "halfway_on", lag_days)
+    # The lag is worked out per distinct date, and joining on the date as well spreads out a large country.
+    median = percentile_of_counts("halfway_on", 50).over(Window.partitionBy(*group))
+    lags = cumulative_counts(places, group, "halfway_on").withColumn("lag_days", F.datediff("halfway_on", median))
+    return places.join(lags, [*group, "halfway_on"]).select("location_key", *group, final, "halfway_on", "lag_days")
 
 
 def product_mix(vaccinations: DataFrame) -> DataFrame:

@@ -87,8 +87,7 @@ class IncrementalCaseFact:
             lead_in.drop("rank").unionByName(self._inputs(stale_years, codes)),
             self._winners.read(revised_years).join(codes, "country_code", "left_semi"),
         )
-        is_stale = F.trunc("date_reported", "year").isin([datetime.date.fromisoformat(year) for year in stale_years])
-        rebuilt = fact_of_days(days, *self._dimensions).where(is_stale)
+        rebuilt = fact_of_days(days, *self._dimensions).where(self._fact.falls_in(stale_years))
         untouched = self._fact.read(stale_years).join(codes.toDF(FEED_CODE), FEED_CODE, "left_anti")
         self._fact.replace_partitions(rebuilt.unionByName(untouched), stale_years, load)
 

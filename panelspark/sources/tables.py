@@ -1,10 +1,11 @@
 """Parquet tables whose rows, or some of whose partitions, are replaced in one step."""
 
+import datetime
 from collections.abc import Callable, Collection
 from dataclasses import asdict, dataclass, field
 from itertools import count
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -77,6 +78,10 @@ class StoredTable:
         names = rows.select(F.trunc(self._date, self.period()).alias(_PARTITION)).distinct()
         return sorted(name for (name,) in names.select(iso_text(_PARTITION)).collect())
 
+    def falls_in(self, partitions: Collection[str]) -> Column:
+        """Whether a row belongs to one of `partitions`."""
+        return F.trunc(self._date, self.period()).isin([datetime.date.fromisoformat(name) for name in partitions])
+
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows. With `partitions`, the files of all others are not even listed."""
         commit = self._current()

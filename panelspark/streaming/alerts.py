@@ -1,8 +1,6 @@
 """Alerts on the stream of case reports."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelspark.functions.columns import named
@@ -46,23 +44,20 @@ class GrowthAlerts(LiveView):
         reports = self._table("reports", "date_reported")
         reports.merge(batch, CASE_SERIES.drop_copies)
 
-        # Alerts are redone from each country's first new day until its last new day is out of reach.
-        stale = batch.groupBy("country_code").agg(
-            *named(stale_from=F.min("date_reported"), stale_to=F.date_add(F.max("date_reported"), _REACH))
-        )
-        is_stale = F.col("date_reported").between(F.col("stale_from"), F.col("stale_to"))
-        affected, needed = self._partitions_spanned(stale, 0), self._partitions_spanned(stale, _REACH)
+        new_days, day = batch.select("date_reported").distinct(), F.col("date_reported")
+
+        def partitions_from(first_day: Column) -> list[str]:
+            in_reach = F.explode(F.sequence(first_day, F.date_add(day, _REACH)))
+            return reports.partitions_of(new_days.select(in_reach.alias("date_reported")))
 
-        history = reports.read(needed).join(stale, "country_code", "left_semi")
-        alerts = doubling_alerts(history).join(stale, "country_code").where(is_stale)
-        if self._alerts.exists():
-            standing = self._alerts.read(affected).join(stale, "country_code", "left")
-            alerts = alerts.unionByName(standing.where(~is_stale.eqNullSafe(True)))
-        self._alerts.replace_partitions(alerts.drop("stale_from", "stale_to"), affected)
+        # The batch's countries get new alerts throughout the partitions that a new day reaches into.
+        stale = partitions_from(day)
+        needed = partitions_from(F.date_sub(F.trunc(day, self.period), _REACH))
+        codes, table = batch.select("country_code").distinct(), self._alerts
+        alerts = doubling_alerts(reports.read(needed).join(codes, "country_code", "left_semi"))
+        if table.exists():
+            alerts = alerts.unionByName(table.read(stale).join(codes, "country_code", "left_anti"))
+        table.replace_partitions(alerts.where(table.falls_in(stale)), stale)
 
     def result(self) -> DataFrame:
         return self._alerts.read()
-
-    def _partitions_spanned(self, stale: DataFrame, days_before: int) -> Sequence[str]:
-        days = F.explode(F.sequence(F.date_sub("stale_from", days_before), "stale_to")).alias("date_reported")
-        return self._alerts.partitions_of(stale.select(days))

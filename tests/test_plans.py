@@ -91,8 +91,10 @@ def test_a_league_table_is_cut_before_its_shuffle(spark, small_dir):
     assert "row_number(), 10, Partial" in plan_of(all_jobs()["most_affected_countries"](spark, small_dir))
 
 
-def test_downloads_are_parsed_without_a_shuffle(spark, small_dir):
-    assert shuffles(parse_csv(DOWNLOADS.read(spark, small_dir), CASES.name, CASES.schema).rows()) == []
+def test_downloads_are_parsed_without_a_shuffle_and_not_again_to_find_the_good_lines(spark, small_dir):
+    parsed = parse_csv(DOWNLOADS.read(spark, small_dir), CASES.name, CASES.schema)
+    assert shuffles(parsed.rows()) == []
+    assert plan_of(parsed.rows()).count("split(") == plan_of(parsed.lines).count("split(")
 
 
 def test_a_flood_of_copies_is_combined_before_it_is_shuffled_and_changes_nothing(spark, small_dir):
