@@ -9,7 +9,9 @@ infections avoided, and it credits vaccination with whatever else made cases mil
 The levels are solved for in closed form (Hausman, Hall and Griliches, 1984), so each Newton step is one aggregate.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -75,8 +77,9 @@ def fit_effects(panel: DataFrame) -> Effects:
     """Fit the model to the complete weeks of the countries that report doses."""
     training = panel.where(F.col("reports_doses") & (F.col("days") == WEEK) & F.col("log_cases").isNotNull())
     coefficients = np.array([1.0 if term == "log_cases" else 0.0 for term in TERMS])
+    derivatives = _derivatives_over(training)
     for _ in range(_MAX_STEPS):
-        score, information, score_spread = _derivatives(training, coefficients)
+        score, information, score_spread = derivatives(coefficients)
         inverse = np.linalg.pinv(information, rcond=1e-10, hermitian=True)
         step = inverse @ score
         coefficients = coefficients + step / max(1.0, np.abs(step).max() / _MAX_STEP_LENGTH)
@@ -113,23 +116,25 @@ def deaths_averted(panel: DataFrame, effects: Effects) -> DataFrame:
     )
 
 
-def _derivatives(training: DataFrame, coefficients: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The log-likelihood's gradient, its information matrix, and the spread of the gradient between countries."""
-    pairs = [(first, second) for first in TERMS for second in TERMS]
-    weight = F.exp(sum(F.col(term) * float(value) for term, value in zip(TERMS, coefficients)))
+def _derivatives_over(training: DataFrame) -> Callable[[np.ndarray], list[np.ndarray]]:
+    """A function from coefficients to the gradient, the information matrix and the gradient's spread by country."""
 
     def expected(value: Column) -> Column:
         return F.sum(F.col("weight") * value) / F.sum("weight")
 
+    def matrix(entry: Callable[[str, str], Column]) -> Column:
+        return F.array(*(F.array(*(total(entry(row, column)) for column in TERMS)) for row in TERMS))
+
     deaths, mean = F.sum("deaths"), {term: expected(F.col(term)) for term in TERMS}
-    countries = training.withColumn("weight", weight).groupBy("country_code").agg(
-        *((F.sum(F.col("deaths") * F.col(term)) - deaths * mean[term]).alias(term) for term in TERMS),
-        *((deaths * (expected(F.col(a) * F.col(b)) - mean[a] * mean[b])).alias(f"{a}_{b}") for a, b in pairs),
-    )
-    score, information, spread = countries.agg(
-        F.array(*(total(term) for term in TERMS)),
-        F.array(*(total(f"{a}_{b}") for a, b in pairs)),
-        F.array(*(total(F.col(a) * F.col(b)) for a, b in pairs)),
-    ).first()
-    square = (len(TERMS), len(TERMS))
-    return np.array(score), np.reshape(information, square), np.reshape(spread, square)
+    per_country = [(F.sum(F.col("deaths") * F.col(term)) - deaths * mean[term]).alias(term) for term in TERMS]
+    for a, b in product(TERMS, TERMS):
+        per_country.append((deaths * (expected(F.col(a) * F.col(b)) - mean[a] * mean[b])).alias(f"{a}_{b}"))
+    score = F.array(*(total(term) for term in TERMS))
+    information, spread = matrix(lambda a, b: F.col(f"{a}_{b}")), matrix(lambda a, b: F.col(a) * F.col(b))
+
+    def derivatives(coefficients: np.ndarray) -> list[np.ndarray]:
+        weight = F.exp(sum(F.col(term) * float(value) for term, value in zip(TERMS, coefficients)))
+        countries = training.withColumn("weight", weight).groupBy("country_code").agg(*per_country)
+        return [np.array(sums) for sums in countries.agg(score, information, spread).first()]
+
+    return derivatives

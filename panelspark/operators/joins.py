@@ -33,10 +33,10 @@ def with_group_aggregates(
     are copied only for the salts that occur in it.
     """
     if spread_by is None:
-        return join_null_safe(df, df.groupBy(*keys).agg(*aggregates), keys)
+        return join_null_safe(df, df.groupBy(*keys).agg(*aggregates), keys, "left")
     salted = df.withColumn("_salt", F.xxhash64(spread_by).bitwiseAND(_SALTS - 1))
     groups = salted.groupBy(*keys).agg(*aggregates, F.explode(F.collect_set("_salt")).alias("_salt"))
-    return join_null_safe(salted, groups, [*keys, "_salt"]).drop("_salt")
+    return join_null_safe(salted, groups, [*keys, "_salt"], "left").drop("_salt")
 
 
 def overall(df: DataFrame, aggregate: Column) -> Column:

@@ -37,8 +37,8 @@ def linked_components(points: DataFrame, threshold: float, tile_rows: int = TILE
     Only points of one group can be linked. Equal vectors are linked whatever the threshold, so one of them stands
     for all, and a crowd of copies costs no comparisons.
     """
-    placed = points.withColumn("spot", fingerprint("vector"))
-    spots = materialize(top_k(placed, ["group", "spot"], ["id"], 1).select("group", "spot", "id", "vector"))
+    placed = materialize(points.select("group", "id", "vector", fingerprint("vector").alias("spot")))
+    spots = materialize(top_k(placed, ["group", "spot"], ["id"], 1).drop("rank"))
     components = spots.join(_components_of_distinct(spots.drop("spot"), threshold, tile_rows), "id")
     return placed.join(components.select("group", "spot", "component"), ["group", "spot"]).select("id", "component")
 

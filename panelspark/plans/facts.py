@@ -172,14 +172,25 @@ def policy_rejects(policy: DataFrame) -> DataFrame:
 def with_country(df: DataFrame, location: DataFrame, population: DataFrame, date: str) -> DataFrame:
     """Add the long `country_code`, the `country_name` and the year's `population` of each row's `feed_code`.
 
-    The dimensions grow with the number of countries, so they are not hinted for broadcast. Folded into one row
-    per country, they join on the code alone, by which the daily tables are already partitioned.
+    The dimensions grow with the number of countries, so they are not broadcast. Folded into one row per country,
+    they join on the code alone, by which the daily tables are already partitioned. Each task hashes its own share
+    of them, and the daily rows stay where they are and in order.
     """
-    by_year = F.map_from_entries(F.collect_list(F.struct("year", "population"))).alias("_by_year")
-    populations = population.groupBy(F.col("country").alias("country_code")).agg(by_year)
     names = location.select(F.col("alpha_2").alias(FEED_CODE), *named(country_code="alpha_3", country_name="country"))
-    joined = df.join(names.join(populations, "country_code", "left"), FEED_CODE, "left")
-    return joined.withColumn("population", F.try_element_at("_by_year", F.year(date))).drop("_by_year")
+    countries = names.join(populations_by_country(population), "country_code", "left")
+    joined = df.join(countries.hint("shuffle_hash"), FEED_CODE, "left")
+    return joined.withColumn("population", population_in(date)).drop("populations")
+
+
+def populations_by_country(population: DataFrame) -> DataFrame:
+    """One row per long `country_code`, with a map of its `populations` in the calendar's few years."""
+    by_year = F.map_from_entries(F.collect_list(F.struct("year", "population"))).alias("populations")
+    return population.groupBy(F.col("country").alias("country_code")).agg(by_year)
+
+
+def population_in(date: str) -> Column:
+    """The population in the year of `date`, for a table that has been joined with `populations_by_country`."""
+    return F.try_element_at("populations", F.year(date))
 
 
 def with_regions(table: DataFrame, location: DataFrame) -> DataFrame:

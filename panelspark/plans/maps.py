@@ -5,8 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelspark.functions.aggregates import total
-from panelspark.functions.columns import named, stack_rows
+from panelspark.functions.columns import array_literal, named, stack_rows
 from panelspark.functions.dates import iso_text
 from panelspark.operators.quantiles import SKETCH_ACCURACY
 from panelspark.operators.series import interpolate
@@ -44,20 +43,25 @@ def legends(table: DataFrame, measures: Sequence[str], by: Sequence[str] = (), u
 
     They are counted per group of the columns `by`, in one pass. `underflow` includes the class below the first edge.
     """
-    classed = of_known_countries(table).select(*by, *(SCHEMES[name].label(name).alias(name) for name in measures))
-    combinations = classed.groupBy(*classed.columns).count()
-    entries = (
-        {
-            "measure": F.lit(measure),
-            "category": F.lit(label),
-            "ordinal": F.lit(ordinal),
-            "colour": F.lit(colour),
-            "country_days": total(F.when(F.col(measure) == label, F.col("count"))),
-        }
+    classes = [
+        {"measure": measure, "category": label, "ordinal": ordinal, "colour": colour}
         for measure in measures
         for ordinal, (label, colour) in enumerate(SCHEMES[measure].legend(underflow).items())
+    ]
+    legend = array_literal(classes, "struct<measure string, category string, ordinal int, colour string>")
+    each_measure = stack_rows({"measure": F.lit(name), "category": SCHEMES[name].label(name)} for name in measures)
+    this_class = F.struct("measure", "category")
+    return (
+        of_known_countries(table)
+        .select(*by, each_measure)
+        .groupBy(*by, "measure", "category")
+        .count()
+        .groupBy(*by)
+        .agg(F.map_from_entries(F.collect_list(F.struct(this_class, "count"))).alias("counts"))
+        .select("*", F.inline(legend))
+        .withColumn("country_days", F.coalesce(F.try_element_at("counts", this_class), F.lit(0)))
+        .drop("counts")
     )
-    return combinations.groupBy(*by).agg(stack_rows(entries))
 
 
 def yearly_deciles(table: DataFrame, date: str, measures: Sequence[str]) -> DataFrame:

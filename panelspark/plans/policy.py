@@ -12,7 +12,15 @@ from panelspark.functions.numbers import MILLION, positive, ratio
 from panelspark.operators.correlation import correlations
 from panelspark.operators.series import with_run_number
 from panelspark.operators.years import year_label
-from panelspark.plans.facts import CASE_SERIES, POLICY_SERIES, daily_cases, of_known_countries
+from panelspark.plans.facts import (
+    CASE_SERIES,
+    POLICY_SERIES,
+    country_series,
+    daily_cases,
+    of_known_countries,
+    population_in,
+    populations_by_country,
+)
 from panelspark.plans.star import COUNTRY_DAY, join_days, policy_by_day
 from panelspark.sources.feeds import INDICATOR_YEARS, POLICY_INDEXES
 
@@ -86,19 +94,16 @@ def regional_levels(policy: DataFrame, location: DataFrame, population: DataFram
         *(F.sum(index).alias(f"sum_{index}") for index in POLICY_INDEXES),
         *(F.count(index).alias(f"days_{index}") for index in POLICY_INDEXES),
     )
-    weights = population.where(F.col("population") > 0).select(
-        *named(country_code="country", year="year", weight=F.col("population").cast("double"))
-    )
     regions = location.select(F.col("alpha_3").alias("country_code"), "region")
+    countries = regions.join(populations_by_country(population), "country_code")
     each_index = stack_rows(
         {"index_name": F.lit(index), "sum": f"sum_{index}", "days": f"days_{index}"} for index in POLICY_INDEXES
     )
     mean = F.sum(F.col("sum") * F.col("weight")) / F.sum(F.col("days") * F.col("weight"))
     return (
-        months.withColumn("year", F.year("month_start"))
-        .join(weights.join(regions, "country_code"), ["country_code", "year"])
-        .select("region", "month_start", "weight", each_index)
-        .where(F.col("days") > 0)
+        months.join(countries.hint("shuffle_hash"), "country_code")
+        .select("region", "month_start", population_in("month_start").cast("double").alias("weight"), each_index)
+        .where((F.col("days") > 0) & (F.col("weight") > 0))
         .groupBy("region", "month_start", "index_name")
         .agg(*named(countries=F.count("*"), weighted_mean=mean))
     )
@@ -109,7 +114,7 @@ def economy_and_mortality(case_fact: DataFrame, policy: DataFrame, gdp_growth: D
     deaths = (
         of_known_countries(case_fact)
         .where(F.year("date_reported").isin(*INDICATOR_YEARS))
-        .groupBy("country_code", F.year("date_reported").alias("year"))
+        .groupBy(*country_series(case_fact, "date_reported").keys, F.year("date_reported").alias("year"))
         .agg(*named(deaths=total("new_deaths"), population=F.max(positive("population"))))
     )
     support = policy.groupBy(*named(country_code="countrycode", year=F.year("date"))).agg(

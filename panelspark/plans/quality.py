@@ -89,16 +89,16 @@ def measure_profile(feed: str, rows: DataFrame, series: Series, measures: Sequen
 
     Reducing to one row per place first gives every exact count of places from the same single scan.
     """
-    each_measure = stack_rows({"at": F.lit(at), "value": measure} for at, measure in enumerate(measures))
-    value, known_on = F.col("value"), F.when(F.col("value").isNotNull(), F.col(series.date))
-    places = (
-        rows.select(*series.keys, series.date, each_measure)
-        .groupBy(*series.keys, "at")
-        .agg(
+
+    def figures_of(value: Column) -> Column:
+        known_on = F.when(value.isNotNull(), F.col(series.date))
+        return F.struct(
             *named(rows=F.count("*"), known=F.count(value), negative=F.count_if(value < 0)),
             *named(first=F.min(known_on), last=F.max(known_on), least=F.min(value), greatest=F.max(value)),
         )
-    )
+
+    each_measure = F.posexplode(F.array(*(figures_of(F.col(measure)) for measure in measures))).alias("at", "figures")
+    places = rows.groupBy(*series.keys).agg(each_measure).select("at", "figures.*")
     # An empty row for each measure keeps it in the profile of an empty feed.
     placeholders = rows.sparkSession.range(len(measures), numPartitions=1).select(F.col("id").cast("int").alias("at"))
     return (

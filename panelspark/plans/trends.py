@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from panelspark.functions.aggregates import total
 from panelspark.functions.columns import named
 from panelspark.functions.dates import WEEK, week_start
-from panelspark.functions.numbers import HUNDRED, ratio
+from panelspark.functions.numbers import HUNDRED, non_negative, ratio
 from panelspark.operators.series import Series, fill_days, rolling_mean, rolling_sum, with_period_growth
 from panelspark.plans.facts import CASE_SERIES, coded_daily_cases, daily_cases
 from panelspark.sources.feeds import CASE_MEASURES
@@ -46,9 +46,10 @@ def world_curve(cases: DataFrame) -> DataFrame:
 def health_region_weeks(cases: DataFrame) -> DataFrame:
     """Each health region's cases and deaths per week, their change on the week before, and its share of cases."""
     weeks = (
-        daily_cases(cases)
+        cases.select("country_code", "date_reported", "who_region", *_DAILY.values())
+        .distinct()
         .groupBy("who_region", week_start("date_reported").alias("week_start"))
-        .agg(*(total(daily).alias(measure) for measure, daily in _DAILY.items()))
+        .agg(*(total(non_negative(daily)).alias(measure) for measure, daily in _DAILY.items()))
     )
     earlier = {measure: Series("who_region", date="week_start").days_before(measure, WEEK) for measure in _DAILY}
     changes = (ratio(F.col(name) - was, was, HUNDRED).alias(f"pct_change_{name}") for name, was in earlier.items())
