@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from panelspark.functions.columns import array_literal, named, stack_rows
 from panelspark.functions.dates import iso_text
-from panelspark.operators.quantiles import SKETCH_ACCURACY
 from panelspark.operators.series import interpolate
 from panelspark.plans.facts import DOSES_PER_HUNDRED, country_series, of_known_countries
 from panelspark.plans.map_classes import SCHEMES, VACCINATION_MAPS
@@ -64,15 +63,15 @@ def legends(table: DataFrame, measures: Sequence[str], by: Sequence[str] = (), u
     )
 
 
-def yearly_deciles(table: DataFrame, date: str, measures: Sequence[str]) -> DataFrame:
+def yearly_deciles(table: DataFrame, date: str, measures: Sequence[str], accuracy: int = 2_500) -> DataFrame:
     """The nine deciles of each measure in each year, from a mergeable sketch, as candidates for class edges.
 
-    Each is an observed value whose rank is off by at most a ten-thousandth of the number of known values.
+    Each is an observed value whose rank is off by at most the number of known values divided by `accuracy`.
     """
     shares = [decile / 10 for decile in range(1, 10)]
     sketched = table.groupBy(F.year(date).alias("year")).agg(
         *(F.count(measure).alias(f"count_{measure}") for measure in measures),
-        *(F.percentile_approx(measure, shares, SKETCH_ACCURACY).alias(measure) for measure in measures),
+        *(F.percentile_approx(measure, shares, accuracy).alias(measure) for measure in measures),
     )
     each = stack_rows({"measure": F.lit(name), "known_values": f"count_{name}", "deciles": name} for name in measures)
     return (

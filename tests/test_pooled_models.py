@@ -51,6 +51,12 @@ def held_out_weeks(complete_day: str, weeks_back: int, columns: str, condition:
     """
 
 
+DEATH_WEEKS = held_out_weeks(
+    "new_cases >= 0 AND new_deaths >= 0", 4, "this.deaths AS actual_deaths, last.deaths AS previous_deaths"
+)
+SURGE_WEEKS = held_out_weeks("new_cases >= 0", 3, "5 * this.cases >= 6 * last.cases AS surged", "last.cases >= 100")
+
+
 def area_under_roc(labels: pd.Series, scores: pd.Series) -> float:
     return (scores.rank()[labels].mean() - (labels.sum() + 1) / 2) / (~labels).sum()
 
@@ -85,12 +91,10 @@ def test_coefficients_are_null_without_a_unique_solution(spark, rows):
 @pytest.mark.parametrize("folder", ["medium_dir", "large_dir"])
 def test_the_death_forecast_beats_last_week_on_later_weeks(request, spark, target, folder):
     data_dir = request.getfixturevalue(folder)
-    columns = "this.deaths AS actual_deaths, last.deaths AS previous_deaths"
-    expected = query(data_dir, held_out_weeks("new_cases >= 0 AND new_deaths >= 0", 4, columns))
 
     forecast = models.forecast_weekly_deaths(spark, data_dir, target.path).toArrow()
 
-    assert_same_rows(forecast.drop_columns("predicted_deaths"), expected)
+    assert_same_rows(forecast.drop_columns("predicted_deaths"), query(data_dir, DEATH_WEEKS))
     actual, previous, predicted = (np.log1p(column.to_numpy()) for column in forecast.columns[2:])
     assert np.isfinite(predicted).all() and predicted.min() >= 0
     report = spark.read.parquet(target.report("weekly_deaths")).first()
@@ -103,11 +107,10 @@ def test_the_death_forecast_beats_last_week_on_later_weeks(request, spark, targe
 @pytest.mark.parametrize("folder", ["medium_dir", "large_dir"])
 def test_surges_are_told_apart_on_later_weeks(request, spark, target, folder):
     data_dir = request.getfixturevalue(folder)
-    weeks = held_out_weeks("new_cases >= 0", 3, "5 * this.cases >= 6 * last.cases AS surged", "last.cases >= 100")
 
     forecast = models.predict_case_surge(spark, data_dir, target.path).toArrow()
 
-    assert_same_rows(forecast.drop_columns("probability"), query(data_dir, weeks))
+    assert_same_rows(forecast.drop_columns("probability"), query(data_dir, SURGE_WEEKS))
     scored = forecast.to_pandas()
     area = area_under_roc(scored["surged"], scored["probability"])
     assert scored["probability"].between(0, 1).all()
@@ -116,6 +119,19 @@ def test_surges_are_told_apart_on_later_weeks(request, spark, target, folder):
     assert PipelineModel.load(target.model("case_surge")).stages
 
 
+@pytest.mark.parametrize(
+    ("job", "weeks"),
+    [(models.forecast_weekly_deaths, DEATH_WEEKS), (models.predict_case_surge, SURGE_WEEKS)],
+    ids=["deaths", "surges"],
+)
+def test_every_complete_week_of_awkward_feeds_gets_a_forecast(spark, awkward_dir, job, weeks):
+    forecast = job(spark, awkward_dir).toArrow()
+
+    *given, predicted = forecast.column_names
+    assert_same_rows(forecast.select(given), query(awkward_dir, weeks))
+    assert len(forecast) > 0 and np.isfinite(forecast[predicted].to_numpy()).all()
+
+
 @pytest.mark.parametrize(
     ("model", "column"), [(forecasts.weekly_deaths, "predicted_deaths"), (forecasts.case_surges, "probability")]
 )

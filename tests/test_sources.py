@@ -11,6 +11,7 @@ from types import SimpleNamespace
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from panelspark.jobs import ingestion
 from panelspark.sources.downloads import parse_csv
@@ -117,10 +118,14 @@ def test_every_line_of_a_download_is_landed_or_quarantined_and_every_file_is_in_
     ]
 
 
-def test_a_long_file_is_parsed_to_its_last_line(spark):
-    download = case_download(1, CASE_HEADER, *(f'2021-01-01,"a,b",NA,,{count},,,' for count in range(30_000)))
+def test_a_long_file_is_parsed_by_many_tasks_and_to_its_last_line(spark, setting):
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    download = case_download(1, CASE_HEADER, *(f'2021-01-01,"a,b",NA,,{count},,,' for count in range(50_000)))
+
     rows = parse_csv(feed_frame(spark, DOWNLOADS, [download]), CASES.name, CASES.schema).rows()
-    assert values(rows, "new_cases") == list(range(30_000))
+
+    assert values(rows, "new_cases") == list(range(50_000))
+    assert max(values(rows.groupBy(F.spark_partition_id()).count(), "count")) < 15_000
 
 
 def test_consolidated_downloads_keep_the_last_fetch_and_can_be_read_as_a_feed(spark, tmp_path, target):
