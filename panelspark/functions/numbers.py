@@ -39,9 +39,9 @@ def round_thousandths(value: Column) -> Column:
     """Three decimals, by scaling, rounding half to even and scaling back.
 
     Published figures are defined this way. `round` and `bround` work on the decimal text of a double and differ
-    from it in the last digit. Adding zero turns -0.0 into 0.0.
+    from it in the last digit.
     """
-    return F.rint(value * 1000.0) / 1000.0 + 0.0
+    return F.rint(value * 1000.0) / 1000.0
 
 
 def ratio(numerator: ColumnOrName, denominator: ColumnOrName, scale: float = 1.0) -> Column:

@@ -36,6 +36,11 @@ def calendar_weekly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.growth_by_calendar_week(CASES.read(spark, data_dir))
 
 
+def spread_case_backlogs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily cases with each catch-up spread over the days of zeros before it, so that charts show no false spikes."""
+    return trends.spread_backlogs(CASES.read(spark, data_dir))
+
+
 def global_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The world's epidemic curve: daily, weekly and running totals of cases and deaths."""
     return trends.world_curve(CASES.read(spark, data_dir))

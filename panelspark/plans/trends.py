@@ -7,8 +7,16 @@ from panelspark.functions.aggregates import total
 from panelspark.functions.columns import named
 from panelspark.functions.dates import WEEK, week_start
 from panelspark.functions.numbers import HUNDRED, non_negative, ratio
-from panelspark.operators.series import Series, fill_days, rolling_mean, rolling_sum, with_period_growth
+from panelspark.operators.series import (
+    Series,
+    fill_days,
+    rolling_mean,
+    rolling_sum,
+    with_period_growth,
+    with_run_number,
+)
 from panelspark.plans.facts import CASE_SERIES, coded_daily_cases, daily_cases
+from panelspark.plans.star import COUNTRY_DAY
 from panelspark.sources.feeds import CASE_MEASURES
 
 # The usual time from a reported case to a reported death.
@@ -30,6 +38,24 @@ def growth_by_calendar_week(cases: DataFrame) -> DataFrame:
     return with_period_growth(days, CASE_SERIES, _DAILY).drop(*_DAILY.values())
 
 
+def spread_backlogs(cases: DataFrame, max_days: int = WEEK, min_daily_cases: int = 5) -> DataFrame:
+    """Daily cases, with a count that follows days of zeros shared evenly among them in `spread_cases`.
+
+    A stretch of over `max_days`, or with fewer than `min_daily_cases` a day, may be true zeros and is left alone.
+    Shares are whole and the last day keeps the remainder, so every total stays the same.
+    """
+    count, window = F.col("new_cases"), CASE_SERIES.in_order
+    follows_a_report = F.datediff("date_reported", F.lag("date_reported").over(window)) == 1
+    follows_a_zero = (follows_a_report & (F.lag(count).over(window) == 0)).eqNullSafe(True)
+    stretch = Window.partitionBy("country_code", "run")
+    stretches = with_run_number(coded_daily_cases(cases), CASE_SERIES, ~follows_a_zero).withColumns(
+        {"days": F.count("*").over(stretch), "backlog": F.sum(count).over(stretch)}
+    )
+    is_backlog = (F.col("days") <= max_days) & (F.col("backlog") >= F.col("days") * min_daily_cases)
+    share = F.expr("backlog div days") + count % F.col("days")
+    return stretches.select(*COUNTRY_DAY, count, F.when(is_backlog, share).otherwise(count).alias("spread_cases"))
+
+
 def world_curve(cases: DataFrame) -> DataFrame:
     """The world's daily, weekly and running totals, for every day from the first report to the last.
 

@@ -1,7 +1,7 @@
 """The input feeds: their declared columns, and how they are read from a data folder."""
 
 from collections.abc import Iterable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,10 +51,14 @@ def struct_of(columns: Mapping[str, DataType]) -> StructType:
 
 @dataclass(frozen=True)
 class Feed:
-    """A named input and the columns that are needed from it. Other columns are never read."""
+    """A named input and the columns that are needed from it. Other columns are never read.
+
+    A CSV file is split between tasks unless the feed has `free_text`, which may span lines.
+    """
 
     name: str
     columns: Mapping[str, DataType]
+    free_text: bool = False
 
     @property
     def schema(self) -> StructType:
@@ -63,7 +67,7 @@ class Feed:
 
     def leading(self, count: int) -> "Feed":
         """The same feed, for a job that needs only its first columns."""
-        return Feed(self.name, dict(list(self.columns.items())[:count]))
+        return replace(self, columns=dict(list(self.columns.items())[:count]))
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """Read `<name>.parquet`, or else the publisher's own `<name>.csv` or `<name>.json` (an array of records).
@@ -75,11 +79,12 @@ class Feed:
         if folder.has(f"{self.name}.parquet"):
             self._require(spark.read.parquet(f"{path}.parquet").columns)
             return spark.read.schema(self.schema).parquet(f"{path}.parquet").select(*self.columns)
-        text = spark.read.options(multiLine=True, mode="FAILFAST")
+        text = spark.read.option("mode", "FAILFAST")
         if folder.has(f"{self.name}.csv"):
-            return self._typed(text.csv(f"{path}.csv", header=True, escape='"', enforceSchema=False))
+            dialect = text.options(header=True, escape='"', enforceSchema=False, multiLine=self.free_text)
+            return self._typed(dialect.csv(f"{path}.csv"))
         if folder.has(f"{self.name}.json"):
-            return self._typed(text.json(f"{path}.json", primitivesAsString=True))
+            return self._typed(text.json(f"{path}.json", primitivesAsString=True, multiLine=True))
         raise FileNotFoundError(f"{data_dir} has no {self.name}.parquet, {self.name}.csv or {self.name}.json")
 
     def stream(self, spark: SparkSession, data_dir: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
@@ -137,6 +142,7 @@ POLICY = Feed(
         **dict.fromkeys(("countryname", "countrycode", "jurisdiction", "date"), StringType()),
         **dict.fromkeys(POLICY_INDEXES, DoubleType()),
     },
+    free_text=True,
 )
 LOCATIONS = Feed(
     "locations",

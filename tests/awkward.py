@@ -89,7 +89,17 @@ def _cases(random: Random) -> list[dict]:
             name = random.choice([country[2] for country in COUNTRIES] + [None, "\r", "#1"])
             region = random.choices(["EAST", "east", "", None], [80, 10, 5, 5])[0]
             rows.append({"date_reported": date, "country": name, "country_code": code, "who_region": region, **counts})
-    return rows + [{"date_reported": day(1), "country_code": "ONE"}]
+    return [*rows, *_regular_cases(), {"date_reported": day(1), "country_code": "ONE"}]
+
+
+def _regular_cases() -> list[dict]:
+    """One series that is complete for weeks on end, but for a null, a correction and a count beyond 32 bits."""
+    rows = [
+        {"country_code": "REG", "date_reported": day(at), "new_cases": 20 + at % 30 * 9, "new_deaths": at % 11}
+        for at in range(260)
+    ]
+    rows[130]["new_deaths"], rows[180]["new_cases"], rows[225]["new_deaths"] = None, -5, 2**40
+    return rows
 
 
 def _vaccinations(random: Random) -> list[dict]:

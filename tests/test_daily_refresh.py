@@ -1,10 +1,13 @@
 """The daily refresh: what it writes, how it fails and resumes, and reading what it has loaded."""
 
 import inspect
+import json
 import shutil
 from collections import Counter
 from functools import partial
 
+import pyarrow.csv
+import pyarrow.parquet as pq
 import pytest
 
 from panelspark.cli import all_jobs
@@ -13,11 +16,11 @@ from panelspark.jobs.warehouse import full_refresh, resume_refresh
 from panelspark.refresh.daily import DailyRefresh
 from panelspark.refresh.extracts import CASES_EXTRACT, VACCINATIONS_EXTRACT
 from panelspark.refresh.tasks import Journal, RunFailedError, Task, run_steps
-from panelspark.sources.feeds import INDICATORS, MissingColumnsError
+from panelspark.sources.feeds import CASES, INDICATORS, LOCATIONS, POLICY, POPULATION, VACCINATIONS, MissingColumnsError
 from panelspark.sources.target import Target
 from panelspark.sources.warehouse import Warehouse
 from tests.comparison import assert_same_rows, specified_rows
-from tests.feeds import files_in, lines_in, poisoned, write_feed
+from tests.feeds import files_in, lines_in, poisoned, read_feed, write_feed
 
 TABLE_STATEMENTS = {
     "cases_deaths": "build_cases_deaths",
@@ -62,6 +65,18 @@ def test_an_analysis_gives_the_same_result_from_the_loaded_tables(spark, refresh
     assert_same_rows(READERS[name](spark, awkward_dir, loaded=refreshed.path), specified_rows(awkward_dir, name))
 
 
+def test_the_publishers_own_files_give_the_same_outputs_as_parquet(spark, small_dir, tmp_path, target):
+    for feed in (CASES, VACCINATIONS, POLICY, POPULATION, INDICATORS):
+        table = pq.read_table(f"{small_dir}/{feed.name}.parquet")
+        headed = table.rename_columns([name.capitalize() for name in table.column_names])
+        pyarrow.csv.write_csv(headed, tmp_path / f"{feed.name}.csv")
+    (tmp_path / f"{LOCATIONS.name}.json").write_text(json.dumps(read_feed(small_dir, LOCATIONS), indent=1))
+
+    full_refresh(spark, str(tmp_path), target.path)
+
+    assert_outputs_are_built_from(small_dir, target)
+
+
 def test_a_source_without_a_needed_column_stops_the_refresh_before_any_write(spark, awkward_dir, tmp_path, target):
     feeds = shutil.copytree(awkward_dir, tmp_path / "feeds", ignore=shutil.ignore_patterns(f"{INDICATORS.name}*"))
 

@@ -1,7 +1,6 @@
 """Column expressions, on values worked out by hand."""
 
 import datetime
-import math
 from collections.abc import Callable
 from functools import partial
 
@@ -35,10 +34,14 @@ def test_unusable_numbers_become_null(check):
     check(numbers.whole_number, "double", {7.9: 7, -7.9: -7, NAN: None, 2.0**63: None, -(2.0**63): -(2**63)})
 
 
-def test_rounding_goes_half_to_even_on_the_scaled_double(check, spark):
+def test_rounding_goes_half_to_even_on_the_scaled_double(check):
     check(numbers.round_thousandths, "double", {0.0625: 0.062, 0.5015: 0.501, 0.0635: 0.064})
-    (zero,) = spark.range(1).select(numbers.round_thousandths(F.lit(-1e-9))).first()
-    assert math.copysign(1, zero) == 1
+
+
+def test_rounding_agrees_with_numpy_to_the_bit(spark):
+    x = F.col("id") * 0.00025
+    pairs = spark.range(-20_000, 20_000).select(x.alias("x"), numbers.round_thousandths(x).alias("rounded")).toArrow()
+    assert pairs["rounded"].to_numpy().tobytes() == pairs["x"].to_numpy().round(3).tobytes()
 
 
 def test_growth_is_rounded_before_it_is_scaled_and_null_from_zero(check):

@@ -19,6 +19,7 @@ from tests.comparison import assert_same_rows
 SINGLE_SHUFFLE_JOBS = [
     "rolling_weekly_mean",
     "calendar_weekly_growth",
+    "spread_case_backlogs",
     "case_fatality_trend",
     "daily_cumulative_reconciliation",
     "reporting_spikes",
