@@ -7,13 +7,12 @@ from panelspark.operators.checks import column_counts
 from panelspark.operators.joins import union_all
 from panelspark.panel import open_panel
 from panelspark.plans.dimensions import time_dim
-from panelspark.plans.facts import DECLARED_CASE_FACT, policy_rejects, published
+from panelspark.plans.facts import DECLARED_CASE_FACT, published
 from panelspark.refresh import staging
 from panelspark.refresh.daily import DailyRefresh
 from panelspark.refresh.extracts import CASES_EXTRACT, VACCINATIONS_EXTRACT, Extract
 from panelspark.refresh.tasks import Journal, run_steps
 from panelspark.sources.database import MAX_CONNECTIONS, Database
-from panelspark.sources.feeds import POLICY
 from panelspark.sources.files import write_csv
 from panelspark.sources.target import Target, save
 from panelspark.sources.workspace import cached
@@ -108,9 +107,8 @@ def build_vaccinations(spark: SparkSession, data_dir: str, target: str | None =
 
 def build_government_measures(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Load the policy table, with four indexes per country and day, and quarantine the rows with a bad date."""
-    panel, out = open_panel(spark, data_dir), Target(spark, target)
-    save(policy_rejects(panel.feed(POLICY)), out.quarantine("government_measures"))
-    return _load_with_copy("government_measures", panel.policy, out)
+    out = Target(spark, target)
+    return _load_with_copy("government_measures", staging.screened_policy(open_panel(spark, data_dir), out), out)
 
 
 def build_location_dim(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

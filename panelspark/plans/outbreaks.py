@@ -42,7 +42,7 @@ def arrivals(cases: DataFrame, location: DataFrame) -> DataFrame:
         first_date_where(F.col("cumulative_cases") > 0, "date_reported").alias("first_case"),
         first_date_where(F.col("cumulative_deaths") > 0, "date_reported").alias("first_death"),
     )
-    reached = (
+    reached = materialize(
         firsts.where(F.col("first_case").isNotNull())
         .join(location, "alpha_2")
         .select(F.col("alpha_3").alias("country_code"), "region", "first_case", "first_death")

@@ -19,7 +19,7 @@ from panelspark.refresh.tasks import Journal, RunFailedError, Task, run_steps
 from panelspark.sources.feeds import CASES, INDICATORS, LOCATIONS, POLICY, POPULATION, VACCINATIONS, MissingColumnsError
 from panelspark.sources.target import Target
 from panelspark.sources.warehouse import Warehouse
-from tests.comparison import assert_same_rows, specified_rows
+from tests.comparison import assert_same_rows, specified_rows, values
 from tests.feeds import files_in, lines_in, poisoned, read_feed, write_feed
 
 TABLE_STATEMENTS = {
@@ -54,6 +54,10 @@ def test_a_rerun_on_other_feeds_leaves_nothing_of_the_earlier_run(refreshed, awk
     assert_outputs_are_built_from(awkward_dir, refreshed)
 
 
+def test_the_refresh_quarantines_policy_rows_with_a_bad_date(spark, refreshed):
+    assert "20210232" in values(spark.read.parquet(refreshed.quarantine("government_measures")), "date")
+
+
 def test_an_extract_is_led_by_an_unnamed_index(refreshed):
     header, first, second, *_ = lines_in(refreshed.production("cases_deaths"))
     assert header.startswith(",date_reported,country_code,country_name,")
