@@ -32,6 +32,7 @@ _OPTION_TYPES = {
     bool: {"action": "store_true"},
     int: {"type": int},
     datetime.date: {"type": datetime.date.fromisoformat},
+    datetime.datetime: {"type": datetime.datetime.fromisoformat},
     Sequence[str]: {"nargs": "+"},
 }
 _HELP = {
@@ -40,6 +41,7 @@ _HELP = {
     "loaded": "the target of an earlier refresh, whose tables are read instead of being built again",
     "compat": "number semesters and label values below the first class the way older reports do",
     "period": "the time that one stored partition covers: week, month, quarter or year",
+    "moment": "a time in UTC, such as 2021-06-01T12:00",
     "sql": "the query",
     "url": "the JDBC address of the database",
 }

@@ -13,6 +13,8 @@ from panelspark.sources.target import Target
 
 DEFAULT_CUTOFF = datetime.date(2023, 12, 1)
 
+_HISTORY = "case_history"
+
 
 def merge_case_updates(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Merge corrections, late days and withdrawals into the stored case feed, storing it first if need be."""
@@ -55,11 +57,16 @@ def reload_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def case_revision_history(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store every version of each country-day with the time it was valid, so that past figures can be recalled."""
-    table = Target(spark, target).table("case_history")
+    table = Target(spark, target).table(_HISTORY)
     table.replace(revisions.history(CASES.read(spark, data_dir), CASE_UPDATES.read(spark, data_dir)))
     return table.read()
 
 
+def cases_as_of(spark: SparkSession, target: str, moment: datetime.datetime) -> DataFrame:
+    """The daily figures as they stood at a moment, from the history that `case_revision_history` has stored."""
+    return revisions.as_of(Target(spark, target).table(_HISTORY).read(), moment)
+
+
 def revision_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many cases and deaths each country's revisions added or took back, by month of publication."""
     versions = revisions.history(CASES.read(spark, data_dir), CASE_UPDATES.read(spark, data_dir))

@@ -1,8 +1,10 @@
 """One linear model of weekly deaths over all countries and days."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import product
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,22 +42,32 @@ def least_squares(df: DataFrame, target: str, terms: Sequence[str]) -> DataFrame
     """
     columns = [*terms, target]
     complete = df.where(" AND ".join(f"`{column}` IS NOT NULL" for column in columns))
-    count, all_vary, means, covariances = complete.agg(
-        F.count("*"),
-        F.array_min(F.array(*(F.min(term) < F.max(term) for term in terms))),
-        F.array(*(F.avg(column) for column in columns)),
-        F.array(*(F.array(*(F.covar_pop(*sorted((term, column))) for column in columns)) for term in terms)),
-    ).first()
-    solution = _solve(np.array(means), np.array(covariances)) if count > len(terms) and all_vary else None
-    rows = [(term, solution[at] if solution else None, count) for at, term in enumerate(["intercept", *terms])]
-    return df.sparkSession.createDataFrame(rows, "term string, coefficient double, observations bigint")
-
-
-def _solve(means: np.ndarray, covariances: np.ndarray) -> list[float] | None:
+    moments = complete.agg(
+        *named(
+            count=F.count("*"),
+            all_vary=F.array_min(F.array(*(F.min(term) < F.max(term) for term in terms))),
+            means=F.array(*(F.avg(column) for column in columns)),
+            covariances=F.array(*(F.covar_pop(*sorted(pair)) for pair in product(terms, columns))),
+        )
+    )
+    names = ["intercept", *terms]
+
+    def solved(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        (row,) = pa.Table.from_batches(batches).to_pylist()
+        coefficients = pa.array(_solve(**row) or [None] * len(names), pa.float64())
+        yield pa.record_batch({"term": names, "coefficient": coefficients, "observations": [row["count"]] * len(names)})
+
+    return moments.mapInArrow(solved, "term string, coefficient double, observations bigint")
+
+
+def _solve(count: int, all_vary: bool | None, means: list[float], covariances: list[float]) -> list[float] | None:
     """Intercept and slopes from the moments of the terms, followed by the target's. Scaling evens out their units."""
-    scale = np.sqrt(np.diag(covariances))
-    correlation = covariances[:, :-1] / np.outer(scale, scale)
+    if count < len(means) or not all_vary:
+        return None
+    matrix = np.reshape(covariances, (-1, len(means)))
+    scale = np.sqrt(np.diag(matrix))
+    correlation = matrix[:, :-1] / np.outer(scale, scale)
     if np.linalg.eigvalsh(correlation)[0] < _DEPENDENT:
         return None
-    slopes = np.linalg.solve(correlation, covariances[:, -1] / scale) / scale
+    slopes = np.linalg.solve(correlation, matrix[:, -1] / scale) / scale
     return [float(means[-1] - slopes @ means[:-1]), *slopes.tolist()]

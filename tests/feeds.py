@@ -54,7 +54,10 @@ def write_feed(folder: Path, feed: Feed, rows: Iterable[dict]) -> str:
     """Add the rows to the feed in `folder` as one more file, and return the folder."""
     files = folder / f"{feed.name}.parquet"
     files.mkdir(parents=True, exist_ok=True)
-    pq.write_table(_table(feed, rows), files / f"part-{len(list(files.iterdir()))}.parquet")
+    name = f"part-{len(list(files.iterdir()))}.parquet"
+    # Spark skips hidden names, so a running stream never sees the file half written.
+    pq.write_table(_table(feed, rows), files / f".{name}")
+    (files / f".{name}").rename(files / name)
     return str(folder)
 
 

@@ -114,6 +114,16 @@ def test_the_command_line_queries_what_an_earlier_command_loaded(run, target, tm
     assert lines_in(f"{tmp_path}/query_warehouse") == ["semester", "2"]
 
 
+def test_the_history_read_after_the_last_update_is_the_merged_feed(spark, run, awkward_dir, target, tmp_path):
+    run("case_revision_history", awkward_dir, "--target", target.path)
+
+    run("cases_as_of", target.path, "--moment", "2025-01-01T00:00", "--output", tmp_path)
+
+    columns = ["country_code", "date_reported", "update_id", "new_cases", "new_deaths"]
+    merged = spark.createDataFrame(specified_rows(awkward_dir, "merge_case_updates")).dropna(subset="country_code")
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/cases_as_of").select(columns), merged.select(columns))
+
+
 def test_every_job_explains_itself(run, capsys):
     for name, job in cli.all_jobs().items():
         with pytest.raises(SystemExit, match="0"):

@@ -204,6 +204,10 @@ def test_deaths_averted_accounts_for_every_reported_death(request, spark, folder
     assert estimated["deaths_averted"].between(estimated["deaths_averted_low"], estimated["deaths_averted_high"]).all()
 
 
+def test_an_empty_feed_has_no_mortality_coefficients(spark, empty_dir):
+    assert values(models.mortality_regression(spark, empty_dir), "coefficient") == [None] * 5
+
+
 @pytest.mark.parametrize(
     "job", [models.forecast_weekly_deaths, models.predict_case_surge, models.estimate_deaths_averted]
 )

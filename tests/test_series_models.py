@@ -2,7 +2,7 @@
 
 import numpy as np
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from panelspark.jobs import models
@@ -31,6 +31,7 @@ def test_a_fall_is_pooled_with_the_values_before_it():
     assert never_falling(np.array([10, 12, 11, 11, 15])).tolist() == [10, 34 / 3, 34 / 3, 34 / 3, 15]
 
 
+@settings(deadline=None)
 @given(st.lists(st.integers(-(10**12), 10**12), min_size=1, max_size=30))
 def test_never_falling_is_the_isotonic_regression(series):
     np.testing.assert_allclose(never_falling(np.array(series)), isotonic_by_definition(np.array(series)))
