@@ -8,6 +8,7 @@ from panelspark.operators.joins import union_all
 from panelspark.panel import open_panel
 from panelspark.plans.dimensions import time_dim
 from panelspark.plans.facts import DECLARED_CASE_FACT, published
+from panelspark.plans.star import YEARLY_REPORT
 from panelspark.refresh import staging
 from panelspark.refresh.daily import DailyRefresh
 from panelspark.refresh.extracts import CASES_EXTRACT, VACCINATIONS_EXTRACT, Extract
@@ -17,35 +18,6 @@ from panelspark.sources.files import write_csv
 from panelspark.sources.target import Target, save
 from panelspark.sources.workspace import cached
 
-YEARLY_REPORT = """
-WITH countries AS (
-    SELECT /*+ MERGE(given, policy) */
-        fact.country_code,
-        time_table.year,
-        sum(fact.new_cases) AS cases,
-        sum(fact.new_deaths) AS deaths,
-        sum(given.new_vaccine_doses_administered) AS doses,
-        sum(policy.stringencyindex_average) AS stringency,
-        count(policy.stringencyindex_average) AS policy_days
-    FROM cases_deaths fact
-    JOIN time_table ON time_table.date = fact.date_reported
-    LEFT JOIN vaccinations given ON given.country_code = fact.country_code AND given.date = fact.date_reported
-    LEFT JOIN government_measures policy ON policy.countrycode = fact.country_code AND policy.date = fact.date_reported
-    GROUP BY ALL
-)
-SELECT
-    region,
-    year,
-    count(*) AS countries,
-    sum(cases) AS cases,
-    sum(deaths) AS deaths,
-    sum(doses) AS doses,
-    try_divide(sum(stringency), sum(policy_days)) AS mean_stringency
-FROM countries
-JOIN location ON location.alpha_3 = countries.country_code
-GROUP BY ALL
-"""
-
 
 def full_refresh(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The daily job: land the feeds, rebuild the star schema, publish the extracts, and count each output's rows."""

@@ -14,7 +14,7 @@ from panelspark.functions.columns import named, stack_rows
 from panelspark.functions.dates import WEEK
 from panelspark.functions.numbers import non_negative, pct_growth, ratio
 from panelspark.functions.places import country_key, depth, is_subdivision, parent_key
-from panelspark.operators.joins import with_group_aggregates
+from panelspark.operators.joins import join_null_safe, with_group_aggregates
 from panelspark.operators.quantiles import cumulative_counts, median_summary, percentile_of_counts
 from panelspark.operators.ranking import top_k
 from panelspark.operators.series import fill_days, interpolate, rolling_sum
@@ -83,7 +83,8 @@ def record_days(vaccinations: DataFrame, k: int = 10) -> DataFrame:
     usable = vaccinations.where(F.col("reporting_country").isNotNull() & (F.col(NEW_DOSES) >= 0))
     days = _subdivision_days(usable).withColumns({"depth": depth("location_key"), "doses": F.col(NEW_DOSES)})
     records = top_k(days, group, [F.desc("doses"), "date", "location_key"], k)
-    return records.join(median_summary(days, group, "doses", spread_by="location_key"), group).select(
+    # A plain join would add null checks to some branches only, and they could no longer share the feed's shuffle.
+    return join_null_safe(records, median_summary(days, group, "doses", spread_by="location_key"), group).select(
         *group, "rank", "location_key", "date", "doses", F.col("median").alias("median_doses")
     )
 

@@ -24,6 +24,36 @@ from panelspark.sources.feeds import CASE_MEASURES, POLICY_INDEXES
 
 COUNTRY_DAY = ["country_code", "date_reported"]
 
+# Spark SQL over the warehouse's five tables, by their names: each region's figures for each year.
+YEARLY_REPORT = """
+WITH countries AS (
+    SELECT /*+ MERGE(given, policy), BROADCAST(time_table) */
+        fact.country_code,
+        time_table.year,
+        sum(fact.new_cases) AS cases,
+        sum(fact.new_deaths) AS deaths,
+        sum(given.new_vaccine_doses_administered) AS doses,
+        sum(policy.stringencyindex_average) AS stringency,
+        count(policy.stringencyindex_average) AS policy_days
+    FROM cases_deaths fact
+    JOIN time_table ON time_table.date = fact.date_reported
+    LEFT JOIN vaccinations given ON given.country_code = fact.country_code AND given.date = fact.date_reported
+    LEFT JOIN government_measures policy ON policy.countrycode = fact.country_code AND policy.date = fact.date_reported
+    GROUP BY ALL
+)
+SELECT
+    region,
+    year,
+    count(*) AS countries,
+    sum(cases) AS cases,
+    sum(deaths) AS deaths,
+    sum(doses) AS doses,
+    try_divide(sum(stringency), sum(policy_days)) AS mean_stringency
+FROM countries
+JOIN location ON location.alpha_3 = countries.country_code
+GROUP BY ALL
+"""
+
 
 def vaccinations_by_day(vaccinations: DataFrame, measures: Sequence[str]) -> DataFrame:
     """Measures of the vaccination table under the case fact's key."""

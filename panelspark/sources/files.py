@@ -31,8 +31,8 @@ def write_documents(df: DataFrame, path: str) -> None:
 
 
 def read_documents(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The fields of `schema` from every document of a collection; the id is left behind. Damage is an error."""
-    return spark.read.json(path, schema, mode="FAILFAST").select(*schema.names)
+    """The fields of `schema` from every document of a collection, subfolders included. Damage is an error."""
+    return spark.read.json(path, schema, mode="FAILFAST", recursiveFileLookup=True)
 
 
 def write_csv(df: DataFrame, path: str, index: str | None = None) -> None:

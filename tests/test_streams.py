@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from panelspark.jobs import streams
+from panelspark.refresh.landing import RAW_CASES
 from panelspark.sources.feeds import CASES, CASE_UPDATES, DOWNLOADS, LOCATIONS, POPULATION, VACCINATIONS
 from panelspark.sources.files import read_documents
 from panelspark.streaming.alerts import GrowthAlerts
@@ -13,7 +14,7 @@ from panelspark.streaming.doses import CasesWithDoses, WeeklyDoses
 from panelspark.streaming.downloads import CaseDownloads
 from panelspark.streaming.updates import NewestRevisions, UpdateActivity
 from tests.comparison import assert_same_rows, specified_rows, tuples, values
-from tests.feeds import case_rows, day, files_in, read_feed, write_feed
+from tests.feeds import case_rows, day, feed_frame, files_in, read_feed, write_feed
 
 STREAMS = {
     "stream_download_ingest": (CaseDownloads, [DOWNLOADS]),
@@ -57,6 +58,14 @@ def test_shuffled_batches_and_a_replay_give_the_result_of_one_batch(
         assert spark.read.parquet(target.quarantine(view.name)).count() == sum(values(result, "bad_lines"))
 
 
+def test_streamed_lines_are_added_to_a_collection_that_was_landed_whole(spark, awkward_dir, target):
+    RAW_CASES.land(feed_frame(spark, CASES, case_rows("EARLIER", [1, 2])), target)
+
+    ledger = streams.stream_download_ingest(spark, awkward_dir, target.path)
+
+    assert RAW_CASES.read(target).count() == RAW_CASES.lines(target).count() == 2 + sum(values(ledger, "good_lines"))
+
+
 def test_a_late_day_cancels_the_alerts_of_its_own_country_in_a_later_partition(spark, tmp_path, target):
     doubling = [10] * 7 + [25] * 7
     rows = case_rows("NA", doubling, "2020-12-22") + case_rows("FR", doubling, "2020-12-22")
