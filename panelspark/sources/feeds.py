@@ -33,6 +33,8 @@ INDICATOR_YEARS = (2019, 2020, 2021, 2022)
 GDP_GROWTH = "NY.GDP.MKTP.KD.ZG"
 
 FILES_PER_BATCH = 10_000
+# By default, a stream skips a file whose timestamp is a week older than the newest it has seen.
+_ANY_AGE = "36500d"
 
 
 class MissingColumnsError(ValueError):
@@ -89,11 +91,13 @@ class Feed:
 
     def stream(self, spark: SparkSession, data_dir: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
         """Follow `<name>.parquet` as a stream of the files that are added to it."""
-        path = f"{data_dir.rstrip('/')}/{self.name}"
+        folder = Folder(spark, data_dir)
+        path = f"{folder.path}/{self.name}"
         self._require(spark.read.parquet(f"{path}.parquet").columns)
-        reader = spark.readStream.schema(self.schema).option("maxFilesPerTrigger", files_per_batch)
+        reader = spark.readStream.schema(self.schema).options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE)
         # A file source accepts a single file only through a pattern, and the braces make the path one.
-        return reader.parquet(f"{path}.{{parquet}}")
+        suffix = "{parquet}" if folder.has_file(f"{self.name}.parquet") else "parquet"
+        return reader.parquet(f"{path}.{suffix}").select(*self.columns)
 
     def _require(self, found: Iterable[str]) -> None:
         present = {name.lower() for name in found}

@@ -28,6 +28,10 @@ class Folder:
         """Whether a file or folder of that name is in this one."""
         return self._files.exists(self._entry(name))
 
+    def has_file(self, name: str) -> bool:
+        """Whether a plain file of that name is in the folder."""
+        return self._files.isFile(self._entry(name))
+
     def names(self, prefix: str) -> list[str]:
         """The sorted names in the folder that start with `prefix`; none if the folder does not exist."""
         return [entry.getPath().getName() for entry in self._sorted_entries(prefix)]

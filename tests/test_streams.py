@@ -1,5 +1,7 @@
 """A streamed table ends up the same whatever the order of arrival, the batches, and the stops in between."""
 
+import datetime
+import os
 from random import Random
 
 import pytest
@@ -79,6 +81,26 @@ def test_a_late_day_cancels_the_alerts_of_its_own_country_in_a_later_partition(s
     assert alerts_after([late]) == standing
 
 
+def test_a_file_that_arrives_with_an_old_timestamp_is_not_skipped(spark, tmp_path, target):
+    rows = case_rows("NA", [10] * 7 + [20] * 7)
+    streams.stream_growth_alerts(spark, write_feed(tmp_path, CASES, rows[7:]), target.path)
+
+    inbox = write_feed(tmp_path, CASES, rows[:7])
+    years_ago = datetime.datetime(2001, 1, 1).timestamp()
+    os.utime(f"{inbox}/{CASES.name}.parquet/part-1.parquet", (years_ago, years_ago))
+
+    assert values(streams.stream_growth_alerts(spark, inbox, target.path), "date_reported") == [day(13), day(14)]
+
+
+def test_a_feed_may_be_partitioned_by_folder(spark, tmp_path, target):
+    cases = feed_frame(spark, CASES, case_rows("NA", [10] * 7 + [20] * 7))
+    cases.write.parquet(f"{tmp_path}/{CASES.name}.parquet", partitionBy="country_code")
+
+    assert_same_rows(CASES.read(spark, str(tmp_path)), cases)
+    alerts = streams.stream_growth_alerts(spark, str(tmp_path), target.path)
+    assert values(alerts, "date_reported") == [day(13), day(14)]
+
+
 def test_a_run_without_new_files_writes_nothing_and_the_period_cannot_change(spark, tmp_path, target):
     inbox = write_feed(tmp_path, CASES, case_rows("NA", [1]))
     streams.stream_growth_alerts(spark, inbox, target.path)
