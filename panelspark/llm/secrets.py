@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from panelspark.functions.columns import ColumnOrName, array_literal, as_column, named
 from panelspark.llm.expressions import let, running
 
+_SPAN_FIELDS = ("kind", "start", "end")
 _MATCHES = "array<struct<start:int,end:int,text:string>>"
 
 
@@ -84,7 +85,7 @@ def secret_spans(
         if classes:
             found.append(_entropy_spans(whole, classes, allow_list, len(rules)))
         ordered = F.sort_array(F.concat(*found))
-        return F.transform(ordered, lambda span: span.dropFields("order"))
+        return F.transform(ordered, lambda span: F.struct(*(span[name].alias(name) for name in _SPAN_FIELDS)))
 
     return let(F.coalesce(as_column(text), F.lit("")), spans)
 
