@@ -14,11 +14,11 @@ backlogs AS (
     SELECT s.*, c.new_cases AS backlog
     FROM silences s
     JOIN counts c ON c.country_code = s.country_code AND c.date_reported = catch_up_day
-    WHERE days <= 7 AND c.new_cases >= 5 * days
+    WHERE c.new_cases IS NOT NULL
 )
 SELECT
     c.*,
-    coalesce(backlog // days + CASE WHEN date_reported = catch_up_day THEN backlog % days ELSE 0 END, new_cases)
-        AS spread_cases
+    coalesce((backlog + (date_reported - first_day)) // days, new_cases) AS spread_cases,
+    false AS below_floor
 FROM counts c
 LEFT JOIN backlogs b ON b.country_code = c.country_code AND date_reported BETWEEN first_day AND catch_up_day

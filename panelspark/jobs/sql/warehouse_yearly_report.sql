@@ -1,13 +1,18 @@
+WITH days AS (
+    SELECT country_code, date_reported AS date, new_cases, new_deaths FROM build_cases_deaths
+    UNION ALL BY NAME
+    SELECT country_code, date, new_vaccine_doses_administered FROM build_vaccinations
+    UNION ALL BY NAME
+    SELECT countrycode AS country_code, date, stringencyindex_average FROM build_government_measures
+)
 SELECT
-    f.region,
-    year(f.date_reported)::INTEGER AS year,
-    count(DISTINCT f.country_code) AS countries,
-    sum(f.new_cases)::BIGINT AS cases,
-    sum(f.new_deaths)::BIGINT AS deaths,
-    sum(v.new_vaccine_doses_administered)::BIGINT AS doses,
-    avg(g.stringencyindex_average) AS mean_stringency
-FROM located_case_fact f
-LEFT JOIN build_vaccinations v ON v.country_code = f.country_code AND v.date = f.date_reported
-LEFT JOIN build_government_measures g ON g.countrycode = f.country_code AND g.date = f.date_reported
-WHERE year(f.date_reported) BETWEEN 2019 AND 2023
+    region,
+    year(date)::INTEGER AS year,
+    count(DISTINCT alpha_3) AS countries,
+    sum(new_cases)::BIGINT AS cases,
+    sum(new_deaths)::BIGINT AS deaths,
+    sum(new_vaccine_doses_administered)::BIGINT AS doses,
+    avg(stringencyindex_average) AS mean_stringency
+FROM days
+JOIN build_location_dim l ON l.alpha_3 = days.country_code
 GROUP BY ALL

@@ -29,7 +29,7 @@ from panelspark.sources.workspace import materialize
 
 TERMS = ("coverage", "log_cases", "stringency")
 
-# Two doses for everybody count as full coverage.
+# Two doses for everybody count as a coverage of 1. Boosters take it higher.
 _FULL_COVERAGE_DOSES = 200
 _MAX_STEPS = 50
 _MAX_STEP_LENGTH = 1.0
@@ -47,7 +47,7 @@ class Effects:
 def weekly_panel(case_fact: DataFrame, vaccinations: DataFrame, policy: DataFrame) -> DataFrame:
     """One row per country and week: its deaths, and the values of `TERMS` two weeks earlier.
 
-    Coverage is 0 before a country's first report of doses, and reports of doses and policy are carried forward.
+    Reports of doses and policy are carried forward. Before the first, coverage is 0 and stringency is unknown.
     Cases are the daily mean of the three weeks before, which evens out backlogs.
     """
     timeline = (
@@ -64,9 +64,9 @@ def weekly_panel(case_fact: DataFrame, vaccinations: DataFrame, policy: DataFram
     long_ago = series.days(None, -2 * WEEK)
     doses = F.greatest(F.last("doses", ignorenulls=True).over(long_ago), F.lit(0.0))
     terms = {
-        "coverage": F.least(doses / _FULL_COVERAGE_DOSES, F.lit(1.0)),
+        "coverage": doses / _FULL_COVERAGE_DOSES,
         "log_cases": F.log1p(F.avg("cases").over(series.days(-3 * WEEK, -WEEK)) * WEEK),
-        "stringency": F.coalesce(F.last("policy", ignorenulls=True).over(long_ago) / 100, F.lit(0.0)),
+        "stringency": F.last("policy", ignorenulls=True).over(long_ago) / 100,
         "reports_doses": F.count("doses").over(series.whole) > 0,
     }
     panel = weeks.select("country_code", "week_start", "population", "days", "deaths", *named(**terms))
@@ -74,8 +74,8 @@ def weekly_panel(case_fact: DataFrame, vaccinations: DataFrame, policy: DataFram
 
 
 def fit_effects(panel: DataFrame) -> Effects:
-    """Fit the model to the complete weeks of the countries that report doses."""
-    training = panel.where(F.col("reports_doses") & (F.col("days") == WEEK) & F.col("log_cases").isNotNull())
+    """Fit the model to the complete weeks, with known cases and policy, of the countries that report doses."""
+    training = panel.where(F.col("reports_doses") & (F.col("days") == WEEK)).dropna(subset=list(TERMS))
     coefficients = np.array([1.0 if term == "log_cases" else 0.0 for term in TERMS])
     derivatives = _derivatives_over(training)
     for _ in range(_MAX_STEPS):
@@ -88,13 +88,14 @@ def fit_effects(panel: DataFrame) -> Effects:
             errors = np.sqrt(np.abs(np.diag(inverse @ score_spread @ inverse)))
             known = [(term, at) for at, term in enumerate(TERMS) if identified[at]]
             return Effects(*({term: float(values[at]) for term, at in known} for values in (coefficients, errors)))
-    return Effects({}, {})
+    raise RuntimeError(f"the fit did not settle in {_MAX_STEPS} steps")
 
 
 def deaths_averted(panel: DataFrame, effects: Effects) -> DataFrame:
     """Per country, the deaths reported, those expected without vaccines, and the difference with a 95% interval.
 
     The estimates are null for a country that never reported doses, and for all if the effect could not be told.
+    A country without `policy_known` had no part in the fit; it gets the effect that was found in the others.
     """
     effect, error = effects.coefficients.get("coverage"), effects.standard_errors.get("coverage")
 
@@ -112,6 +113,7 @@ def deaths_averted(panel: DataFrame, effects: Effects) -> DataFrame:
             deaths_averted_low=averted(-NORMAL_95),
             deaths_averted_high=averted(NORMAL_95),
             deaths_averted_per_million=ratio(averted(0), F.avg("population"), MILLION),
+            policy_known=F.count("stringency") > 0,
         )
     )
 

@@ -12,12 +12,15 @@ from pyspark.sql import functions as F
 from panelspark.functions.columns import named
 from panelspark.functions.dates import WEEK
 from panelspark.functions.numbers import NORMAL_95
-from panelspark.operators.series import fill_days, rolling_sum
-from panelspark.plans.facts import CASE_SERIES, coded_daily_cases
+from panelspark.operators.series import REPORTED, fill_days, rolling_sum
+from panelspark.plans.facts import CASE_SERIES
 from panelspark.plans.star import COUNTRY_DAY
+from panelspark.plans.trends import spread_backlogs
 
 # With fewer cases in a week, or less pressure, the estimate says more about the prior than about the data.
 MIN_WEEKLY_CASES = 12
+# A day with this many times the mean of the week on either side is taken for a reporting spike.
+SPIKE_FACTOR = 5
 
 _PRIOR_SHAPE, _PRIOR_RATE = 1.0, 0.2
 _INFECTIOUS_DAYS = 14
@@ -32,32 +35,41 @@ def serial_interval(mean_days: float = 5.0, deviation_days: float = 2.5) -> dict
 
 
 def reproduction_numbers(cases: DataFrame, weights: dict[int, float] | None = None) -> DataFrame:
-    """Each country's reproduction number over the week up to each day, with a 95% credible interval.
+    """Each country's reproduction number over the week up to every reported day, with a 95% credible interval.
 
-    Unusable reports are left out of the pressure, which is unknown if they hold over a quarter of the weight. The
-    interval allows for chance in the counts only, not for backlogs or changes in testing.
+    Catch-up counts are spread over their silent days first. Unusable reports are left out of the pressure, which is
+    unknown if they hold over a quarter of the weight. A day without an estimate says why in `reason`. The interval
+    allows for chance only, so `has_spike` marks the days whose week, or the week before, holds a reporting spike.
     """
     weights = weights or serial_interval()
-    days = fill_days(coded_daily_cases(cases).select(*COUNTRY_DAY, "new_cases"), CASE_SERIES)
-    lagged = days.withColumns({f"back_{back}": F.lag("new_cases", back).over(CASE_SERIES.in_order) for back in weights})
+    count = F.col("spread_cases")
+    days = fill_days(spread_backlogs(cases).select(*COUNTRY_DAY, count), CASE_SERIES)
+    around = CASE_SERIES.in_order.rowsBetween(-WEEK, WEEK)
+    usual = F.try_divide(F.sum(count).over(around) - count, F.count(count).over(around) - 1)
+    lags = {f"back_{back}": F.lag(count, back).over(CASE_SERIES.in_order) for back in weights}
+    lagged = days.withColumns({**lags, "is_spike": (count >= MIN_WEEKLY_CASES) & (count > SPIKE_FACTOR * usual)})
 
     earlier = [(F.col(f"back_{back}"), weight) for back, weight in weights.items()]
-    weighted_cases = sum(F.coalesce(count, F.lit(0)) * weight for count, weight in earlier)
-    known_weight = sum(count.isNotNull().cast("double") * weight for count, weight in earlier)
-    pressures = (
-        lagged.select(*COUNTRY_DAY, "new_cases", *named(weighted_cases=weighted_cases, known_weight=known_weight))
-        .where(F.col("new_cases").isNotNull() & (F.col("known_weight") >= _MIN_KNOWN_WEIGHT))
-        .withColumn("pressure", F.col("weighted_cases") / F.col("known_weight"))
+    weighted_cases = sum(F.coalesce(before, F.lit(0)) * weight for before, weight in earlier)
+    known_weight = sum(before.isNotNull().cast("double") * weight for before, weight in earlier)
+    pressure = F.when(count.isNotNull() & (known_weight >= _MIN_KNOWN_WEIGHT), weighted_cases / known_weight)
+    week = CASE_SERIES.last_rows(WEEK)
+    weeks = lagged.withColumn("pressure", pressure).withColumns(
+        {
+            "weekly_cases": rolling_sum(F.when(F.col("pressure").isNotNull(), count), week),
+            "weekly_pressure": rolling_sum("pressure", week),
+            "has_spike": F.count_if("is_spike").over(CASE_SERIES.last_rows(2 * WEEK)) > 0,
+        }
     )
-    week = CASE_SERIES.days(1 - WEEK, 0)
-    sums = named(weekly_cases=rolling_sum("new_cases", week), weekly_pressure=rolling_sum("pressure", week))
-    weeks = pressures.select(*COUNTRY_DAY, *sums)
 
+    few = (F.col("weekly_cases") < MIN_WEEKLY_CASES) | (F.round("weekly_pressure") < MIN_WEEKLY_CASES)
+    reason = F.when(F.col("weekly_cases").isNull(), "too few reports").when(few, "too few cases")
     shape = F.col("weekly_cases") + _PRIOR_SHAPE
-    mean = shape / (F.col("weekly_pressure") + _PRIOR_RATE)
+    mean = F.when(reason.isNull(), shape / (F.col("weekly_pressure") + _PRIOR_RATE))
     bounds = named(low=mean * _gamma_quantile(shape, -NORMAL_95), high=mean * _gamma_quantile(shape, NORMAL_95))
-    informative = (F.col("weekly_cases") >= MIN_WEEKLY_CASES) & (F.round("weekly_pressure") >= MIN_WEEKLY_CASES)
-    return weeks.where(informative).select(*COUNTRY_DAY, "weekly_cases", mean.alias("reproduction_number"), *bounds)
+    return weeks.where(REPORTED).select(
+        *COUNTRY_DAY, "weekly_cases", mean.alias("reproduction_number"), *bounds, reason.alias("reason"), "has_spike"
+    )
 
 
 def _gamma_quantile(shape: Column, deviations: float) -> Column:

@@ -24,21 +24,26 @@ from panelspark.sources.feeds import CASE_MEASURES, POLICY_INDEXES
 
 COUNTRY_DAY = ["country_code", "date_reported"]
 
-# Spark SQL over the warehouse's five tables, by their names: each region's figures for each year.
+# Spark SQL over the warehouse's tables, by their names: each region's figures for each year. Every daily table is
+# reduced on its own, so a day counts whether or not the other tables have it.
 YEARLY_REPORT = """
-WITH countries AS (
-    SELECT /*+ MERGE(given, policy), BROADCAST(time_table) */
-        fact.country_code,
-        time_table.year,
-        sum(fact.new_cases) AS cases,
-        sum(fact.new_deaths) AS deaths,
-        sum(given.new_vaccine_doses_administered) AS doses,
-        sum(policy.stringencyindex_average) AS stringency,
-        count(policy.stringencyindex_average) AS policy_days
-    FROM cases_deaths fact
-    JOIN time_table ON time_table.date = fact.date_reported
-    LEFT JOIN vaccinations given ON given.country_code = fact.country_code AND given.date = fact.date_reported
-    LEFT JOIN government_measures policy ON policy.countrycode = fact.country_code AND policy.date = fact.date_reported
+WITH reported AS (
+    SELECT country_code, year(date_reported) AS year, sum(new_cases) AS cases, sum(new_deaths) AS deaths
+    FROM cases_deaths
+    GROUP BY ALL
+),
+given AS (
+    SELECT country_code, year(date) AS year, sum(new_vaccine_doses_administered) AS doses
+    FROM vaccinations
+    GROUP BY ALL
+),
+policy AS (
+    SELECT
+        countrycode AS country_code,
+        year(date) AS year,
+        sum(stringencyindex_average) AS stringency,
+        count(stringencyindex_average) AS policy_days
+    FROM government_measures
     GROUP BY ALL
 )
 SELECT
@@ -49,8 +54,10 @@ SELECT
     sum(deaths) AS deaths,
     sum(doses) AS doses,
     try_divide(sum(stringency), sum(policy_days)) AS mean_stringency
-FROM countries
-JOIN location ON location.alpha_3 = countries.country_code
+FROM reported
+FULL JOIN given USING (country_code, year)
+FULL JOIN policy USING (country_code, year)
+JOIN (SELECT alpha_3 AS country_code, region FROM location) USING (country_code)
 GROUP BY ALL
 """
 

@@ -38,22 +38,25 @@ def growth_by_calendar_week(cases: DataFrame) -> DataFrame:
     return with_period_growth(days, CASE_SERIES, _DAILY).drop(*_DAILY.values())
 
 
-def spread_backlogs(cases: DataFrame, max_days: int = WEEK, min_daily_cases: int = 5) -> DataFrame:
-    """Daily cases, with a count that follows days of zeros shared evenly among them in `spread_cases`.
+def spread_backlogs(cases: DataFrame, min_daily_cases: int = 0) -> DataFrame:
+    """Daily cases, with every count that follows days of zeros shared evenly among them in `spread_cases`.
 
-    A stretch of over `max_days`, or with fewer than `min_daily_cases` a day, may be true zeros and is left alone.
-    Shares are whole and the last day keeps the remainder, so every total stays the same.
+    Shares are whole, and the last days get one more each until the total is the same. A stretch with some cases, but
+    fewer than `min_daily_cases` a day, is taken for true zeros: it stays as reported and is marked `below_floor`.
     """
     count, window = F.col("new_cases"), CASE_SERIES.in_order
     follows_a_report = F.datediff("date_reported", F.lag("date_reported").over(window)) == 1
     follows_a_zero = (follows_a_report & (F.lag(count).over(window) == 0)).eqNullSafe(True)
     stretch = Window.partitionBy("country_code", "run")
+    days, backlog = F.col("days"), F.col("backlog")
+    last_known = F.max(F.when(count.isNotNull(), F.col("date_reported"))).over(stretch)
     stretches = with_run_number(coded_daily_cases(cases), CASE_SERIES, ~follows_a_zero).withColumns(
-        {"days": F.count("*").over(stretch), "backlog": F.sum(count).over(stretch)}
+        {"days": F.count(count).over(stretch), "backlog": F.sum(count).over(stretch), "last_day": last_known}
     )
-    is_backlog = (F.col("days") <= max_days) & (F.col("backlog") >= F.col("days") * min_daily_cases)
-    share = F.expr("backlog div days") + count % F.col("days")
-    return stretches.select(*COUNTRY_DAY, count, F.when(is_backlog, share).otherwise(count).alias("spread_cases"))
+    below_floor = ((backlog > 0) & (days > 1) & (backlog < days * min_daily_cases)).eqNullSafe(True)
+    share = F.expr("backlog div days") + (F.datediff("last_day", "date_reported") < backlog % days).cast("int")
+    spread = F.when(count.isNull() | below_floor, count).otherwise(share)
+    return stretches.select(*COUNTRY_DAY, count, *named(spread_cases=spread, below_floor=below_floor))
 
 
 def world_curve(cases: DataFrame) -> DataFrame:

@@ -164,7 +164,7 @@ def test_a_forecast_can_be_learned_from_weeks_that_never_change(spark):
     assert values(forecast.rows, "predicted_deaths") == pytest.approx([14])
 
 
-def test_a_planted_effect_of_vaccination_is_recovered(spark):
+def test_a_planted_effect_of_vaccination_is_recovered(spark, monkeypatch):
     random, rows, truly_averted = np.random.default_rng(3), [], 0.0
     for country in range(60):
         level, campaign_week, phase = random.uniform(-5, -3), random.integers(20, 50), random.uniform(0, 6)
@@ -177,6 +177,7 @@ def test_a_planted_effect_of_vaccination_is_recovered(spark):
             terms = (coverage, log_cases, stringency)
             rows.append((f"C{country}", day(7 * week), 10**6, 7, int(random.poisson(expected)), *terms, True))
     rows.append(("SILENT", day(0), 10**6, 7, 5, 0.0, 8.0, 0.5, False))
+    rows += [("NO POLICY", day(7 * week), 10**6, 7, 10**6 * week, float(week), 8.0, None, True) for week in (0, 1)]
     schema = """country_code string, week_start date, population bigint, days bigint, deaths bigint,
         coverage double, log_cases double, stringency double, reports_doses boolean"""
     panel = frame(spark, schema, rows)
@@ -184,10 +185,15 @@ def test_a_planted_effect_of_vaccination_is_recovered(spark):
     effects = averted.fit_effects(panel)
     countries = averted.deaths_averted(panel, effects).toPandas().set_index("country_code")
 
+    assert countries.index[~countries["policy_known"]].tolist() == ["NO POLICY"]
+    countries = countries.drop("NO POLICY")
     assert effects.coefficients == pytest.approx({"coverage": -1.2, "log_cases": 0.9, "stringency": -0.3}, abs=0.03)
     assert countries["deaths_averted"].sum() == pytest.approx(truly_averted, rel=0.03)
     assert countries["deaths_averted_low"].sum() < truly_averted < countries["deaths_averted_high"].sum()
     assert np.isnan(countries.loc["SILENT", "deaths_averted"])
+    monkeypatch.setattr(averted, "_MAX_STEPS", 1)
+    with pytest.raises(RuntimeError, match="did not settle"):
+        averted.fit_effects(panel)
 
 
 @pytest.mark.parametrize("folder", ["awkward_dir", "medium_dir"])

@@ -108,7 +108,13 @@ def test_a_hotspots_earlier_rank_counts_all_countries_and_breaks_ties_by_code(sp
     assert tuples(ranked)[10:] == [(day(8), 1, "C24", 9, 25), (day(8), 2, "NEW", 7, None)]
 
 
-def test_a_catch_up_is_spread_over_a_short_silence_only(spark):
-    counts = [9, 0, 0, 32, 0, 3, 0, None, 40, *[0] * 7, 800]
+def test_a_catch_up_is_spread_evenly_over_any_silence(spark):
+    counts = [9, 0, 0, 32, 0, 3, 0, None, 40, *[0] * 11, 1202, 0, 0]
     spread = trends.spread_backlogs(feed_frame(spark, CASES, case_rows("NA", counts)))
-    assert values(spread, "spread_cases", "date_reported") == [9, 10, 10, 12, *counts[4:]]
+    expected = [9, 10, 11, 11, 1, 2, 0, None, 40, *[100] * 10, 101, 101, 0, 0]
+    assert values(spread, "spread_cases", "date_reported") == expected
+
+
+def test_a_floor_leaves_small_catch_ups_as_reported_and_marks_them(spark):
+    spread = trends.spread_backlogs(feed_frame(spark, CASES, case_rows("NA", [1, 0, 9, 0, 10])), min_daily_cases=5)
+    assert [row[3:] for row in tuples(spread)] == [(1, False), (0, True), (9, True), (5, False), (5, False)]

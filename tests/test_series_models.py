@@ -97,6 +97,18 @@ def test_steady_growth_gives_the_reproduction_number_of_the_renewal_equation(spa
     assert last.low < expected < last.high
 
 
+def test_every_reported_day_has_an_estimate_or_a_reason_and_a_spike_is_marked(spark):
+    steady = [*[100] * 20, 0, 0, 300, *[100] * 7, 9_000, *[100] * 20]
+    rows = case_rows("NA", steady) + case_rows("VO", [1] * 20 + [None])
+    found = reproduction_numbers(feed_frame(spark, CASES, rows)).orderBy("country_code", "date_reported").collect()
+
+    assert len(found) == len(rows)
+    assert all((row.reason is None) != (row.reproduction_number is None) for row in found)
+    assert (found[0].reason, found[-1].reason) == ("too few reports", "too few cases")
+    assert [row.reproduction_number for row in found[20:30]] == pytest.approx([1] * 10, abs=0.01)
+    assert [at for at, row in enumerate(found) if row.has_spike] == list(range(30, 44))
+
+
 @pytest.mark.parametrize("job", [models.repair_cumulative_series, models.fit_vaccination_uptake])
 def test_an_empty_feed_has_nothing_to_fit(spark, empty_dir, job):
     assert job(spark, empty_dir).collect() == []
