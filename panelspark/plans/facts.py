@@ -17,8 +17,7 @@ from panelspark.functions.numbers import HUNDRED, MILLION, finite, non_negative,
 from panelspark.functions.places import is_country
 from panelspark.functions.text import parse_compact_date
 from panelspark.operators.checks import REASON, TableDeclaration
-from panelspark.operators.joins import overall
-from panelspark.operators.series import REPORTED, Series, fill_days, with_period_growth
+from panelspark.operators.series import MAX_SERIES_ROWS, REPORTED, Series, fill_days, with_period_growth
 from panelspark.sources.feeds import (
     CASE_COUNTS,
     CASE_MEASURES,
@@ -27,6 +26,7 @@ from panelspark.sources.feeds import (
     VACCINATION_COUNTS,
     VACCINATION_MEASURES,
 )
+from panelspark.sources.workspace import materialize
 
 CAMPAIGN_START = datetime.date(2020, 12, 2)
 CAMPAIGN_END = datetime.date(2022, 9, 16)
@@ -116,9 +116,13 @@ def vaccination_table(
     weekly figures; together they also cover every day.
     """
     reports = _national_reports(vaccinations)
-    first_day, last_day = F.lit(start), F.lit(end) if end else overall(reports, F.max("date"))
+    # One pass over the keys tells the last day, the days of unmatched codes, and whether copies flood a series.
+    codes = materialize(reports.groupBy(FEED_CODE).agg(*named(rows=F.count("*"), dates=F.collect_set("date"))))
+    most_rows, last_reported = codes.agg(F.max("rows"), F.max(F.unix_date(F.array_max("dates")))).first()
+    first_day, last_day = F.lit(start), F.lit(end) if end else F.date_from_unix_date(F.lit(last_reported))
 
-    days = fill_days(_NATIONAL_SERIES.gather(reports), _NATIONAL_SERIES, first_day, last_day)
+    gather = _NATIONAL_SERIES.gather if (most_rows or 0) > MAX_SERIES_ROWS else _NATIONAL_SERIES.first_of_each_day
+    days = fill_days(gather(reports), _NATIONAL_SERIES, first_day, last_day)
     grown = with_period_growth(days, _NATIONAL_SERIES, _daily_columns(VACCINATION_MEASURES))
     matched, reported = F.col("country_code").isNotNull(), F.col(REPORTED)
     table = (
@@ -135,7 +139,7 @@ def vaccination_table(
             FEED_CODE,
         )
     )
-    silent_days = _days_without_unmatched(reports, location, days_from_to(first_day, last_day))
+    silent_days = _days_without_unmatched(codes, location, days_from_to(first_day, last_day))
     return table.unionByName(silent_days, allowMissingColumns=True)
 
 
@@ -232,12 +236,12 @@ def _only_where(condition: Column, names: Sequence[str]) -> list[Column]:
     return [F.when(condition, F.col(name)).alias(name) for name in names]
 
 
-def _days_without_unmatched(reports: DataFrame, location: DataFrame, days: Column) -> DataFrame:
+def _days_without_unmatched(codes: DataFrame, location: DataFrame, days: Column) -> DataFrame:
     """Those of `days` on which no unmatched code reported; none at all if every code is matched.
 
-    Each code is reduced to its set of dates first, which the calendar bounds, so the join moves no copies.
+    Each of the `codes` comes with its set of dates, which the calendar bounds, so the join moves no copies.
     """
-    codes = reports.groupBy(F.col(FEED_CODE).alias("alpha_2")).agg(F.collect_set("date").alias("dates"))
+    codes = codes.withColumnRenamed(FEED_CODE, "alpha_2")
     unmatched = codes.join(location, "alpha_2", "left_anti").select(F.explode("dates").alias("date"))
     covered = unmatched.agg(F.collect_set("date").alias("covered")).where(F.size("covered") > 0)
     return covered.select(F.array_except(days, "covered").alias("days")).select(F.explode("days").alias("date"))

@@ -62,7 +62,7 @@ def aligned_curves(case_fact: DataFrame, location: DataFrame, threshold: int = 1
     day_zero = first_date_where(F.col("cumulative_cases") >= threshold, "date_reported").over(series.so_far)
     days = of_known_countries(case_fact).withColumn("outbreak_day", F.datediff("date_reported", day_zero))
     in_outbreak = with_regions(days.where(F.col("outbreak_day").isNotNull()), location)
-    summary = median_summary(in_outbreak, ["region", "outbreak_day"], INCIDENCE)
+    summary = median_summary(in_outbreak, ["region", "outbreak_day"], INCIDENCE, spread_by="country_code")
     return summary.toDF("region", "outbreak_day", "countries", "min_rate", "median_rate", "max_rate")
 
 

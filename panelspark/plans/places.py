@@ -68,7 +68,8 @@ def subdivision_growth(vaccinations: DataFrame) -> DataFrame:
         "reporting_country",
         *named(depth=depth("location_key"), weekly_doses=this_week, week_before=week_before),
     )
-    peers = with_group_aggregates(weeks, ["reporting_country", "depth", "date"], F.sum("weekly_doses").alias("peers"))
+    peer_group, peer_doses = ["reporting_country", "depth", "date"], F.sum("weekly_doses").alias("peers")
+    peers = with_group_aggregates(weeks, peer_group, peer_doses, spread_by="location_key")
     return peers.withColumns(
         {
             "weekly_pct_growth": pct_growth("weekly_doses", "week_before"),

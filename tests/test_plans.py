@@ -78,6 +78,22 @@ def test_the_daily_tables_shuffle_their_counts_once_even_with_large_dimensions(s
         assert sum("cumulative_" in columns for columns in shuffles(table)) == 1
 
 
+@pytest.mark.parametrize(
+    ("name", "daily_value"), [("subdivision_weekly_growth", "weekly_doses#"), ("outbreak_aligned_curves", "_value#")]
+)
+def test_daily_rows_are_never_shuffled_on_a_hot_group_without_a_salt(spark, small_dir, setting, name, daily_value):
+    setting("spark.sql.adaptive.enabled", "false")
+    plan = plan_of(all_jobs()[name](spark, small_dir))
+    exchanges = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]\nArguments: (.*)", plan)
+    keys = [keys for columns, keys in exchanges if daily_value in columns]
+    assert keys and all("_salt" in each for each in keys)
+
+
+def test_the_vaccination_table_scans_its_feed_once_after_counting_its_keys(spark, small_dir):
+    plan = plan_of(open_panel(spark, small_dir).vaccinations)
+    assert len(re.findall(r"Location: .*vaccinations\.parquet", plan)) == 1
+
+
 def test_a_report_reads_and_computes_only_the_columns_it_needs(spark, small_dir):
     plan = plan_of(all_jobs()["map_legend_counts"](spark, small_dir))
     assert "ReadSchema: struct<date_reported:date,country_code:string,new_deaths:bigint>" in plan
