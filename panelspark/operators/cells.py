@@ -1,50 +1,83 @@
-"""Partitioning of vectors by their nearest centre, so that comparisons stay local.
+"""A tree of cells over vectors, so that comparisons stay local.
 
-A table of points has a text `id` and a `vector` of doubles. The centres are the only thing that is broadcast, and
-there are never more than `MAX_CELLS` of them.
+A table of points has a text `id`, a `vector` of doubles and the text name of its `cell`. A crowded cell is split
+among a few centres, again and again, until no leaf is crowded. The centres are a table that is joined cell by cell,
+so nothing is collected or broadcast, and there is no limit to their number.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-MAX_CELLS = 16_384
-TILE_ROWS = 2_048
+from panelspark.functions.columns import named
+from panelspark.operators.joins import union_all, with_group_aggregates
+from panelspark.operators.ranking import top_k
+from panelspark.operators.skew import hot_keys
+from panelspark.sources.workspace import materialize
 
-_TRAINING_POINTS_PER_CELL = 32
-_TRAINING_PASSES = 3
-_CHUNK_ROWS = 512
+TILE_ROWS = 1_024
+CHILDREN = 16
 
+_DISTANCE_SLACK = 1e-6
 
-def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """A non-empty Arrow column of vectors as the rows of a matrix."""
-    return pc.list_flatten(vectors).to_numpy().reshape(len(vectors), -1)
+Comparison = Callable[[pa.Table, pa.Table], pa.Table]
 
 
-def in_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows in pieces small enough to compare with every centre at once."""
-    for batch in batches:
-        yield from (batch.slice(start, _CHUNK_ROWS) for start in range(0, len(batch), _CHUNK_ROWS))
-
-
-def squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """The squared Euclidean distance from each point (row) to each centre (column)."""
-    return np.maximum((points**2).sum(axis=1)[:, None] - 2 * points @ centres.T + (centres**2).sum(axis=1), 0)
+@dataclass(frozen=True)
+class CellTree:
+    """The `leaves`, which are the points in their final cells, and for each level its `centres` and `splits`.
 
+    These are the points of the crowded cells, each with its `child` cell and its `distance` from that one's centre.
+    """
 
-def nearest(distances: np.ndarray, count: int = 1) -> np.ndarray:
-    """A mask of the `count` smallest distances in each row."""
-    count = min(count, distances.shape[1])
-    chosen = np.zeros(distances.shape, dtype=bool)
-    np.put_along_axis(chosen, np.argpartition(distances, count - 1, axis=1)[:, :count], True, axis=1)
-    return chosen
+    leaves: DataFrame
+    splits: list[DataFrame]
+    centres: list[DataFrame]
+    tile_rows: int
+
+    @classmethod
+    def grow(cls, points: DataFrame, tile_rows: int = TILE_ROWS) -> "CellTree":
+        """Split the cells of points with distinct vectors until no leaf has over `tile_rows` of them."""
+        points, leaves, splits, centres = materialize(points.select("id", "vector", "cell")), [], [], []
+        while not hot_keys(points, ["cell"], tile_rows).isEmpty():
+            sized = materialize(with_group_aggregates(points, ["cell"], F.count("*").alias("size"), spread_by="id"))
+            leaves.append(sized.where(F.col("size") <= tile_rows).drop("size"))
+            crowded = sized.where(F.col("size") > tile_rows).drop("size")
+            centres.append(materialize(_fitted_centres(crowded, tile_rows)))
+            splits.append(materialize(_with_nearest_child(crowded, centres[-1], tile_rows)))
+            points = splits[-1].select("id", "vector", F.col("child").alias("cell"))
+        return cls(union_all([*leaves, points]), splits, centres, tile_rows)
+
+    def visit(self, visitors: DataFrame, across: float = 1.0, ranks: DataFrame | None = None) -> DataFrame:
+        """Send each visitor from its root `cell` to every leaf that may hold a point within its `reach`.
+
+        A cell is ruled out by its radius, or by the plane halfway to the visitor's nearest centre. With `across` below
+        1 a visitor crosses such a plane by only that share of its reach, which is no longer exact. With `ranks` (`id`,
+        `rank`), a visitor has a `rank` too, and enters only the cells that hold a point of a higher one.
+        """
+        arrived = []
+        for split, centres in zip(self.splits, self.centres):
+            bounds = [F.max("distance").alias("radius")]
+            if ranks is not None:
+                split, bounds = split.join(ranks, "id"), [*bounds, F.max("rank").alias("rank")]
+            children = centres.join(split.groupBy(F.col("child").alias("id")).agg(*bounds), "id")
+
+            def descend(cells: pa.Table, askers: pa.Table) -> pa.Table:
+                return _descended(cells, askers, across)
+
+            schema = StructType(list(visitors.schema.toNullable())).add("moved", "boolean")
+            step = materialize(compare_in_tiles(children, visitors, descend, schema, self.tile_rows))
+            arrived.append(step.where(~F.col("moved")).drop("moved"))
+            visitors = step.where("moved").drop("moved")
+        return union_all([*arrived, visitors])
 
 
 def fingerprint(vector: str) -> Column:
@@ -52,70 +85,71 @@ def fingerprint(vector: str) -> Column:
     return F.sha2(F.to_json(F.transform(vector, lambda value: F.rint(value * 1e13).cast("bigint"))), 256)
 
 
-def fit_centres(points: DataFrame, size: int, cells: int) -> np.ndarray:
-    """Up to `cells` centres that follow the density of `size` points. They decide speed only, never a result."""
-    cells = min(cells, MAX_CELLS)
-    if cells < 2:
-        return np.array([points.first()["vector"]])
-    training = points.sample(min(1.0, cells * _TRAINING_POINTS_PER_CELL / size), seed=1)
-    return kmeans_centres(training, KMeans(k=cells, initMode="random", maxIter=_TRAINING_PASSES, seed=1))
-
+def compare_in_tiles(
+    members: DataFrame, visitors: DataFrame, compare: Comparison, schema: StructType | str, tile_rows: int = TILE_ROWS
+) -> DataFrame:
+    """Let `compare` see the few members of each cell beside about `tile_rows` of its visitors at a time."""
+    tiles = F.ceil(F.count("*") / tile_rows).alias("tiles")
+    spread = with_group_aggregates(visitors, ["cell"], tiles, spread_by="id")
+    askers = spread.withColumn("tile", F.pmod(F.xxhash64("id"), "tiles")).drop("tiles")
+    each_tile = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
+    hosts = members.join(visitors.groupBy("cell").agg(tiles), "cell").withColumn("tile", each_tile).drop("tiles")
 
-def kmeans_centres(points: DataFrame, kmeans: KMeans) -> np.ndarray:
-    """The centres that `kmeans` finds among the points, as the rows of a matrix."""
-    features = points.select(array_to_vector(F.col("vector")).alias(kmeans.getFeaturesCol()))
-    return np.array(kmeans.fit(features).clusterCenters())
+    def compare_tile(own: pa.Table, visiting: pa.Table) -> pa.Table:
+        return compare(own.drop_columns("tile"), visiting.drop_columns("tile"))
 
+    # Both sides may stem from one table, and new names keep their columns apart.
+    sides = [side.toDF(*side.columns).groupBy("cell", "tile") for side in (hosts, askers)]
+    return sides[0].cogroup(sides[1]).applyInArrow(compare_tile, schema)
 
-def route(
-    points: DataFrame, centres: np.ndarray, choose: Callable[[np.ndarray, np.ndarray], np.ndarray] | None = None
-) -> DataFrame:
-    """One row per point and chosen `cell`, with the `distance` to its centre.
 
-    `choose` maps the points' squared distances and the centres to a mask. Without it, the nearest cell is chosen.
-    """
-    shared = points.sparkSession.sparkContext.broadcast(centres)
+def dot_products(visitors: pa.Table, members: pa.Table) -> np.ndarray:
+    """The dot product of each visitor (row) with each member (column) of a tile."""
+    if not len(visitors) or not len(members):
+        return np.empty((len(visitors), len(members)))
+    return _matrix(visitors) @ _matrix(members).T
 
-    def routed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in in_chunks(batches):
-            vectors = as_matrix(chunk["vector"])
-            distances = squared_distances(vectors, shared.value)
-            rows, cells = np.nonzero(choose(distances, shared.value) if choose else nearest(distances))
-            placed = chunk.take(rows).append_column("cell", pa.array(cells, pa.int32()))
-            yield placed.append_column("distance", pa.array(np.sqrt(distances[rows, cells])))
 
-    return points.mapInArrow(routed, StructType(list(points.schema)).add("cell", "integer").add("distance", "double"))
+def _fitted_centres(points: DataFrame, tile_rows: int) -> DataFrame:
+    """The children of each `cell`, with their name as `id`: a few of its points, each moved to the mean around it."""
+    seeds = top_k(points, ["cell"], [F.xxhash64("id", "cell"), "id"], CHILDREN)
+    seeds = seeds.select("cell", "vector", F.sha2(F.concat_ws("/", "cell", "rank"), 224).alias("id"))
+    mean = vector_to_array(Summarizer.mean(array_to_vector(F.col("vector")))).alias("vector")
+    return _with_nearest_child(points, seeds, tile_rows).groupBy("cell", *named(id="child")).agg(mean)
 
 
-def compare_in_tiles(
-    members: DataFrame,
-    visitors: DataFrame,
-    cell: Sequence[str],
-    compare: Callable[[pa.Table, pa.Table], pa.Table],
-    schema: str,
-    tile_rows: int = TILE_ROWS,
-) -> DataFrame:
-    """Let `compare` see each cell's members beside its visitors, with about `tile_rows` of either at a time.
+def _with_nearest_child(points: DataFrame, centres: DataFrame, tile_rows: int) -> DataFrame:
+    def assign(children: pa.Table, rows: pa.Table) -> pa.Table:
+        children = children.sort_by("id")
+        distances = _distances(rows, children)
+        placed = rows.append_column("child", children["id"].take(distances.argmin(axis=1)))
+        return placed.append_column("distance", pa.array(distances.min(axis=1)))
 
-    A crowded cell is cut into a grid of tiles, so that every member meets every visitor in exactly one task.
-    """
+    schema = StructType(list(points.schema.toNullable())).add("child", "string").add("distance", "double")
+    return compare_in_tiles(centres, points, assign, schema, tile_rows)
 
-    def pieces(side: DataFrame, name: str) -> DataFrame:
-        return side.groupBy(*cell).agg(F.ceil(F.count("*") / tile_rows).alias(f"{name}s"))
 
-    grid = pieces(members, "column").join(pieces(visitors, "row"), list(cell))
+def _descended(children: pa.Table, visitors: pa.Table, across: float) -> pa.Table:
+    """The visitors of one cell, once for each child that they enter. Those of a leaf have not `moved`."""
+    if not len(children):
+        return visitors.append_column("moved", pa.array(np.zeros(len(visitors), bool)))
+    distances, reach = _distances(visitors, children), visitors["reach"].to_numpy()[:, None]
+    between = _distances(children, children)[distances.argmin(axis=1)]
+    enters = distances <= children["radius"].to_numpy() + reach + _DISTANCE_SLACK
+    enters &= distances**2 - distances.min(axis=1)[:, None] ** 2 <= 2 * across * reach * between + _DISTANCE_SLACK**2
+    if "rank" in children.column_names:
+        enters &= children["rank"].to_numpy() > visitors["rank"].to_numpy()[:, None]
+    rows, columns = np.nonzero(enters)
+    moved = visitors.take(rows).set_column(visitors.column_names.index("cell"), "cell", children["id"].take(columns))
+    return moved.append_column("moved", pa.array(np.ones(len(rows), bool)))
 
-    def tiled(side: DataFrame, own: str, other: str) -> DataFrame:
-        spread = side.join(grid, list(cell)).withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)))
-        return spread.select(*cell, F.pmod(F.xxhash64("id"), f"{own}s").alias(own), other, "id", "vector")
 
-    tile = [*cell, "column", "row"]
-    sides = tiled(members, "column", "row").groupBy(*tile).cogroup(tiled(visitors, "row", "column").groupBy(*tile))
-    return sides.applyInArrow(compare, schema)
+def _distances(points: pa.Table, centres: pa.Table) -> np.ndarray:
+    """From each point (row) to each centre (column), by differences, which tell even very close vectors apart."""
+    if not len(points):
+        return np.empty((0, len(centres)))
+    return np.linalg.norm(_matrix(points)[:, None] - _matrix(centres), axis=2)
 
 
-def dot_products(visitors: pa.Table, members: pa.Table) -> np.ndarray:
-    """The dot product of each visitor (row) with each member (column) of a tile."""
-    if not len(visitors) or not len(members):
-        return np.empty((len(visitors), len(members)))
-    return as_matrix(visitors["vector"]) @ as_matrix(members["vector"]).T
+def _matrix(points: pa.Table) -> np.ndarray:
+    return pc.list_flatten(points["vector"]).to_numpy().reshape(len(points), -1)

@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelspark.functions.columns import array_literal
-from panelspark.operators.cells import kmeans_centres
 from panelspark.sources.workspace import materialize
 
 _POINTS_PER_PARTITION = 100_000
@@ -49,7 +48,9 @@ def _initial_centres(points: DataFrame, size: int, k: int) -> np.ndarray:
         return _means(points.withColumn("cluster", F.lit(0)))
     # MLlib's random choices depend on the layout of the rows, so that layout is made to depend on the rows alone.
     laid_out = points.repartition(math.ceil(size / _POINTS_PER_PARTITION), "id").sortWithinPartitions("id")
-    return kmeans_centres(laid_out, KMeans(k=k, maxIter=_MAX_PASSES, tol=_SETTLED_SHIFT / 2, seed=1))
+    kmeans = KMeans(k=k, maxIter=_MAX_PASSES, tol=_SETTLED_SHIFT / 2, seed=1)
+    features = laid_out.select(array_to_vector(F.col("vector")).alias(kmeans.getFeaturesCol()))
+    return np.array(kmeans.fit(features).clusterCenters())
 
 
 def _assigned(points: DataFrame, centres: np.ndarray) -> DataFrame:

@@ -11,21 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelspark.functions.columns import named
-from panelspark.operators.cells import (
-    TILE_ROWS,
-    compare_in_tiles,
-    dot_products,
-    fingerprint,
-    fit_centres,
-    nearest,
-    route,
-    squared_distances,
-)
+from panelspark.operators.cells import CHILDREN, TILE_ROWS, CellTree, compare_in_tiles, dot_products, fingerprint
 from panelspark.operators.components import connected_components, least_connected
+from panelspark.operators.joins import union_all, with_group_aggregates
 from panelspark.operators.ranking import top_k
 from panelspark.sources.workspace import materialize
 
-_NEARBY_CELLS = 2
 # A product that equals the threshold may come out a hair below it, and distances are square roots of such errors.
 _PRODUCT_SLACK = 1e-12
 _DISTANCE_SLACK = 1e-6
@@ -44,61 +35,43 @@ def linked_components(points: DataFrame, threshold: float, tile_rows: int = TILE
 
 
 def _components_of_distinct(points: DataFrame, threshold: float, tile_rows: int) -> DataFrame:
-    """`linked_components` in two passes.
+    """`linked_components` in two passes over one tree of cells per group.
 
-    The first compares each point with its nearest cells, which finds most connections. The second makes the result
-    exact. A link that is still missing has an end outside the group's largest component, so only those points
-    search on, in every cell that geometry cannot rule out.
+    The first compares the points of each cell, at every level, with a few of them, which joins up dense crowds. The
+    second makes the result exact. A link that is still missing leads from one component to a larger one, so a point
+    searches only the cells within reach that hold a larger component.
     """
-    size = points.count()
-    if size == 0:
-        return points.select("id", F.col("id").alias("component"))
-    centres = fit_centres(points, size, math.ceil(size / tile_rows))
-    members = materialize(route(points, centres))
+    rooted = points.select("id", "vector", F.col("group").alias("cell"))
+    tree = CellTree.grow(rooted, tile_rows)
 
-    def forests(visitors: DataFrame) -> DataFrame:
+    def forests(members: DataFrame, visitors: DataFrame) -> DataFrame:
         def forest(tile_members: pa.Table, tile_visitors: pa.Table) -> pa.Table:
             return _spanning_forest(tile_members, tile_visitors, threshold - _PRODUCT_SLACK)
 
-        schema = "group string, left string, right string"
-        return compare_in_tiles(members, visitors, ["group", "cell"], forest, schema, tile_rows)
+        return compare_in_tiles(members, visitors, forest, "left string, right string", tile_rows)
 
     def labelled(edges: DataFrame) -> DataFrame:
-        joined = points.join(connected_components(edges), "id", "left")
-        return joined.withColumn("component", F.coalesce("component", "id"))
+        grouped = edges.join(points.select("group", *named(left="id")), "left")
+        joined = points.join(connected_components(grouped), "id", "left")
+        return joined.select("id", F.coalesce("component", "id").alias("component"))
 
-    found = labelled(forests(route(points, centres, lambda distances, _: nearest(distances, _NEARBY_CELLS))))
-    if len(centres) > _NEARBY_CELLS:
-        found = materialize(found)
-        reach = math.sqrt(max(2 - 2 * threshold, 0)) + _DISTANCE_SLACK
-        further = forests(_cells_in_reach(_outside_largest(found), members, centres, reach))
-        found = labelled(further.unionByName(found.select("group", *named(left="id", right="component"))))
-    return found.select("id", "component")
+    if not tree.splits:
+        return labelled(forests(tree.leaves, tree.leaves))
+    guests = union_all(level.select(*rooted.columns) for level in (*tree.splits, tree.leaves))
+    hosts = top_k(guests, ["cell"], [F.xxhash64("id", "cell"), "id"], CHILDREN).drop("rank")
+    found = materialize(labelled(forests(hosts, guests)))
+
+    sized = with_group_aggregates(found, ["component"], F.count("*").alias("size"), spread_by="id")
+    ranks = materialize(sized.select("id", F.format_string("%019d %s", "size", "component").alias("rank")))
+    reach = math.sqrt(max(2 - 2 * threshold, 0)) + _DISTANCE_SLACK
+    visitors = tree.visit(rooted.join(ranks, "id").withColumn("reach", F.lit(reach)), ranks=ranks)
+    return labelled(forests(tree.leaves, visitors).union(found))
 
 
 def _spanning_forest(members: pa.Table, visitors: pa.Table, threshold: float) -> pa.Table:
     """Edges from each linked point of a tile to the first point of its component there."""
     rows, columns = np.nonzero(dot_products(visitors, members) >= threshold)
-    ids = pa.chunked_array([*members["id"].chunks, *visitors["id"].chunks])
-    groups = pa.chunked_array([*members["group"].chunks, *visitors["group"].chunks])
+    ids = pa.chunked_array([*members["id"].chunks, *visitors["id"].chunks], members["id"].type)
     root = least_connected(rows + len(members), columns, len(ids))
     linked = np.flatnonzero(root != np.arange(len(ids)))
-    return pa.table({"group": groups.take(linked), "left": ids.take(linked), "right": ids.take(root[linked])})
-
-
-def _outside_largest(labelled: DataFrame) -> DataFrame:
-    largest = top_k(labelled.groupBy("group", "component").count(), ["group"], [F.desc("count"), "component"], 1)
-    return labelled.join(largest, ["group", "component"], "left_anti").select("group", "id", "vector")
-
-
-def _cells_in_reach(points: DataFrame, members: DataFrame, centres: np.ndarray, reach: float) -> DataFrame:
-    """Route each point to all cells that may hold a point of its group within the distance `reach`."""
-
-    def near_the_border(distances: np.ndarray, all_centres: np.ndarray) -> np.ndarray:
-        # All of another cell lies beyond the plane halfway between its centre and that of the point's own cell.
-        between_centres = np.sqrt(squared_distances(all_centres[distances.argmin(axis=1)], all_centres))
-        return distances - distances.min(axis=1, keepdims=True) <= 2 * reach * between_centres + _DISTANCE_SLACK
-
-    radii = members.groupBy("group", "cell").agg(F.max("distance").alias("radius"))
-    routed = route(points, centres, near_the_border).join(radii, ["group", "cell"])
-    return routed.where(F.col("distance") <= F.col("radius") + reach)
+    return pa.table({"left": ids.take(linked), "right": ids.take(root[linked])})

@@ -1,98 +1,58 @@
-"""Approximate nearest neighbours of unit vectors, with an inverted-file index that measures its own recall.
+"""Approximate nearest neighbours of unit vectors, in a tree of cells.
 
-Points are filed under about the square root of their number of cells, and each point searches only the cells
-nearest to it (Jégou, Douze and Schmid, 2011).
+A point first finds neighbours in its own leaf. The distance to the last of them bounds how far it searches on.
 """
 
-import math
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelspark.operators.cells import (
-    TILE_ROWS,
-    as_matrix,
-    compare_in_tiles,
-    dot_products,
-    fingerprint,
-    fit_centres,
-    in_chunks,
-    nearest,
-    route,
-    squared_distances,
-)
+from panelspark.functions.columns import named
+from panelspark.operators.cells import TILE_ROWS, CellTree, compare_in_tiles, dot_products, fingerprint
 from panelspark.operators.ranking import top_k
 from panelspark.sources.workspace import materialize
 
-_SCHEMA = "id string, neighbour string, similarity double"
-_TRIAL_POINTS = 400
+_DIAMETER = 2.0
 
 
-def nearest_neighbours(points: DataFrame, k: int, recall: float = 0.97, tile_rows: int = TILE_ROWS) -> DataFrame:
+def nearest_neighbours(points: DataFrame, k: int, across: float = 0.6, tile_rows: int = TILE_ROWS) -> DataFrame:
     """For each point, `k` others with the highest dot product: `id`, `neighbour`, `similarity` and `rank`.
 
-    Similarities are exact. About the share `recall` of the neighbours are among the true `k` best.
+    Similarities are exact, and so is the search if `across` is 1; see `CellTree.visit`. A neighbour seldom lies
+    straight behind a border, so the default finds nearly all of them in far fewer cells.
     """
-    points = materialize(points.select("id", "vector"))
-    candidates = materialize(_without_surplus_copies(points, k))
-    size = candidates.count()
-    if size < 2:
-        return points.sparkSession.createDataFrame([], f"{_SCHEMA}, rank int")
+    placed = materialize(points.select("id", "vector", fingerprint("vector").alias("spot")))
+    # Equal vectors are searched once. Beyond k + 1 of them, further copies could only tie, so no answer needs them.
+    copies = top_k(placed, ["spot"], ["id"], k + 1)
+    spots = copies.where(F.col("rank") == 1).select(F.col("spot").alias("id"), "vector", F.lit("").alias("cell"))
+    near = _nearest_spots(spots, k + 1, across, tile_rows).withColumnsRenamed({"id": "spot", "neighbour": "near"})
+
+    offers = near.join(copies.select(*named(near="spot", neighbour="id")), "near")
+    offers = offers.groupBy("spot").agg(F.collect_list(F.struct("neighbour", "similarity")).alias("offers"))
+    found = placed.join(offers, "spot").select("id", F.inline("offers"))
+    return top_k(found.where(F.col("id") != F.col("neighbour")), ["id"], [F.desc("similarity"), "neighbour"], k)
 
-    centres = _occupied(candidates, fit_centres(candidates, size, math.isqrt(size)))
-    # No cell is empty, so k + 1 of them hold k points besides the one that asks.
-    probes = max(k + 1, _probes_needed(points, candidates, centres, k, recall))
-    visitors = route(points, centres, lambda distances, _: nearest(distances, probes))
+
+def _nearest_spots(spots: DataFrame, count: int, across: float, tile_rows: int) -> DataFrame:
+    """The `count` nearest of each of some distinct points, itself included."""
+    tree = CellTree.grow(spots, tile_rows)
 
     def best_in_tile(members: pa.Table, askers: pa.Table) -> pa.Table:
         similarity = dot_products(askers, members)
-        rows, columns = _best_columns(similarity, k + 1)
+        columns = np.argsort(-similarity, axis=1)[:, :count]
+        rows, columns = np.repeat(np.arange(len(askers)), columns.shape[1]), columns.ravel()
         found = {"id": askers["id"].take(rows), "neighbour": members["id"].take(columns)}
         return pa.table({**found, "similarity": similarity[rows, columns]})
 
-    found = compare_in_tiles(route(candidates, centres), visitors, ["cell"], best_in_tile, _SCHEMA, tile_rows)
-    return _best_others(found, k)
-
-
-def _without_surplus_copies(points: DataFrame, k: int) -> DataFrame:
-    """At most `k + 1` points of the same vector. Further copies could only tie with these, so no answer needs them."""
-    return top_k(points.withColumn("spot", fingerprint("vector")), ["spot"], ["id"], k + 1).select("id", "vector")
-
-
-def _occupied(points: DataFrame, centres: np.ndarray) -> np.ndarray:
-    """The centres that are the nearest one of some point."""
-    return centres[sorted(cell for (cell,) in route(points, centres).select("cell").distinct().collect())]
-
-
-def _probes_needed(points: DataFrame, candidates: DataFrame, centres: np.ndarray, k: int, recall: float) -> int:
-    """How many cells a point must search, judged from the exact neighbours of a fixed number of trial points."""
-    trial = points.orderBy(F.xxhash64("id", F.lit("trial"))).limit(_TRIAL_POINTS).toArrow()
-    trial_vectors = as_matrix(trial["vector"])
-    search_order = squared_distances(trial_vectors, centres).argsort(axis=1).argsort(axis=1).astype(np.int32) + 1
-    shared = points.sparkSession.sparkContext.broadcast((trial["id"].to_pylist(), trial_vectors, search_order, centres))
-
-    def best_in_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, vectors, order, all_centres = shared.value
-        for chunk in in_chunks(batches):
-            members = as_matrix(chunk["vector"])
-            home = squared_distances(members, all_centres).argmin(axis=1)
-            similarity = vectors @ members.T
-            rows, columns = _best_columns(similarity, k + 1)
-            found = {"id": pa.array(ids).take(rows), "neighbour": chunk["id"].take(columns)}
-            probe = order[rows, home[columns]]
-            yield pa.record_batch({**found, "similarity": similarity[rows, columns], "probe": probe})
-
-    exact = _best_others(candidates.mapInArrow(best_in_chunks, f"{_SCHEMA}, probe int"), k)
-    return math.ceil(exact.agg(F.percentile("probe", recall)).first()[0])
-
-
-def _best_columns(similarity: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """The positions of the `count` largest values in each row."""
-    return np.nonzero(nearest(-similarity, count) if similarity.size else similarity)
-
-
-def _best_others(found: DataFrame, k: int) -> DataFrame:
-    return top_k(found.where(F.col("id") != F.col("neighbour")), ["id"], [F.desc("similarity"), "neighbour"], k)
+    def best(visitors: DataFrame) -> DataFrame:
+        schema = "id string, neighbour string, similarity double"
+        found = compare_in_tiles(tree.leaves, visitors, best_in_tile, schema, tile_rows)
+        return top_k(found, ["id"], [F.desc("similarity"), "neighbour"], count)
+
+    at_home = best(tree.leaves)
+    if not tree.splits:
+        return at_home
+    distance = F.sqrt(F.greatest(2 - 2 * F.col("similarity"), F.lit(0.0)))
+    reaches = at_home.where(F.col("rank") == count).select("id", distance.alias("reach"))
+    return best(tree.visit(materialize(spots.join(reaches, "id", "left").fillna(_DIAMETER / across)), across))
