@@ -1,6 +1,7 @@
 """The layout of the folder that jobs write to."""
 
 import re
+import zlib
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,13 +15,15 @@ from panelspark.sources.workspace import new_run_folder
 class Target:
     """An output folder; a new one in the shared folder if no path is given.
 
-    Its warehouse is the database `panel_<last part of the path>`.
+    Its warehouse is the `database` of the catalog, by default `panel_<last part of the path>_<checksum of the path>`.
     """
 
-    def __init__(self, spark: SparkSession, path: str | None = None) -> None:
+    def __init__(self, spark: SparkSession, path: str | None = None, database: str | None = None) -> None:
         self.spark = spark
         self.path = (path or new_run_folder(spark)).rstrip("/")
-        database = "panel_" + re.sub("[^a-z0-9]", "_", self.path.rsplit("/", 1)[-1].lower())
+        uri = Folder(spark, self.path).uri
+        last_part = re.sub("[^a-z0-9]", "_", uri.rsplit("/", 1)[-1].lower())
+        database = database or f"panel_{last_part}_{zlib.crc32(uri.encode()):08x}"
         self.warehouse = Warehouse(spark, f"{self.path}/warehouse", database)
 
     def feed(self, name: str) -> str:

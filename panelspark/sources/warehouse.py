@@ -1,6 +1,7 @@
 """The warehouse: stored tables that SQL finds by name."""
 
 from collections.abc import Mapping
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,6 +19,7 @@ class Warehouse:
 
     def load(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table, columns included, and return it. If the load fails, the earlier table stays as it was."""
+        self._claim_database()
         self._stored(name).replace(rows)
         self._register(name)
         return self.table(name)
@@ -35,11 +37,19 @@ class Warehouse:
         names = self.table_names()
         if not names:
             raise FileNotFoundError(f"no table has been loaded into {self._folder.path}")
+        self._claim_database()
         for name in names:
             self._register(name)
         aliases = ", ".join(f"`{name}` AS (TABLE {self._qualified(name)})" for name in names)
         return self._spark.sql(f"WITH {aliases} ({query.strip().rstrip(';')}\n)", dict(parameters or {}))
 
+    def _claim_database(self) -> None:
+        """Create the database, unless it exists. One that belongs to another folder is never repointed."""
+        self._spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION {{at}}", at=self._folder.uri)
+        owner = unquote(self._spark.catalog.getDatabase(f"`{self.database}`").locationUri)
+        if Folder(self._spark, owner).uri != self._folder.uri:
+            raise ValueError(f"the database {self.database} belongs to {owner}, not to {self._folder.uri}")
+
     def _register(self, name: str) -> None:
         """Point the catalog at the table's current files. The entry is external, so dropping it removes none."""
         spark, stored, table = self._spark, self._stored(name), self._qualified(name)
@@ -47,7 +57,6 @@ class Warehouse:
         if spark.catalog.tableExists(table) and spark.table(table).schema == schema.toNullable():
             spark.sql(f"ALTER TABLE {table} SET LOCATION {{at}}", at=location)
             return
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION {{at}}", at=self._folder.uri)
         spark.sql(f"DROP TABLE IF EXISTS {table}")
         spark.catalog.createTable(table, location, "parquet", schema)
 

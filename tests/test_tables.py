@@ -98,6 +98,17 @@ def test_sql_takes_parameters_keeps_its_order_and_sees_only_its_own_target(spark
     assert [row.date for row in found.collect()] == [day(3), day(2)]
 
 
+def test_targets_with_the_same_last_name_stay_apart_in_the_catalog(spark, tmp_path):
+    first, second = (Target(spark, str(tmp_path / parent / "my panel")).warehouse for parent in ("prod", "test"))
+    first.load("t", rows_on(spark, 1, 2, 3))
+    second.load("t", rows_on(spark, 9))
+
+    with pytest.raises(ValueError, match="belongs to"):
+        Target(spark, str(tmp_path / "third"), first.database).warehouse.load("t", rows_on(spark))
+
+    assert [spark.table(f"{warehouse.database}.t").count() for warehouse in (first, second)] == [3, 1]
+
+
 def test_all_tables_are_handed_to_jdbc_with_a_limit_on_connections(spark, target, monkeypatch):
     # No database runs in the tests: Spark's two JDBC calls are replaced, and the address is made up.
     written = {}
