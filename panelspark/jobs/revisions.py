@@ -16,9 +16,11 @@ DEFAULT_CUTOFF = datetime.date(2023, 12, 1)
 _HISTORY = "case_history"
 
 
-def merge_case_updates(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def merge_case_updates(
+    spark: SparkSession, data_dir: str, target: str | None = None, period: str = "year"
+) -> DataFrame:
     """Merge corrections, late days and withdrawals into the stored case feed, storing it first if need be."""
-    feed = RevisedFeed(Target(spark, target))
+    feed = RevisedFeed(Target(spark, target), period)
     if not feed.exists():
         feed.reset(CASES.read(spark, data_dir))
     feed.merge(CASE_UPDATES.read(spark, data_dir))
@@ -26,11 +28,15 @@ def merge_case_updates(spark: SparkSession, data_dir: str, target: str | None =
 
 
 def incremental_fact_refresh(
-    spark: SparkSession, data_dir: str, target: str | None = None, cutoff: datetime.date = DEFAULT_CUTOFF
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    cutoff: datetime.date = DEFAULT_CUTOFF,
+    period: str = "year",
 ) -> DataFrame:
     """Bring the stored case fact up to date in two loads: the updates published before `cutoff`, then the rest."""
     panel = open_panel(spark, data_dir)
-    fact = IncrementalCaseFact(Target(spark, target), panel.location, panel.population)
+    fact = IncrementalCaseFact(Target(spark, target), panel.location, panel.population, period)
     if not fact.exists():
         fact.reset(panel.feed(CASES))
     early = F.col("published_at") < F.lit(cutoff).cast("timestamp_ntz")

@@ -1,7 +1,7 @@
 """Stored case tables that take in revisions without a full reload.
 
 Nearly every country revises its figures, but mostly those of recent weeks. The tables are therefore partitioned by
-year, not by country, and a load leaves the years before its earliest revision alone.
+time, not by country, and a load leaves the periods before its earliest revision alone.
 """
 
 import datetime
@@ -24,8 +24,8 @@ _FACT_INPUTS = ("date_reported", "who_region", *CASE_COUNTS)
 class RevisedFeed:
     """The case feed with the winning version of each country-day."""
 
-    def __init__(self, target: Target) -> None:
-        self._table = target.table("revised_cases", "date_reported")
+    def __init__(self, target: Target, period: str = "year") -> None:
+        self._table = target.table("revised_cases", "date_reported", period)
 
     def exists(self) -> bool:
         """Whether the feed has been stored."""
@@ -51,9 +51,9 @@ class IncrementalCaseFact:
     are, so that an old update in a late load cannot undo a newer one.
     """
 
-    def __init__(self, target: Target, location: DataFrame, population: DataFrame) -> None:
-        self._fact = target.table("incremental_case_fact", "date_reported")
-        self._winners = target.table("incremental_case_winners", "date_reported")
+    def __init__(self, target: Target, location: DataFrame, population: DataFrame, period: str = "year") -> None:
+        self._fact = target.table("incremental_case_fact", "date_reported", period)
+        self._winners = target.table("incremental_case_winners", "date_reported", self._fact.period())
         self._dimensions = (location, population)
 
     def exists(self) -> bool:
@@ -76,35 +76,35 @@ class IncrementalCaseFact:
         """
         if load in self.applied_loads():
             return
-        revised_years = self._remember(updates.drop("country"))
-        stored_years = self._fact.partitions()
-        settled_years = [year for year in stored_years if all(year < revised for revised in revised_years)]
-        stale_years = sorted({*stored_years, *revised_years} - set(settled_years))
+        revised = self._remember(updates.drop("country"))
+        stored = self._fact.partitions()
+        settled = [period for period in stored if all(period < other for other in revised)]
+        stale = sorted({*stored, *revised} - set(settled))
 
         codes = updates.select("country_code").distinct()
-        lead_in = top_k(self._inputs(settled_years, codes), ["country_code"], [F.desc("date_reported")], _LEAD_IN_ROWS)
+        lead_in = top_k(self._inputs(settled, codes), ["country_code"], [F.desc("date_reported")], _LEAD_IN_ROWS)
         days = revisions.overlaid(
-            lead_in.drop("rank").unionByName(self._inputs(stale_years, codes)),
-            self._winners.read(revised_years).join(codes, "country_code", "left_semi"),
+            lead_in.drop("rank").unionByName(self._inputs(stale, codes)),
+            self._winners.read(revised).join(codes, "country_code", "left_semi"),
         )
-        rebuilt = fact_of_days(days, *self._dimensions).where(self._fact.falls_in(stale_years))
-        untouched = self._fact.read(stale_years).join(codes.toDF(FEED_CODE), FEED_CODE, "left_anti")
-        self._fact.replace_partitions(rebuilt.unionByName(untouched), stale_years, load)
+        rebuilt = fact_of_days(days, *self._dimensions).where(self._fact.falls_in(stale))
+        untouched = self._fact.read(stale).join(codes.toDF(FEED_CODE), FEED_CODE, "left_anti")
+        self._fact.replace_partitions(rebuilt.unionByName(untouched), stale, load)
 
     def rows(self) -> DataFrame:
         """The current fact."""
         return published(self._fact.read())
 
     def _remember(self, updates: DataFrame) -> list[str]:
-        """Add the updates to the winners, which the first load after a reset starts anew, and return their years."""
+        """Add the updates to the winners, which the first load after a reset starts anew, and list their periods."""
         if self.applied_loads():
             return self._winners.merge(updates, revisions.newest)
         self._winners.replace(revisions.newest(updates))
         return self._winners.partitions()
 
-    def _inputs(self, years: list[str], codes: DataFrame) -> DataFrame:
-        """The stored rows of some years and codes, as rows of the feed."""
-        rows = self._fact.read(years).select(F.col(FEED_CODE).alias("country_code"), *_FACT_INPUTS)
+    def _inputs(self, periods: list[str], codes: DataFrame) -> DataFrame:
+        """The stored rows of some periods and codes, as rows of the feed."""
+        rows = self._fact.read(periods).select(F.col(FEED_CODE).alias("country_code"), *_FACT_INPUTS)
         return rows.join(codes, "country_code", "left_semi")
 
 

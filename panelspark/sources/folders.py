@@ -10,14 +10,14 @@ class Folder:
     """A folder, seen through the session's Hadoop configuration. Table data never passes through here."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._spark = spark
+        self.spark = spark
         self.path = path.rstrip("/")
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._hadoop_path(path).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def child(self, name: str) -> "Folder":
         """The folder of that name inside this one."""
-        return Folder(self._spark, f"{self.path}/{name}")
+        return Folder(self.spark, f"{self.path}/{name}")
 
     @property
     def uri(self) -> str:

@@ -89,6 +89,10 @@ class StoredTable:
         paths = [f"{self._folder.path}/{folder}" for folder in chosen]
         return self._spark.read.schema(self._schema_of(commit)).parquet(*paths)
 
+    def create(self, schema: StructType) -> None:
+        """Start a table that has never been written, without rows."""
+        self._commit(Commit(self._period, 1, schema.jsonValue()))
+
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole table."""
         before = self._current()

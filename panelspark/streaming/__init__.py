@@ -1,6 +1,6 @@
 """Tables that are kept current from streams of files.
 
 Feeds repeat rows and deliver them late by any margin, and none may be dropped, so no watermark could ever expire
-Spark's own state. The state is therefore kept in stored tables, partitioned by time, of which a batch rewrites only
-the partitions it touches. Every merge ignores order and repeats, so a batch replayed after a stop changes nothing.
+Spark's own state. The state is therefore kept in stored tables, to which a batch writes only the rows that it brings
+or changes. Every merge ignores order and repeats, so a batch replayed after a stop changes nothing.
 """

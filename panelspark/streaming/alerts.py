@@ -1,6 +1,6 @@
 """Alerts on the stream of case reports."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelspark.functions.columns import named
@@ -9,8 +9,8 @@ from panelspark.functions.numbers import non_negative
 from panelspark.operators.series import rolling_sum
 from panelspark.plans.facts import CASE_SERIES
 from panelspark.plans.star import COUNTRY_DAY
-from panelspark.sources.tables import StoredTable
-from panelspark.streaming.views import LiveView
+from panelspark.streaming.upserts import UpsertTable
+from panelspark.streaming.views import BATCH, LiveView
 
 MIN_PREVIOUS_CASES = 10
 
@@ -18,46 +18,37 @@ MIN_PREVIOUS_CASES = 10
 _REACH = 2 * WEEK - 1
 
 
-def doubling_alerts(days: DataFrame) -> DataFrame:
-    """The reported days whose cases over seven calendar days are at least twice those of the seven before."""
-    this_week = rolling_sum("new_cases", CASE_SERIES.days(1 - WEEK, 0))
-    week_before = rolling_sum("new_cases", CASE_SERIES.days(-_REACH, -WEEK))
-    weeks = days.select(*COUNTRY_DAY, *named(weekly_cases=this_week, previous_weekly_cases=week_before))
-    previous = F.col("previous_weekly_cases")
-    return weeks.where((previous >= MIN_PREVIOUS_CASES) & (F.col("weekly_cases") - previous >= previous))
-
-
 class GrowthAlerts(LiveView):
-    """The current `doubling_alerts`. A late report can raise, change or cancel the alerts of the 13 days after it."""
+    """The reported days whose cases over seven calendar days are at least twice those of the seven before.
+
+    A late report can raise, change or cancel the alerts of the 13 days after it. So those days are stored again, each
+    with whether it now `is_alert`.
+    """
 
     name = "growth_alerts"
 
     @property
-    def _alerts(self) -> StoredTable:
-        return self._table("alerts", "date_reported")
+    def _alerts(self) -> UpsertTable:
+        return self._derived_table("alerts", "date_reported")
 
     def select(self, stream: DataFrame) -> DataFrame:
         coded = stream.where(F.col("country_code").isNotNull())
         return coded.select(*COUNTRY_DAY, non_negative("new_cases").alias("new_cases"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        reports = self._table("reports", "date_reported")
-        reports.merge(batch, CASE_SERIES.drop_copies)
-
-        new_days, day = batch.select("date_reported").distinct(), F.col("date_reported")
-
-        def partitions_from(first_day: Column) -> list[str]:
-            in_reach = F.explode(F.sequence(first_day, F.date_add(day, _REACH)))
-            return reports.partitions_of(new_days.select(in_reach.alias("date_reported")))
-
-        # The batch's countries get new alerts throughout the partitions that a new day reaches into.
-        stale = partitions_from(day)
-        needed = partitions_from(F.date_sub(F.trunc(day, self.period), _REACH))
-        codes, table = batch.select("country_code").distinct(), self._alerts
-        alerts = doubling_alerts(reports.read(needed).join(codes, "country_code", "left_semi"))
-        if table.exists():
-            alerts = alerts.unionByName(table.read(stale).join(codes, "country_code", "left_anti"))
-        table.replace_partitions(alerts.where(table.falls_in(stale)), stale)
+        reports = self._derived_table("reports", "date_reported")
+        arrived = reports.upsert(batch.withColumn(BATCH, F.lit(batch_id)), batch_id)
+        weeks = reports.read_near(arrived, "country_code", _REACH).select(
+            *COUNTRY_DAY,
+            F.max(BATCH).over(CASE_SERIES.days(-_REACH, 0)).alias(BATCH),
+            *named(
+                weekly_cases=rolling_sum("new_cases", CASE_SERIES.days(1 - WEEK, 0)),
+                previous_weekly_cases=rolling_sum("new_cases", CASE_SERIES.days(-_REACH, -WEEK)),
+            ),
+        )
+        previous = F.col("previous_weekly_cases")
+        doubled = (previous >= MIN_PREVIOUS_CASES) & (F.col("weekly_cases") - previous >= previous)
+        self._alerts.upsert(weeks.where(F.col(BATCH) == batch_id).withColumn("is_alert", doubled), batch_id)
 
     def result(self) -> DataFrame:
-        return self._alerts.read()
+        return self._alerts.read().where("is_alert").drop(BATCH, "is_alert")

@@ -8,9 +8,9 @@ from panelspark.functions.dates import week_start
 from panelspark.functions.numbers import HUNDRED, non_negative, positive, ratio
 from panelspark.functions.places import is_country
 from panelspark.plans.facts import FEED_CODE, NEW_DOSES, TOTAL_DOSES, of_known_countries, with_country
-from panelspark.sources.tables import StoredTable
 from panelspark.sources.target import Target
-from panelspark.streaming.views import DEFAULT_PERIOD, LiveView
+from panelspark.streaming.upserts import UpsertTable
+from panelspark.streaming.views import BATCH, DEFAULT_PERIOD, LiveView
 
 
 class WeeklyDoses(LiveView):
@@ -24,26 +24,27 @@ class WeeklyDoses(LiveView):
         self._population = population
 
     @property
-    def _weeks(self) -> StoredTable:
-        return self._table("weeks", "week_start")
+    def _weeks(self) -> UpsertTable:
+        return self._derived_table("weeks", "week_start")
 
     def select(self, stream: DataFrame) -> DataFrame:
         usable = stream.where(is_country("location_key") & (F.col(NEW_DOSES) >= 0))
-        return usable.select(F.col("location_key").alias(FEED_CODE), "date", NEW_DOSES)
+        monday = week_start("date").alias("week_start")
+        return usable.select(F.col("location_key").alias(FEED_CODE), "date", NEW_DOSES, monday)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        # Days are filed under their Monday, so that no week is split between partitions.
-        days = self._table("days", week_start("date"))
-        touched = days.merge(batch, lambda reports: reports.distinct())
-        sums = days.read(touched).groupBy(FEED_CODE, week_start("date").alias("week_start")).agg(
-            *named(days=F.count("*").cast("int"), doses=F.sum(NEW_DOSES))
+        days, week = self._table("days", "week_start", DataFrame.distinct), [FEED_CODE, "week_start"]
+        arrived = days.upsert(batch, batch_id)
+        sums = days.read_near(arrived, FEED_CODE).groupBy(*week).agg(
+            *named(days=F.count("*").cast("int"), doses=F.sum(NEW_DOSES)), F.lit(batch_id).alias(BATCH)
         )
-        weeks = of_known_countries(with_country(sums, self._location, self._population, "week_start"))
+        changed = sums.join(arrived, week, "left_semi")
+        weeks = of_known_countries(with_country(changed, self._location, self._population, "week_start"))
         rate = ratio("doses", positive("population"), HUNDRED).alias("doses_per_hundred")
-        self._weeks.replace_partitions(weeks.select("country_code", "week_start", "days", "doses", rate), touched)
+        self._weeks.upsert(weeks.select("country_code", "week_start", "days", "doses", rate, BATCH), batch_id)
 
     def result(self) -> DataFrame:
-        return self._weeks.read()
+        return self._weeks.read().drop(BATCH)
 
 
 class CasesWithDoses(LiveView):
@@ -68,16 +69,18 @@ class CasesWithDoses(LiveView):
         return case_side.unionByName(dose_side, allowMissingColumns=True)
 
     @property
-    def _rows(self) -> StoredTable:
-        return self._table("rows", "date")
+    def _rows(self) -> UpsertTable:
+        def completed(halves: DataFrame) -> DataFrame:
+            key = ["country_code", "date"]
+            return halves.groupBy(*key).agg(*(F.max(name).alias(name) for name in halves.columns if name not in key))
+
+        return self._table("rows", "date", completed)
 
     def select(self, stream: DataFrame) -> DataFrame:
         return stream.where(is_country("country_code"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        key = ["country_code", "date"]
-        completed = [F.max(name).alias(name) for name in batch.columns if name not in key]
-        self._rows.merge(batch, lambda halves: halves.groupBy(*key).agg(*completed))
+        self._rows.upsert(batch, batch_id)
 
     def result(self) -> DataFrame:
         return self._rows.read()

@@ -7,8 +7,8 @@ from panelspark.functions.columns import named
 from panelspark.plans.revisions import in_force, newest
 from panelspark.plans.star import COUNTRY_DAY
 from panelspark.sources.feeds import CASE_COUNTS
-from panelspark.sources.tables import StoredTable
-from panelspark.streaming.views import LiveView
+from panelspark.streaming.upserts import UpsertTable
+from panelspark.streaming.views import BATCH, LiveView
 
 
 class NewestRevisions(LiveView):
@@ -17,14 +17,14 @@ class NewestRevisions(LiveView):
     name = "newest_revisions"
 
     @property
-    def _winners(self) -> StoredTable:
-        return self._table("winners", "date_reported")
+    def _winners(self) -> UpsertTable:
+        return self._table("winners", "date_reported", newest)
 
     def select(self, stream: DataFrame) -> DataFrame:
         return stream.select(*COUNTRY_DAY, "update_id", "published_at", "withdrawn", *CASE_COUNTS)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self._winners.merge(batch, newest)
+        self._winners.upsert(batch, batch_id)
 
     def result(self) -> DataFrame:
         return in_force(self._winners.read())
@@ -36,21 +36,21 @@ class UpdateActivity(LiveView):
     name = "update_activity"
 
     @property
-    def _figures(self) -> StoredTable:
-        return self._table("figures", "published_on")
+    def _figures(self) -> UpsertTable:
+        return self._derived_table("figures", "published_on")
 
     def select(self, stream: DataFrame) -> DataFrame:
         return stream.select("update_id", *COUNTRY_DAY, "withdrawn", F.to_date("published_at").alias("published_on"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        # All deliveries of an update have one publication date, so they meet in one partition.
-        seen = self._table("updates", "published_on")
-        touched = seen.merge(batch, lambda updates: updates.distinct())
-        figures = seen.read(touched).groupBy("country_code", "published_on").agg(
+        seen, key = self._table("updates", "published_on", DataFrame.distinct), ["country_code", "published_on"]
+        arrived = seen.upsert(batch, batch_id)
+        figures = seen.read_near(arrived, "published_on").groupBy(*key).agg(
             *named(updates=F.count("*"), withdrawals=F.count_if("withdrawn")),
             *named(earliest_day=F.min("date_reported"), latest_day=F.max("date_reported")),
         )
-        self._figures.replace_partitions(figures, touched)
+        changed = figures.join(arrived.select(*key).distinct(), key, "left_semi")
+        self._figures.upsert(changed.withColumn(BATCH, F.lit(batch_id)), batch_id)
 
     def result(self) -> DataFrame:
-        return self._figures.read()
+        return self._figures.read().drop(BATCH)

@@ -1,22 +1,25 @@
 """What all streamed tables have in common."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from panelspark.functions.columns import ColumnOrName
-from panelspark.sources.tables import StoredTable
+from panelspark.operators.versions import latest_versions
+from panelspark.sources.folders import Folder
 from panelspark.sources.target import Target
+from panelspark.streaming.upserts import UpsertTable
 
 DEFAULT_PERIOD = "quarter"
+BATCH = "batch_id"
 
 
 class LiveView(ABC):
     """A result that is stored in `target` and brought up to date batch by batch.
 
     `period` is the time that one partition covers: "week", "month", "quarter" or "year". A shorter one means less
-    to rewrite per batch and more files. A view refuses to go on with another period than it began with.
+    to read per batch and more files. A view refuses to go on with another period than it began with.
     """
 
     name: str
@@ -48,8 +51,10 @@ class LiveView(ABC):
         self.start(stream).awaitTermination()
         return self.result()
 
-    def _table(self, part: str, date: ColumnOrName) -> StoredTable:
-        table = self.target.table(f"{self.name}/{part}", date, self.period)
-        if table.period() != self.period:
-            raise ValueError(f"{self.name} is stored by {table.period()}, not by {self.period}")
-        return table
+    def _table(self, part: str, date: str, resolve: Callable[[DataFrame], DataFrame]) -> UpsertTable:
+        folder = Folder(self.target.spark, f"{self.target.path}/tables/{self.name}/{part}")
+        return UpsertTable(folder, date, self.period, resolve)
+
+    def _derived_table(self, part: str, date: str) -> UpsertTable:
+        """A table of figures per country and `date`, in which those with the highest `BATCH` count."""
+        return self._table(part, date, lambda rows: latest_versions(rows, ["country_code", date], [BATCH]))
