@@ -39,7 +39,9 @@ _HELP = {
     "data_dir": "the folder that holds the feeds",
     "target": "the folder that holds the outputs",
     "loaded": "the target of an earlier refresh, whose tables are read instead of being built again",
-    "compat": "number semesters and label values below the first class the way older reports do",
+    "compat": "label values below the first class the way older reports do",
+    "first_half": "the number of the semester from January to June, 1 or 2; default: %(default)s",
+    "population": "the feed that population comes from: population_data or indicator_values",
     "period": "the time that one stored partition covers: week, month, quarter or year",
     "moment": "a time in UTC, such as 2021-06-01T12:00",
     "sql": "the query",

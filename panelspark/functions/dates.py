@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from panelspark.functions.columns import ColumnOrName, as_column
 
 WEEK = 7
+# The warehouse's reports call January to June semester 2, and July to December semester 1.
+FIRST_HALF = 2
 MONTHS_IN_PERIOD = {"year": 12, "semester": 6, "trimester": 3, "month": 1}
 
 
@@ -31,12 +33,11 @@ def days_from_to(first: ColumnOrName, last: ColumnOrName) -> Column:
     return F.when(first <= last, F.sequence(first, last))
 
 
-def calendar_parts(date: ColumnOrName, compat: bool = False) -> dict[str, Column]:
-    """ISO week, month, trimester, semester and calendar year of a date.
-
-    With `compat`, January to June is semester 2 and July to December semester 1, for reports that expect this.
-    """
-    first_half, second_half = (2, 1) if compat else (1, 2)
+def calendar_parts(date: ColumnOrName, first_half: int = FIRST_HALF) -> dict[str, Column]:
+    """ISO week, month, trimester, semester and calendar year of a date. January to June is semester `first_half`."""
+    if first_half not in (1, 2):
+        raise ValueError(f"first_half must be 1 or 2, got {first_half}")
+    second_half = 3 - first_half
     return {
         "week": F.weekofyear(date),
         "month": F.month(date),

@@ -5,10 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelspark.dashboard import Dashboard
+from panelspark.functions.columns import named, stack_rows
 from panelspark.jobs.warehouse import export_cases_extract, export_vaccinations_extract
+from panelspark.operators.joins import union_all
 from panelspark.panel import open_panel
 from panelspark.plans import charts, maps
+from panelspark.plans.facts import DOSES_PER_HUNDRED
 from panelspark.plans.map_classes import CASE_MAPS, DEATH_MAPS, VACCINATION_MAPS
+from panelspark.refresh.tasks import side_by_side
 from panelspark.sources.feeds import CASES
 from panelspark.sources.target import Target, save
 
@@ -16,21 +21,89 @@ DEFAULT_MEASURE = "new_cases_per_million"
 DEFAULT_NAMES = ("Arvandia", "Belquoré", "Cindrath", "Dovrenmark", "Nauvexia")
 
 
-def map_frames_cases(spark: SparkSession, data_dir: str, target: str | None = None, compat: bool = False) -> DataFrame:
-    """Publish the case extract and, from it, class every country and day for the three animated maps of cases."""
-    return maps.frames(export_cases_extract(spark, data_dir, target), "date_reported", CASE_MAPS, compat)
+def serve_chart(
+    spark: SparkSession,
+    target: str,
+    chart: str,
+    measure: str | None = None,
+    names: Sequence[str] = DEFAULT_NAMES,
+    codes: Sequence[str] = charts.FEATURED_COUNTRIES,
+) -> DataFrame:
+    """One chart from the extracts that a target has published, without the feeds or the warehouse.
+
+    `chart` is cases_map, deaths_map, vaccinations_map, names, line, line_frames or impact.
+    """
+    dashboard = Dashboard(Target(spark, target))
+    served = {
+        "cases_map": lambda: dashboard.cases_map(measure),
+        "deaths_map": lambda: dashboard.deaths_map(measure),
+        "vaccinations_map": lambda: dashboard.vaccinations_map(measure),
+        "names": dashboard.names,
+        "line": lambda: dashboard.line(names, measure or DEFAULT_MEASURE),
+        "line_frames": lambda: dashboard.line_frames(codes, measure or DEFAULT_MEASURE),
+        "impact": lambda: dashboard.impact(codes),
+    }
+    if chart not in served:
+        raise ValueError(f"chart must be one of {', '.join(served)}, got {chart!r}")
+    return served[chart]()
+
+
+def dashboard_from_extracts(
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    cases_measure: str = DEFAULT_MEASURE,
+    deaths_measure: str = "cumulative_deaths_per_million",
+    vaccinations_measure: str = DOSES_PER_HUNDRED,
+    line_measure: str = "weekly_pct_growth_deaths",
+    names: Sequence[str] = DEFAULT_NAMES,
+) -> DataFrame:
+    """Publish both extracts and serve the three maps, the line chart and the impact panel from them, as one table."""
+    out = Target(spark, target)
+    exports = (export_cases_extract, export_vaccinations_extract)
+    side_by_side(spark, lambda export: export(spark, data_dir, out.path), exports)
+
+    dashboard = Dashboard(out)
+    frames = {
+        "cases_map": dashboard.cases_map(cases_measure),
+        "deaths_map": dashboard.deaths_map(deaths_measure),
+        "vaccinations_map": dashboard.vaccinations_map(vaccinations_measure),
+    }
+    unclassed = named(category=F.lit(None).cast("string"), is_padding=F.lit(False))
+    line = dashboard.line(names, line_measure)
+    each_measure = stack_rows({"measure": F.lit(name), "value": name} for name in charts.IMPACT_MEASURES)
+    served = {chart: rows.withColumn("date", F.col("frame").cast("date")) for chart, rows in frames.items()} | {
+        "line": line.select("*", *named(measure=F.lit(line_measure), date="date_reported"), *unclassed),
+        "impact": dashboard.impact().select("*", each_measure, *unclassed),
+    }
+    columns = ["measure", "date", "country_code", "value", "category", "is_padding"]
+    return union_all(rows.select(F.lit(chart).alias("chart"), *columns) for chart, rows in served.items())
+
+
+def map_frames_cases(
+    spark: SparkSession, data_dir: str, target: str | None = None, compat: bool = False, measure: str | None = None
+) -> DataFrame:
+    """Publish the case extract and, from it, class every country and day for one or all three maps of cases."""
+    out = Target(spark, target)
+    export_cases_extract(spark, data_dir, out.path)
+    return Dashboard(out).cases_map(measure, compat)
 
 
-def map_frames_deaths(spark: SparkSession, data_dir: str, loaded: str | None = None, compat: bool = False) -> DataFrame:
-    """Class every country and day for the three animated maps of deaths."""
-    return maps.frames(open_panel(spark, data_dir, loaded).case_fact, "date_reported", DEATH_MAPS, compat)
+def map_frames_deaths(
+    spark: SparkSession, data_dir: str, loaded: str | None = None, compat: bool = False, measure: str | None = None
+) -> DataFrame:
+    """Class every country and day for one or all three animated maps of deaths."""
+    measures = charts.offered(measure, DEATH_MAPS)
+    return maps.frames(open_panel(spark, data_dir, loaded).case_fact, "date_reported", measures, compat)
 
 
 def map_frames_vaccinations(
-    spark: SparkSession, data_dir: str, target: str | None = None, compat: bool = False
+    spark: SparkSession, data_dir: str, target: str | None = None, compat: bool = False, measure: str | None = None
 ) -> DataFrame:
-    """Publish the vaccination extract and, from it, class every country and day for the two maps of doses."""
-    return maps.vaccination_frames(export_vaccinations_extract(spark, data_dir, target), compat)
+    """Publish the vaccination extract and, from it, class every country and day for one or both maps of doses."""
+    out = Target(spark, target)
+    export_vaccinations_extract(spark, data_dir, out.path)
+    return Dashboard(out).vaccinations_map(measure, compat)
 
 
 def map_legend_counts(
@@ -71,7 +144,7 @@ def line_chart_series(
     """One measure's series for the countries of up to five names, with the ranges of both axes."""
     panel = open_panel(spark, data_dir, loaded)
     chosen = panel.narrowed(F.col("country").isin(list(names)))
-    return charts.line_series(chosen.case_fact, charts.date_axis(panel.feed(CASES)), names, measure)
+    return charts.line_series(chosen.case_fact, charts.date_axis(panel.case_days), names, measure)
 
 
 def line_chart_frames(
@@ -95,4 +168,4 @@ def vaccination_impact_panel(
     """New deaths, total doses and new cases of a few countries on one date axis, for the three-panel chart."""
     panel = open_panel(spark, data_dir, loaded)
     chosen = panel.narrowed(F.col("alpha_3").isin(list(codes)))
-    return charts.impact_panel(chosen.case_fact, chosen.doses, charts.date_axis(panel.feed(CASES)), codes)
+    return charts.impact_panel(chosen.case_fact, chosen.doses, charts.date_axis(panel.case_days), codes)

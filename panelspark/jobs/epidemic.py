@@ -2,16 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from panelspark.functions.dates import FIRST_HALF
 from panelspark.panel import open_panel
 from panelspark.plans import outbreaks, star, trends
 from panelspark.plans.dimensions import time_dim
 from panelspark.sources.feeds import CASES, POLICY, VACCINATION_TOTALS
 
 
-def star_join(spark: SparkSession, data_dir: str, loaded: str | None = None) -> DataFrame:
+def star_join(spark: SparkSession, data_dir: str, loaded: str | None = None, first_half: int = FIRST_HALF) -> DataFrame:
     """One wide table for analysis: the case fact with vaccinations, policy, regions and the calendar."""
-    panel = open_panel(spark, data_dir, loaded)
-    return star.wide_table(panel.case_fact, panel.doses, panel.policy, panel.location, time_dim(spark))
+    panel, calendar = open_panel(spark, data_dir, loaded), time_dim(spark, first_half=first_half)
+    return star.wide_table(panel.case_fact, panel.doses, panel.policy, panel.location, calendar)
 
 
 def region_period_rollup(spark: SparkSession, data_dir: str, loaded: str | None = None) -> DataFrame:
@@ -36,9 +37,9 @@ def calendar_weekly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.growth_by_calendar_week(CASES.read(spark, data_dir))
 
 
-def spread_case_backlogs(spark: SparkSession, data_dir: str) -> DataFrame:
+def spread_case_backlogs(spark: SparkSession, data_dir: str, min_daily_cases: int = 0) -> DataFrame:
     """Daily cases with each catch-up spread over the days of zeros before it, so that charts show no false spikes."""
-    return trends.spread_backlogs(CASES.read(spark, data_dir))
+    return trends.spread_backlogs(CASES.read(spark, data_dir), min_daily_cases)
 
 
 def global_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:

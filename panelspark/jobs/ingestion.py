@@ -17,7 +17,7 @@ from panelspark.refresh.downloads import (
 )
 from panelspark.refresh.landing import RAW_CASES, RAW_COLLECTIONS, RAW_GDP_GROWTH, STAGED_COLLECTIONS, landing_tasks
 from panelspark.refresh.tasks import side_by_side
-from panelspark.sources.feeds import DOWNLOADS
+from panelspark.sources.feeds import CASE_UPDATES, DOWNLOADS, INDICATORS, POPULATION
 from panelspark.sources.files import read_csv, write_csv
 from panelspark.sources.target import Target, save
 
@@ -72,13 +72,16 @@ def ingest_gdp_growth(spark: SparkSession, data_dir: str, target: str | None = N
 def consolidate_downloads(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Merge overlapping downloads into feeds with one row per key, the last fetched, that the other jobs can read.
 
-    They are written to `<target>/feeds`. Returns each feed's good lines, its rows, and those whose lines differed.
+    They are written to `<target>/feeds` with all their places and columns, beside copies of the feeds that are not
+    fetched. Returns each fetched feed's good lines, its rows, and those whose lines differed in the landed columns.
     """
     downloads, out = DOWNLOADS.read(spark, data_dir), Target(spark, target)
 
     def consolidated(fetched: FetchedFeed) -> DataFrame:
-        name = fetched.collection.source.name
+        name = fetched.feed.name
         counts = named(lines=total("lines"), row_count=F.count("*"), contested_rows=F.count_if("contested"))
         return save(fetched.consolidate(downloads), out.feed(name)).agg(F.lit(name).alias("feed"), *counts)
 
+    unfetched = [feed for feed in (POPULATION, INDICATORS, CASE_UPDATES) if feed.is_in(spark, data_dir)]
+    side_by_side(spark, lambda feed: save(feed.read(spark, data_dir), out.feed(feed.name)), unfetched)
     return union_all(side_by_side(spark, consolidated, FETCHED_FEEDS))

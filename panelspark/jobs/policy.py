@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from panelspark.models.fixed_effects import measure_effects
 from panelspark.panel import open_panel
 from panelspark.plans import policy
 from panelspark.plans.dimensions import indicator_by_economy
-from panelspark.sources.feeds import CASES, INDICATORS
+from panelspark.sources.feeds import CASES, INDICATORS, POLICY_LEVELS
 
 
 def policy_periods(spark: SparkSession, data_dir: str, loaded: str | None = None) -> DataFrame:
@@ -25,6 +26,12 @@ def policy_tightening_outcomes(spark: SparkSession, data_dir: str, loaded: str |
     return policy.tightening_outcomes(panel.policy, panel.feed(CASES), panel.location)
 
 
+def policy_measure_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each single measure goes with later case growth, net of the others, of countries and of worldwide waves."""
+    panel = open_panel(spark, data_dir)
+    return measure_effects(panel.feed(POLICY_LEVELS), panel.feed(CASES), panel.location)
+
+
 def region_policy_trend(spark: SparkSession, data_dir: str, loaded: str | None = None) -> DataFrame:
     """The monthly, population-weighted level of each policy index per region."""
     panel = open_panel(spark, data_dir, loaded)

@@ -4,15 +4,15 @@ WITH keyed AS (
     GROUP BY country_code, date_reported
     UNION ALL
     SELECT 'vaccinations', count(*), count(DISTINCT line)
-    FROM (SELECT * EXCLUDE (download_id) FROM ingest_vaccinations_csv) line
+    FROM (SELECT * EXCLUDE (download_id) FROM vaccination_file_lines) line
     GROUP BY location_key, date
     UNION ALL
     SELECT 'government_measures', count(*), count(DISTINCT line)
-    FROM (SELECT * EXCLUDE (download_id) FROM ingest_policy_csv) line
+    FROM (SELECT * EXCLUDE (download_id) FROM ingest_policy_csv WHERE countrycode || date IS NOT NULL) line
     GROUP BY countrycode, date
     UNION ALL
     SELECT 'locations', count(*), count(DISTINCT line)
-    FROM (SELECT * EXCLUDE (download_id) FROM ingest_locations_json) line
+    FROM (SELECT * EXCLUDE (download_id) FROM ingest_locations_json WHERE alpha_2 || alpha_3 || name IS NOT NULL) line
     GROUP BY alpha_2
 )
 SELECT

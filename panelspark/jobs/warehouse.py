@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelspark.functions.dates import FIRST_HALF
 from panelspark.operators.checks import column_counts
 from panelspark.operators.joins import union_all
 from panelspark.panel import open_panel
@@ -10,29 +11,42 @@ from panelspark.plans.dimensions import time_dim
 from panelspark.plans.facts import DECLARED_CASE_FACT, published
 from panelspark.plans.star import YEARLY_REPORT
 from panelspark.refresh import staging
-from panelspark.refresh.daily import DailyRefresh
+from panelspark.refresh.daily import DailyRefresh, DownloadRefresh
 from panelspark.refresh.extracts import CASES_EXTRACT, VACCINATIONS_EXTRACT, Extract
+from panelspark.refresh.reconciliation import reconcile
 from panelspark.refresh.tasks import Journal, run_steps
 from panelspark.sources.database import MAX_CONNECTIONS, Database
+from panelspark.sources.feeds import INDICATORS, POPULATION
 from panelspark.sources.files import write_csv
 from panelspark.sources.target import Target, save
 from panelspark.sources.workspace import cached
 
 
-def full_refresh(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def full_refresh(
+    spark: SparkSession, data_dir: str, target: str | None = None, population: str = POPULATION.name
+) -> DataFrame:
     """The daily job: land the feeds, rebuild the star schema, publish the extracts, and count each output's rows."""
-    refresh = DailyRefresh(data_dir, Target(spark, target))
+    refresh = DailyRefresh(data_dir, Target(spark, target), population=population)
     refresh.run()
     return refresh.report().select("stage", "dataset", "row_count")
 
 
-def resume_refresh(spark: SparkSession, data_dir: str, target: str) -> DataFrame:
+def resume_refresh(spark: SparkSession, data_dir: str, target: str, population: str = POPULATION.name) -> DataFrame:
     """Finish a `full_refresh` that stopped, leaving its finished outputs alone, and report the attempts made."""
-    refresh = DailyRefresh(data_dir, Target(spark, target))
+    refresh = DailyRefresh(data_dir, Target(spark, target), population=population)
     refresh.resume()
     return refresh.report()
 
 
+def refresh_from_downloads(
+    spark: SparkSession, data_dir: str, target: str | None = None, population: str = POPULATION.name
+) -> DataFrame:
+    """From fetched files to the extracts in one run, the last fetch of each key winning. Sums up each column built."""
+    refresh = DownloadRefresh(data_dir, Target(spark, target), population=population)
+    refresh.run()
+    return refresh.column_report()
+
+
 def load_warehouse(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Replace all five warehouse tables straight from the feeds, and count the known values of each column."""
     out = Target(spark, target)
@@ -42,13 +56,25 @@ def load_warehouse(spark: SparkSession, data_dir: str, target: str | None = None
     )
 
 
+def reconcile_warehouse_load(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Load the warehouse, then account for every row, case and dose of the daily feeds, or fail."""
+    out = Target(spark, target)
+    _load_all(data_dir, out)
+    return reconcile_warehouse(spark, data_dir, out.path)
+
+
+def reconcile_warehouse(spark: SparkSession, data_dir: str, target: str) -> DataFrame:
+    """Account for every row, case and dose between the feeds and a loaded warehouse, changing nothing, or fail."""
+    return reconcile(open_panel(spark, data_dir), Target(spark, target).warehouse)
+
+
 def query_warehouse(spark: SparkSession, target: str, sql: str) -> DataFrame:
     """Run a SELECT over the loaded tables of a target, which it names without a database."""
     return Target(spark, target).warehouse.sql(sql)
 
 
 def warehouse_yearly_report(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Cases, deaths, doses and stringency per region and year, by SQL over all five tables, loading them if need be."""
+    """Cases, deaths, doses and stringency per region and year, by SQL over the warehouse, loading it if need be."""
     out = Target(spark, target)
     if not set(staging.TABLES) <= set(out.warehouse.table_names()):
         _load_all(data_dir, out)
@@ -88,9 +114,9 @@ def build_location_dim(spark: SparkSession, data_dir: str, target: str | None =
     return _load_with_copy("location", open_panel(spark, data_dir).location, Target(spark, target))
 
 
-def build_time_dim(spark: SparkSession, target: str, compat: bool = False) -> DataFrame:
+def build_time_dim(spark: SparkSession, target: str, first_half: int = FIRST_HALF) -> DataFrame:
     """Load the calendar of 2019 to 2023, with the week, month, trimester, semester and year of each day."""
-    return _load_with_copy("time_table", time_dim(spark, compat=compat), Target(spark, target))
+    return _load_with_copy("time_table", time_dim(spark, first_half=first_half), Target(spark, target))
 
 
 def build_population(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -100,6 +126,11 @@ def build_population(spark: SparkSession, data_dir: str, target: str | None = No
     return population
 
 
+def build_population_from_indicators(spark: SparkSession, data_dir: str, target: str) -> DataFrame:
+    """`build_population` from the long indicator extract, whose population is first landed as a raw collection."""
+    return staging.indicated_population(INDICATORS.read(spark, data_dir), Target(spark, target))
+
+
 def conform_cases_schema(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Load the case fact with a relational warehouse's names, 32-bit counts and key, and quarantine misfits."""
     out = Target(spark, target)

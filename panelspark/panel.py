@@ -53,6 +53,11 @@ class Panel:
 
         return Panel(read)
 
+    @property
+    def case_days(self) -> DataFrame:
+        """The cheapest table that has every `date_reported` of the case fact."""
+        return self.feed(CASES)
+
     @cached_property
     def location(self) -> DataFrame:
         """See `dimensions.location_dim`."""
@@ -95,6 +100,10 @@ class LoadedPanel(Panel):
         """The same panel: on stored tables, a later filter reaches the scan by itself."""
         return self
 
+    @property
+    def case_days(self) -> DataFrame:
+        return self.case_fact
+
     @cached_property
     def location(self) -> DataFrame:
         return self._warehouse.table("location")

@@ -10,17 +10,32 @@ from panelspark.functions.dates import days_from_to
 from panelspark.operators.joins import overall
 from panelspark.operators.ranking import with_row_index
 from panelspark.plans.facts import DOSES_PER_HUNDRED, country_series
+from panelspark.plans.map_classes import CASE_MAPS, DEATH_MAPS
 from panelspark.plans.star import COUNTRY_DAY, vaccinations_by_day
 
 # The countries that the dashboard shows before anything is chosen.
 FEATURED_COUNTRIES = ("USA", "FRA", "ITA", "DEU", "GBR", "RUS", "BRA", "IND")
 MAX_CHOSEN_NAMES = 5
+LINE_MEASURES = CASE_MAPS + DEATH_MAPS
+IMPACT_MEASURES = ("new_deaths_per_million", DOSES_PER_HUNDRED, "new_cases_per_million")
+
+
+def offered(measure: str | None, choices: Sequence[str]) -> Sequence[str]:
+    """The measures to chart: the chosen one, which must be among the `choices`, or else all of them."""
+    if measure is not None and measure not in choices:
+        raise ValueError(f"this chart offers {', '.join(choices)}, not {measure!r}")
+    return choices if measure is None else [measure]
 
 
 def country_names(cases: DataFrame, location: DataFrame) -> DataFrame:
     """The distinct names of the countries in the case feed, with their `position` in code point order."""
     reporting = location.join(cases.select(F.col("country_code").alias("alpha_2")).distinct(), "alpha_2")
-    names = reporting.select(F.col("country").alias("country_name")).distinct()
+    return sorted_names(reporting.select(F.col("country").alias("country_name")))
+
+
+def sorted_names(table: DataFrame) -> DataFrame:
+    """Each distinct `country_name` with its `position`, from 1, in code point order."""
+    names = table.select("country_name").distinct()
     return with_row_index(names, ["country_name"], "position", start=1).select("country_name", "position")
 
 
@@ -31,6 +46,7 @@ def date_axis(cases: DataFrame) -> DataFrame:
 
 def line_series(case_fact: DataFrame, axis: DataFrame, names: Sequence[str], measure: str) -> DataFrame:
     """One measure's series for every country that has one of `names`, with the chart's axis ranges on each row."""
+    offered(measure, LINE_MEASURES)
     if len(set(names)) > MAX_CHOSEN_NAMES:
         raise ValueError(f"a line chart shows at most {MAX_CHOSEN_NAMES} names, got {len(set(names))}")
     chosen = case_fact.where(F.col("country_name").isin(list(names))).select(*COUNTRY_DAY, *named(value=measure))
@@ -46,6 +62,7 @@ def frame_points(
     There are as many frames as the country `paced_by` has points, or the longest series without it. The output
     grows with the square of that number; `stride` keeps every so many frames, counted back from the last.
     """
+    offered(measure, LINE_MEASURES)
     chosen = case_fact.where(F.col("country_code").isin(list(codes)))
     pacers = case_fact.where(F.col("country_code") == paced_by) if paced_by else chosen
     points = chosen.select(
@@ -79,9 +96,8 @@ def impact_panel(case_fact: DataFrame, vaccinations: DataFrame, axis: DataFrame,
     days = axis.select(F.explode(days_from_to("x_min", "x_max")).alias("date_reported"))
     grid = days.withColumn("country_code", F.explode(F.lit(sorted(set(codes))).cast("array<string>")))
     chosen = F.col("country_code").isin(list(codes))
-    measures = ["new_deaths_per_million", DOSES_PER_HUNDRED, "new_cases_per_million"]
     return (
         grid.join(case_fact.where(chosen), COUNTRY_DAY, "left")
         .join(vaccinations_by_day(vaccinations.where(chosen), [DOSES_PER_HUNDRED]), COUNTRY_DAY, "left")
-        .select("country_code", F.col("date_reported").alias("date"), *measures)
+        .select("country_code", F.col("date_reported").alias("date"), *IMPACT_MEASURES)
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelspark.functions.columns import named
-from panelspark.functions.dates import calendar_parts, days_from_to
+from panelspark.functions.dates import FIRST_HALF, calendar_parts, days_from_to
 from panelspark.functions.numbers import finite, whole_number
 from panelspark.functions.text import null_if_empty, parse_numeric_code
 from panelspark.operators.years import carry_year_forward, pivot_years, unpivot_years
@@ -47,8 +47,11 @@ def indicator_by_economy(indicators: DataFrame, indicator: str = GDP_GROWTH) ->
 
 
 def time_dim(
-    spark: SparkSession, start: datetime.date = CALENDAR_START, end: datetime.date = CALENDAR_END, compat: bool = False
+    spark: SparkSession,
+    start: datetime.date = CALENDAR_START,
+    end: datetime.date = CALENDAR_END,
+    first_half: int = FIRST_HALF,
 ) -> DataFrame:
-    """One row per day, with its week, month, trimester, semester and year. For `compat`, see `calendar_parts`."""
+    """One row per day, with its week, month, trimester, semester and year; see `calendar_parts`."""
     days = spark.range(1, numPartitions=1).select(F.explode(days_from_to(F.lit(start), F.lit(end))).alias("date"))
-    return days.withColumns(calendar_parts("date", compat))
+    return days.withColumns(calendar_parts("date", first_half))

@@ -10,6 +10,7 @@ from panelspark.functions.dates import iso_text
 from panelspark.operators.series import interpolate
 from panelspark.plans.facts import DOSES_PER_HUNDRED, country_series, of_known_countries
 from panelspark.plans.map_classes import SCHEMES, VACCINATION_MAPS
+from panelspark.sources.workspace import materialize
 
 
 def frames(table: DataFrame, date: str, measures: Sequence[str], compat: bool = False) -> DataFrame:
@@ -31,10 +32,13 @@ def with_steady_totals(vaccinations: DataFrame) -> DataFrame:
     return interpolate(of_known_countries(vaccinations), country_series(vaccinations, "date"), [DOSES_PER_HUNDRED])
 
 
-def vaccination_frames(vaccinations: DataFrame, compat: bool = False) -> DataFrame:
-    """`frames` of daily doses and of steady totals."""
+def vaccination_frames(
+    vaccinations: DataFrame, compat: bool = False, measures: Sequence[str] = VACCINATION_MAPS
+) -> DataFrame:
+    """`frames` of daily doses and of steady totals, which are interpolated once for both the rows and the padding."""
     uncoded = vaccinations.where(F.col("country_code").isNull())
-    return frames(with_steady_totals(vaccinations).unionByName(uncoded), "date", VACCINATION_MAPS, compat)
+    steady = with_steady_totals(vaccinations).unionByName(uncoded).select("date", "country_code", *measures)
+    return frames(materialize(steady), "date", measures, compat)
 
 
 def legends(table: DataFrame, measures: Sequence[str], by: Sequence[str] = (), underflow: bool = True) -> DataFrame:

@@ -29,9 +29,22 @@ POLICY_INDEXES = (
     "containmenthealthindex_average",
     "economicsupportindex",
 )
+POLICY_MEASURES = (
+    "school_closing",
+    "workplace_closing",
+    "gathering_limits",
+    "stay_at_home",
+    "travel_controls",
+    "testing_policy",
+    "mask_rules",
+    "income_support",
+    "debt_relief",
+)
 INDICATOR_YEARS = (2019, 2020, 2021, 2022)
 GDP_GROWTH = "NY.GDP.MKTP.KD.ZG"
+TOTAL_POPULATION = "SP.POP.TOTL"
 
+SPLIT_CSV_SETTING = "spark.panelspark.splitCsv"
 FILES_PER_BATCH = 10_000
 # By default, a stream skips a file whose timestamp is a week older than the newest it has seen.
 _ANY_AGE = "36500d"
@@ -55,7 +68,8 @@ def struct_of(columns: Mapping[str, DataType]) -> StructType:
 class Feed:
     """A named input and the columns that are needed from it. Other columns are never read.
 
-    A CSV file is split between tasks unless the feed has `free_text`, which may span lines.
+    A CSV file is split between tasks unless the feed has `free_text`, which may span lines. Where it never does,
+    set `SPLIT_CSV_SETTING` to true in the session.
     """
 
     name: str
@@ -71,6 +85,11 @@ class Feed:
         """The same feed, for a job that needs only its first columns."""
         return replace(self, columns=dict(list(self.columns.items())[:count]))
 
+    def is_in(self, spark: SparkSession, data_dir: str) -> bool:
+        """Whether `read` finds a file or folder for this feed."""
+        folder = Folder(spark, data_dir)
+        return any(folder.has(f"{self.name}.{suffix}") for suffix in ("parquet", "csv", "json"))
+
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """Read `<name>.parquet`, or else the publisher's own `<name>.csv` or `<name>.json` (an array of records).
 
@@ -83,7 +102,8 @@ class Feed:
             return spark.read.schema(self.schema).parquet(f"{path}.parquet").select(*self.columns)
         text = spark.read.option("mode", "FAILFAST")
         if folder.has(f"{self.name}.csv"):
-            dialect = text.options(header=True, escape='"', enforceSchema=False, multiLine=self.free_text)
+            whole_files = self.free_text and spark.conf.get(SPLIT_CSV_SETTING, "false") != "true"
+            dialect = text.options(header=True, escape='"', enforceSchema=False, multiLine=whole_files)
             return self._typed(dialect.csv(f"{path}.csv"))
         if folder.has(f"{self.name}.json"):
             return self._typed(text.json(f"{path}.json", primitivesAsString=True, multiLine=True))
@@ -148,6 +168,8 @@ POLICY = Feed(
     },
     free_text=True,
 )
+# The same feed with the level of each single measure.
+POLICY_LEVELS = replace(POLICY, columns={**POLICY.columns, **dict.fromkeys(POLICY_MEASURES, IntegerType())})
 LOCATIONS = Feed(
     "locations",
     {

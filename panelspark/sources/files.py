@@ -16,18 +16,20 @@ _CSV_DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-# A file whose values may span lines cannot be split between tasks, so no file may grow large.
-_CSV_ROWS_PER_FILE = 1_000_000
+_FAST_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
+# A file that is compressed, or whose values may span lines, cannot be split between tasks, so none may grow large.
+_ROWS_PER_FILE = 1_000_000
 
 
 def write_documents(df: DataFrame, path: str) -> None:
     """Replace a collection with one JSON document per row, each with an id and with all of its fields.
 
-    JSON has no NaN or infinity, so these become explicit nulls.
+    JSON has no NaN or infinity, so these become explicit nulls. The files are compressed with gzip.
     """
     doubles = {name: finite(name) for name, kind in df.dtypes if kind in ("double", "float")}
     documents = df.withColumns(doubles).select(F.uuid().alias(DOCUMENT_ID), "*")
-    documents.write.json(path, mode="overwrite", ignoreNullFields=False)
+    writer = documents.write.options(**_FAST_GZIP, maxRecordsPerFile=_ROWS_PER_FILE)
+    writer.json(path, mode="overwrite", ignoreNullFields=False)
 
 
 def read_documents(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -38,7 +40,7 @@ def read_documents(spark: SparkSession, path: str, schema: StructType) -> DataFr
 def write_csv(df: DataFrame, path: str, index: str | None = None) -> None:
     """Replace a folder of CSV files with headers. The column `index`, if given, is left unnamed in the header."""
     headed = df.withColumnRenamed(index, "") if index else df
-    headed.write.options(**_CSV_DIALECT, emptyValue="", maxRecordsPerFile=_CSV_ROWS_PER_FILE).csv(path, "overwrite")
+    headed.write.options(**_CSV_DIALECT, emptyValue="", maxRecordsPerFile=_ROWS_PER_FILE).csv(path, "overwrite")
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType, index: str | None = None) -> DataFrame:

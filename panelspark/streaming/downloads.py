@@ -2,16 +2,20 @@
 
 from pyspark.sql import DataFrame
 
+from panelspark.refresh.downloads import FETCHED_CASES
+from panelspark.refresh.landing import STREAMED_FOLDER, MixedIngestionError
 from panelspark.sources.downloads import parse_csv
 from panelspark.sources.feeds import CASES
 from panelspark.sources.files import write_documents
+from panelspark.sources.folders import Folder
 from panelspark.streaming.views import LiveView
 
 
 class CaseDownloads(LiveView):
     """Appends good lines to the raw case collection and bad ones to the quarantine. The result is the ledger.
 
-    Each batch owns one folder in each of the three outputs, which it replaces if it is replayed.
+    Each batch owns one folder in each of the three outputs, which it replaces if it is replayed. A target into which
+    a batch job has landed downloads is refused, since their lines would land twice.
     """
 
     name = "case_downloads"
@@ -20,7 +24,9 @@ class CaseDownloads(LiveView):
         return stream.where(stream["feed"] == CASES.name)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        own = f"batch={batch_id}"
+        if Folder(self.target.spark, FETCHED_CASES.ledger_path(self.target)).last_name(""):
+            raise MixedIngestionError(f"downloads were landed in {self.target.path}; stream into another target")
+        own = f"{STREAMED_FOLDER}{batch_id}"
         with parse_csv(batch, CASES.name, CASES.schema).parsed_once() as parsed:
             write_documents(parsed.rows(), f"{self.target.raw(CASES.name)}/{own}")
             parsed.quarantine().write.parquet(f"{self.target.quarantine(self.name)}/{own}", mode="overwrite")

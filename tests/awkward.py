@@ -40,7 +40,7 @@ def write_feeds(folder: Path, seed: int = 1) -> None:
     repeatable = [
         (feeds.CASES, cases),
         (feeds.VACCINATIONS, _vaccinations(random)),
-        (feeds.POLICY, _policy(random)),
+        (feeds.POLICY_LEVELS, _policy(random)),
         (feeds.INDICATORS, _indicators(random)),
         (feeds.CASE_UPDATES, _updates(random, cases)),
     ]

@@ -1,6 +1,7 @@
 """Building small feeds inside a test, and looking at written files. Columns that a row leaves out are null."""
 
 import datetime
+import gzip
 from collections.abc import Iterable, Sequence
 from pathlib import Path
 
@@ -17,13 +18,13 @@ from panelspark.sources.feeds import (
     DOWNLOADS,
     INDICATORS,
     LOCATIONS,
-    POLICY,
+    POLICY_LEVELS,
     POPULATION,
     VACCINATIONS,
     Feed,
 )
 
-ALL_FEEDS = (CASES, VACCINATIONS, POLICY, LOCATIONS, POPULATION, INDICATORS, CASE_UPDATES, DOWNLOADS)
+ALL_FEEDS = (CASES, VACCINATIONS, POLICY_LEVELS, LOCATIONS, POPULATION, INDICATORS, CASE_UPDATES, DOWNLOADS)
 
 
 def day(number: int, start: str = "2021-01-01") -> datetime.date:
@@ -77,7 +78,9 @@ def files_in(folder: str) -> dict[str, int]:
 
 def lines_in(folder: str) -> list[str]:
     """The lines of a folder's data files, in the order of the files' names."""
-    return [line for path in sorted(Path(folder).glob("part-*")) for line in path.read_text("utf-8").splitlines()]
+    paths = sorted(Path(folder).glob("part-*"))
+    contents = (gzip.decompress(path.read_bytes()) if path.suffix == ".gz" else path.read_bytes() for path in paths)
+    return [line for content in contents for line in content.decode().splitlines()]
 
 
 def poisoned(rows: DataFrame) -> DataFrame:

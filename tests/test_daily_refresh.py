@@ -9,18 +9,22 @@ from functools import partial
 import pyarrow.csv
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 
 from panelspark.cli import all_jobs
+from panelspark.jobs.dashboard import line_chart_series, serve_chart, vaccination_impact_panel
 from panelspark.jobs.specifications import specified
-from panelspark.jobs.warehouse import full_refresh, resume_refresh
+from panelspark.jobs.warehouse import full_refresh, reconcile_warehouse, resume_refresh
+from panelspark.plans.charts import frame_summary
 from panelspark.refresh.daily import DailyRefresh
 from panelspark.refresh.extracts import CASES_EXTRACT, VACCINATIONS_EXTRACT
+from panelspark.refresh.reconciliation import ImbalanceError
 from panelspark.refresh.tasks import Journal, RunFailedError, Task, run_steps
 from panelspark.sources.feeds import CASES, INDICATORS, LOCATIONS, POLICY, POPULATION, VACCINATIONS, MissingColumnsError
 from panelspark.sources.target import Target
 from panelspark.sources.warehouse import Warehouse
 from tests.comparison import assert_same_rows, specified_rows, values
-from tests.feeds import files_in, lines_in, poisoned, read_feed, write_feed
+from tests.feeds import case_rows, files_in, lines_in, poisoned, read_feed, write_feed
 
 TABLE_STATEMENTS = {
     "cases_deaths": "build_cases_deaths",
@@ -69,6 +73,54 @@ def test_an_analysis_gives_the_same_result_from_the_loaded_tables(spark, refresh
     assert_same_rows(READERS[name](spark, awkward_dir, loaded=refreshed.path), specified_rows(awkward_dir, name))
 
 
+def test_charts_from_the_loaded_tables_need_no_feed(spark, refreshed, awkward_dir, tmp_path):
+    for job in (line_chart_series, vaccination_impact_panel):
+        assert_same_rows(job(spark, str(tmp_path), refreshed.path), specified_rows(awkward_dir, job.__name__))
+
+
+@pytest.mark.parametrize(
+    ("chart", "statement"),
+    [
+        ("cases_map", "map_frames_cases"),
+        ("deaths_map", "map_frames_deaths"),
+        ("vaccinations_map", "map_frames_vaccinations"),
+        ("line", "line_chart_series"),
+        ("line_frames", "line_chart_frames"),
+        ("impact", "vaccination_impact_panel"),
+    ],
+)
+def test_a_chart_is_served_from_the_extracts_alone(spark, refreshed, awkward_dir, target, chart, statement):
+    shutil.copytree(f"{refreshed.path}/production", f"{target.path}/production")
+    published = files_in(target.path)
+
+    rows = serve_chart(spark, target.path, chart)
+
+    assert_same_rows(frame_summary(rows) if chart == "line_frames" else rows, specified_rows(awkward_dir, statement))
+    assert files_in(target.path) == published and rows.inputFiles() == []
+
+
+def test_serving_offers_names_and_one_measure_and_refuses_the_rest(spark, refreshed, target):
+    assert "Arvandia" in values(serve_chart(spark, refreshed.path, "names"), "country_name")
+    growth = "weekly_pct_growth_deaths"
+    assert set(values(serve_chart(spark, refreshed.path, "deaths_map", growth), "measure")) == {growth}
+    for chart, measure in (("cases_map", growth), ("vaccinations_map", growth), ("line", "row_index"), ("pie", None)):
+        with pytest.raises(ValueError):
+            serve_chart(spark, refreshed.path, chart, measure)
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        serve_chart(spark, target.path, "impact")
+    assert files_in(target.path) == {}
+
+
+def test_reconciling_changes_nothing_and_names_the_table_that_is_off(spark, refreshed, awkward_dir, tmp_path):
+    loaded = files_in(refreshed.path)
+    assert reconcile_warehouse(spark, awkward_dir, refreshed.path).count() == 27
+    assert files_in(refreshed.path) == loaded
+
+    later = write_feed(shutil.copytree(awkward_dir, tmp_path / "feeds"), CASES, case_rows("LATE", [4]))
+    with pytest.raises(ImbalanceError, match="in cases_deaths$"):
+        reconcile_warehouse(spark, later, refreshed.path)
+
+
 def test_the_publishers_own_files_give_the_same_outputs_as_parquet(spark, small_dir, tmp_path, target):
     for feed in (CASES, VACCINATIONS, POLICY, POPULATION, INDICATORS):
         table = pq.read_table(f"{small_dir}/{feed.name}.parquet")

@@ -62,9 +62,9 @@ def test_conformed_and_quarantined_rows_together_are_the_fact(spark, awkward_dir
     assert_same_rows(together.select(*fact.column_names), fact)
 
 
-@pytest.mark.parametrize(("compat", "semesters"), [(False, [2, 1, 1, 2]), (True, [1, 2, 2, 1])])
-def test_the_calendar_has_iso_weeks_beside_calendar_years(spark, compat, semesters):
-    calendar = {row.date.isoformat(): row for row in time_dim(spark, compat=compat).collect()}
+@pytest.mark.parametrize(("first_half", "semesters"), [(1, [2, 1, 1, 2]), (2, [1, 2, 2, 1])])
+def test_the_calendar_has_iso_weeks_beside_calendar_years(spark, first_half, semesters):
+    calendar = {row.date.isoformat(): row for row in time_dim(spark, first_half=first_half).collect()}
 
     days = [calendar[date] for date in ("2019-12-30", "2021-01-01", "2021-06-30", "2021-07-01")]
     assert len(calendar) == 1826
@@ -106,12 +106,12 @@ def test_the_command_line_passes_options_and_writes_the_result(spark, run, awkwa
 
 
 def test_the_command_line_queries_what_an_earlier_command_loaded(run, target, tmp_path, capsys):
-    run("build_time_dim", target.path, "--compat")
+    run("build_time_dim", target.path, "--first-half", 1)
     assert "|2019-01-01|" in capsys.readouterr().out
 
     sql = "SELECT semester FROM time_table WHERE date = '2020-01-01'"
     run("query_warehouse", target.path, "--sql", sql, "--output", tmp_path, "--format", "csv")
-    assert lines_in(f"{tmp_path}/query_warehouse") == ["semester", "2"]
+    assert lines_in(f"{tmp_path}/query_warehouse") == ["semester", "1"]
 
 
 def test_the_history_read_after_the_last_update_is_the_merged_feed(spark, run, awkward_dir, target, tmp_path):

@@ -77,6 +77,7 @@ def test_documents_have_an_id_and_every_field(spark, tmp_path):
 
     write_documents(written, path)
 
+    assert {file.suffix for file in Path(path).glob("part-*")} == {".gz"}
     documents = [json.loads(line) for line in lines_in(path)]
     assert {tuple(document) for document in documents} == {("_id", "text", "rate")}
     assert len({document["_id"] for document in documents}) == len(documents)

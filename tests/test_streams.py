@@ -4,13 +4,16 @@ import datetime
 import os
 from random import Random
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from panelspark.jobs import streams
-from panelspark.refresh.landing import RAW_CASES
+from panelspark.jobs import ingestion, streams
+from panelspark.refresh.landing import RAW_CASES, MixedIngestionError
 from panelspark.sources.feeds import CASES, CASE_UPDATES, DOWNLOADS, LOCATIONS, POPULATION, VACCINATIONS
 from panelspark.sources.files import read_documents
+from panelspark.sources.target import Target
+from panelspark.streaming import upserts
 from panelspark.streaming.alerts import GrowthAlerts
 from panelspark.streaming.doses import CasesWithDoses, WeeklyDoses
 from panelspark.streaming.downloads import CaseDownloads
@@ -34,6 +37,7 @@ def test_shuffled_batches_and_a_replay_give_the_result_of_one_batch(
 ):
     job, (view, feeds) = getattr(streams, name), STREAMS[name]
     inbox, apply = tmp_path / "inbox", view.apply
+    monkeypatch.setattr(upserts, "RECENT_BATCHES", 2)
     for static in (LOCATIONS, POPULATION):
         write_feed(inbox, static, read_feed(awkward_dir, static))
 
@@ -60,6 +64,38 @@ def test_shuffled_batches_and_a_replay_give_the_result_of_one_batch(
         assert spark.read.parquet(target.quarantine(view.name)).count() == sum(values(result, "bad_lines"))
 
 
+@pytest.mark.parametrize("name", list(STREAMS)[1:])
+def test_a_small_batch_after_a_large_one_writes_few_rows(spark, small_dir, tmp_path, target, name):
+    job, (_, feeds), inbox = getattr(streams, name), STREAMS[name], tmp_path / "inbox"
+    rows = read_feed(small_dir, feeds[0])
+    Random(3).shuffle(rows)
+    for feed in (LOCATIONS, POPULATION, *feeds[1:]):
+        write_feed(inbox, feed, read_feed(small_dir, feed))
+    job(spark, write_feed(inbox, feeds[0], rows[10:]), target.path)
+    before = files_in(f"{target.path}/tables")
+
+    result = job(spark, write_feed(inbox, feeds[0], rows[:10]), target.path)
+
+    after = files_in(f"{target.path}/tables")
+    written = sum(pq.read_metadata(path).num_rows for path in after.keys() - before if path.endswith(".parquet"))
+    assert before.items() <= after.items() and written <= 10 * 15
+    assert_same_rows(result, specified_rows(small_dir, name))
+
+
+def test_a_stream_and_a_batch_job_never_both_land_downloads(spark, awkward_dir, target, tmp_path):
+    ledger = streams.stream_download_ingest(spark, awkward_dir, target.path)
+    for job in (ingestion.ingest_cases_csv, ingestion.land_raw_collections):
+        with pytest.raises(MixedIngestionError):
+            job(spark, awkward_dir, target.path)
+    assert RAW_CASES.lines(target).count() == sum(values(ledger, "good_lines"))
+
+    other = Target(spark, str(tmp_path / "other"))
+    landed = ingestion.ingest_cases_csv(spark, awkward_dir, other.path).count()
+    with pytest.raises(StreamingQueryException, match="another target"):
+        streams.stream_download_ingest(spark, awkward_dir, other.path)
+    assert RAW_CASES.lines(other).count() == landed
+
+
 def test_streamed_lines_are_added_to_a_collection_that_was_landed_whole(spark, awkward_dir, target):
     RAW_CASES.land(feed_frame(spark, CASES, case_rows("EARLIER", [1, 2])), target)
 
