@@ -10,6 +10,8 @@ import xxhash
 
 SLICE_BYTES = 2 << 20
 
+_CACHED_CALLS = 512
+
 
 def text_slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[pa.Array]:
     """The texts in order, null as empty, in runs of about `max_bytes`. This bounds memory; no text is cut."""
@@ -38,23 +40,27 @@ class Words:
 
 
 class WordCache:
-    """Remembers a costly function of words. It starts afresh at `capacity` words, which changes no result."""
-
-    _LONGEST_KEPT = 64
-
-    def __init__(self, compute: Callable[[list], Sequence[bytes]], capacity: int) -> None:
-        self._compute, self._capacity, self._known = compute, capacity, {}
-
-    def __call__(self, words: list) -> list[bytes]:
-        if len(self._known) >= self._capacity:
-            self._known.clear()
-        values = list(map(self._known.get, words))
-        missing = [place for place, value in enumerate(values) if value is None]
-        for place, value in zip(missing, self._compute([words[place] for place in missing]), strict=True):
-            values[place] = value
-            if len(words[place]) <= self._LONGEST_KEPT:
-                self._known[words[place]] = value
-        return values
+    """Remembers a costly function of words. It starts afresh beyond `max_bytes`, which changes no result."""
+
+    def __init__(self, compute: Callable[[pa.Array], pa.Array], max_bytes: int = 64 << 20) -> None:
+        self._compute, self._max_bytes = compute, max_bytes
+        self._known: list[pa.RecordBatch] = []
+
+    def __call__(self, words: pa.Array) -> pa.Array:
+        """The value of each of some distinct words."""
+        if len(self._known) >= _CACHED_CALLS or sum(part.nbytes for part in self._known) > self._max_bytes:
+            self._known = []
+        places, values, missing = [], [], np.ones(len(words), bool)
+        if self._known:
+            known = pa.Table.from_batches(self._known)
+            asked_at = pc.index_in(known["word"], words)
+            places, values = [asked_at.drop_null().to_numpy()], known["value"].filter(asked_at.is_valid()).chunks
+            missing[places[0]] = False
+        new = words.filter(missing)
+        self._known.append(pa.record_batch({"word": new, "value": self._compute(new)}))
+        order = np.empty(len(words), np.int64)
+        order[np.concatenate([*places, np.flatnonzero(missing)])] = np.arange(len(words))
+        return pa.concat_arrays([*values, self._known[-1]["value"]]).take(order)
 
 
 def hash_strings(strings: pa.Array) -> np.ndarray:

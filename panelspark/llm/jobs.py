@@ -37,8 +37,8 @@ def token_files(
     folder = target or new_run_folder(spark)
     docs = read_table(spark, data_dir, "documents")
     write_token_files(docs, folder, vocabulary_path(WORD_TOKENIZER, tokenizer_dir), END_ID)
-    digests = named(n_tokens=F.size("tokens").cast("bigint"), ids_crc32=_crc32("tokens"))
-    return read_token_files(spark, folder).select("doc_id", "start", *digests)
+    digests = named(n_tokens=(F.length("tokens") / 4).cast("bigint"), ids_crc32=F.crc32("tokens"))
+    return read_token_files(spark, folder, as_binary=True).select("doc_id", "start", *digests)
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,7 +27,6 @@ MAX_LANGUAGES = 256
 
 _TRIMMED = string.punctuation + string.digits
 _LATTICE_BYTES = 128 << 10
-_CACHE_BYTES = 160 << 20
 
 
 @dataclass(frozen=True)
@@ -96,20 +95,17 @@ class _TextScorer:
 
     def __init__(self, pieces: Sequence[bytes], log_probabilities: np.ndarray) -> None:
         self._vocabulary, self._log_probabilities = Vocabulary(pieces), log_probabilities
-        self._cache = WordCache(self._score_words, _CACHE_BYTES // (140 + 4 * log_probabilities.shape[1]))
+        self._cache = WordCache(self._score_words)
 
     def __call__(self, texts: pa.Array) -> np.ndarray:
         words = _words(texts)
-        scores = np.frombuffer(b"".join(self._cache(as_bytes(words.vocabulary))), np.float32)
+        scores = self._cache(words.vocabulary).flatten().to_numpy()
         by_language = scores.reshape(len(words.vocabulary), self._log_probabilities.shape[1]).T
         return np.column_stack([np.bincount(words.owners, each[words.codes], len(texts)) for each in by_language])
 
-    def _score_words(self, words: list[bytes]) -> list[bytes]:
-        scores = []
-        for lattice, _ in _lattices(pa.array(words, pa.large_binary()), self._vocabulary):
-            likelihoods = lattice.log_likelihoods(self._log_probabilities).astype(np.float32)
-            scores += likelihoods.view(f"V{4 * likelihoods.shape[1]}").ravel().tolist()
-        return scores
+    def _score_words(self, words: pa.Array) -> pa.Array:
+        scores = [lattice.log_likelihoods(self._log_probabilities) for lattice, _ in _lattices(words, self._vocabulary)]
+        return pa.FixedSizeListArray.from_arrays(np.concatenate(scores, dtype=np.float32).ravel(), scores[0].shape[1])
 
 
 def _words(texts: pa.Array) -> Words:

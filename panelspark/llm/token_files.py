@@ -19,11 +19,10 @@ from pyspark.sql import functions as F
 from panelspark.llm.batches import offsets_of
 from panelspark.llm.partitioning import in_id_order, numbered_texts, range_of
 from panelspark.llm.seekable import TokenFile, write_frames
-from panelspark.llm.tokenizing import shared_encoder
+from panelspark.llm.tokenizing import shared_encoder, token_column, token_type
 from panelspark.sources.folders import Folder
 
 _MANIFEST = "file string, first_id long, last_id long, n_documents long, n_tokens long"
-_DOCUMENTS = "doc_id long, start long, tokens array<int>"
 _TOKENS_PER_BATCH = 1 << 20
 
 
@@ -71,11 +70,13 @@ def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
     return files.withColumns({"shard": F.row_number().over(in_order) - 1, "start": start})
 
 
-def read_token_files(spark: SparkSession, folder: str, wanted: DataFrame | None = None) -> DataFrame:
+def read_token_files(
+    spark: SparkSession, folder: str, wanted: DataFrame | None = None, as_binary: bool = False
+) -> DataFrame:
     """`doc_id`, `tokens` and `start`, the number of tokens in all earlier documents, with checksums verified.
 
     With `wanted`, a table of one column of ids, only the files and frames that hold those are read. Ids that are
-    null, unknown or repeated there add nothing.
+    null, unknown or repeated there add nothing. For `as_binary`, see `token_column`.
     """
     uri = Folder(spark, folder).uri
     manifest = read_manifest(spark, folder)
@@ -90,17 +91,20 @@ def read_token_files(spark: SparkSession, folder: str, wanted: DataFrame | None
         files, path = _open_folder(uri)
         for shard in chain.from_iterable(batch.to_pylist() for batch in batches):
             with files.open_input_file(f"{path}/{shard['file']}") as source:
-                yield from _read_documents(TokenFile(source), shard["start"], shard.get("wanted"))
+                yield from _read_documents(TokenFile(source), shard["start"], shard.get("wanted"), as_binary)
 
-    return manifest.repartitionById(max(len(last_ids), 1), "shard").mapInArrow(read_shards, _DOCUMENTS)
+    schema = f"doc_id long, start long, tokens {token_type(as_binary)}"
+    return manifest.repartitionById(max(len(last_ids), 1), "shard").mapInArrow(read_shards, schema)
 
 
-def _read_documents(file: TokenFile, file_start: int, wanted: list[int] | None) -> Iterator[pa.RecordBatch]:
+def _read_documents(
+    file: TokenFile, file_start: int, wanted: list[int] | None, as_binary: bool
+) -> Iterator[pa.RecordBatch]:
     frames = np.arange(len(file.doc_ids)) if wanted is None else np.flatnonzero(np.isin(file.doc_ids, wanted))
     for run in np.split(frames, np.flatnonzero(np.diff(file.starts[frames] // _TOKENS_PER_BATCH)) + 1):
         if documents := [file.tokens(frame) for frame in run]:
             offsets = offsets_of([len(tokens) for tokens in documents])
-            tokens = pa.ListArray.from_arrays(offsets, np.concatenate(documents).astype(np.int32))
+            tokens = token_column(offsets, np.concatenate(documents), as_binary)
             starts = file_start + file.starts[run]
             yield pa.record_batch({"doc_id": file.doc_ids[run], "start": starts, "tokens": tokens})
 

@@ -1,46 +1,57 @@
 """Token ids of whole texts, from a file of the `tokenizers` library."""
 
-from array import array
+import os
 from collections.abc import Iterable, Iterator
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from panelspark.llm.batches import WordCache, as_bytes, offsets_of, text_slices
+from panelspark.llm.batches import WordCache, as_bytes, find_sorted, offsets_of, text_slices
 from panelspark.llm.workers import PerWorker
 
-_CACHED_WORDS = 1_200_000
+_IDS = pa.list_(pa.uint32())
+_SLICE_BYTES = 4 << 20
 _WORDS_PER_CALL = 256
-_PROBE = "It's  one, two... and\n three.com \t élan, U.S.A.,x 3.14, don't.'s 中文 é. ́a ,.  "
+_PLAIN_WORD = "^[ ,.]\n?[A-Za-zÀ-ÖØ-öø-ÿА-я]+$"
+_ENDS_A_WORD = np.isin(np.arange(256), list(b",.!?;:*#$%&)\""))
+_PROBE = "It's  one, two... and\n three.com!? b*) \t élan, U.S.A.,x 3.14, don't.'s 中文 é. \u0301a ,.  "
 
 
 class Encoder:
     """Encodes texts without adding special tokens.
 
-    Most tokenizers never join a word with the space, comma or full stop after it. For those, texts are cut there and
+    Most tokenizers never join a word with the space or punctuation after it. For those, texts are cut there and
     each distinct part is encoded once, which gives the same ids several times faster. A tokenizer for which that
     changes the ids of a probe text is given whole texts instead.
     """
 
     def __init__(self, definition: str) -> None:
+        # A task has one core, on which the library's own threads would only get in each other's way.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self._cache = WordCache(self._encode_each, _CACHED_WORDS)
-        probe = [_PROBE.encode()]
-        self._by_parts = self._encode_by_parts(probe)[0].tobytes() == self._encode_each(probe)[0]
+
+        # In a byte-level vocabulary each character stands for a byte, and these two for a space and a line feed.
+        suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None) or ""
+        tokens = (self.tokenizer.id_to_token(token) or "" for token in range(self.tokenizer.get_vocab_size()))
+        self._ink = np.array([len(token.removesuffix(suffix).replace("Ġ", "").replace("Ċ", "")) for token in tokens])
+
+        self._cache = WordCache(self._encode_parts)
+        probe = pa.array([_PROBE, *(token.content for token in self.tokenizer.get_added_tokens_decoder().values())])
+        self._by_parts = self._encode_by_parts(probe).equals(self._encode_each(probe))
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The unsigned 32-bit ids of each text; none for a null or empty one."""
-        for run in map(as_bytes, text_slices(texts)):
-            if self._by_parts:
-                yield from self._encode_by_parts(run)
-            else:
-                yield from (np.frombuffer(ids, np.uint32) for ids in self._encode_each(run))
+        for run in text_slices(texts, _SLICE_BYTES):
+            lists = self._encode_by_parts(run) if self._by_parts else self._encode_each(run)
+            ids, edges = lists.values.to_numpy(), lists.offsets.to_pylist()
+            yield from (ids[start:stop] for start, stop in zip(edges, edges[1:]))
 
     def documents(self, batches: Iterable[pa.RecordBatch], end_id: int) -> Iterator[tuple[int, np.ndarray]]:
         """The `doc_id` of each row with the ids of its `text`, closed by `end_id`."""
@@ -49,27 +60,52 @@ class Encoder:
             for doc_id, ids in zip(batch["doc_id"].to_pylist(), self.encode(batch["text"])):
                 yield doc_id, np.concatenate([ids, end])
 
-    def _encode_each(self, texts: list[bytes]) -> list[bytes]:
-        encoded = []
-        for start in range(0, len(texts), _WORDS_PER_CALL):
-            call = [text.decode() for text in texts[start : start + _WORDS_PER_CALL]]
-            encodings = self.tokenizer.encode_batch_fast(call, add_special_tokens=False)
-            encoded += [array("I", encoding.ids).tobytes() for encoding in encodings]
-        return encoded
-
-    def _encode_by_parts(self, texts: list[bytes]) -> list[np.ndarray]:
-        joined, text_edges = b"".join(texts), offsets_of([len(text) for text in texts])
+    def _encode_by_parts(self, texts: pa.Array) -> pa.ListArray:
+        spelt = as_bytes(texts)
+        joined, text_edges = b"".join(spelt), offsets_of(list(map(len, spelt)))
         is_edge = _word_ends(np.frombuffer(joined, np.uint8))
         is_edge[text_edges] = True
-        edges = np.flatnonzero(is_edge)
-        buffers = [None, pa.py_buffer(edges), pa.py_buffer(joined)]
-        parts = pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, buffers).dictionary_encode()
-
-        encoded = pa.array(self._cache(as_bytes(parts.dictionary)), pa.large_binary()).take(parts.indices)
-        _, offsets, data = encoded.buffers()
-        ids = np.frombuffer(data, np.uint32)
-        starts = np.frombuffer(offsets, np.int64)[np.searchsorted(edges, text_edges)] // ids.itemsize
-        return [ids[start:stop] for start, stop in zip(starts, starts[1:])]
+        edges = np.flatnonzero(is_edge).astype(np.int32)
+        parts = pa.StringArray.from_buffers(len(edges) - 1, pa.py_buffer(edges), pa.py_buffer(joined))
+        parts = parts.dictionary_encode()
+        encoded = self._cache(parts.dictionary).take(parts.indices)
+        return pa.ListArray.from_arrays(encoded.offsets.take(np.searchsorted(edges, text_edges)), encoded.values)
+
+    def _encode_parts(self, parts: pa.Array) -> pa.ListArray:
+        is_word = pc.match_substring_regex(parts, _PLAIN_WORD)
+        words = parts.filter(is_word)
+        calls = (words[start : start + _WORDS_PER_CALL] for start in range(0, len(words), _WORDS_PER_CALL))
+        encoded = [self._encode_each(parts.filter(pc.invert(is_word))), *map(self._encode_words, calls)]
+        return pa.concat_arrays(encoded).take(pc.sort_indices(pc.sort_indices(is_word)))
+
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        """Plain words are cheaper to encode as one text. Its ids are parted by counting the visible bytes."""
+        spelt = as_bytes(words)
+        joined = b"".join(spelt)
+        ids = self._encode_each(pa.array([joined], pa.string())).values
+        word_ends = np.cumsum(np.frombuffer(joined, np.uint8) > 0x20)[np.cumsum(list(map(len, spelt))) - 1]
+        aligned, last_tokens = find_sorted(np.cumsum(self._ink[ids.to_numpy()]), word_ends)
+        if not aligned.all() or last_tokens[-1] != len(ids) - 1:
+            return self._encode_each(words)
+        return pa.ListArray.from_arrays(np.append(0, last_tokens + 1), ids)
+
+    def _encode_each(self, texts: pa.Array) -> pa.ListArray:
+        encode = self.tokenizer.encode_batch_fast
+        return pa.array([encode([text], add_special_tokens=False)[0].ids for text in texts.to_pylist()], _IDS)
+
+
+def token_column(edges: np.ndarray, ids: np.ndarray, as_binary: bool) -> pa.Array:
+    """The runs of `ids` between `edges`, as arrays or `as_binary`: little-endian unsigned 32-bit integers."""
+    ids = ids.astype("<u4", copy=False)
+    if not as_binary:
+        return pa.ListArray.from_arrays(edges, ids.view("<i4"))
+    buffers = [None, pa.py_buffer((edges * ids.itemsize).astype(np.int32)), pa.py_buffer(ids)]
+    return pa.Array.from_buffers(pa.binary(), len(edges) - 1, buffers)
+
+
+def token_type(as_binary: bool) -> str:
+    """The Spark type of `token_column`."""
+    return "binary" if as_binary else "array<int>"
 
 
 def shared_encoder(spark: SparkSession, tokenizer_file: str) -> PerWorker[Encoder]:
@@ -89,11 +125,11 @@ def token_count(spark: SparkSession, text: Column, tokenizer_file: str) -> Colum
 
 
 def _word_ends(utf8: np.ndarray) -> np.ndarray:
-    """For each position, whether a space follows a visible character there, or a comma or full stop a letter."""
+    """For each position, whether a space follows a visible character there, or plain punctuation a letter."""
     before, here = utf8[:-1], utf8[1:]
     visible = (before > 0x20) & (before < 0x7F)
     visible[1:] |= (utf8[:-2] >= 0xC3) & (utf8[:-2] <= 0xDF)
     letter = ((before | 0x20) >= ord("a")) & ((before | 0x20) <= ord("z"))
     ends = np.zeros(len(utf8) + 1, bool)
-    ends[1:-1] = visible & (here == ord(" ")) | letter & ((here == ord(",")) | (here == ord(".")))
+    ends[1:-1] = visible & (here == ord(" ")) | letter & _ENDS_A_WORD[here]
     return ends

@@ -5,6 +5,7 @@ from itertools import accumulate
 from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -49,9 +50,9 @@ def test_a_tokenizer_that_cannot_be_cut_at_words_gets_whole_texts():
 
 def test_a_full_cache_starts_afresh_without_changing_results():
     asked = []
-    cache = WordCache(lambda missing: asked.extend(missing) or [word.upper() for word in missing], capacity=3)
-    answers = [cache(call) for call in ([b"a", b"b"], [b"b", b"c"], [b"a"])]
-    assert answers == [[b"A", b"B"], [b"B", b"C"], [b"A"]] and asked == [b"a", b"b", b"c", b"a"]
+    cache = WordCache(lambda missing: asked.extend(missing.to_pylist()) or pc.utf8_upper(missing), max_bytes=25)
+    answers = [cache(pa.array(call)).to_pylist() for call in (["a", "b"], ["c", "b"], ["a"])]
+    assert answers == [["A", "B"], ["C", "B"], ["A"]] and asked == ["a", "b", "c", "a"]
 
 
 def test_slices_keep_every_text_whole_and_in_order():
