@@ -4,15 +4,11 @@ Jobs that need a vocabulary take its folder as `tokenizer_dir`, or else from the
 """
 
 import os
-import zlib
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelspark.functions.columns import computed_once, named
-from panelspark.llm.batches import offsets_of
 from panelspark.llm.language import train_language_model
 from panelspark.llm.mixing import Dimension, calibrate_mixture, lexical_topic
 from panelspark.llm.near_duplicates import duplicate_classes
@@ -92,8 +88,8 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens, with a checksum of its ids."""
     docs = read_table(spark, data_dir, "documents")
-    pieces = pack_documents(docs, vocabulary_path(BYTE_TOKENIZER, tokenizer_dir), END_ID)
-    checksum = _crc32("tokens").alias("ids_crc32")
+    pieces = pack_documents(docs, vocabulary_path(BYTE_TOKENIZER, tokenizer_dir), END_ID, as_binary=True)
+    checksum = F.crc32("tokens").alias("ids_crc32")
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
 
 
@@ -117,14 +113,3 @@ def vocabulary_path(name: str, tokenizer_dir: str | None = None) -> str:
 
 def _fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
-
-
-def _crc32(tokens: str) -> Column:
-    """The CRC-32 of token ids written as little-endian unsigned 32-bit integers."""
-
-    @F.arrow_udf("bigint")
-    def ids_crc32(lists: pa.Array) -> pa.Array:
-        ids, edges = lists.flatten().to_numpy().astype("<u4"), offsets_of(lists.value_lengths().to_numpy())
-        return pa.array([zlib.crc32(part) for part in np.split(ids, edges[1:])[:-1]], pa.int64())
-
-    return ids_crc32(tokens)

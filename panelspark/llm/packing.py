@@ -9,7 +9,7 @@ import re
 from collections import deque
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import accumulate, chain
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -17,16 +17,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from panelspark.functions.columns import array_literal
 from panelspark.llm.batches import offsets_of, positions_within
 from panelspark.llm.partitioning import in_id_order, numbered_texts
-from panelspark.llm.tokenizing import shared_encoder
-from panelspark.sources.workspace import materialize
+from panelspark.llm.tokenizing import shared_encoder, token_column, token_type
 
-_PIECES = (
-    "range long, doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, "
-    "tokens array<int>"
-)
+SEQUENCES_PER_RANGE = 1 << 32
+
+_PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long"
 _SENTENCE_END = re.compile(r"[.!?…][\"'”’)\]]*$")
 _CERTAIN_END = re.compile(r"[\n。！？]$")
 _FALLBACK_STRIDE = 16
@@ -56,12 +53,14 @@ def pack_documents(
     *,
     id_col: str = "doc_id",
     text_col: str = "text",
-    block_tokens: int = 8 << 20,
+    block_tokens: int = 2 << 20,
+    as_binary: bool = False,
 ) -> DataFrame:
     """One row for each piece of a document that lies in a sequence; every token lies in exactly one piece.
 
     A piece is `length` `tokens` from `start` in document `doc_id`, which has `doc_tokens` with its closing `end_id`.
-    It lies at `offset` in sequence `sequence_id`; sequences are numbered from 0 in reading order.
+    It lies at `offset` in sequence `sequence_id`. These ids rise in reading order, with a gap wherever a task's range
+    of documents ends, so that no task waits for the counts of others. For `as_binary`, see `token_column`.
 
     A null or empty text is `end_id` alone, and a long one runs over many sequences. Rows that share an id are all
     packed, in the order of their texts. Rows without an id have no place in the order and are left out. Of equally
@@ -75,16 +74,15 @@ def pack_documents(
     def pack_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if (first := next(batches, None)) is None:
             return
-        sequences = 0
+        sequences = first["range"][0].as_py() * SEQUENCES_PER_RANGE
         for block in _blocks(encoder.get().documents(chain([first], batches), end_id), block_tokens):
-            pieces = _pack_block(block, sentences, rules)
+            pieces = _pack_block(block, sentences, rules, as_binary)
             pieces["sequence_id"] += sequences
             sequences = pieces["sequence_id"][-1] + 1
-            ranges = np.full(len(pieces["doc_id"]), first["range"][0].as_py())
-            yield from pa.table({"range": ranges, **pieces}).to_batches(max_chunksize=1024)
+            yield pa.record_batch(pieces)
 
-    ordered = in_id_order(numbered_texts(docs, id_col, text_col), range_bytes=block_tokens)
-    return _number_sequences(materialize(ordered.mapInArrow(pack_range, _PIECES)))
+    ordered = in_id_order(numbered_texts(docs, id_col, text_col), range_bytes=8 * block_tokens)
+    return ordered.mapInArrow(pack_range, f"{_PIECES}, tokens {token_type(as_binary)}")
 
 
 def assemble_sequences(pieces: DataFrame, pad_id: int, window: int = 2048) -> DataFrame:
@@ -155,7 +153,7 @@ def _blocks(documents: Iterable[Document], block_tokens: int) -> Iterator[list[D
     yield block
 
 
-def _pack_block(block: list[Document], sentences: _SentenceEnds, rules: CutRules) -> dict:
+def _pack_block(block: list[Document], sentences: _SentenceEnds, rules: CutRules, as_binary: bool) -> dict:
     doc_ids, documents = zip(*block)
     tokens, doc_edges = np.concatenate(documents), offsets_of([len(document) for document in documents])
     positions, penalties = _allowed_cuts(doc_edges, sentences(tokens), rules)
@@ -171,7 +169,7 @@ def _pack_block(block: list[Document], sentences: _SentenceEnds, rules: CutRules
         "doc_tokens": np.diff(doc_edges)[document],
         "sequence_id": sequence,
         "offset": starts - cuts[sequence],
-        "tokens": pa.ListArray.from_arrays(edges, tokens.view(np.int32)),
+        "tokens": token_column(edges, tokens, as_binary),
     }
 
 
@@ -185,11 +183,3 @@ def _allowed_cuts(doc_edges: np.ndarray, sentence_ends: np.ndarray, rules: CutRu
     penalties[np.repeat(natural[:-1], extra) + (positions_within(extra) + 1) * stride] = rules.fragment_penalty
     positions = np.flatnonzero(penalties >= 0)
     return positions, penalties[positions]
-
-
-def _number_sequences(pieces: DataFrame) -> DataFrame:
-    """Continue the numbering from range to range. One count per range is collected."""
-    counts = dict(pieces.groupBy("range").agg(F.max("sequence_id") + 1).collect())
-    before = accumulate((counts.get(index, 0) for index in range(max(counts, default=0))), initial=0)
-    first_sequence = F.get(array_literal(list(before), "bigint"), F.col("range").cast("int"))
-    return pieces.withColumn("sequence_id", F.col("sequence_id") + first_sequence).drop("range")

@@ -9,7 +9,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from panelspark.llm import jobs
-from panelspark.llm.packing import CutRules, assemble_sequences, cheapest_cuts, pack_documents
+from panelspark.llm.packing import SEQUENCES_PER_RANGE, CutRules, assemble_sequences, cheapest_cuts, pack_documents
 from tests.llm.corpora import ODD_TEXTS, documents, prose, table
 
 
@@ -36,7 +36,7 @@ def test_sequences_spell_the_documents_in_order_however_the_input_is_split(spark
     rows = [(i, prose(i, 1 + i % 9)) for i in range(150)] + [(200 + i, text) for i, text in enumerate(ODD_TEXTS)]
     rows += [(300, "word " * 20_000), (301, "Twice."), (301, "Twice.")]
     docs = documents(spark, [(None, "no id"), *rows[::-1]])
-    pieces = packed(docs, CutRules(window=64), block_tokens=5_000)
+    pieces = packed(docs, CutRules(window=64), block_tokens=1_000)
 
     encoded = [byte_tokenizer.encode(text or "", add_special_tokens=False).ids + [1] for _, text in rows]
     expected = [(row[0], at, token, len(ids)) for row, ids in zip(rows, encoded) for at, token in enumerate(ids)]
@@ -45,8 +45,8 @@ def test_sequences_spell_the_documents_in_order_however_the_input_is_split(spark
     for piece in pieces:
         assert piece.offset == filled[piece.sequence_id] and piece.length == len(piece.tokens)
         filled[piece.sequence_id] += piece.length
-    assert list(filled) == list(range(len(filled))) and max(filled.values()) <= 64
-    assert packed(docs.repartition(4), CutRules(window=64), block_tokens=5_000) == pieces
+    assert min(filled) == 0 and max(filled) > SEQUENCES_PER_RANGE and max(filled.values()) <= 64
+    assert packed(docs.repartition(4), CutRules(window=64), block_tokens=1_000) == pieces
 
 
 @pytest.mark.parametrize(("penalty", "lengths"), [(1, [7, 3, 4, 7]), (50, [7, 7, 7])])
