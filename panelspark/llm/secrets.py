@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from panelspark.functions.columns import ColumnOrName, array_literal, as_column, named
 from panelspark.llm.expressions import let, running
 
+PLACEHOLDER = "[SECRET]"
+
 _SPAN_FIELDS = ("kind", "start", "end")
 _MATCHES = "array<struct<start:int,end:int,text:string>>"
 
@@ -90,7 +92,7 @@ def secret_spans(
     return let(F.coalesce(as_column(text), F.lit("")), spans)
 
 
-def redact(text: ColumnOrName, spans: Column, placeholder: str = "[SECRET]") -> Column:
+def redact(text: ColumnOrName, spans: Column, placeholder: str = PLACEHOLDER) -> Column:
     """The text with one `placeholder` for each run of touching or overlapping `secret_spans`. Null stays null."""
     text = as_column(text)
 

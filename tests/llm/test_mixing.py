@@ -35,7 +35,7 @@ def test_spark_rakes_many_cells_as_this_process_rakes_few(spark):
 
 def test_a_sample_meets_three_marginals_despite_a_hot_source(spark):
     docs = spark.range(60_000).selectExpr(
-        "id AS doc_id", "if(id % 3 = 0, 0, id % 7) AS source", "id % 5 < 3 AS lang", "id % 11 % 4 AS topic", "id % 90 AS n"
+        "id doc_id", "if(id % 3 = 0, 0, id % 7) source", "id % 5 < 3 lang", "id % 11 % 4 topic", "id % 90 n"
     )
     shares = {"0": 0.4, "1": 0.3, "2": 0.2, "3": 0.1}
     mixture = calibrate_mixture(docs, [*EVEN, Dimension("topic", "topic", shares)], "n", budget=0.3)

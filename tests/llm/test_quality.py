@@ -43,7 +43,8 @@ def test_junk_is_told_from_prose_in_unseen_texts(spark, monkeypatch, shard_entri
     monkeypatch.setattr(quality, "_ENTRIES_PER_SHARD", shard_entries)
     docs = documents(spark, [*((i, sample_text(i)) for i in range(300)), (0, sample_text(0)), (300, None), (None, "x")])
     odd_labels = [(0, 1), (2, 0), (300, None), (None, 1), (999, 0), (4, 7)]
-    model = train_quality_model(docs, labels(spark, [(i, 1 - i % 2) for i in range(200)] + odd_labels), max_examples=150)
+    given = labels(spark, [(i, 1 - i % 2) for i in range(200)] + odd_labels)
+    model = train_quality_model(docs, given, max_examples=150)
 
     unseen = docs.where("doc_id between 200 and 299")
     assert sorted(model.keep(unseen).collect()) == sorted(unseen.where("doc_id % 2 = 0").collect())

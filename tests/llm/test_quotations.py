@@ -22,7 +22,7 @@ def test_replies_find_their_parents_through_nested_and_rewrapped_quotes(spark):
     rows = [
         ("ask", 1, "user", QUESTION),
         ("other", 2, "user", "Does anybody want a ride on Friday?"),
-        ("answer", 3, "assistant", f"On Monday, Sam wrote:\r\n{quote(textwrap.fill(QUESTION.upper(), 18))}\n\n{ANSWER}"),
+        ("answer", 3, "assistant", f"Today Sam wrote:\r\n{quote(textwrap.fill(QUESTION.upper(), 18))}\n\n{ANSWER}"),
         ("thanks", 4, "user", f"Thanks!\n>>{QUESTION}\n{quote(ANSWER)}\nFound it."),
         ("branch", 5, None, f"{quote('I looked under every pot.')}\nNot under the blue one."),
         ("orphan", 6, "user", "> Thanks!\n> Nobody in this archive ever wrote this long sentence.\nHm."),

@@ -32,7 +32,8 @@ def by_patterns(text: str) -> list[tuple]:
 
 
 def test_patterns_match_a_plain_scan(spark):
-    parts = ["token", "PassWord", "api_key", "ſecret", ": ", "=", '"', " ", "abc", "😀", "AKIA", "Z9" * 4, "0f" * 6, "\n"]
+    parts = ["token", "PassWord", "api_key", "ſecret", ": ", "=", '"']
+    parts += [" ", "abc", "😀", "AKIA", "Z9" * 4, "0f" * 6, "\n"]
     chance = random.Random(0)
     texts = [*ODD_TEXTS, "token: token: abcdefg", *("".join(chance.choices(parts, k=80)) for _ in range(300))]
     found = scanned(spark, texts, secret_spans("text", classes=()))
