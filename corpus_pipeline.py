@@ -11,7 +11,7 @@ from panelspark.llm.mixing import Dimension, calibrate_mixture, lexical_topic
 from panelspark.llm.near_duplicates import drop_near_duplicates
 from panelspark.llm.packing import pack_documents
 from panelspark.llm.quality import train_quality_model
-from panelspark.llm.secrets import redact, secret_spans
+from panelspark.llm.secrets import PLACEHOLDER, redact, secret_spans
 from panelspark.llm.tokenizing import token_count
 from panelspark.sources.workspace import new_run_folder
 
@@ -27,9 +27,10 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace every secret by a placeholder, and count the characters anew."""
+    """Replace every secret by a placeholder, and count the characters of the changed texts anew."""
     redacted = docs.withColumn("text", redact("text", secret_spans("text")))
-    return redacted.withColumn("n_chars", F.coalesce(F.length("text").cast("bigint"), "n_chars"))
+    recounted = F.when(F.col("text").contains(PLACEHOLDER), F.length("text"))
+    return redacted.withColumn("n_chars", recounted.otherwise(F.col("n_chars")))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
