@@ -2,6 +2,8 @@
 
 import json
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -60,6 +62,14 @@ class Folder:
         if self.has(name) or not self._files.rename(draft, self._entry(name)):
             raise FileExistsError(f"{self.path}/{name} was made by another writer")
 
+    @contextmanager
+    def draft(self) -> Iterator[str]:
+        """Make a subfolder with a new name, and remove it if the block succeeds. After a failure it may be in use."""
+        name = f"draft-{uuid.uuid4().hex}"
+        self._files.mkdirs(self._entry(name))
+        yield name
+        self._files.delete(self._entry(name), True)
+
     def _entry(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 

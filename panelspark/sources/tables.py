@@ -17,6 +17,7 @@ PERIODS = ("week", "month", "quarter", "year")
 
 _PARTITION = "part"
 _WHOLE_TABLE = "all"
+_FIRST_SLOT = "slot-0"
 
 
 @dataclass(frozen=True)
@@ -29,6 +30,16 @@ class Commit:
     partitions: dict[str, str] = field(default_factory=dict)
     loads: list[str] = field(default_factory=list)
 
+    @property
+    def slots(self) -> set[str]:
+        """The subfolders that this state reads from."""
+        return {folder.split("/")[0] for folder in self.partitions.values()}
+
+    @property
+    def free_slot(self) -> str:
+        """The first subfolder that this state does not use."""
+        return next(name for number in count() if (name := f"slot-{number}") not in self.slots)
+
 
 class StoredTable:
     """A table that readers never see half written. It has one writer at a time.
@@ -66,8 +77,8 @@ class StoredTable:
         return self._schema_of(self._current())
 
     def location(self) -> str:
-        """The folder that holds the rows of a table without partitions."""
-        return f"{self._folder.uri}/{self._current().partitions[_WHOLE_TABLE]}"
+        """The folder under which all rows lie, for a table that is only ever replaced whole."""
+        return f"{self._folder.uri}/{min(self._current().slots, default=_FIRST_SLOT)}"
 
     def partitions(self) -> list[str]:
         """The partitions that hold rows, in date order."""
@@ -95,9 +106,19 @@ class StoredTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole table."""
-        before = self._current()
-        written = self._write(rows, before, self._period)
-        self._commit(Commit(self._period, before.version + 1, rows.schema.jsonValue(), written))
+        self._replace_with(rows, self._current().free_slot)
+
+    def replace_in_place(self, rows: DataFrame) -> None:
+        """Like `replace`, but no earlier version stays on disk, at the price of writing the rows twice.
+
+        While the table's own folder is overwritten, the table is a complete draft, which this call makes and removes.
+        """
+        if _FIRST_SLOT not in self._current().slots:
+            self._replace_with(rows, _FIRST_SLOT)
+            return
+        with self._folder.draft() as draft:
+            self._replace_with(rows, draft)
+            self._replace_with(self.read(), _FIRST_SLOT)
 
     def replace_partitions(self, rows: DataFrame, partitions: Collection[str], load: str | None = None) -> None:
         """Make `rows` the content of `partitions`, emptying those without rows. No other file is touched.
@@ -105,7 +126,7 @@ class StoredTable:
         The name `load` is recorded in the same step, so it is listed exactly if its rows are in the table.
         """
         before = self._current()
-        written = self._write(rows, before, before.period)
+        written = self._write(rows, before.free_slot, before.period)
         if strays := sorted(written.keys() - set(partitions)):
             raise ValueError(f"rows lie outside the partitions to replace, in {', '.join(strays)}")
         kept = {name: folder for name, folder in before.partitions.items() if name not in partitions}
@@ -122,10 +143,12 @@ class StoredTable:
         self.replace_partitions(resolve(combined), touched)
         return touched
 
-    def _write(self, rows: DataFrame, before: Commit, period: str) -> dict[str, str]:
+    def _replace_with(self, rows: DataFrame, slot: str) -> None:
+        version = self._current().version + 1
+        self._commit(Commit(self._period, version, rows.schema.jsonValue(), self._write(rows, slot, self._period)))
+
+    def _write(self, rows: DataFrame, slot: str, period: str) -> dict[str, str]:
         """Write `rows` to a free slot and return the folder of each partition that received any."""
-        in_use = {folder.split("/")[0] for folder in before.partitions.values()}
-        slot = next(name for number in count() if (name := f"slot-{number}") not in in_use)
         folder = self._folder.child(slot)
         if self._date is None:
             rows.write.parquet(folder.path, mode="overwrite")

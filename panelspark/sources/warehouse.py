@@ -1,6 +1,6 @@
 """The warehouse: stored tables that SQL finds by name."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,9 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from panelspark.sources.folders import Folder
 from panelspark.sources.tables import StoredTable
 
+# The tables that are stored by year, and their dates.
+DAILY_TABLES = {"cases_deaths": "date_reported", "vaccinations": "date", "government_measures": "date"}
+
 
 class Warehouse:
-    """A folder of tables, registered in the session's catalog as the external tables of one database."""
+    """A folder of tables, registered in the session's catalog as the external tables of one database.
+
+    A file of a daily table holds one year, so a filter on its date skips the other years by their statistics.
+    """
 
     def __init__(self, spark: SparkSession, path: str, database: str) -> None:
         self._spark = spark
@@ -20,13 +26,14 @@ class Warehouse:
     def load(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table, columns included, and return it. If the load fails, the earlier table stays as it was."""
         self._claim_database()
-        self._stored(name).replace(rows)
+        date = DAILY_TABLES.get(name)
+        self._stored(name, date if date in rows.columns else None).replace_in_place(rows)
         self._register(name)
         return self.table(name)
 
-    def table(self, name: str) -> DataFrame:
-        """A table as last loaded, by this process or any other."""
-        return self._stored(name).read()
+    def table(self, name: str, years: Collection[int] | None = None) -> DataFrame:
+        """A table as last loaded, by any process. For some `years` of a daily table, no other files are listed."""
+        return self._stored(name).read(None if years is None else [f"{year:04d}-01-01" for year in years])
 
     def table_names(self) -> list[str]:
         """The tables that have been loaded."""
@@ -58,10 +65,10 @@ class Warehouse:
             spark.sql(f"ALTER TABLE {table} SET LOCATION {{at}}", at=location)
             return
         spark.sql(f"DROP TABLE IF EXISTS {table}")
-        spark.catalog.createTable(table, location, "parquet", schema)
+        spark.catalog.createTable(table, location, "parquet", schema, recursiveFileLookup="true")
 
-    def _stored(self, name: str) -> StoredTable:
-        return StoredTable(self._spark, f"{self._folder.path}/{name}")
+    def _stored(self, name: str, date: str | None = None) -> StoredTable:
+        return StoredTable(self._spark, f"{self._folder.path}/{name}", date)
 
     def _qualified(self, name: str) -> str:
         return f"`{self.database}`.`{name}`"

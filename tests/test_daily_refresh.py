@@ -56,6 +56,15 @@ def refreshed(spark, small_dir, awkward_dir, tmp_path_factory) -> Target:
 
 def test_a_rerun_on_other_feeds_leaves_nothing_of_the_earlier_run(refreshed, awkward_dir):
     assert_outputs_are_built_from(awkward_dir, refreshed)
+    for name in TABLE_STATEMENTS:
+        on_disk = [path for path in files_in(f"{refreshed.path}/warehouse/{name}") if path.endswith(".parquet")]
+        assert sum(pq.read_metadata(path).num_rows for path in on_disk) == refreshed.warehouse.table(name).count()
+
+
+def test_one_year_of_a_daily_table_is_read_without_the_files_of_others(refreshed):
+    whole, year = (refreshed.warehouse.table("cases_deaths", years) for years in (None, [2021]))
+    assert_same_rows(year, whole.where("year(date_reported) = 2021"))
+    assert 0 < len(year.inputFiles()) < len(whole.inputFiles())
 
 
 def test_the_refresh_quarantines_policy_rows_with_a_bad_date(spark, refreshed):

@@ -1,5 +1,7 @@
 """Stored tables, the warehouse and its copy in a database."""
 
+from itertools import count
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
@@ -7,6 +9,7 @@ from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSessio
 from panelspark.jobs.warehouse import copy_warehouse_to_database
 from panelspark.refresh.staging import TABLES
 from panelspark.sources.folders import Folder
+from panelspark.sources.tables import StoredTable
 from panelspark.sources.target import Target
 from tests.comparison import tuples, values
 from tests.feeds import day, frame, poisoned
@@ -43,6 +46,23 @@ def test_a_write_that_fails_or_strays_changes_nothing(spark, target):
     assert table.loads() == []
 
 
+@pytest.mark.parametrize(("failing_write", "expected"), [(1, day(1)), (2, day(2))])
+def test_a_reload_stopped_in_either_write_leaves_a_whole_table(spark, target, monkeypatch, failing_write, expected):
+    table, write, writes = target.table("t"), StoredTable._write, count(1)
+    table.replace_in_place(rows_on(spark, 1))
+
+    def unreliable(self, rows, *place):
+        return write(self, poisoned(rows) if next(writes) == failing_write else rows, *place)
+
+    monkeypatch.setattr(StoredTable, "_write", unreliable)
+    with pytest.raises(PySparkException, match="made-up fault"):
+        table.replace_in_place(rows_on(spark, 2))
+
+    assert values(table.read(), "date") == [expected]
+    table.replace_in_place(rows_on(spark, 3))
+    assert values(table.read(), "date") == [day(3)]
+
+
 def test_a_table_remembers_its_period(spark, target):
     target.table("t", "date", "month").replace(rows_on(spark, 1, 40))
 
