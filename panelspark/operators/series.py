@@ -186,3 +186,16 @@ def with_latest_known(df: DataFrame, reports: DataFrame, series: Series) -> Data
     so_far = reports_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     carried = timeline.withColumns({name: F.last(name, ignorenulls=True).over(so_far) for name in values})
     return carried.where("_asks").drop("_asks")
+
+
+def packed_days(df: DataFrame, series: Series, values: Sequence[str]) -> DataFrame:
+    """One row per gathered series: its `first_day`, and in `days` the `values` of every day from then to its last."""
+    filled = fill_days(df.select(*series.keys, series.date, *values), series)
+    days = F.sort_array(F.collect_list(F.struct(series.date, F.struct(*values).alias("values"))))["values"]
+    return filled.groupBy(*series.keys).agg(*named(first_day=F.min(series.date), days=days))
+
+
+def with_packed_day(df: DataFrame, packed: DataFrame, series: Series) -> DataFrame:
+    """Add the values that `packed_days` holds for each row's day. The join needs no partitioning but that by series."""
+    joined = df.join(packed.hint("merge"), list(series.keys), "left")
+    return joined.withColumn("_day", F.get("days", F.datediff(series.date, "first_day"))).select(*df.columns, "_day.*")

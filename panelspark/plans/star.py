@@ -10,10 +10,13 @@ from panelspark.functions.aggregates import latest_known, latest_known_date, tot
 from panelspark.functions.columns import named, stack_rows
 from panelspark.functions.dates import MONTHS_IN_PERIOD, period_start
 from panelspark.functions.numbers import MILLION, positive, ratio
+from panelspark.operators.series import Series, packed_days, with_packed_day
 from panelspark.plans.dimensions import CALENDAR_END, CALENDAR_START
 from panelspark.plans.facts import (
     DOSES_PER_HUNDRED,
+    FEED_CODE,
     NEW_DOSES,
+    POLICY_SERIES,
     TOTAL_DOSES,
     country_series,
     of_known_countries,
@@ -86,18 +89,24 @@ def wide_table(
 ) -> DataFrame:
     """Every row of the case fact with that day's doses and policy, its regions and its calendar parts.
 
-    The three daily tables meet in one shuffle on country and day. Only the calendar has a fixed size, so it alone
-    is broadcast.
+    Tables that were just built are partitioned by country, and are joined where they lie. Stored ones meet in one
+    shuffle on country and day. Only the calendar has a fixed size, so it alone is broadcast.
     """
     fact_columns = ["population", "new_cases", "new_deaths", "weekly_cases_per_million", "weekly_deaths_per_million"]
     doses = [NEW_DOSES, DOSES_PER_HUNDRED]
     descriptions = ["region", "sub_region", "week", "month", "trimester", "semester", "year"]
-    with_doses = join_days(with_regions(case_fact, location), vaccinations_by_day(vaccinations, doses), "left")
-    return (
-        join_days(with_doses, policy_by_day(policy, POLICY_INDEXES), "left")
-        .join(F.broadcast(calendar.withColumnRenamed("date", "date_reported")), "date_reported", "left")
-        .select("date_reported", "country_code", "country_name", *fact_columns, *doses, *POLICY_INDEXES, *descriptions)
-    )
+    wide = with_regions(case_fact, location)
+    if FEED_CODE in case_fact.columns:
+        short_codes = location.select(F.col("alpha_2").alias(FEED_CODE), F.col("alpha_3").alias("countrycode"))
+        policies = packed_days(policy, POLICY_SERIES, POLICY_INDEXES).join(short_codes.hint("merge"), "countrycode")
+        for packed in (packed_days(vaccinations, Series(FEED_CODE, date="date"), doses), policies):
+            wide = with_packed_day(wide, packed, Series(FEED_CODE, date="date_reported"))
+    else:
+        for days in (vaccinations_by_day(vaccinations, doses), policy_by_day(policy, POLICY_INDEXES)):
+            wide = join_days(wide, days, "left")
+    wide = wide.join(F.broadcast(calendar.withColumnRenamed("date", "date_reported")), "date_reported", "left")
+    identity = ["date_reported", "country_code", "country_name"]
+    return wide.select(*identity, *fact_columns, *doses, *POLICY_INDEXES, *descriptions)
 
 
 def totals_by_region_and_period(

@@ -94,6 +94,11 @@ def test_the_vaccination_table_scans_its_feed_once_after_counting_its_keys(spark
     assert len(re.findall(r"Location: .*vaccinations\.parquet", plan)) == 1
 
 
+def test_the_wide_table_shuffles_the_days_of_each_feed_once(spark, small_dir):
+    daily = [columns for columns in shuffles(all_jobs()["star_join"](spark, small_dir)) if "date" in columns]
+    assert len(daily) == 3
+
+
 def test_a_report_reads_and_computes_only_the_columns_it_needs(spark, small_dir):
     plan = plan_of(all_jobs()["map_legend_counts"](spark, small_dir))
     assert "ReadSchema: struct<date_reported:date,country_code:string,new_deaths:bigint>" in plan
