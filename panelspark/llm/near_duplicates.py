@@ -4,9 +4,9 @@ Exact copies are set aside first, and count once in the document frequencies. Te
 signatures share a bucket, and two texts of a bucket are linked if their exact weighted Jaccard similarity reaches the
 threshold. Classes are the connected components of the links.
 
-The pairs of a bucket are not listed. Every member is compared with one pivot, which settles a group of near copies
-in linear time. What is left are pairs that are still in different classes and that no exact bound rules out. Those
-are all verified, so the classes are the same as if every pair of every bucket had been.
+The pairs of a bucket are never listed. Every member is compared with one pivot, which settles a group of near copies
+in linear time. Members that this leaves in different classes are then compared in tiles of bounded size, unless an
+exact bound rules a link out, and a tile returns at most one link per class. So no link within a bucket is lost.
 """
 
 import math
@@ -15,13 +15,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelspark.functions.columns import named
 from panelspark.llm.partitioning import into_tiles, numbered_texts
 from panelspark.llm.shingle_weights import weighted_vectors
-from panelspark.llm.weighted_minhash import Vector, WeightedSampler
+from panelspark.llm.weighted_minhash import Postings, Vector, WeightedSampler
 from panelspark.llm.workers import PerWorker
 from panelspark.operators.components import connected_components
 from panelspark.operators.joins import with_group_aggregates
@@ -43,7 +44,7 @@ class Likeness:
     rows_per_band: int = 5
     seed: int = 0
     block_bytes: int = 8 << 20
-    tile_rows: int = 2048
+    tile_rows: int = 1024
 
 
 def duplicate_classes(
@@ -87,27 +88,22 @@ def _linked_classes(vectors: DataFrame, likeness: Likeness) -> DataFrame:
     """`doc_id` and `class_id` of the texts that have a link."""
     n_bytes = vectors.agg(F.sum(F.length("shingles") + F.length("weights"))).first()[0] or 0
     chunks = max(4, math.ceil(n_bytes / likeness.block_bytes))
-    is_link = F.col("similarity") >= likeness.threshold - _ROUNDING
 
     # The member with the least of its own is the likeliest original of the others.
     pivot = F.min(F.struct((1 - F.col("shared") / F.col("total")).alias("own"), "doc_id"))["doc_id"].alias("pivot")
     banded = vectors.select("doc_id", "total", "shared", F.explode("bands").alias("band"))
-    members = with_group_aggregates(banded, ["band"], pivot, spread_by="doc_id")
-    members = materialize(members.where(F.col("doc_id") != F.col("pivot")))
-    stars = materialize(_verified(members.select("doc_id", "pivot"), vectors, chunks))
-    classes = _components(stars.where(is_link))
+    members = with_group_aggregates(banded, ["band"], pivot, spread_by="doc_id").select("doc_id", "pivot")
+    stars = materialize(_verified(members.where(F.col("doc_id") != F.col("pivot")), vectors, chunks))
+    classes = _components(stars.where(F.col("similarity") >= likeness.threshold - _ROUNDING).drop("similarity"))
 
-    open_pairs = materialize(_open_pairs(members, stars, classes, likeness))
-    if open_pairs.isEmpty():
-        return classes
-    return _components(stars.union(_verified(open_pairs, vectors, chunks)).where(is_link))
+    further = materialize(_further_links(stars, classes, vectors, likeness))
+    return classes if further.isEmpty() else _components(classes.union(further))
 
 
-def _open_pairs(members: DataFrame, stars: DataFrame, classes: DataFrame, likeness: Likeness) -> DataFrame:
-    """The pairs that share a bucket but no class, and may reach the threshold. One of the two is outside the pivot's.
+def _further_links(stars: DataFrame, classes: DataFrame, vectors: DataFrame, likeness: Likeness) -> DataFrame:
+    """Links between the classes of texts that were compared with the same pivot. One of the two is outside its class.
 
-    Two bounds apply. Texts have at most the lesser of their `shared` weights in common. And as one minus similarity
-    is a metric, their similarities to the pivot differ by no more than their own distance.
+    One minus similarity is a metric, so the similarities of two linked texts to the pivot differ by at most `slack`.
     """
     placed = (
         stars.toDF("doc_id", "pivot", "similarity")
@@ -115,27 +111,48 @@ def _open_pairs(members: DataFrame, stars: DataFrame, classes: DataFrame, likene
         .join(classes.toDF("pivot", "pivot_class"), "pivot", "left")
         .withColumn("class_id", F.coalesce("class_id", "doc_id"))
         .withColumn("outside", F.col("class_id") != F.coalesce("pivot_class", "pivot"))
+        .join(vectors.select("doc_id", F.length("shingles").alias("bytes")), "doc_id")
     )
+    outside, similarity, slack = F.col("outside"), F.col("similarity"), 1 - likeness.threshold + 2 * _ROUNDING
+    load = F.greatest(F.col("bytes") / likeness.block_bytes, F.lit(1 / likeness.tile_rows))
+    summary = named(
+        rows=F.ceil(F.sum(F.when(outside, load))),
+        columns=F.ceil(F.sum(load)),
+        nearest_outside=F.max(F.when(outside, similarity)),
+        farthest_inside=F.min(F.when(~outside, similarity)),
+        several_outside=F.min(F.when(outside, F.col("class_id"))) != F.max(F.when(outside, F.col("class_id"))),
+    )
+    may_link = F.when(outside, F.col("several_outside") | (similarity >= F.col("farthest_inside") - slack))
+    may_link = may_link.otherwise(similarity <= F.col("nearest_outside") + slack)
+    undecided = with_group_aggregates(materialize(placed), ["pivot"], *summary, spread_by="doc_id").where(may_link)
 
-    def chunks(rows: Column) -> Column:
-        return F.ceil(rows / likeness.tile_rows)
-
-    grid = named(rows=chunks(F.count_if("outside")), columns=chunks(F.count("*")))
-    members = materialize(members.join(placed, ["doc_id", "pivot"]).drop("pivot", "pivot_class"))
-    members = with_group_aggregates(members, ["band"], *grid, spread_by="doc_id").where(F.col("rows") > 0)
     rows, columns = ("row", F.col("rows")), ("column", F.col("columns"))
-    outsiders = into_tiles(members.where("outside"), F.col("doc_id"), rows, columns).alias("a")
-    everyone = into_tiles(members, F.col("doc_id"), columns, rows).alias("b")
-
-    common = F.least("a.shared", "b.shared")
-    possible = (
-        (F.col("a.class_id") != F.col("b.class_id"))
-        & (~F.col("b.outside") | (F.col("a.doc_id") < F.col("b.doc_id")))
-        & (common >= (likeness.threshold - 2 * _ROUNDING) * (F.col("a.total") + F.col("b.total") - common))
-        & (F.abs(F.col("a.similarity") - F.col("b.similarity")) <= 1 - likeness.threshold + 2 * _ROUNDING)
-    )
-    pairs = outsiders.join(everyone, ["band", "row", "column"]).where(possible)
-    return pairs.select(*named(left=F.least("a.doc_id", "b.doc_id"), right=F.greatest("a.doc_id", "b.doc_id")))
+    asking = into_tiles(undecided.where(outside), F.col("doc_id"), rows, columns).withColumn("asks", F.lit(True))
+    offered = into_tiles(undecided, F.col("doc_id"), columns, rows).withColumn("asks", F.lit(False))
+    tiles = asking.unionByName(offered).select("pivot", "row", "column", "asks", "doc_id", "class_id", "similarity")
+    by_tile = tiles.join(vectors.drop("bands"), "doc_id").groupBy("pivot", "row", "column")
+
+    def link_tile(tile: pa.Table) -> pa.Table:
+        return _spanning_links(tile.filter(tile["asks"]), tile.filter(pc.invert(tile["asks"])), likeness.threshold)
+
+    return by_tile.applyInArrow(link_tile, "left long, right long")
+
+
+def _spanning_links(asking: pa.Table, offered: pa.Table, threshold: float) -> pa.Table:
+    """Just enough pairs of classes to connect all in which an asking text is linked to an offered one."""
+    postings, least = Postings(_vectors_of(offered)), threshold - _ROUNDING
+    shared, total, to_pivot = (offered[name].to_numpy() for name in ("shared", "total", "similarity"))
+    classes = np.concatenate([offered["class_id"].to_numpy(), asking["class_id"].to_numpy()])
+    theirs, own = classes[: len(offered)], classes[len(offered) :]
+    links = []
+    for at, (vector, row) in enumerate(zip(_vectors_of(asking), asking.select(["shared", "similarity"]).to_pylist())):
+        ceiling = np.minimum(shared, row["shared"])
+        possible = (theirs != own[at]) & (ceiling >= (least - _ROUNDING) * (total + vector.total - ceiling))
+        if (possible & (np.abs(to_pivot - row["similarity"]) <= 1 - least + _ROUNDING)).any():
+            linked = np.unique(theirs[possible & (postings.similarities(vector) >= least)])
+            links += [(own[at], other) for other in linked]
+            classes[np.isin(classes, linked)] = own[at]
+    return pa.table(dict(zip(("left", "right"), np.array(links, np.int64).reshape(-1, 2).T)))
 
 
 def _verified(pairs: DataFrame, vectors: DataFrame, chunks: int) -> DataFrame:
@@ -155,9 +172,8 @@ def _verified(pairs: DataFrame, vectors: DataFrame, chunks: int) -> DataFrame:
 
 def _verify_tile(pairs: pa.Table, sent: pa.Table) -> pa.Table:
     vectors = defaultdict(list)
-    for row in sent.to_pylist():
-        shingles, weights = np.frombuffer(row["shingles"], np.uint64), np.frombuffer(row["weights"], np.float32)
-        vectors[row["doc_id"]].append(Vector(shingles, weights, row["total"]))
+    for doc_id, vector in zip(sent["doc_id"].to_pylist(), _vectors_of(sent)):
+        vectors[doc_id].append(vector)
     similarities = [
         max(a.similarity(b) for a in vectors[left] for b in vectors[right])
         for left, right in zip(pairs["left"].to_pylist(), pairs["right"].to_pylist())
@@ -165,9 +181,16 @@ def _verify_tile(pairs: pa.Table, sent: pa.Table) -> pa.Table:
     return pairs.select(["left", "right"]).append_column("similarity", pa.array(similarities, pa.float64()))
 
 
+def _vectors_of(rows: pa.Table) -> list[Vector]:
+    return [
+        Vector(np.frombuffer(row["shingles"], np.uint64), np.frombuffer(row["weights"], np.float32), row["total"])
+        for row in rows.select(["shingles", "weights", "total"]).to_pylist()
+    ]
+
+
 def _components(links: DataFrame) -> DataFrame:
-    """The least id that each linked `doc_id` is connected to, as its `class_id`."""
-    edges = links.select(F.lit(0).alias("group"), F.col("left").cast("string"), F.col("right").cast("string"))
+    """For each `doc_id` in a table of pairs, the least id that it is connected to, as its `class_id`."""
+    edges = links.select(F.lit(0), *(F.col(end).cast("string") for end in links.columns)).toDF("group", "left", "right")
     labels = materialize(connected_components(edges).select(F.col("id").cast("bigint").alias("doc_id"), "component"))
     least = with_group_aggregates(labels, ["component"], F.min("doc_id").alias("class_id"), spread_by="doc_id")
     return materialize(least.select("doc_id", "class_id"))

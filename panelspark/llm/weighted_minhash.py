@@ -6,7 +6,15 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from panelspark.llm.batches import Words, find_sorted, hash_strings, ngram_hashes, offsets_of, value_counts
+from panelspark.llm.batches import (
+    Words,
+    find_sorted,
+    hash_strings,
+    ngram_hashes,
+    offsets_of,
+    positions_within,
+    value_counts,
+)
 
 _TABLE_BITS = 12
 _SHINGLES_AT_ONCE = 256
@@ -49,6 +57,27 @@ class Vector:
         return common / (self.total + other.total - common)
 
 
+class Postings:
+    """Several vectors filed by shingle, so that another can be compared with all of them at once."""
+
+    def __init__(self, vectors: list[Vector]) -> None:
+        shingles = np.concatenate([np.empty(0, np.uint64), *(vector.shingles for vector in vectors)])
+        weights = np.concatenate([np.empty(0, np.float32), *(vector.weights for vector in vectors)])
+        owners = np.repeat(np.arange(len(vectors)), [len(vector.shingles) for vector in vectors])
+        order = np.argsort(shingles)
+        self._shingles, self._weights, self._owners = shingles[order], weights[order], owners[order]
+        self._totals = np.array([vector.total for vector in vectors])
+
+    def similarities(self, other: Vector) -> np.ndarray:
+        """`Vector.similarity` of each filed vector to the other."""
+        starts = np.searchsorted(self._shingles, other.shingles)
+        lengths = np.searchsorted(self._shingles, other.shingles, side="right") - starts
+        places = np.repeat(starts, lengths) + positions_within(lengths)
+        lesser = np.minimum(self._weights[places], np.repeat(other.weights, lengths))
+        common = np.bincount(self._owners[places], lesser, len(self._totals))
+        return common / (self._totals + other.total - common)
+
+
 class WeightedSampler:
     """Draws samples on which two weighted sets agree with a probability equal to their weighted Jaccard similarity.
 
