@@ -11,15 +11,16 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from panelspark.llm.batches import find_sorted, offsets_of, text_slices, value_counts
+from panelspark.llm.partitioning import MAX_RANGES
 from panelspark.llm.weighted_minhash import WeightedSampler, inverse_frequency, shingle_counts
 from panelspark.llm.workers import PerWorker
 
-_COUNTS = pa.schema({"block": pa.int64(), "range": pa.int64(), "shingles": pa.binary(), "counts": pa.binary()})
+_COUNTS = pa.schema({"block": pa.int32(), "range": pa.int32(), "shingles": pa.binary(), "counts": pa.binary()})
 _VECTORS = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -47,7 +48,7 @@ def weighted_vectors(
     """
     n_texts, n_bytes = chosen.agg(F.count("*"), F.sum(F.col("bytes") + 64)).first()
     n_blocks = max(1, math.ceil((n_bytes or 0) / block_bytes))
-    block = F.pmod(F.xxhash64("doc_id"), F.lit(n_blocks)).alias("block")
+    block = F.pmod(F.xxhash64("doc_id"), F.lit(n_blocks)).cast("int").alias("block")
 
     def shingled(docs: pa.Table, notes: pa.Table) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         docs = docs.filter(pc.is_in(docs["doc_id"], notes["doc_id"])).group_by(["doc_id", "text"]).aggregate([])
@@ -79,11 +80,14 @@ def weighted_vectors(
                 rows.append(dict(zip(_VECTORS.names, (doc_id, total, shared, *vector, bands))))
         return pa.Table.from_pylist(rows, _VECTORS)
 
-    blocks, ids = texts.select(block, "doc_id", "text").groupBy("block"), chosen.select(block, "doc_id")
-    counted = blocks.cogroup(ids.groupBy("block")).applyInArrow(count_block, from_arrow_schema(_COUNTS))
-    answers = counted.groupBy("range").applyInArrow(_answer_blocks, from_arrow_schema(_COUNTS))
+    def dealt(df: DataFrame, number: str) -> GroupedData:
+        return df.repartitionById(min(n_blocks, MAX_RANGES), number).groupBy(number)
+
+    blocks, ids = dealt(texts.select(block, "doc_id", "text"), "block"), chosen.select(block, "doc_id")
+    counted = blocks.cogroup(dealt(ids, "block")).applyInArrow(count_block, from_arrow_schema(_COUNTS))
+    answers = dealt(counted, "range").applyInArrow(_answer_blocks, from_arrow_schema(_COUNTS))
     notes = ids.unionByName(answers, allowMissingColumns=True)
-    return blocks.cogroup(notes.groupBy("block")).applyInArrow(weigh_block, from_arrow_schema(_VECTORS))
+    return blocks.cogroup(dealt(notes, "block")).applyInArrow(weigh_block, from_arrow_schema(_VECTORS))
 
 
 def _answer_blocks(reports: pa.Table) -> pa.Table:

@@ -10,8 +10,10 @@ import pytest
 
 from panelspark.llm import jobs, near_duplicates
 from panelspark.llm.near_duplicates import Likeness, drop_near_duplicates, duplicate_classes
+from panelspark.llm.shingle_weights import weighted_vectors
 from panelspark.llm.weighted_minhash import WeightedSampler
-from tests.llm.corpora import ODD_TEXTS, documents, words
+from panelspark.llm.workers import PerWorker
+from tests.llm.corpora import ODD_TEXTS, documents, plan_of, words
 
 
 def edited(base: list[str], seed: int, edits: int) -> list[str]:
@@ -77,9 +79,17 @@ def test_a_large_group_of_copies_takes_few_comparisons_per_document(spark, monke
     assert sum(compared) < 5 * 1_500
 
 
+def test_the_texts_are_shuffled_once_for_both_passes(spark, small_dir, setting):
+    setting("spark.sql.adaptive.enabled", "false")
+    docs = jobs.read_table(spark, small_dir, "documents")
+    chosen = docs.selectExpr("doc_id", "n_chars AS bytes")
+    plan = plan_of(weighted_vectors(docs, chosen, PerWorker(spark, WeightedSampler, 2, 2, 0), 5, 0.8, 100_000))
+    assert plan.count("ReusedExchange") == 1 and "hashpartitioning" not in plan, plan
+
+
 def test_one_unchanged_row_of_each_class_stays(spark):
     base = words(1, 100)
-    rows = [(3, " ".join(base)), (3, " ".join(base)), (9, " ".join(edited(base, 1, 1))), (5, None), (6, ""), (None, "x")]
+    rows = [(3, " ".join(base))] * 2 + [(9, " ".join(edited(base, 1, 1))), (5, None), (6, ""), (None, "x")]
     docs = documents(spark, rows)
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
