@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelspark.functions.columns import named
-from panelspark.llm.partitioning import into_tiles, numbered_texts
+from panelspark.llm.partitioning import into_tiles, materialize_and_release, numbered_texts
 from panelspark.llm.shingle_weights import weighted_vectors
 from panelspark.llm.weighted_minhash import Postings, Vector, WeightedSampler
 from panelspark.llm.workers import PerWorker
@@ -65,7 +65,7 @@ def duplicate_classes(
     sampler = PerWorker(docs.sparkSession, WeightedSampler, likeness.bands, likeness.rows_per_band, likeness.seed)
     least = likeness.threshold - _ROUNDING
     vectors = weighted_vectors(texts, originals, sampler, likeness.shingle_words, least, likeness.block_bytes)
-    classes = _linked_classes(materialize(vectors), likeness).toDF("original", "class_id")
+    classes = _linked_classes(materialize_and_release(vectors), likeness).toDF("original", "class_id")
 
     both = copies.unionByName(classes, allowMissingColumns=True)
     class_id = F.coalesce(F.min("class_id"), "original").alias("found")

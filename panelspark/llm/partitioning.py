@@ -13,6 +13,7 @@ MAX_RANGES = 65_536
 MAX_BROADCAST_ROWS = 200_000
 
 _MARKS_PER_RANGE = 16
+_RELEASE_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def numbered_texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -66,3 +67,16 @@ def broadcast_if_small(df: DataFrame) -> DataFrame:
     """Compute a narrow table now, and mark it for broadcast only if it has at most `MAX_BROADCAST_ROWS` rows."""
     df = materialize(df)
     return F.broadcast(df) if df.count() <= MAX_BROADCAST_ROWS else df.hint("merge")
+
+
+def materialize_and_release(df: DataFrame) -> DataFrame:
+    """`materialize`, after which Spark frees the plan's shuffle files at once, not at some later garbage collection."""
+    conf = df.sparkSession.conf
+    before = conf.get(_RELEASE_SETTING)
+    conf.set(_RELEASE_SETTING, "true")
+    try:
+        # A DataFrame takes on the setting when it is made.
+        releasing = df.select("*")
+    finally:
+        conf.set(_RELEASE_SETTING, before)
+    return materialize(releasing)
