@@ -43,6 +43,7 @@ def weighted_vectors(
 ) -> DataFrame:
     """The `Vector` and `bands` of the `chosen` (`doc_id`, `bytes`) among the `texts` (`doc_id`, `text`).
 
+    A shingle that occurs `n` times in a text weighs `1 + log(n)` times its `inverse_frequency`.
     `shared` is the weight of the shingles that another chosen text has too. No similarity of a text can exceed
     `shared / total`, so texts below `min_shared` are not signed or returned.
     """
@@ -72,7 +73,7 @@ def weighted_vectors(
             is_shared, places = find_sorted(common, shingles)
             frequency = np.ones(len(shingles))
             frequency[is_shared] = frequencies[places]
-            weights = (repeats * inverse_frequency(frequency, n_texts)).astype(np.float32)
+            weights = ((1 + np.log(repeats)) * inverse_frequency(frequency, n_texts)).astype(np.float32)
             total, shared = weights.sum(dtype=np.float64), weights[is_shared].sum(dtype=np.float64)
             if shared >= min_shared * total:
                 vector = shingles[is_shared].tobytes(), weights[is_shared].tobytes()

@@ -25,7 +25,8 @@ def classes_by_all_pairs(rows: list[tuple]) -> dict[int, int]:
     shingles = {}
     for text in {text or "" for _, text in rows}:
         spelt = text.lower().split()
-        shingles[text] = Counter(tuple(spelt[at : at + 5]) for at in range(max(len(spelt) - 4, 1)))
+        counts = Counter(tuple(spelt[at : at + 5]) for at in range(max(len(spelt) - 4, 1)))
+        shingles[text] = {shingle: 1 + math.log(count) for shingle, count in counts.items()}
     frequency, n = Counter(shingle for each in shingles.values() for shingle in each), len(shingles)
     idf = {shingle: 1 + math.log((1 + n) / (1 + count)) / math.log(1 + n) for shingle, count in frequency.items()}
     total = {text: sum(count * idf[shingle] for shingle, count in each.items()) for text, each in shingles.items()}
