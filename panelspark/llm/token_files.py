@@ -5,6 +5,7 @@ and Spark commits a manifest that lists the attempts that succeeded. Readers go
 leaves at most an unlisted file behind.
 """
 
+import re
 import uuid
 from collections.abc import Iterator
 from itertools import chain
@@ -110,4 +111,5 @@ def _read_documents(
 
 
 def _open_folder(uri: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(quote(uri, safe=":/@"))
+    """PyArrow's view of a Hadoop path, which is unescaped and may call S3 by another name."""
+    return FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", uri), safe=":/@"))
