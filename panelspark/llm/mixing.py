@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from panelspark.functions.columns import ColumnOrName, as_column, named
 from panelspark.llm.batches import Words, hash_strings, text_slices
 from panelspark.llm.expressions import uniform
-from panelspark.llm.partitioning import MAX_BROADCAST_ROWS, broadcast_if_small
+from panelspark.llm.partitioning import MAX_BROADCAST_ROWS, look_up
 from panelspark.operators.joins import union_all, with_group_aggregates
 from panelspark.sources.workspace import materialize
 
@@ -75,7 +75,7 @@ class Mixture:
         row = F.struct(*(F.col(f"`{name.replace('`', '``')}`") for name in columns))
         chance = uniform(F.lit(f"mixture {seed}"), F.col(id_col))
         keyed = docs.select(*named(row=row, levels=_levels(self.dimensions), chance=chance))
-        rated = keyed.join(self.cells.select("levels", "rate"), "levels", "left").fillna(0.0, ["rate"])
+        rated = look_up(keyed, self.cells.select("levels", "rate"), "levels", spread_by="chance").fillna(0.0, ["rate"])
         return rated.withColumn("copies", F.floor(F.col("rate") + F.col("chance")).cast("int"))
 
 
@@ -107,7 +107,7 @@ def calibrate_mixture(
     table.set_targets(dimensions, budget, total)
     for _ in range(max_sweeps):
         if table.sweep(max_rate) <= tolerance * total:
-            return Mixture(dimensions, broadcast_if_small(table.result()))
+            return Mixture(dimensions, materialize(table.result()))
     raise RuntimeError(f"raking did not settle in {max_sweeps} sweeps")
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelspark.functions.columns import named
-from panelspark.llm.partitioning import into_tiles, materialize_and_release, numbered_texts
+from panelspark.llm.partitioning import into_tiles, materialize_and_release, numbered_texts, salted_join
 from panelspark.llm.shingle_weights import weighted_vectors
 from panelspark.llm.weighted_minhash import Postings, Vector, WeightedSampler
 from panelspark.llm.workers import PerWorker
@@ -67,11 +67,8 @@ def duplicate_classes(
     vectors = weighted_vectors(texts, originals, sampler, likeness.shingle_words, least, likeness.block_bytes)
     classes = _linked_classes(materialize_and_release(vectors), likeness).toDF("original", "class_id")
 
-    both = copies.unionByName(classes, allowMissingColumns=True)
-    class_id = F.coalesce(F.min("class_id"), "original").alias("found")
-    spread = both.withColumn("spread", F.coalesce("doc_id", "original"))
-    members = with_group_aggregates(spread, ["original"], class_id, spread_by="spread")
-    return members.where(F.col("doc_id").isNotNull()).groupBy("doc_id").agg(F.min("found").alias("class_id"))
+    members = salted_join(copies, classes, "original", spread_by="doc_id")
+    return members.groupBy("doc_id").agg(F.min(F.coalesce("class_id", "original")).alias("class_id"))
 
 
 def drop_near_duplicates(
@@ -105,10 +102,10 @@ def _further_links(stars: DataFrame, classes: DataFrame, vectors: DataFrame, lik
 
     One minus similarity is a metric, so the similarities of two linked texts to the pivot differ by at most `slack`.
     """
+    stars = stars.toDF("doc_id", "pivot", "similarity")
     placed = (
-        stars.toDF("doc_id", "pivot", "similarity")
+        salted_join(stars, classes.toDF("pivot", "pivot_class"), "pivot", spread_by="doc_id")
         .join(classes, "doc_id", "left")
-        .join(classes.toDF("pivot", "pivot_class"), "pivot", "left")
         .withColumn("class_id", F.coalesce("class_id", "doc_id"))
         .withColumn("outside", F.col("class_id") != F.coalesce("pivot_class", "pivot"))
         .join(vectors.select("doc_id", F.length("shingles").alias("bytes")), "doc_id")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from panelspark.functions.columns import named
 from panelspark.llm.batches import positions_within
 from panelspark.llm.cross_polytope import CrossPolytopeTables
-from panelspark.llm.partitioning import broadcast_if_small, into_tiles
+from panelspark.llm.partitioning import into_tiles, look_up
 from panelspark.operators.joins import union_all
 from panelspark.operators.ranking import top_k
 from panelspark.sources.workspace import materialize
@@ -161,13 +161,13 @@ def _search(stored: DataFrame, probing: DataFrame, dimension: int, k: int, setti
 
     sides = stored.select("bucket", F.lit(True).alias("stored")).union(probing.select("bucket", F.lit(False)))
     sizes = sides.groupBy("bucket").agg(*named(rows=F.count_if("stored"), queries=F.count_if(~F.col("stored"))))
-    crowded = broadcast_if_small(sizes.where(F.greatest("rows", "queries") > settings.tile_rows))
+    crowded = materialize(sizes.where(F.greatest("rows", "queries") > settings.tile_rows))
     axes = [
         (f"{side}_chunk", F.greatest(F.ceil(F.col(side) / settings.tile_rows), F.lit(1)))
         for side in ("rows", "queries")
     ]
     row_tiles, query_tiles = (
-        into_tiles(side.join(crowded, "bucket", "left"), F.col("id"), *order).groupBy("bucket", *dict(axes))
+        into_tiles(look_up(side, crowded, "bucket", spread_by="id"), F.col("id"), *order).groupBy("bucket", *dict(axes))
         for side, order in ((stored, axes), (probing, axes[::-1]))
     )
     ranked = row_tiles.cogroup(query_tiles).applyInArrow(rank_tile, _NEAREST)

@@ -13,6 +13,7 @@ MAX_RANGES = 65_536
 MAX_BROADCAST_ROWS = 200_000
 
 _MARKS_PER_RANGE = 16
+_SALTS = 4_096
 _RELEASE_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -63,10 +64,22 @@ def into_tiles(df: DataFrame, key: Column, own: tuple[str, Column], other: tuple
     return placed.withColumn(other[0], F.explode(F.sequence(F.lit(0).cast("bigint"), other[1] - 1)))
 
 
-def broadcast_if_small(df: DataFrame) -> DataFrame:
-    """Compute a narrow table now, and mark it for broadcast only if it has at most `MAX_BROADCAST_ROWS` rows."""
-    df = materialize(df)
-    return F.broadcast(df) if df.count() <= MAX_BROADCAST_ROWS else df.hint("merge")
+def salted_join(df: DataFrame, table: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """Left-join a table with one row per `key`, however many rows of `df` share one. `df` is read twice.
+
+    Rows are salted by `spread_by`, and a row of the table is copied only for the salts that occur with its key.
+    """
+    salted = df.withColumn("_salt", F.xxhash64(spread_by).bitwiseAND(_SALTS - 1))
+    salts = salted.groupBy(key).agg(F.collect_set("_salt").alias("_salt"))
+    copies = salts.join(table, key).withColumn("_salt", F.explode("_salt"))
+    return salted.join(copies, [key, "_salt"], "left").drop("_salt")
+
+
+def look_up(df: DataFrame, table: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """`salted_join` with a narrow, stored table, or a broadcast join if that has at most `MAX_BROADCAST_ROWS`."""
+    if table.count() <= MAX_BROADCAST_ROWS:
+        return df.join(F.broadcast(table), key, "left")
+    return salted_join(df, table, key, spread_by)
 
 
 def materialize_and_release(df: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from panelspark.functions.columns import ColumnOrName, named
 from panelspark.llm.batches import Words, as_bytes, hash_strings, ngram_hashes, offsets_of, text_slices, value_counts
-from panelspark.llm.partitioning import broadcast_if_small
+from panelspark.llm.partitioning import look_up
 from panelspark.sources.workspace import materialize
 
 FEATURE_BITS = 20
@@ -77,8 +77,8 @@ def train_quality_model(
     label = F.col(label_col).cast("int")
     votes = labels.where(label.isin(0, 1)).groupBy(F.col(id_col).alias("id"))
     votes = votes.agg(*named(label=F.min(label), agreed=F.min(label) == F.max(label))).where("agreed").dropna()
-    chosen = broadcast_if_small(votes.orderBy(F.xxhash64("id"), "id").limit(max_examples).select("id", "label"))
-    texts = docs.select(*named(id=id_col, text=text_col)).join(chosen, "id")
+    chosen = materialize(votes.orderBy(F.xxhash64("id"), "id").limit(max_examples).select("id", "label"))
+    texts = look_up(docs.select(*named(id=id_col, text=text_col)), chosen, "id", spread_by="id").dropna(subset="label")
     examples = materialize(texts.select("id", "label", _features("text").alias("features")).distinct())
 
     n_examples, n_good, n_entries = examples.agg(F.count("*"), F.sum("label"), F.sum(F.size("features"))).first()

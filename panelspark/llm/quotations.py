@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelspark.functions.columns import computed_once, named
+from panelspark.llm.partitioning import salted_join
 from panelspark.operators.joins import with_group_aggregates
 from panelspark.operators.ranking import with_row_index
 from panelspark.sources.workspace import materialize
@@ -50,7 +51,7 @@ def thread_messages(
     sources = _with_originals(_passages(ordered), era_size=math.isqrt(ordered.count()) + 1)
     replies = ordered.select("place").join(_parents(sources, min_evidence), "place", "left")
     parent_ids = ordered.select(*named(parent="place", reply_to="message_id"))
-    placed = _with_ancestry(materialize(replies)).join(parent_ids, "parent")
+    placed = salted_join(_with_ancestry(materialize(replies)), parent_ids, "parent", spread_by="place")
     body = F.btrim(F.regexp_replace("text", _QUOTED_LINE, ""), F.lit("\n"))
     reply_to = F.when(F.col("turn") > 0, F.col("reply_to"))
     return ordered.join(placed, "place").select(
@@ -140,7 +141,7 @@ def _with_ancestry(replies: DataFrame) -> DataFrame:
 
     while not (pending := state.where(~F.col("settled"))).isEmpty():
         ancestors = state.select(F.col("place").alias("thread"), F.struct("*").alias("up"))
-        advanced = pending.join(ancestors, "thread").select(
+        advanced = salted_join(pending, ancestors, "thread", spread_by="place").select(
             "place",
             "parent",
             "up.thread",

@@ -80,3 +80,13 @@ def test_running_sums_and_maxima_cross_their_blocks(spark):
     found = table(spark, "x array<int>", zip(arrays))
     found = found.select(running(F.col("x"), lambda a, b: a + b), running(F.col("x"), F.greatest)).collect()
     assert found == [(list(accumulate(x, initial=0)), list(accumulate(x, max, initial=0))) for x in arrays]
+
+
+@pytest.mark.parametrize("broadcast_rows", [0, 10])
+def test_a_look_up_keeps_every_row_of_a_hot_key_with_or_without_a_broadcast(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(partitioning, "MAX_BROADCAST_ROWS", broadcast_rows)
+    rows = table(spark, "key array<string>, n long", [*((["hot", None], n) for n in range(500)), (["cold"], 0)])
+    known = table(spark, "key array<string>, value int", [(["hot", None], 1), (["unused"], 2)])
+    found = partitioning.look_up(rows, known, "key", spread_by="n")
+    assert ("_salt" in plan_of(found)) == (broadcast_rows == 0)
+    assert dict(found.groupBy("value").count().collect()) == {1: 500, None: 1}
