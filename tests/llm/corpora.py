@@ -14,7 +14,7 @@ ODD_TEXTS = [
     "a",
     "12345 !!!",
     "Ça va?  Très   bien.\r\nΟΔΟΣ. İstanbul, don't… <|endoftext|> end ",
-    "😀 é ́x   中文。没有空格　 \x00\x1f ﻿z.",
+    "😀 e\u0301 \u0301x \u00a0 中文。没有空格\u3000 \x00\x1f \ufeffz.",
 ]
 
 # Names that the operators use for columns of their own.

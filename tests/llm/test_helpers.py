@@ -17,9 +17,9 @@ from panelspark.llm.batches import WordCache, text_slices
 from panelspark.llm.expressions import running
 from panelspark.llm.jobs import BYTE_TOKENIZER, WORD_TOKENIZER, vocabulary_path
 from panelspark.llm.tokenizing import Encoder
-from tests.llm.corpora import ODD_TEXTS, documents, prose, table
+from tests.llm.corpora import ODD_TEXTS, documents, plan_of, prose, table
 
-TRICKY = st.text(" \n\t\r  .,'!sStaZé́Σ9中😀", max_size=40) | st.text(max_size=40)
+TRICKY = st.text(" \n\t\r\u00a0\u2003.,'!sStaZé\u0301Σ9中😀", max_size=40) | st.text(max_size=40)
 
 
 @pytest.fixture(scope="module", params=[BYTE_TOKENIZER, WORD_TOKENIZER])

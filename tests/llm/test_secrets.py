@@ -80,8 +80,8 @@ def test_the_allow_list_suppresses_candidates_but_not_patterns(spark):
 
 
 def test_redaction_merges_overlaps_and_changes_nothing_else(spark):
-    texts = [*ODD_TEXTS, f"😀 token={'0a1b' * 8}﻿ é {BASE64_KEY}", HEX_KEY]
-    expected = [*ODD_TEXTS, "😀 [SECRET]﻿ é [SECRET]", "[SECRET]"]
+    texts = [*ODD_TEXTS, f"😀 token={'0a1b' * 8}\ufeff é {BASE64_KEY}", HEX_KEY]
+    expected = [*ODD_TEXTS, "😀 [SECRET]\ufeff é [SECRET]", "[SECRET]"]
     assert scanned(spark, texts, redact("text", secret_spans("text"))) == expected
 
 
