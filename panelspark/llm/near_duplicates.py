@@ -29,6 +29,7 @@ from panelspark.operators.joins import with_group_aggregates
 from panelspark.sources.workspace import materialize
 
 _ROUNDING = 1e-9
+_MIN_CHUNKS = 16
 
 
 @dataclass(frozen=True)
@@ -84,7 +85,7 @@ def drop_near_duplicates(
 def _linked_classes(vectors: DataFrame, likeness: Likeness) -> DataFrame:
     """`doc_id` and `class_id` of the texts that have a link."""
     n_bytes = vectors.agg(F.sum(F.length("shingles") + F.length("weights"))).first()[0] or 0
-    chunks = max(4, math.ceil(n_bytes / likeness.block_bytes))
+    chunks = max(_MIN_CHUNKS, math.ceil(n_bytes / likeness.block_bytes))
 
     # The member with the least of its own is the likeliest original of the others.
     pivot = F.min(F.struct((1 - F.col("shared") / F.col("total")).alias("own"), "doc_id"))["doc_id"].alias("pivot")
@@ -153,11 +154,11 @@ def _spanning_links(asking: pa.Table, offered: pa.Table, threshold: float) -> pa
 
 
 def _verified(pairs: DataFrame, vectors: DataFrame, chunks: int) -> DataFrame:
-    """The exact `similarity` of each distinct pair of ids, as `left` and `right`.
+    """The exact `similarity` of each distinct pair of a text and a pivot, as `left` and `right`.
 
-    Pairs are dealt over a grid by their two ids. A tile receives each vector it needs once, and at most two `chunks`.
+    Pairs are dealt into `chunks` by the text, which has at most one pivot per band. A chunk gets each vector once.
     """
-    tile = F.pmod(F.xxhash64("left"), F.lit(chunks)) * chunks + F.pmod(F.xxhash64("right"), F.lit(chunks))
+    tile = F.pmod(F.xxhash64("left"), F.lit(chunks))
     tiled = pairs.toDF("left", "right").distinct().withColumn("tile", tile)
     needed = tiled.select("tile", F.explode(F.array("left", "right")).alias("doc_id"))
     needed = needed.groupBy("doc_id").agg(F.collect_set("tile").alias("tiles"))
