@@ -32,7 +32,8 @@ class Words:
     @classmethod
     def of(cls, texts: pa.Array, trim: str = "") -> "Words":
         """Split at white space, and take the ASCII characters in `trim` off both ends of each word."""
-        lists = pc.utf8_split_whitespace(texts)
+        # On trailing white space, Arrow's split depends on the byte after the text, so that goes first.
+        lists = pc.utf8_split_whitespace(pc.utf8_rtrim_whitespace(texts))
         words = pc.ascii_trim(lists.flatten(), trim) if trim else lists.flatten()
         filled = pc.binary_length(words).to_numpy() > 0
         encoded = words.filter(filled).dictionary_encode()

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
 from panelspark.llm import partitioning
-from panelspark.llm.batches import WordCache, text_slices
+from panelspark.llm.batches import WordCache, Words, text_slices
 from panelspark.llm.expressions import running
 from panelspark.llm.jobs import BYTE_TOKENIZER, WORD_TOKENIZER, vocabulary_path
 from panelspark.llm.tokenizing import Encoder
@@ -55,6 +55,13 @@ def test_a_full_cache_starts_afresh_without_changing_results():
     assert answers == [["A", "B"], ["C", "B"], ["A"]] and asked == ["a", "b", "c", "a"]
 
 
+@pytest.mark.parametrize("next_byte", [b"a", b"\x80", b"\xff"])
+def test_words_do_not_depend_on_the_memory_after_a_text(next_byte):
+    edges = pa.array([0, 5], pa.int32()).buffers()[1]
+    texts = pa.StringArray.from_buffers(1, edges, pa.py_buffer(b"w \n\t " + next_byte))
+    assert Words.of(texts).vocabulary.to_pylist() == ["w"]
+
+
 def test_slices_keep_every_text_whole_and_in_order():
     runs = [run.to_pylist() for run in text_slices(pa.array(["aaaa", None, "b" * 30, "cc", "dd"]), max_bytes=8)]
     assert len(runs) > 1 and sum(runs, []) == ["aaaa", "", "b" * 30, "cc", "dd"]
