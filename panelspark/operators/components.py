@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelspark.functions.columns import named, stack_rows
+from panelspark.operators.joins import salted_join
 from panelspark.operators.skew import hot_keys
 from panelspark.sources.workspace import materialize
 
@@ -19,7 +20,8 @@ def connected_components(edges: DataFrame, max_local_edges: int = MAX_LOCAL_EDGE
 
     While a group has more than `max_local_edges` edges, every node merges into the neighbour with the least
     hash. That shrinks any graph, chains included, by a constant share per pass (Bögeholz, Brand and Todor, 2020).
-    The remainder of each group is then finished in one task.
+    The remainder of each group is then finished in one task. Labels are joined with a salt, as one node may be at the
+    end of most edges and one component may hold most nodes.
     """
     edges = materialize(_simplified(edges))
     merges = []
@@ -27,11 +29,11 @@ def connected_components(edges: DataFrame, max_local_edges: int = MAX_LOCAL_EDGE
         if hot_keys(edges, ["group"], max_local_edges).isEmpty():
             break
         merges.append(materialize(_least_hashed_neighbours(edges, seed)))
-        edges = materialize(_simplified(_relabelled(_relabelled(edges, "left", merges[-1]), "right", merges[-1])))
+        edges = materialize(_contracted(edges, merges[-1]))
 
     labels = edges.groupBy("group").applyInArrow(_local_components, "id string, component string")
     for merge in reversed(merges):
-        labels = materialize(_relabelled(merge, "component", labels))
+        labels = materialize(_relabelled(merge, "component", labels, spread_by="id"))
     return labels
 
 
@@ -66,7 +68,14 @@ def _least_hashed_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     return offers.groupBy("id").agg(F.min("offer")["node"].alias("component"))
 
 
-def _relabelled(df: DataFrame, column: str, labels: DataFrame) -> DataFrame:
+def _contracted(edges: DataFrame, labels: DataFrame) -> DataFrame:
+    """The edges that remain between components when each node is replaced by its own."""
+    marked = edges.withColumn("edge", F.xxhash64("left", "right"))
+    half_done = materialize(_relabelled(marked, "left", labels, spread_by="edge"))
+    return _simplified(_relabelled(half_done, "right", labels, spread_by="edge"))
+
+
+def _relabelled(df: DataFrame, column: str, labels: DataFrame, spread_by: str) -> DataFrame:
     """Replace the nodes in `column` by their component; those without one stay."""
-    joined = df.join(labels.select(F.col("id").alias(column), F.col("component").alias("_label")), column, "left")
+    joined = salted_join(df, labels.select("id", "component").toDF(column, "_label"), column, spread_by)
     return joined.withColumn(column, F.coalesce("_label", column)).select(*df.columns)
