@@ -16,6 +16,7 @@ from panelspark.plans.map_classes import CASE_MAPS, DEATH_MAPS, VACCINATION_MAPS
 from panelspark.refresh.tasks import side_by_side
 from panelspark.sources.feeds import CASES
 from panelspark.sources.target import Target, save
+from panelspark.sources.workspace import materialize
 
 DEFAULT_MEASURE = "new_cases_per_million"
 DEFAULT_NAMES = ("Arvandia", "Belquoré", "Cindrath", "Dovrenmark", "Nauvexia")
@@ -94,7 +95,9 @@ def map_frames_deaths(
 ) -> DataFrame:
     """Class every country and day for one or all three animated maps of deaths."""
     measures = charts.offered(measure, DEATH_MAPS)
-    return maps.frames(open_panel(spark, data_dir, loaded).case_fact, "date_reported", measures, compat)
+    mapped = open_panel(spark, data_dir, loaded).case_fact.select("date_reported", "country_code", *measures)
+    # The rows and the padding both read these columns, so a fact that is not stored yet is computed once for both.
+    return maps.frames(mapped if loaded else materialize(mapped), "date_reported", measures, compat)
 
 
 def map_frames_vaccinations(

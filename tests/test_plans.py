@@ -99,6 +99,10 @@ def test_the_wide_table_shuffles_the_days_of_each_feed_once(spark, small_dir):
     assert len(daily) == 3
 
 
+def test_the_deaths_map_does_not_build_its_fact_again_for_the_padding(spark, small_dir):
+    assert "Window" not in plan_of(all_jobs()["map_frames_deaths"](spark, small_dir))
+
+
 def test_a_report_reads_and_computes_only_the_columns_it_needs(spark, small_dir):
     plan = plan_of(all_jobs()["map_legend_counts"](spark, small_dir))
     assert "ReadSchema: struct<date_reported:date,country_code:string,new_deaths:bigint>" in plan
