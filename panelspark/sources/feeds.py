@@ -1,5 +1,6 @@
 """The input feeds: their declared columns, and how they are read from a data folder."""
 
+import re
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, replace
 
@@ -48,6 +49,8 @@ SPLIT_CSV_SETTING = "spark.panelspark.splitCsv"
 FILES_PER_BATCH = 10_000
 # By default, a stream skips a file whose timestamp is a week older than the newest it has seen.
 _ANY_AGE = "36500d"
+_SUFFIXES = ("parquet", "csv", "jsonl", "json")
+_JSON_KEY = re.compile(r'"([\w-]+)"\s*:')
 
 
 class MissingColumnsError(ValueError):
@@ -64,6 +67,10 @@ def struct_of(columns: Mapping[str, DataType]) -> StructType:
     return StructType([StructField(name, kind) for name, kind in columns.items()])
 
 
+def _plain_name(name: str) -> str:
+    return name.lower().replace("-", "_")
+
+
 @dataclass(frozen=True)
 class Feed:
     """A named input and the columns that are needed from it. Other columns are never read.
@@ -88,26 +95,27 @@ class Feed:
     def is_in(self, spark: SparkSession, data_dir: str) -> bool:
         """Whether `read` finds a file or folder for this feed."""
         folder = Folder(spark, data_dir)
-        return any(folder.has(f"{self.name}.{suffix}") for suffix in ("parquet", "csv", "json"))
+        return any(folder.has(f"{self.name}.{suffix}") for suffix in _SUFFIXES)
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        """Read `<name>.parquet`, or else the publisher's own `<name>.csv` or `<name>.json` (an array of records).
+        """Read `<name>.parquet`, or else the publisher's own `<name>.csv`, `<name>.jsonl` or `<name>.json`.
 
-        Each may be a file or a folder of files. A missing column is an error; Spark would fill it with nulls.
+        Each may be a file or a folder of files. A `.jsonl` file has one record per line and is split between tasks; a
+        `.json` file is one array of records and cannot be. A missing column is an error, not a column of nulls.
         """
         folder = Folder(spark, data_dir)
         path = f"{folder.path}/{self.name}"
         if folder.has(f"{self.name}.parquet"):
             self._require(spark.read.parquet(f"{path}.parquet").columns)
             return spark.read.schema(self.schema).parquet(f"{path}.parquet").select(*self.columns)
-        text = spark.read.option("mode", "FAILFAST")
         if folder.has(f"{self.name}.csv"):
             whole_files = self.free_text and spark.conf.get(SPLIT_CSV_SETTING, "false") != "true"
-            dialect = text.options(header=True, escape='"', enforceSchema=False, multiLine=whole_files)
-            return self._typed(dialect.csv(f"{path}.csv"))
-        if folder.has(f"{self.name}.json"):
-            return self._typed(text.json(f"{path}.json", primitivesAsString=True, multiLine=True))
-        raise FileNotFoundError(f"{data_dir} has no {self.name}.parquet, {self.name}.csv or {self.name}.json")
+            dialect = spark.read.options(header=True, escape='"', enforceSchema=False, multiLine=whole_files)
+            return self._typed(dialect.csv(f"{path}.csv", mode="FAILFAST"))
+        for suffix in ("jsonl", "json"):
+            if folder.has(f"{self.name}.{suffix}"):
+                return self._typed(self._json_as_text(spark, f"{path}.{suffix}", whole_files=suffix == "json"))
+        raise FileNotFoundError(f"{data_dir} has no {self.name} in any of the formats {', '.join(_SUFFIXES)}")
 
     def stream(self, spark: SparkSession, data_dir: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
         """Follow `<name>.parquet` as a stream of the files that are added to it."""
@@ -119,6 +127,15 @@ class Feed:
         suffix = "{parquet}" if folder.has_file(f"{self.name}.parquet") else "parquet"
         return reader.parquet(f"{path}.{suffix}").select(*self.columns)
 
+    def _json_as_text(self, spark: SparkSession, path: str, whole_files: bool) -> DataFrame:
+        """Records must spell their keys alike, so the first gives the schema. If it lacks a key, all are searched."""
+        reader = spark.read.options(mode="FAILFAST", primitivesAsString=True, multiLine=whole_files)
+        opening = spark.read.text(path, lineSep="}").take(1)
+        spellings = {_plain_name(key): key for (record,) in opening for key in _JSON_KEY.findall(record)}
+        if spellings.keys() >= self.columns.keys():
+            reader = reader.schema(struct_of({spellings[name]: StringType() for name in self.columns}))
+        return reader.json(path)
+
     def _require(self, found: Iterable[str]) -> None:
         present = {name.lower() for name in found}
         if missing := [name for name in self.columns if name not in present]:
@@ -126,7 +143,7 @@ class Feed:
 
     def _typed(self, text: DataFrame) -> DataFrame:
         """Bind text columns by name, whatever their case and hyphens, and cast them. `12.0` is a count."""
-        renamed = text.toDF(*(name.lower().replace("-", "_") for name in text.columns))
+        renamed = text.toDF(*map(_plain_name, text.columns))
         self._require(renamed.columns)
         counts = [name for name, kind in self.columns.items() if kind == LongType()]
         plain = renamed.withColumns({name: F.regexp_replace(name, r"\.0\z", "") for name in counts})

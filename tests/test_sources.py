@@ -51,6 +51,33 @@ def test_a_publishers_json_array_is_bound_despite_its_hyphens(spark, tmp_path):
     assert tuples(found) == [("NA", "007", "7")]
 
 
+def test_json_lines_are_split_between_tasks_and_parsed_only_when_read(spark, tmp_path, setting):
+    setting("spark.sql.files.maxPartitionBytes", "4096")
+    record = {name.replace("_", "-").title(): None for name in LOCATIONS.columns}
+    lines = [json.dumps(record | {"Country-Code": code}) for code in range(100)]
+    (tmp_path / "locations.jsonl").write_text("\n".join(lines))
+
+    found = LOCATIONS.read(spark, str(tmp_path)).withColumn("task", F.spark_partition_id()).collect()
+    assert sorted(int(row.country_code) for row in found) == list(range(100))
+    assert len({row.task for row in found}) > 1
+
+    # The cut-off last line is made up for the test.
+    (tmp_path / "locations.jsonl").write_text("\n".join([*lines, '{"Name": ']))
+    damaged = LOCATIONS.read(spark, str(tmp_path))
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        damaged.collect()
+
+
+def test_a_key_that_the_first_json_record_lacks_is_looked_for_in_all(spark, tmp_path):
+    sparse = dict.fromkeys(LOCATIONS.columns.keys() - {"region"}, "x")
+    (tmp_path / "locations.json").write_text(json.dumps([sparse, sparse | {"Region": "North"}]))
+    assert set(values(LOCATIONS.read(spark, str(tmp_path)), "region")) == {None, "North"}
+
+    (tmp_path / "locations.json").write_text(json.dumps([sparse]))
+    with pytest.raises(MissingColumnsError, match="region"):
+        LOCATIONS.read(spark, str(tmp_path))
+
+
 def test_a_missing_feed_or_column_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         CASES.read(spark, str(tmp_path))
