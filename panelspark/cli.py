@@ -4,7 +4,7 @@ import argparse
 import datetime
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -36,7 +36,7 @@ _OPTION_TYPES = {
     Sequence[str]: {"nargs": "+"},
 }
 _HELP = {
-    "data_dir": "the folder that holds the feeds",
+    "data_dir": "the folder that holds the input tables",
     "target": "the folder that holds the outputs",
     "loaded": "the target of an earlier refresh, whose tables are read instead of being built again",
     "compat": "label values below the first class the way older reports do",
@@ -60,24 +60,29 @@ def all_jobs() -> dict[str, Job]:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one job, and write or show what it returns."""
-    options = vars(_parser().parse_args(arguments))
+    """Run one of the library's own jobs."""
+    run_command("panelspark", "Run one job over a folder of epidemic feeds.", all_jobs(), arguments)
+
+
+def run_command(program: str, purpose: str, jobs: Mapping[str, Job], arguments: Sequence[str] | None = None) -> None:
+    """Run the job that the arguments name, and write or show what it returns."""
+    options = vars(_parser(program, purpose, jobs).parse_args(arguments))
     name, output, file_format = options.pop("job"), options.pop("output"), options.pop("format")
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
 
-    result = all_jobs()[name](build_session(f"panelspark {name}"), **options)
+    result = jobs[name](build_session(f"panelspark {name}"), **options)
     if output:
         _WRITERS[file_format](result, f"{output.rstrip('/')}/{name}")
     else:
         result.show(truncate=False)
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(program: str, purpose: str, jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
     """One subcommand per job, whose options are the job's own parameters."""
-    parser = argparse.ArgumentParser(prog="panelspark", description="Run one job over a folder of epidemic feeds.")
+    parser = argparse.ArgumentParser(prog=program, description=purpose)
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
-    for name, job in all_jobs().items():
+    for name, job in jobs.items():
         command = commands.add_parser(name, help=inspect.getdoc(job).splitlines()[0], description=inspect.getdoc(job))
         _session, folder, *parameters = inspect.signature(job).parameters.values()
         command.add_argument(folder.name, help=_HELP[folder.name])
