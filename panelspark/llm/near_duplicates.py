@@ -20,12 +20,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelspark.functions.columns import named
-from panelspark.llm.partitioning import into_tiles, materialize_and_release, numbered_texts, salted_join
+from panelspark.llm.partitioning import into_tiles, materialize_and_release, numbered_texts
 from panelspark.llm.shingle_weights import weighted_vectors
 from panelspark.llm.weighted_minhash import Postings, Vector, WeightedSampler
 from panelspark.llm.workers import PerWorker
 from panelspark.operators.components import connected_components
-from panelspark.operators.joins import with_group_aggregates
+from panelspark.operators.joins import salted_join, with_group_aggregates
 from panelspark.sources.workspace import materialize
 
 _ROUNDING = 1e-9

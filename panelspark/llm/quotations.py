@@ -11,8 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelspark.functions.columns import computed_once, named
-from panelspark.llm.partitioning import salted_join
-from panelspark.operators.joins import with_group_aggregates
+from panelspark.operators.joins import salted_join, with_group_aggregates
 from panelspark.operators.ranking import with_row_index
 from panelspark.sources.workspace import materialize
 
