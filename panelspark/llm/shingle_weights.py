@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from panelspark.llm.batches import find_sorted, offsets_of, text_slices, value_counts
+from panelspark.llm.batches import as_bytes, find_sorted, offsets_of, text_slices, value_counts
 from panelspark.llm.partitioning import MAX_RANGES
 from panelspark.llm.weighted_minhash import WeightedSampler, inverse_frequency, shingle_counts
 from panelspark.llm.workers import PerWorker
@@ -61,10 +61,7 @@ def weighted_vectors(
         each = [shingles for _, shingles, _ in shingled(docs, notes)]
         shingles, counts = value_counts(np.concatenate([np.empty(0, np.uint64), *each]))
         ranges, sizes = value_counts((shingles >> 32) * n_blocks >> 32)
-        edges = offsets_of(sizes)
-        parts = zip(ranges.tolist(), edges, edges[1:])
-        rows = [_packed(key[0].as_py(), index, shingles[a:b], counts[a:b]) for index, a, b in parts]
-        return pa.Table.from_pylist(rows, _COUNTS)
+        return _packed(np.full(len(ranges), key[0].as_py()), ranges, sizes, shingles, counts)
 
     def weigh_block(docs: pa.Table, notes: pa.Table) -> pa.Table:
         common, frequencies, _ = _unpacked(notes.filter(pc.is_valid(notes["range"])).sort_by("range"))
@@ -93,30 +90,51 @@ def weighted_vectors(
 
 def _answer_blocks(reports: pa.Table) -> pa.Table:
     """Add up one range's counts, and tell each block the totals of its shingles that are in more than one text."""
-    shingles, counts, edges = _unpacked(reports)
+    shingles, counts, sizes = _unpacked(reports)
     _, inverse = np.unique(shingles, return_inverse=True)
-    totals = np.bincount(inverse, counts)[inverse].astype(np.uint64)
-    rows = []
-    for block, index, start, stop in zip(reports["block"].to_pylist(), reports["range"].to_pylist(), edges, edges[1:]):
-        if len(places := start + np.flatnonzero(totals[start:stop] > 1)):
-            rows.append(_packed(block, index, shingles[places], totals[places]))
-    return pa.Table.from_pylist(rows, _COUNTS)
+    totals = np.bincount(inverse, counts)[inverse]
+    is_shared = totals > 1
+    sizes = np.add.reduceat(is_shared, offsets_of(sizes)[:-1], dtype=np.int64)
+    blocks, ranges = (reports[name].to_numpy()[sizes > 0] for name in ("block", "range"))
+    return _packed(blocks, ranges, sizes[sizes > 0], shingles[is_shared], totals[is_shared])
 
 
-def _packed(block: int, index: int, shingles: np.ndarray, counts: np.ndarray) -> dict:
-    """Gaps and counts are small numbers. Stored byte plane by byte plane, their zeros vanish in the shuffle's codec."""
+def _packed(
+    blocks: np.ndarray, ranges: np.ndarray, sizes: np.ndarray, shingles: np.ndarray, counts: np.ndarray
+) -> pa.Table:
+    """One row for each run of ascending shingles with their counts. The runs lie end to end and none is empty.
+
+    Gaps and counts are small numbers. Stored byte plane by byte plane, their zeros vanish in the shuffle's codec.
+    """
+    edges = offsets_of(sizes)
     gaps = np.diff(shingles, prepend=np.uint64(0))
-    planes = (values.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes() for values in (gaps, counts))
-    return dict(zip(_COUNTS.names, (block, index, *planes)))
+    gaps[edges[:-1]] = shingles[edges[:-1]]
+    offsets = pa.py_buffer((edges * 8).astype(np.int32))
+    planes = (pa.py_buffer(_transposed(values.astype("<u8"), sizes, into_planes=True)) for values in (gaps, counts))
+    columns = (pa.Array.from_buffers(pa.binary(), len(sizes), [None, offsets, data]) for data in planes)
+    return pa.table([blocks.astype(np.int32), ranges.astype(np.int32), *columns], schema=_COUNTS)
 
 
 def _unpacked(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The shingles and counts of `_packed` rows laid end to end, and where each row starts."""
+    """The shingles and counts of `_packed` rows laid end to end, and the size of each row."""
+    sizes = pc.binary_length(rows["shingles"]).to_numpy().astype(np.int64) // 8
+    gaps, counts = (
+        _transposed(np.frombuffer(b"".join(as_bytes(rows[name])), "<u8"), sizes, into_planes=False)
+        for name in ("shingles", "counts")
+    )
+    # One sum runs through all rows and wraps around. Each row takes off what it had reached before the row began.
+    reached, starts = np.cumsum(gaps), offsets_of(sizes)[:-1]
+    return reached - np.repeat(reached[starts] - gaps[starts], sizes), counts, sizes
 
-    def numbers(planes: bytes) -> np.ndarray:
-        return np.frombuffer(planes, np.uint8).reshape(8, -1).T.copy().view("<u8").ravel()
 
-    none = np.empty(0, np.uint64)
-    shingles = [np.cumsum(numbers(gaps)) for gaps in rows["shingles"].to_pylist()]
-    counts = [numbers(planes) for planes in rows["counts"].to_pylist()]
-    return np.concatenate([none, *shingles]), np.concatenate([none, *counts]), offsets_of(list(map(len, counts)))
+def _transposed(values: np.ndarray, sizes: np.ndarray, into_planes: bool) -> np.ndarray:
+    """Turn each run of 64-bit values into its eight byte planes, or back.
+
+    Runs get shorter and more numerous as a corpus grows, so all those of one size are turned at once.
+    """
+    turned, starts = np.empty_like(values), offsets_of(sizes)[:-1]
+    for size in np.unique(sizes):
+        places = starts[sizes == size, None] + np.arange(size)
+        runs = values[places].view(np.uint8).reshape((-1, size, 8) if into_planes else (-1, 8, size))
+        turned[places] = runs.swapaxes(1, 2).reshape(len(places), -1).view("<u8")
+    return turned

@@ -8,7 +8,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from panelspark.llm import jobs, near_duplicates
+from panelspark.llm import jobs, near_duplicates, shingle_weights
 from panelspark.llm.near_duplicates import Likeness, drop_near_duplicates, duplicate_classes
 from panelspark.llm.shingle_weights import weighted_vectors
 from panelspark.llm.weighted_minhash import WeightedSampler
@@ -49,6 +49,15 @@ def test_samples_agree_as_often_as_the_weighted_similarity_says(size):
     assert agreement == pytest.approx(np.minimum(left, right).sum() / np.maximum(left, right).sum(), abs=0.05)
 
 
+@pytest.mark.parametrize("sizes", [[], [1], [5_000], [1, 8, 3, 1, 8, 200] * 50])
+def test_shingle_counts_come_back_as_they_were_sent(sizes):
+    chance, sizes, numbers = np.random.default_rng(0), np.array(sizes, np.int64), np.arange(len(sizes))
+    runs = [np.sort(chance.integers(0, 2**64, size, np.uint64)) for size in sizes]
+    shingles, counts = np.concatenate([np.empty(0, np.uint64), *runs]), chance.integers(1, 2**40, sizes.sum())
+    received = shingle_weights._unpacked(shingle_weights._packed(numbers, numbers, sizes, shingles, counts))
+    assert [part.tolist() for part in received] == [shingles.tolist(), counts.tolist(), sizes.tolist()]
+
+
 @pytest.mark.parametrize("likeness", [Likeness(), Likeness(block_bytes=20_000, tile_rows=4)])
 def test_classes_equal_those_of_comparing_all_pairs(spark, likeness):
     texts = [edited(words(1, 200), seed, seed % 7) for seed in range(60)]
