@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from panelspark.functions.columns import computed_once, named
 from panelspark.llm.expressions import let
+from panelspark.operators.joins import salted_join
 
 KMER_BYTES = 20
 SMER_BYTES = 5
@@ -83,20 +84,35 @@ def positional_matches(anchored: DataFrame, pairs: DataFrame, k: int = KMER_BYTE
     Shared anchors with the same `shift`, right position less left position, belong to one alignment. Each with at least
     `min_anchors` gives a row with their number and the left document's bytes from `left_start` to `left_end`. An
     anchor that repeats within a document marks no one position, and takes no part.
+
+    A repeated pair counts once, and one with a null or unknown id gives no row. One document may be in most pairs, so
+    each pair fetches its two lists of anchors by a salted join and merges them within its own row.
     """
     places = anchored.groupBy("doc_id", "hash").agg(*named(first=F.min("position"), last=F.max("position")))
-    unique = places.where(F.col("first") == F.col("last")).select("doc_id", "hash", "first")
-    shared = (
-        pairs.select("left_id", "right_id")
-        .distinct()
-        .join(unique.toDF("left_id", "hash", "left"), "left_id")
-        .join(unique.toDF("right_id", "hash", "right"), ["right_id", "hash"])
-    )
+    unique = places.where(F.col("first") == F.col("last")).groupBy("doc_id")
+    listed = unique.agg(F.collect_list(F.struct("hash", F.col("first").alias("position"))))
+    paired = pairs.select("left_id", "right_id").distinct()
+    paired = salted_join(paired, listed.toDF("left_id", "left"), "left_id", spread_by="right_id")
+    paired = salted_join(paired, listed.toDF("right_id", "right"), "right_id", spread_by="left_id")
+    shared = paired.select("left_id", "right_id", F.inline(_shared_anchors(F.col("left"), F.col("right"))))
     alignments = shared.groupBy("left_id", "right_id", (F.col("right") - F.col("left")).alias("shift")).agg(
         *named(n_anchors=F.count("*"), left_start=F.min("left"), left_end=F.max("left") + k)
     )
     return alignments.where(F.col("n_anchors") >= min_anchors)
 
 
+def _shared_anchors(left: Column, right: Column) -> Column:
+    """The `left` and `right` position of each hash that is in both lists. Sorted together, the two are adjacent."""
+
+    def marked(listed: Column, side: int) -> Column:
+        return F.transform(listed, lambda a: F.struct(*named(hash=a["hash"], side=F.lit(side), at=a["position"])))
+
+    def if_equal(anchor: Column, following: Column) -> Column:
+        return F.when(anchor["hash"] == following["hash"], F.struct(*named(left=anchor["at"], right=following["at"])))
+
+    merged = F.sort_array(F.concat(marked(left, 0), marked(right, 1)))
+    return let(merged, lambda both: F.array_compact(F.zip_with(both, F.slice(both, 2, F.size(both)), if_equal)))
+
+
 def _quoted(name: str) -> Column:
     return F.col(f"`{name.replace('`', '``')}`")

@@ -55,5 +55,14 @@ def test_a_moved_passage_is_located_by_its_shift(spark):
     assert match.left_end == pytest.approx(len(before + passage), abs=16)
 
 
+def test_a_document_in_every_pair_is_matched_without_a_join_on_its_id_alone(spark, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    passage = prose(9, 6)
+    anchored = anchors(documents(spark, [(shift, "#" * shift + passage) for shift in range(100)]))
+    matches = positional_matches(anchored, spark.range(1, 120).selectExpr("id % 1 left_id", "id right_id"))
+    assert re.search(r"Join \[left_id#\d+L, _salt", plan_of(matches))
+    assert sorted(matches.select("right_id", "shift").collect()) == [(shift, shift) for shift in range(1, 100)]
+
+
 def test_an_empty_table_has_no_fingerprints(spark):
     assert fingerprints(documents(spark, [])).count() == 0
