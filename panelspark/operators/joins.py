@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelspark.operators.sizing import rows_per_task
+
 MAX_LISTED_KEYS = 1_000
 
 _SALTS = 4_096
@@ -55,6 +57,15 @@ def overall(df: DataFrame, aggregate: Column) -> Column:
     return df.agg(aggregate).scalar()
 
 
+def key_set(df: DataFrame, key: str) -> DataFrame:
+    """The distinct values of `key`, for a semi or anti join that never sorts the other side.
+
+    They are counted now, and broadcast only if they are no more than the rows of one task.
+    """
+    keys = df.select(key).distinct()
+    return keys.hint("broadcast" if keys.count() <= rows_per_task(df.sparkSession) else "shuffle_hash")
+
+
 def keep_keys(df: DataFrame, key: str, wanted: DataFrame, max_listed: int = MAX_LISTED_KEYS) -> DataFrame:
     """The rows whose `key` occurs in the one-column table `wanted`.
 

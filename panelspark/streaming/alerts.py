@@ -48,7 +48,8 @@ class GrowthAlerts(LiveView):
         )
         previous = F.col("previous_weekly_cases")
         doubled = (previous >= MIN_PREVIOUS_CASES) & (F.col("weekly_cases") - previous >= previous)
-        self._alerts.upsert(weeks.where(F.col(BATCH) == batch_id).withColumn("is_alert", doubled), batch_id)
+        changed = weeks.where(F.col(BATCH) == batch_id).withColumn("is_alert", doubled)
+        self._alerts.upsert(changed, batch_id, is_dealt=True)
 
     def result(self) -> DataFrame:
         return self._alerts.read().where("is_alert").drop(BATCH, "is_alert")

@@ -33,7 +33,8 @@ class WeeklyDoses(LiveView):
         return usable.select(F.col("location_key").alias(FEED_CODE), "date", NEW_DOSES, monday)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        days, week = self._table("days", "week_start", DataFrame.distinct), [FEED_CODE, "week_start"]
+        week = [FEED_CODE, "week_start"]
+        days = self._table("days", "week_start", DataFrame.distinct, week)
         arrived = days.upsert(batch, batch_id)
         sums = days.read_near(arrived, FEED_CODE).groupBy(*week).agg(
             *named(days=F.count("*").cast("int"), doses=F.sum(NEW_DOSES)), F.lit(batch_id).alias(BATCH)
@@ -70,11 +71,12 @@ class CasesWithDoses(LiveView):
 
     @property
     def _rows(self) -> UpsertTable:
+        key = ["country_code", "date"]
+
         def completed(halves: DataFrame) -> DataFrame:
-            key = ["country_code", "date"]
             return halves.groupBy(*key).agg(*(F.max(name).alias(name) for name in halves.columns if name not in key))
 
-        return self._table("rows", "date", completed)
+        return self._table("rows", "date", completed, key)
 
     def select(self, stream: DataFrame) -> DataFrame:
         return stream.where(is_country("country_code"))

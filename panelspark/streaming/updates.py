@@ -18,7 +18,7 @@ class NewestRevisions(LiveView):
 
     @property
     def _winners(self) -> UpsertTable:
-        return self._table("winners", "date_reported", newest)
+        return self._table("winners", "date_reported", newest, COUNTRY_DAY)
 
     def select(self, stream: DataFrame) -> DataFrame:
         return stream.select(*COUNTRY_DAY, "update_id", "published_at", "withdrawn", *CASE_COUNTS)
@@ -43,7 +43,8 @@ class UpdateActivity(LiveView):
         return stream.select("update_id", *COUNTRY_DAY, "withdrawn", F.to_date("published_at").alias("published_on"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        seen, key = self._table("updates", "published_on", DataFrame.distinct), ["country_code", "published_on"]
+        key = ["country_code", "published_on"]
+        seen = self._table("updates", "published_on", DataFrame.distinct, key)
         arrived = seen.upsert(batch, batch_id)
         figures = seen.read_near(arrived, "published_on").groupBy(*key).agg(
             *named(updates=F.count("*"), withdrawals=F.count_if("withdrawn")),

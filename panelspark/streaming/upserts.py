@@ -1,10 +1,12 @@
 """A table that takes in a batch at the cost of the batch, and settles versions of a row when it is read."""
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelspark.operators.joins import key_set
+from panelspark.operators.sizing import reduce_groups
 from panelspark.sources.folders import Folder
 from panelspark.sources.tables import StoredTable
 
@@ -15,34 +17,40 @@ class UpsertTable:
     """A settled table, partitioned by the `period` of `date`, and a ring of plain folders for the latest batches.
 
     `resolve` reduces the versions of each row, which share their date, to one. It must ignore order and repeats.
+    The versions also share their `keys`, by which they are dealt to as many tasks as they need.
     Before the ring comes round, its batches are merged into the settled table, so a folder is never reused too soon.
     """
 
-    def __init__(self, folder: Folder, date: str, period: str, resolve: Callable[[DataFrame], DataFrame]) -> None:
+    def __init__(
+        self, folder: Folder, date: str, period: str, resolve: Callable[[DataFrame], DataFrame], keys: Sequence[str]
+    ) -> None:
         self._settled = StoredTable(folder.spark, f"{folder.path}/settled", date, period)
         self._ring = folder.child("recent")
         self._date = date
         self._resolve = resolve
+        self._keys = keys
         if self._settled.period() != period:
             raise ValueError(f"{folder.path} is stored by {self._settled.period()}, not by {period}")
 
-    def upsert(self, rows: DataFrame, batch_id: int) -> DataFrame:
+    def upsert(self, rows: DataFrame, batch_id: int, is_dealt: bool = False) -> DataFrame:
         """Store the rows of a batch, in place of an earlier attempt at it, and return them as stored.
 
-        Batches must come in the order of their ids, without gaps.
+        Batches must come in the order of their ids, without gaps. If `rows` `is_dealt` by the keys already, they stay
+        in their tasks and are computed only once.
         """
         if not self._settled.exists():
             self._settled.create(rows.schema)
         elif batch_id % RECENT_BATCHES == 0:
-            self._settled.merge(self._recent(self._ring.names("")), self._resolve)
+            self._settled.merge(self._recent(self._ring.names("")), self._resolved)
         slot = str(batch_id % RECENT_BATCHES)
+        resolved = self._resolve(rows) if is_dealt else self._resolved(rows)
         # Sorted files let a later read skip the row groups of other dates.
-        self._resolve(rows).sortWithinPartitions(self._date).write.parquet(self._ring.child(slot).path, "overwrite")
+        resolved.sortWithinPartitions(self._date).write.parquet(self._ring.child(slot).path, "overwrite")
         return self._recent([slot])
 
     def read(self) -> DataFrame:
         """The current version of every row."""
-        return self._resolve(self._versions(None))
+        return self._resolved(self._versions(None))
 
     def read_near(self, rows: DataFrame, key: str, days: int = 0) -> DataFrame:
         """At least the current rows that share their `key` with one of `rows` and lie within `days` of it."""
@@ -52,7 +60,10 @@ class UpsertTable:
         first, last = dates.agg(F.min(date), F.max(date)).first()
         partitions = self._settled.partitions() and self._settled.partitions_of(dates)
         versions = self._versions(partitions).where(date.between(first, last))
-        return self._resolve(versions.join(rows.select(key).distinct(), key, "left_semi"))
+        return self._resolved(versions.join(key_set(rows, key), key, "left_semi"))
+
+    def _resolved(self, versions: DataFrame) -> DataFrame:
+        return reduce_groups(versions, self._keys, self._resolve)
 
     def _versions(self, partitions: Collection[str] | None) -> DataFrame:
         return self._settled.read(partitions).unionByName(self._recent(self._ring.names("")))

@@ -1,7 +1,7 @@
 """What all streamed tables have in common."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -51,10 +51,13 @@ class LiveView(ABC):
         self.start(stream).awaitTermination()
         return self.result()
 
-    def _table(self, part: str, date: str, resolve: Callable[[DataFrame], DataFrame]) -> UpsertTable:
+    def _table(
+        self, part: str, date: str, resolve: Callable[[DataFrame], DataFrame], keys: Sequence[str]
+    ) -> UpsertTable:
         folder = Folder(self.target.spark, f"{self.target.path}/tables/{self.name}/{part}")
-        return UpsertTable(folder, date, self.period, resolve)
+        return UpsertTable(folder, date, self.period, resolve, keys)
 
     def _derived_table(self, part: str, date: str) -> UpsertTable:
         """A table of figures per country and `date`, in which those with the highest `BATCH` count."""
-        return self._table(part, date, lambda rows: latest_versions(rows, ["country_code", date], [BATCH]))
+        country = ["country_code"]
+        return self._table(part, date, lambda rows: latest_versions(rows, [*country, date], [BATCH]), country)
