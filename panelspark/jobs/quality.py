@@ -40,7 +40,8 @@ def primary_key_check(spark: SparkSession, data_dir: str, loaded: str | None = N
 def foreign_key_check(spark: SparkSession, data_dir: str, loaded: str | None = None) -> DataFrame:
     """How many rows of each daily table find no location, no calendar day or no row of the case fact."""
     panel = open_panel(spark, data_dir, loaded)
-    return quality.dangling_rows(panel.case_fact, panel.vaccinations, panel.policy, panel.location, time_dim(spark))
+    daily = (panel.case_fact, panel.vaccinations, panel.policy)
+    return quality.dangling_rows(*daily, panel.location, time_dim(spark), panel.size(CASES, VACCINATION_TOTALS, POLICY))
 
 
 def feed_profile(spark: SparkSession, data_dir: str) -> DataFrame:

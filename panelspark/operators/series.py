@@ -2,7 +2,7 @@
 
 Windows here hold one series each. Once `Series.gather` has run, a series has at most one row per day, so its size
 is bounded by the calendar however large or skewed the table is. All operators partition by the series' keys, and a
-chain of them shares one shuffle.
+chain of them shares one shuffle, which has as many tasks as the rows need.
 """
 
 from collections.abc import Mapping, Sequence
@@ -12,9 +12,11 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from panelspark.functions.aggregates import total
 from panelspark.functions.columns import ColumnOrName, named
 from panelspark.functions.dates import WEEK, days_from_to
 from panelspark.functions.numbers import pct_growth
+from panelspark.operators.sizing import dealt
 from panelspark.operators.skew import in_hot_group
 
 REPORTED = "reported"
@@ -41,7 +43,13 @@ class Series:
 
     def gather(self, df: DataFrame) -> DataFrame:
         """The rows of `drop_copies`, but from the one shuffle by series that later windows need anyway."""
-        return self.first_of_each_day(self.without_floods(df))
+        rows, longest = df.groupBy(*self.keys).count().agg(total("count"), F.max("count")).first()
+        return self.gather_counted(df, rows, longest or 0)
+
+    def gather_counted(self, df: DataFrame, rows: int, longest: int) -> DataFrame:
+        """`gather` into enough tasks for `rows`, for a table whose `longest` series has been counted already."""
+        safe = self.without_floods(df) if longest > MAX_SERIES_ROWS else df
+        return self.first_of_each_day(dealt(safe, self.keys, rows))
 
     def gather_identified(self, df: DataFrame) -> DataFrame:
         """`gather`, leaving out the rows that do not say which series they belong to."""

@@ -53,6 +53,10 @@ class Panel:
 
         return Panel(read)
 
+    def size(self, *feeds: Feed) -> int:
+        """About how many rows the tables of some daily feeds have together, found without building them."""
+        return sum(self.feed(feed).count() for feed in feeds)
+
     @property
     def case_days(self) -> DataFrame:
         """The cheapest table that has every `date_reported` of the case fact."""
@@ -100,6 +104,9 @@ class LoadedPanel(Panel):
         """The same panel: on stored tables, a later filter reaches the scan by itself."""
         return self
 
+    def size(self, *feeds: Feed) -> int:
+        return sum(self._warehouse.table(feed.name).count() for feed in feeds)
+
     @property
     def case_days(self) -> DataFrame:
         return self.case_fact

@@ -11,13 +11,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, IntegerType, VarcharType
 
+from panelspark.functions.aggregates import total
 from panelspark.functions.columns import named
 from panelspark.functions.dates import days_from_to
 from panelspark.functions.numbers import HUNDRED, MILLION, finite, non_negative, per_capita
 from panelspark.functions.places import is_country
 from panelspark.functions.text import parse_compact_date
 from panelspark.operators.checks import REASON, TableDeclaration
-from panelspark.operators.series import MAX_SERIES_ROWS, REPORTED, Series, fill_days, with_period_growth
+from panelspark.operators.series import REPORTED, Series, fill_days, with_period_growth
 from panelspark.sources.feeds import (
     CASE_COUNTS,
     CASE_MEASURES,
@@ -116,13 +117,16 @@ def vaccination_table(
     weekly figures; together they also cover every day.
     """
     reports = _national_reports(vaccinations)
-    # One pass over the keys tells the last day, the days of unmatched codes, and whether copies flood a series.
+    # One pass over the keys tells the size, the last day, the days of unmatched codes, and any flood of copies.
     codes = materialize(reports.groupBy(FEED_CODE).agg(*named(rows=F.count("*"), dates=F.collect_set("date"))))
-    most_rows, last_reported = codes.agg(F.max("rows"), F.max(F.unix_date(F.array_max("dates")))).first()
+    latest = F.max(F.array_max("dates"))
+    filled_rows = F.count("*") * (F.datediff(F.lit(end) if end else latest, F.lit(start)) + 1)
+    size = F.greatest(total("rows"), filled_rows)
+    rows, most_rows, last_reported = codes.agg(size, F.max("rows"), F.unix_date(latest)).first()
     first_day, last_day = F.lit(start), F.lit(end) if end else F.date_from_unix_date(F.lit(last_reported))
 
-    gather = _NATIONAL_SERIES.gather if (most_rows or 0) > MAX_SERIES_ROWS else _NATIONAL_SERIES.first_of_each_day
-    days = fill_days(gather(reports), _NATIONAL_SERIES, first_day, last_day)
+    gathered = _NATIONAL_SERIES.gather_counted(reports, rows, most_rows or 0)
+    days = fill_days(gathered, _NATIONAL_SERIES, first_day, last_day)
     grown = with_period_growth(days, _NATIONAL_SERIES, _daily_columns(VACCINATION_MEASURES))
     matched, reported = F.col("country_code").isNotNull(), F.col(REPORTED)
     table = (

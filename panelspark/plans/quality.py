@@ -13,6 +13,7 @@ from panelspark.functions.places import is_country
 from panelspark.operators.checks import falling_values, key_violations
 from panelspark.operators.joins import union_all
 from panelspark.operators.series import Series
+from panelspark.operators.sizing import dealt
 from panelspark.plans.facts import (
     CAMPAIGN_END,
     CAMPAIGN_START,
@@ -48,20 +49,29 @@ def broken_keys(dataset: str, rows: DataFrame, date: str, code: str) -> DataFram
 
 
 def dangling_rows(
-    case_fact: DataFrame, vaccinations: DataFrame, policy: DataFrame, location: DataFrame, calendar: DataFrame
+    case_fact: DataFrame,
+    vaccinations: DataFrame,
+    policy: DataFrame,
+    location: DataFrame,
+    calendar: DataFrame,
+    rows: int = 0,
 ) -> DataFrame:
     """For each daily table, the rows that an inner join with the locations, the calendar or the case fact would lose.
 
     The keys of all three are counted in one aggregate, and reduced to one row per code before the locations join.
+    The aggregate gets enough tasks for `rows`, the rough size of the three tables.
     """
     tables = {
         CASES.name: case_fact.select(*COUNTRY_DAY),
         VACCINATIONS.name: vaccinations.select("country_code", F.col("date").alias("date_reported")),
         POLICY.name: policy_by_day(policy, []),
     }
+    all_keys = union_all(keys.withColumn("table_name", F.lit(name)) for name, keys in tables.items())
+    # Any number of unmatched codes share the null one, so its rows are dealt by day.
+    marked = all_keys.withColumn("unmatched_day", F.when(F.col("country_code").isNull(), F.col("date_reported")))
     days = (
-        union_all(keys.withColumn("table_name", F.lit(name)) for name, keys in tables.items())
-        .groupBy(*COUNTRY_DAY)
+        dealt(marked, ["country_code", "unmatched_day"], rows)
+        .groupBy(*COUNTRY_DAY, "unmatched_day")
         .agg(*(F.count_if(F.col("table_name") == name).alias(name) for name in tables))
         .join(F.broadcast(calendar.select("date")), F.col("date") == F.col("date_reported"), "left")
     )
