@@ -13,6 +13,7 @@ from panelspark.functions.aggregates import total
 from panelspark.functions.columns import named, stack_rows
 from panelspark.operators.quantiles import cumulative_counts, percentile_of_counts
 from panelspark.operators.ranking import with_succession
+from panelspark.operators.sizing import dealt, reduce_groups
 from panelspark.operators.skew import in_hot_group
 from panelspark.operators.versions import latest_versions
 from panelspark.plans.facts import CASE_SERIES
@@ -35,9 +36,18 @@ def newest(versions: DataFrame) -> DataFrame:
     return latest_versions(versions, COUNTRY_DAY, _VERSION_ORDER)
 
 
-def newest_of_few(versions: DataFrame) -> DataFrame:
-    """`newest`, gathered into one series per code, for a table that has only a few versions of any day."""
-    return CASE_SERIES.first_of_each_day(versions, *(F.desc_nulls_last(name) for name in _VERSION_ORDER))
+def newest_of_stored(versions: DataFrame) -> DataFrame:
+    """`newest` in tasks of bounded size, for a table whose keys are cheap to count first."""
+    return reduce_groups(versions, COUNTRY_DAY, newest)
+
+
+def newest_of_few(versions: DataFrame, rows: int | None = None) -> DataFrame:
+    """`newest`, gathered into one series per code, for a table that has only a few versions of any day.
+
+    The table is counted first, unless its rough number of `rows` is given.
+    """
+    series = dealt(versions, CASE_SERIES.keys, versions.count() if rows is None else rows)
+    return CASE_SERIES.first_of_each_day(series, *(F.desc_nulls_last(name) for name in _VERSION_ORDER))
 
 
 def in_force(winners: DataFrame) -> DataFrame:
@@ -50,9 +60,9 @@ def revised(cases: DataFrame, updates: DataFrame) -> DataFrame:
     return overlaid(CASE_SERIES.without_floods(cases), newest(updates))
 
 
-def overlaid(cases: DataFrame, winners: DataFrame) -> DataFrame:
+def overlaid(cases: DataFrame, winners: DataFrame, rows: int | None = None) -> DataFrame:
     """`revised` for a feed without floods of copies, and updates that are already reduced to the `newest`."""
-    return in_force(newest_of_few(first_versions(cases).unionByName(winners)))
+    return in_force(newest_of_few(first_versions(cases).unionByName(winners), rows))
 
 
 def changes(cases: DataFrame, updates: DataFrame) -> DataFrame:

@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelspark.functions.dates import WEEK
+from panelspark.operators.joins import key_set
 from panelspark.operators.ranking import top_k
+from panelspark.operators.sizing import dealt
 from panelspark.plans import revisions
 from panelspark.plans.facts import CASE_SERIES, FEED_CODE, case_fact, fact_of_days, published
 from panelspark.sources.feeds import CASE_COUNTS
@@ -81,15 +83,17 @@ class IncrementalCaseFact:
         settled = [period for period in stored if all(period < other for other in revised)]
         stale = sorted({*stored, *revised} - set(settled))
 
-        codes = updates.select("country_code").distinct()
-        lead_in = top_k(self._inputs(settled, codes), ["country_code"], [F.desc("date_reported")], _LEAD_IN_ROWS)
-        days = revisions.overlaid(
-            lead_in.drop("rank").unionByName(self._inputs(stale, codes)),
-            self._winners.read(revised).join(codes, "country_code", "left_semi"),
-        )
+        codes, code = key_set(updates, "country_code"), CASE_SERIES.keys
+        earlier, later = self._inputs(settled, codes), self._inputs(stale, codes)
+        winners = self._winners.read(revised).join(codes, "country_code", "left_semi")
+        earlier_rows = earlier.count()
+        lead_in = top_k(dealt(earlier, code, earlier_rows), code, [F.desc("date_reported")], _LEAD_IN_ROWS)
+        rows = min(earlier_rows, _LEAD_IN_ROWS * codes.count()) + later.count() + winners.count()
+        days = revisions.overlaid(lead_in.drop("rank").unionByName(later), winners, rows)
         rebuilt = fact_of_days(days, *self._dimensions).where(self._fact.falls_in(stale))
         untouched = self._fact.read(stale).join(codes.toDF(FEED_CODE), FEED_CODE, "left_anti")
-        self._fact.replace_partitions(rebuilt.unionByName(untouched), stale, load)
+        copied = dealt(untouched, [FEED_CODE], untouched.count())
+        self._fact.replace_partitions(rebuilt.unionByName(copied), stale, load)
 
     def rows(self) -> DataFrame:
         """The current fact."""
@@ -98,8 +102,8 @@ class IncrementalCaseFact:
     def _remember(self, updates: DataFrame) -> list[str]:
         """Add the updates to the winners, which the first load after a reset starts anew, and list their periods."""
         if self.applied_loads():
-            return self._winners.merge(updates, revisions.newest)
-        self._winners.replace(revisions.newest(updates))
+            return self._winners.merge(updates, revisions.newest_of_stored)
+        self._winners.replace(revisions.newest_of_stored(updates))
         return self._winners.partitions()
 
     def _inputs(self, periods: list[str], codes: DataFrame) -> DataFrame:

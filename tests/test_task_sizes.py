@@ -12,6 +12,7 @@ from tests.task_sizes import MOST_ROWS, other_process, run_logged, write_feeds
 EXACT_JOBS = [
     "stream_growth_alerts",
     "foreign_key_check",
+    "incremental_fact_refresh",
 ]
 
 
