@@ -16,7 +16,7 @@ from panelspark.functions.aggregates import total
 from panelspark.functions.columns import ColumnOrName, named
 from panelspark.functions.dates import WEEK, days_from_to
 from panelspark.functions.numbers import pct_growth
-from panelspark.operators.sizing import dealt
+from panelspark.operators.sizing import dealt, reduce_groups
 from panelspark.operators.skew import in_hot_group
 
 REPORTED = "reported"
@@ -38,8 +38,9 @@ class Series:
         return reduce(and_, (F.col(key).isNotNull() for key in self.keys))
 
     def drop_copies(self, df: DataFrame) -> DataFrame:
-        """One row per series and day. Copies collapse before the shuffle, so a flood of them overloads no task."""
-        return df.dropDuplicates([*self.keys, self.date])
+        """One row per series and day. A flood of copies collapses before the shuffle, so it overloads no task."""
+        day = [*self.keys, self.date]
+        return reduce_groups(df, day, lambda rows: rows.dropDuplicates(day))
 
     def gather(self, df: DataFrame) -> DataFrame:
         """The rows of `drop_copies`, but from the one shuffle by series that later windows need anyway."""

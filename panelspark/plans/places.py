@@ -1,7 +1,7 @@
 """Vaccination in every place that reports it: countries, provinces and districts.
 
 One country can send a large share of this feed. Windows are therefore per place, and whatever is computed per
-country is an aggregate that combines on the map side.
+country is split by day or is an aggregate that combines on the map side.
 """
 
 import datetime
@@ -18,6 +18,7 @@ from panelspark.operators.joins import join_null_safe, with_group_aggregates
 from panelspark.operators.quantiles import cumulative_counts, median_summary, percentile_of_counts
 from panelspark.operators.ranking import top_k
 from panelspark.operators.series import fill_days, interpolate, rolling_sum
+from panelspark.operators.sizing import dealt
 from panelspark.plans.facts import CAMPAIGN_END, CAMPAIGN_START, NEW_DOSES, PLACE_SERIES, TOTAL_DOSES
 from panelspark.sources.feeds import VACCINATION_MEASURES, VACCINE_PRODUCTS
 from panelspark.sources.workspace import materialize
@@ -40,13 +41,14 @@ def children_against_parent(vaccinations: DataFrame) -> DataFrame:
 
     Every report counts once for its parent and once for itself, so one aggregate does the work of a self-join.
     """
-    reports = PLACE_SERIES.drop_copies(vaccinations.where(F.col(TOTAL_DOSES).isNotNull()))
+    known = vaccinations.where(F.col(TOTAL_DOSES).isNotNull())
+    reports = PLACE_SERIES.drop_copies(known)
     as_child = {"parent_key": parent_key("location_key"), "is_child": F.lit(True)}
     as_parent = {"parent_key": "location_key", "is_child": F.lit(False)}
     is_child, doses = F.col("is_child"), F.col(TOTAL_DOSES)
+    roles = reports.select("date", doses, stack_rows([as_child, as_parent])).where(F.col("parent_key").isNotNull())
     return (
-        reports.select("date", doses, stack_rows([as_child, as_parent]))
-        .where(F.col("parent_key").isNotNull())
+        dealt(roles, ["parent_key", "date"], 2 * known.count())
         .groupBy("parent_key", "date")
         .agg(
             F.count_if(is_child).alias("children"),

@@ -13,6 +13,7 @@ EXACT_JOBS = [
     "stream_growth_alerts",
     "foreign_key_check",
     "incremental_fact_refresh",
+    "subdivision_rollup",
 ]
 
 
