@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from panelspark.functions.columns import array_literal, named, stack_rows
 from panelspark.functions.dates import iso_text
 from panelspark.operators.series import interpolate
+from panelspark.operators.sizing import dealt
 from panelspark.plans.facts import DOSES_PER_HUNDRED, country_series, of_known_countries
 from panelspark.plans.map_classes import SCHEMES, VACCINATION_MAPS
 from panelspark.sources.workspace import materialize
@@ -37,7 +38,9 @@ def vaccination_frames(
 ) -> DataFrame:
     """`frames` of daily doses and of steady totals, which are interpolated once for both the rows and the padding."""
     uncoded = vaccinations.where(F.col("country_code").isNull())
-    steady = with_steady_totals(vaccinations).unionByName(uncoded).select("date", "country_code", *measures)
+    known = of_known_countries(vaccinations)
+    series = dealt(known, country_series(known, "date").keys, known.count())
+    steady = with_steady_totals(series).unionByName(uncoded).select("date", "country_code", *measures)
     return frames(materialize(steady), "date", measures, compat)
 
 

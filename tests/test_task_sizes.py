@@ -15,6 +15,7 @@ EXACT_JOBS = [
     "incremental_fact_refresh",
     "subdivision_rollup",
     "build_cases_deaths",
+    "dashboard_from_extracts",
 ]
 
 
