@@ -17,6 +17,7 @@ EXACT_JOBS = [
     "build_cases_deaths",
     "dashboard_from_extracts",
     "export_cases_extract",
+    "full_refresh",
 ]
 
 
