@@ -18,6 +18,7 @@ EXACT_JOBS = [
     "dashboard_from_extracts",
     "export_cases_extract",
     "full_refresh",
+    "map_frames_cases",
 ]
 
 
