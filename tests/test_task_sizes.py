@@ -19,6 +19,7 @@ EXACT_JOBS = [
     "export_cases_extract",
     "full_refresh",
     "map_frames_cases",
+    "warehouse_yearly_report",
 ]
 
 
