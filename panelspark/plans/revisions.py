@@ -57,7 +57,7 @@ def in_force(winners: DataFrame) -> DataFrame:
 
 def revised(cases: DataFrame, updates: DataFrame) -> DataFrame:
     """The case feed with all of `updates` applied, gathered into one series per code."""
-    return overlaid(CASE_SERIES.without_floods(cases), newest(updates))
+    return overlaid(CASE_SERIES.without_floods(cases), newest_of_stored(updates))
 
 
 def overlaid(cases: DataFrame, winners: DataFrame, rows: int | None = None) -> DataFrame:

@@ -20,6 +20,7 @@ EXACT_JOBS = [
     "full_refresh",
     "map_frames_cases",
     "warehouse_yearly_report",
+    "backfill_fact_year",
 ]
 
 
