@@ -21,6 +21,7 @@ EXACT_JOBS = [
     "map_frames_cases",
     "warehouse_yearly_report",
     "backfill_fact_year",
+    "load_warehouse",
 ]
 
 
