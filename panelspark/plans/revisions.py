@@ -71,7 +71,7 @@ def changes(cases: DataFrame, updates: DataFrame) -> DataFrame:
     Only updated keys can differ, so the winners are looked up in the feed and no revised copy is built.
     """
     before = CASE_SERIES.drop_copies(cases).select(*COUNTRY_DAY, F.struct(*CASE_COUNTS).alias("before"))
-    winners = newest(updates.select(*COUNTRY_DAY, *_VERSION_ORDER, "withdrawn", *CASE_COUNTS))
+    winners = newest_of_stored(updates.select(*COUNTRY_DAY, *_VERSION_ORDER, "withdrawn", *CASE_COUNTS))
     after = winners.select(*COUNTRY_DAY, F.when(~F.col("withdrawn"), F.struct(*CASE_COUNTS)).alias("after"))
     change = F.when(F.col("before").isNull(), "added").when(F.col("after").isNull(), "removed").otherwise("restated")
     counts = (F.col(side)[count].alias(f"{side}_{count}") for side in ("before", "after") for count in CASE_COUNTS)

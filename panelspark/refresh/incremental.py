@@ -39,7 +39,7 @@ class RevisedFeed:
 
     def merge(self, updates: DataFrame) -> None:
         """Insert, replace and withdraw rows by key, in one step. Merging the same updates again changes nothing."""
-        self._table.merge(revisions.newest(updates), revisions.newest_of_few)
+        self._table.merge(revisions.newest_of_stored(updates), revisions.newest_of_few)
 
     def rows(self) -> DataFrame:
         """The rows in force, each with the `update_id` and `published_at` of the update that set it, if any."""
