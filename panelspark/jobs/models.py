@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelspark.models import averted, curves, forecasts, regression, reproduction, smoothing, uptake
 from panelspark.panel import open_panel
-from panelspark.sources.feeds import CASES, VACCINATION_TOTALS
+from panelspark.sources.feeds import CASES, POLICY, VACCINATION_TOTALS
 from panelspark.sources.target import Target, save
 
 _log = logging.getLogger(__name__)
@@ -72,7 +72,8 @@ def estimate_deaths_averted(
 ) -> DataFrame:
     """Estimate how many deaths vaccination prevented in each country, allowing for waves and policy."""
     panel = open_panel(spark, data_dir, loaded)
-    weeks = averted.weekly_panel(panel.case_fact, panel.doses, panel.policy)
+    rows = panel.size(CASES, VACCINATION_TOTALS, POLICY)
+    weeks = averted.weekly_panel(panel.case_fact, panel.doses, panel.policy, rows)
     effects = averted.fit_effects(weeks)
     terms = [(term, value, effects.standard_errors[term]) for term, value in effects.coefficients.items()]
     fitted = spark.createDataFrame(terms, "term string, coefficient double, standard_error double")

@@ -22,6 +22,7 @@ from panelspark.functions.columns import named
 from panelspark.functions.dates import WEEK, week_start
 from panelspark.functions.numbers import MILLION, NORMAL_95, positive, ratio
 from panelspark.operators.series import Series
+from panelspark.operators.sizing import dealt
 from panelspark.plans.facts import DOSES_PER_HUNDRED, of_known_countries
 from panelspark.plans.policy import STRINGENCY
 from panelspark.plans.star import COUNTRY_DAY, policy_by_day, vaccinations_by_day
@@ -44,11 +45,12 @@ class Effects:
     standard_errors: dict[str, float]
 
 
-def weekly_panel(case_fact: DataFrame, vaccinations: DataFrame, policy: DataFrame) -> DataFrame:
+def weekly_panel(case_fact: DataFrame, vaccinations: DataFrame, policy: DataFrame, rows: int = 0) -> DataFrame:
     """One row per country and week: its deaths, and the values of `TERMS` two weeks earlier.
 
     Reports of doses and policy are carried forward. Before the first, coverage is 0 and stringency is unknown.
-    Cases are the daily mean of the three weeks before, which evens out backlogs.
+    Cases are the daily mean of the three weeks before, which evens out backlogs. The countries are dealt to enough
+    tasks for `rows`, the rough size of the three tables.
     """
     timeline = (
         of_known_countries(case_fact)
@@ -56,7 +58,8 @@ def weekly_panel(case_fact: DataFrame, vaccinations: DataFrame, policy: DataFram
         .unionByName(vaccinations_by_day(vaccinations, [DOSES_PER_HUNDRED]), allowMissingColumns=True)
         .unionByName(policy_by_day(policy, [STRINGENCY]), allowMissingColumns=True)
     )
-    weeks = timeline.groupBy("country_code", week_start("date_reported").alias("week_start")).agg(
+    countries = dealt(timeline, ["country_code"], rows)
+    weeks = countries.groupBy("country_code", week_start("date_reported").alias("week_start")).agg(
         *named(days=F.count("new_deaths"), deaths=total("new_deaths"), population=F.max(positive("population"))),
         *named(cases=F.avg("new_cases"), doses=F.min(DOSES_PER_HUNDRED), policy=F.avg(STRINGENCY)),
     )

@@ -54,6 +54,16 @@ def test_no_task_of_a_job_gets_much_more_than_its_share(process, crowded_dir, tm
     assert_same_rows(result, specified_rows(crowded_dir, name))
 
 
+def test_deaths_averted_are_the_same_from_many_small_tasks(spark, process, crowded_dir, tmp_path):
+    job = all_jobs()["estimate_deaths_averted"]
+
+    result, most_rows = process.submit(run_logged, job, crowded_dir, tmp_path).result()
+
+    assert most_rows <= MOST_ROWS
+    assert result["deaths_averted"].null_count < len(result)
+    assert_same_rows(result, job(spark, crowded_dir))
+
+
 def test_a_hot_group_takes_its_own_route_to_the_same_aggregate(lopsided):
     def sums(rows):
         return rows.groupBy("key").agg(F.sum("id").alias("ids"))
