@@ -6,7 +6,7 @@ from panelspark.models.fixed_effects import measure_effects
 from panelspark.panel import open_panel
 from panelspark.plans import policy
 from panelspark.plans.dimensions import indicator_by_economy
-from panelspark.sources.feeds import CASES, INDICATORS, POLICY_LEVELS
+from panelspark.sources.feeds import CASES, INDICATORS, POLICY, POLICY_LEVELS
 
 
 def policy_periods(spark: SparkSession, data_dir: str, loaded: str | None = None) -> DataFrame:
@@ -17,7 +17,7 @@ def policy_periods(spark: SparkSession, data_dir: str, loaded: str | None = None
 def policy_lag_correlation(spark: SparkSession, data_dir: str, loaded: str | None = None) -> DataFrame:
     """Per country, how stringency correlates with the growth of cases and deaths zero to eight weeks later."""
     panel = open_panel(spark, data_dir, loaded)
-    return policy.lagged_correlations(panel.policy, panel.case_fact)
+    return policy.lagged_correlations(panel.policy, panel.case_fact, rows=panel.size(CASES, POLICY))
 
 
 def policy_tightening_outcomes(spark: SparkSession, data_dir: str, loaded: str | None = None) -> DataFrame:

@@ -11,6 +11,7 @@ from panelspark.functions.dates import WEEK
 from panelspark.functions.numbers import MILLION, positive, ratio
 from panelspark.operators.correlation import correlations
 from panelspark.operators.series import with_run_number
+from panelspark.operators.sizing import dealt
 from panelspark.operators.years import year_label
 from panelspark.plans.facts import (
     CASE_SERIES,
@@ -47,14 +48,18 @@ def unchanged_periods(policy: DataFrame) -> DataFrame:
     )
 
 
-def lagged_correlations(policy: DataFrame, case_fact: DataFrame, lags: Sequence[int] = WEEKLY_LAGS) -> DataFrame:
+def lagged_correlations(
+    policy: DataFrame, case_fact: DataFrame, lags: Sequence[int] = WEEKLY_LAGS, rows: int = 0
+) -> DataFrame:
     """Per country, how stringency correlates with the growth of cases and of deaths each of `lags` days later.
 
-    Both tables go onto one timeline per country, from which all lags are read after a single shuffle.
+    Both tables go onto one timeline per country, from which all lags are read after a single shuffle. That gets
+    enough tasks for `rows`, the rough size of the two tables.
     """
     outcomes = ["weekly_pct_growth_cases", "weekly_pct_growth_deaths"]
     growth = of_known_countries(case_fact).select(*COUNTRY_DAY, *outcomes)
-    timeline = growth.unionByName(policy_by_day(policy, [STRINGENCY]), allowMissingColumns=True)
+    both = growth.unionByName(policy_by_day(policy, [STRINGENCY]), allowMissingColumns=True)
+    timeline = dealt(both, CASE_SERIES.keys, rows)
     earlier = {lag: f"stringency_{lag}" for lag in lags}
     lagged = timeline.withColumns({name: CASE_SERIES.days_before(STRINGENCY, lag) for lag, name in earlier.items()})
     return correlations(lagged, ["country_code"], earlier, outcomes).select(
