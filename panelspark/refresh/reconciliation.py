@@ -10,6 +10,8 @@ from panelspark.functions.columns import named, stack_rows
 from panelspark.functions.places import is_country
 from panelspark.functions.text import parse_compact_date
 from panelspark.operators.joins import union_all
+from panelspark.operators.series import Series
+from panelspark.operators.sizing import dealt, reduce_groups
 from panelspark.panel import Panel
 from panelspark.plans.facts import CAMPAIGN_START, CASE_SERIES, NEW_DOSES, PLACE_SERIES, POLICY_SERIES
 from panelspark.sources.feeds import CASES, POLICY, VACCINATION_TOTALS
@@ -37,8 +39,7 @@ def reconcile(panel: Panel, warehouse: Warehouse) -> DataFrame:
     ]
     entries = [_added_days(panel).withColumn("feed", F.lit(VACCINATION_TOTALS.name))]
     for feed, series, amount, exclusion in rules:
-        by_key = panel.feed(feed).groupBy(*series.keys, series.date)
-        received = _fates(by_key.agg(*named(copies=F.count("*"), amount=F.max(amount))), exclusion)
+        received = _fates(_distinct_rows(panel.feed(feed), series, amount), exclusion)
         loaded = warehouse.table(feed.name).select(F.lit("loaded"), F.lit(1), amount)
         entries.append(received.union(loaded).withColumn("feed", F.lit(feed.name)))
 
@@ -61,6 +62,12 @@ def _in_campaign() -> Column:
     return F.col("date") >= CAMPAIGN_START
 
 
+def _distinct_rows(feed: DataFrame, series: Series, amount: Column) -> DataFrame:
+    """Each series and day, with the number of its `copies` and their `amount`."""
+    figures = named(copies=F.count("*"), amount=F.max(amount))
+    return reduce_groups(feed, series.keys, lambda rows: rows.groupBy(*series.keys, series.date).agg(*figures))
+
+
 def _fates(distinct_rows: DataFrame, exclusion: Column) -> DataFrame:
     """For each distinct row, the `item` of its first copy, of its further ones, and of all."""
     copies, amount = F.col("copies"), F.col("amount")
@@ -72,8 +79,11 @@ def _fates(distinct_rows: DataFrame, exclusion: Column) -> DataFrame:
 def _added_days(panel: Panel) -> DataFrame:
     """How many days of the campaign lack a report, over all long codes. Unknown codes share the null one."""
     reports = panel.feed(VACCINATION_TOTALS).where(is_country("location_key"))
-    codes = reports.groupBy(F.col("location_key").alias("alpha_2")).agg(F.collect_set("date").alias("dates"))
-    days = codes.join(panel.location, "alpha_2", "left").select("alpha_3", F.explode("dates").alias("date")).distinct()
+    code, dates = F.col("location_key").alias("alpha_2"), F.collect_set("date").alias("dates")
+    codes = reduce_groups(reports, PLACE_SERIES.keys, lambda rows: rows.groupBy(code).agg(dates))
+    located = codes.join(panel.location.hint("shuffle_hash"), "alpha_2", "left")
+    reported = located.select("alpha_3", F.explode("dates").alias("date"))
+    days = dealt(reported, reported.columns, reports.count()).distinct()
     campaign_days = F.greatest(F.datediff(F.max("date"), F.lit(CAMPAIGN_START)) + 1, F.lit(0))
     missing = F.count_distinct(F.struct("alpha_3")) * campaign_days - F.count_if(_in_campaign())
     return days.agg(*named(item=F.lit("added"), rows=missing, amount=F.lit(0).cast("bigint")))

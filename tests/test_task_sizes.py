@@ -24,6 +24,7 @@ EXACT_JOBS = [
     "load_warehouse",
     "merge_case_updates",
     "policy_lag_correlation",
+    "reconcile_warehouse_load",
 ]
 
 
