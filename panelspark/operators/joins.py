@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelspark.operators.sizing import rows_per_task
+from panelspark.operators.sizing import GroupSizes, rows_per_task
 
 MAX_LISTED_KEYS = 1_000
 
@@ -26,14 +26,28 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 
 
 def with_group_aggregates(
-    df: DataFrame, keys: Sequence[str], *aggregates: Column, spread_by: str | None = None
+    df: DataFrame,
+    keys: Sequence[str],
+    *aggregates: Column,
+    spread_by: str | None = None,
+    sizes: GroupSizes | None = None,
 ) -> DataFrame:
     """Add aggregates of each row's group, for groups of any size.
 
     A window would pull a whole group into one task. Here groups are reduced on the map side and joined back. Where
     one group may hold much of the table, name a column to `spread_by`: it salts the join, and a group's aggregates
     are copied only for the salts that occur in it.
+
+    With the `sizes` of a large table's groups, only the hot ones are joined. The others are dealt to tasks of bounded
+    size, where they carry their rows through the aggregate.
     """
+
+    def carried(rows: DataFrame) -> DataFrame:
+        groups = rows.groupBy(*keys).agg(F.collect_list(F.struct(*df.columns)).alias("_rows"), *aggregates)
+        return groups.select(F.inline("_rows"), *groups.columns[len(keys) + 1 :])
+
+    if sizes is not None and sizes.rows > rows_per_task(df.sparkSession):
+        return sizes.route(df, carried, lambda hot: with_group_aggregates(hot, keys, *aggregates, spread_by=spread_by))
     if spread_by is None:
         return join_null_safe(df, df.groupBy(*keys).agg(*aggregates), keys, "left")
     salted = df.withColumn("_salt", F.xxhash64(spread_by).bitwiseAND(_SALTS - 1))

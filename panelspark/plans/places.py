@@ -18,7 +18,7 @@ from panelspark.operators.joins import join_null_safe, with_group_aggregates
 from panelspark.operators.quantiles import cumulative_counts, median_summary, percentile_of_counts
 from panelspark.operators.ranking import top_k
 from panelspark.operators.series import fill_days, interpolate, rolling_sum
-from panelspark.operators.sizing import dealt
+from panelspark.operators.sizing import dealt, group_sizes
 from panelspark.plans.facts import CAMPAIGN_END, CAMPAIGN_START, NEW_DOSES, PLACE_SERIES, TOTAL_DOSES
 from panelspark.sources.feeds import VACCINATION_MEASURES, VACCINE_PRODUCTS
 from panelspark.sources.workspace import materialize
@@ -71,7 +71,10 @@ def subdivision_growth(vaccinations: DataFrame) -> DataFrame:
         *named(depth=depth("location_key"), weekly_doses=this_week, week_before=week_before),
     )
     peer_group, peer_doses = ["reporting_country", "depth", "date"], F.sum("weekly_doses").alias("peers")
-    peers = with_group_aggregates(weeks, peer_group, peer_doses, spread_by="location_key")
+    # The feed has all the rows of `weeks`, and is cheaper to count.
+    reports = vaccinations.where(is_subdivision("location_key")).withColumn("depth", depth("location_key"))
+    sizes = group_sizes(reports, peer_group)
+    peers = with_group_aggregates(weeks, peer_group, peer_doses, spread_by="location_key", sizes=sizes)
     return peers.withColumns(
         {
             "weekly_pct_growth": pct_growth("weekly_doses", "week_before"),

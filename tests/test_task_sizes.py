@@ -1,10 +1,11 @@
 """A larger table gets more tasks, not larger ones, and the same result."""
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from panelspark.cli import all_jobs
-from panelspark.operators.joins import key_set
+from panelspark.operators.joins import key_set, with_group_aggregates
 from panelspark.operators.sizing import ROWS_PER_TASK_SETTING, group_sizes, reduce_groups
 from tests.comparison import assert_same_rows, specified_rows
 from tests.task_sizes import MOST_ROWS, other_process, run_logged, write_feeds
@@ -25,6 +26,7 @@ EXACT_JOBS = [
     "merge_case_updates",
     "policy_lag_correlation",
     "reconcile_warehouse_load",
+    "subdivision_weekly_growth",
 ]
 
 
@@ -82,3 +84,14 @@ def test_a_set_of_keys_is_broadcast_only_while_it_fits_a_task(lopsided, capsys,
 
     kept.explain()
     assert join in capsys.readouterr().out and kept.count() == 2 * keys
+
+
+@pytest.mark.parametrize("first_id", [0, 990])
+def test_rows_get_their_groups_aggregates_whether_or_not_the_null_group_is_hot(lopsided, first_id):
+    rows = lopsided.union(lopsided).where(F.col("id") >= first_id)
+    sizes = group_sizes(rows, ["key"])
+
+    found = with_group_aggregates(rows, ["key"], F.sum("id").alias("ids"), spread_by="id", sizes=sizes)
+
+    assert (sizes.hot is not None) == (first_id == 0)
+    assert_same_rows(found, rows.withColumn("ids", F.sum("id").over(Window.partitionBy("key"))))
