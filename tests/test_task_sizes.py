@@ -28,6 +28,7 @@ EXACT_JOBS = [
     "reconcile_warehouse_load",
     "subdivision_weekly_growth",
     "reproduction_number",
+    "daily_hotspot_ranking",
 ]
 
 
