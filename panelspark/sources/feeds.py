@@ -20,6 +20,7 @@ from pyspark.sql.types import (
 )
 
 from panelspark.sources.folders import Folder
+from panelspark.sources.scans import read_parquet
 
 CASE_MEASURES = ("cases", "deaths")
 VACCINATION_MEASURES = ("persons_vaccinated", "persons_fully_vaccinated", "vaccine_doses_administered")
@@ -107,7 +108,7 @@ class Feed:
         path = f"{folder.path}/{self.name}"
         if folder.has(f"{self.name}.parquet"):
             self._require(spark.read.parquet(f"{path}.parquet").columns)
-            return spark.read.schema(self.schema).parquet(f"{path}.parquet").select(*self.columns)
+            return read_parquet(folder, self.schema, f"{self.name}.parquet").select(*self.columns)
         if folder.has(f"{self.name}.csv"):
             whole_files = self.free_text and spark.conf.get(SPLIT_CSV_SETTING, "false") != "true"
             dialect = spark.read.options(header=True, escape='"', enforceSchema=False, multiLine=whole_files)

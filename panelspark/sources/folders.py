@@ -34,6 +34,10 @@ class Folder:
         """Whether a plain file of that name is in the folder."""
         return self._files.isFile(self._entry(name))
 
+    def size(self, name: str = ".") -> int:
+        """The bytes of a file, or of all files under a subfolder; by default, under this folder."""
+        return self._files.getContentSummary(self._entry(name)).getLength()
+
     def names(self, prefix: str) -> list[str]:
         """The sorted names in the folder that start with `prefix`; none if the folder does not exist."""
         return [entry.getPath().getName() for entry in self._sorted_entries(prefix)]

@@ -9,6 +9,7 @@ from pathlib import Path
 from random import Random
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 
 from panelspark.session import build_session
 from panelspark.sources.feeds import CASES, CASE_UPDATES, LOCATIONS, POLICY, POPULATION, VACCINATIONS
@@ -51,6 +52,14 @@ def write_feeds(folder: Path) -> str:
     return str(folder)
 
 
+def write_splittable_feeds(folder: Path) -> str:
+    """The feeds of `write_feeds`, in row groups that are smaller than a task's share."""
+    write_feeds(folder)
+    for file in sorted(folder.glob("*/part-*")):
+        pq.write_table(pq.read_table(file), file, row_group_size=ROWS_PER_TASK // 4)
+    return str(folder)
+
+
 def other_process() -> ProcessPoolExecutor:
     """A process for `run_logged`, since the tests' shared session keeps no event log."""
     return ProcessPoolExecutor(1, multiprocessing.get_context("spawn"))
@@ -58,6 +67,17 @@ def other_process() -> ProcessPoolExecutor:
 
 def run_logged(job: Callable, data_dir: str, scratch: Path) -> tuple[pa.Table, int]:
     """The job's result, and the most rows that one task read from a shuffle, if Spark offers a single partition."""
+    result, tasks = _run_with_metrics(job, data_dir, scratch)
+    return result, max(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks)
+
+
+def run_logging_sends(job: Callable, data_dir: str, scratch: Path) -> tuple[pa.Table, int]:
+    """Like `run_logged`, but with the most rows that one task sent into a shuffle."""
+    result, tasks = _run_with_metrics(job, data_dir, scratch)
+    return result, max(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
+
+
+def _run_with_metrics(job: Callable, data_dir: str, scratch: Path) -> tuple[pa.Table, list[dict]]:
     (events := scratch / "events").mkdir()
     settings = {
         "spark.panelspark.rowsPerTask": str(ROWS_PER_TASK),
@@ -76,4 +96,4 @@ def run_logged(job: Callable, data_dir: str, scratch: Path) -> tuple[pa.Table, i
         result = job(spark, data_dir).toArrow()
     (log,) = events.iterdir()
     tasks = filter(None, (json.loads(line).get("Task Metrics") for line in log.read_bytes().splitlines()))
-    return result, max(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks)
+    return result, list(tasks)
