@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 from panelspark.functions.columns import ColumnOrName
 from panelspark.functions.dates import iso_text
 from panelspark.sources.folders import Folder
+from panelspark.sources.scans import read_parquet
 
 PERIODS = ("week", "month", "quarter", "year")
 
@@ -97,8 +98,7 @@ class StoredTable:
         """The current rows. With `partitions`, the files of all others are not even listed."""
         commit = self._current()
         chosen = [folder for name, folder in commit.partitions.items() if partitions is None or name in partitions]
-        paths = [f"{self._folder.path}/{folder}" for folder in chosen]
-        return self._spark.read.schema(self._schema_of(commit)).parquet(*paths)
+        return read_parquet(self._folder, self._schema_of(commit), *chosen)
 
     def create(self, schema: StructType) -> None:
         """Start a table that has never been written, without rows."""
