@@ -12,6 +12,7 @@ from tests.task_sizes import MOST_ROWS, ROWS_PER_TASK, other_process, run_loggin
 JOBS = [
     "build_cases_deaths",
     "export_cases_extract",
+    "full_refresh",
 ]
 
 
