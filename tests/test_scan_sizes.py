@@ -13,6 +13,7 @@ JOBS = [
     "build_cases_deaths",
     "export_cases_extract",
     "full_refresh",
+    "map_frames_cases",
 ]
 
 
