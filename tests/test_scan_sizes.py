@@ -15,6 +15,7 @@ JOBS = [
     "full_refresh",
     "map_frames_cases",
     "warehouse_yearly_report",
+    "load_warehouse",
 ]
 
 
