@@ -27,29 +27,29 @@ from panelspark.sources.feeds import CASE_MEASURES, POLICY_INDEXES
 
 COUNTRY_DAY = ["country_code", "date_reported"]
 
-# Spark SQL over the warehouse's tables, by their names: each region's figures for each year. Every daily table is
-# reduced on its own, so a day counts whether or not the other tables have it.
+# Spark SQL over the warehouse's tables, by their names: each region's figures for each year. The daily tables are
+# stacked, so a day counts whether or not the other tables have it, and a task need not hold and sort the sums of each.
 YEARLY_REPORT = """
-WITH reported AS (
-    SELECT country_code, year(date_reported) AS year, sum(new_cases) AS cases, sum(new_deaths) AS deaths
-    FROM cases_deaths
-    GROUP BY ALL
-),
-given AS (
-    SELECT country_code, year(date) AS year, sum(new_vaccine_doses_administered) AS doses
-    FROM vaccinations
-    GROUP BY ALL
+WITH days (country_code, date, cases, deaths, doses, stringency) AS (
+    SELECT country_code, date_reported, new_cases, new_deaths, NULL, NULL FROM cases_deaths
+    UNION ALL
+    SELECT country_code, date, NULL, NULL, new_vaccine_doses_administered, NULL FROM vaccinations
+    UNION ALL
+    SELECT countrycode, date, NULL, NULL, NULL, stringencyindex_average FROM government_measures
 ),
-policy AS (
+years AS (
     SELECT
-        countrycode AS country_code,
+        country_code,
         year(date) AS year,
-        sum(stringencyindex_average) AS stringency,
-        count(stringencyindex_average) AS policy_days
-    FROM government_measures
+        sum(cases) AS cases,
+        sum(deaths) AS deaths,
+        sum(doses) AS doses,
+        sum(stringency) AS stringency,
+        count(stringency) AS policy_days
+    FROM days
     GROUP BY ALL
 )
-SELECT
+SELECT /*+ SHUFFLE_HASH(regions) */
     region,
     year,
     count(*) AS countries,
@@ -57,10 +57,8 @@ SELECT
     sum(deaths) AS deaths,
     sum(doses) AS doses,
     try_divide(sum(stringency), sum(policy_days)) AS mean_stringency
-FROM reported
-FULL JOIN given USING (country_code, year)
-FULL JOIN policy USING (country_code, year)
-JOIN (SELECT alpha_3 AS country_code, region FROM location) USING (country_code)
+FROM years
+JOIN (SELECT alpha_3 AS country_code, region FROM location) AS regions USING (country_code)
 GROUP BY ALL
 """
 

@@ -99,6 +99,12 @@ def test_the_wide_table_shuffles_the_days_of_each_feed_once(spark, small_dir):
     assert len(daily) == 3
 
 
+def test_the_yearly_report_sums_all_daily_tables_in_one_shuffle_and_sorts_nothing(spark, awkward_dir):
+    report = all_jobs()["warehouse_yearly_report"](spark, awkward_dir)
+    assert sum("country_code#" in columns and "sum#" in columns for columns in shuffles(report)) == 1
+    assert "Sort" not in plan_of(report)
+
+
 def test_the_deaths_map_does_not_build_its_fact_again_for_the_padding(spark, small_dir):
     assert "Window" not in plan_of(all_jobs()["map_frames_deaths"](spark, small_dir))
 
