@@ -43,7 +43,7 @@ def reproduction_numbers(cases: DataFrame, weights: dict[int, float] | None = No
     """
     weights = weights or serial_interval()
     count = F.col("spread_cases")
-    days = fill_days(spread_backlogs(cases).select(*COUNTRY_DAY, count), CASE_SERIES)
+    days = fill_days(spread_backlogs(cases, to_fill=True).select(*COUNTRY_DAY, count), CASE_SERIES)
     around = CASE_SERIES.in_order.rowsBetween(-WEEK, WEEK)
     usual = F.try_divide(F.sum(count).over(around) - count, F.count(count).over(around) - 1)
     lags = {f"back_{back}": F.lag(count, back).over(CASE_SERIES.in_order) for back in weights}

@@ -56,6 +56,14 @@ class Series:
         """`gather`, leaving out the rows that do not say which series they belong to."""
         return self.gather(df.where(self.is_identified))
 
+    def gather_to_fill(self, df: DataFrame, start: Column | None = None, end: Column | None = None) -> DataFrame:
+        """`gather_identified` into enough tasks for the rows that `fill_days` will make, however few are reported."""
+        identified = df.where(self.is_identified)
+        days = F.datediff(F.max(self.date) if end is None else end, F.min(self.date) if start is None else start) + 1
+        sizes = identified.groupBy(*self.keys).agg(*named(_rows=F.count("*"), _days=days))
+        rows, longest = sizes.agg(total(F.greatest("_rows", "_days")), F.max("_rows")).first()
+        return self.gather_counted(identified, rows, longest or 0)
+
     def without_floods(self, df: DataFrame, max_rows: int = MAX_SERIES_ROWS) -> DataFrame:
         """The table, made safe to shuffle by series: those with more than `max_rows` rows lose their copies first."""
         flooded = in_hot_group(df, self.keys, max_rows)

@@ -71,9 +71,13 @@ def daily_cases(cases: DataFrame) -> DataFrame:
     return _without_negatives(CASE_SERIES.drop_copies(cases), CASE_MEASURES)
 
 
-def coded_daily_cases(cases: DataFrame) -> DataFrame:
-    """The rows of `daily_cases` that have a code, gathered into one series per code."""
-    return _without_negatives(CASE_SERIES.gather_identified(cases), CASE_MEASURES)
+def coded_daily_cases(cases: DataFrame, to_fill: bool = False) -> DataFrame:
+    """The rows of `daily_cases` that have a code, gathered into one series per code.
+
+    `to_fill` leaves room in each task for the days without a report, for a caller that goes on to `fill_days`.
+    """
+    gather = CASE_SERIES.gather_to_fill if to_fill else CASE_SERIES.gather_identified
+    return _without_negatives(gather(cases), CASE_MEASURES)
 
 
 def case_fact(cases: DataFrame, location: DataFrame, population: DataFrame) -> DataFrame:

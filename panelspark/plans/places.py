@@ -32,8 +32,9 @@ def interpolated_totals(
 ) -> DataFrame:
     """Every place's three cumulative series on every day of the campaign, with their holes interpolated."""
     totals = [f"cumulative_{measure}" for measure in VACCINATION_MEASURES]
-    reports = PLACE_SERIES.gather_identified(vaccinations.select("location_key", "date", *totals))
-    return interpolate(fill_days(reports, PLACE_SERIES, F.lit(start), F.lit(end)), PLACE_SERIES, totals)
+    calendar = F.lit(start), F.lit(end)
+    reports = PLACE_SERIES.gather_to_fill(vaccinations.select("location_key", "date", *totals), *calendar)
+    return interpolate(fill_days(reports, PLACE_SERIES, *calendar), PLACE_SERIES, totals)
 
 
 def children_against_parent(vaccinations: DataFrame) -> DataFrame:

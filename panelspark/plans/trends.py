@@ -34,15 +34,16 @@ def weekly_means(cases: DataFrame) -> DataFrame:
 
 def growth_by_calendar_week(cases: DataFrame) -> DataFrame:
     """Weekly sums and growth over true calendar days, with a row for every day between a country's reports."""
-    days = fill_days(coded_daily_cases(cases).select("country_code", "date_reported", *_DAILY.values()), CASE_SERIES)
+    days = fill_days(coded_daily_cases(cases, to_fill=True).select(*COUNTRY_DAY, *_DAILY.values()), CASE_SERIES)
     return with_period_growth(days, CASE_SERIES, _DAILY).drop(*_DAILY.values())
 
 
-def spread_backlogs(cases: DataFrame, min_daily_cases: int = 0) -> DataFrame:
+def spread_backlogs(cases: DataFrame, min_daily_cases: int = 0, to_fill: bool = False) -> DataFrame:
     """Daily cases, with every count that follows days of zeros shared evenly among them in `spread_cases`.
 
     Shares are whole, and the last days get one more each until the total is the same. A stretch with some cases, but
     fewer than `min_daily_cases` a day, is taken for true zeros: it stays as reported and is marked `below_floor`.
+    For `to_fill`, see `coded_daily_cases`.
     """
     count, window = F.col("new_cases"), CASE_SERIES.in_order
     follows_a_report = F.datediff("date_reported", F.lag("date_reported").over(window)) == 1
@@ -50,7 +51,7 @@ def spread_backlogs(cases: DataFrame, min_daily_cases: int = 0) -> DataFrame:
     stretch = Window.partitionBy("country_code", "run")
     days, backlog = F.col("days"), F.col("backlog")
     last_known = F.max(F.when(count.isNotNull(), F.col("date_reported"))).over(stretch)
-    stretches = with_run_number(coded_daily_cases(cases), CASE_SERIES, ~follows_a_zero).withColumns(
+    stretches = with_run_number(coded_daily_cases(cases, to_fill), CASE_SERIES, ~follows_a_zero).withColumns(
         {"days": F.count(count).over(stretch), "backlog": F.sum(count).over(stretch), "last_day": last_known}
     )
     below_floor = ((backlog > 0) & (days > 1) & (backlog < days * min_daily_cases)).eqNullSafe(True)

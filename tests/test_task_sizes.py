@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 from panelspark.cli import all_jobs
 from panelspark.operators.joins import key_set, with_group_aggregates
 from panelspark.operators.sizing import ROWS_PER_TASK_SETTING, group_sizes, reduce_groups
+from panelspark.sources.feeds import CASES, VACCINATIONS
 from tests.comparison import assert_same_rows, specified_rows
-from tests.task_sizes import MOST_ROWS, other_process, run_logged, write_feeds
+from tests.feeds import day, write_feed
+from tests.task_sizes import MOST_ROWS, ROWS_PER_TASK, other_process, run_logged, write_feeds
 
 EXACT_JOBS = [
     "stream_growth_alerts",
@@ -51,6 +53,18 @@ def lopsided(spark):
     spark.conf.unset(ROWS_PER_TASK_SETTING)
 
 
+@pytest.fixture
+def weekly_dir(spark, tmp_path):
+    """Feeds that are made up for the test. Their weekly reports fit one task, but the days between them do not."""
+    reports = [(f"C{number}", day(7 * week), number + 20 * week) for number in range(40) for week in range(45)]
+    write_feed(tmp_path, CASES, (dict(zip(["country_code", "date_reported", "new_cases"], row)) for row in reports))
+    columns = ["location_key", "date", "cumulative_vaccine_doses_administered"]
+    write_feed(tmp_path, VACCINATIONS, (dict(zip(columns, row)) for row in reports))
+    spark.conf.set(ROWS_PER_TASK_SETTING, str(ROWS_PER_TASK))
+    yield str(tmp_path)
+    spark.conf.unset(ROWS_PER_TASK_SETTING)
+
+
 @pytest.mark.parametrize("name", EXACT_JOBS)
 def test_no_task_of_a_job_gets_much_more_than_its_share(process, crowded_dir, tmp_path, name):
     result, most_rows = process.submit(run_logged, all_jobs()[name], crowded_dir, tmp_path).result()
@@ -70,6 +84,23 @@ def test_deaths_averted_are_the_same_from_many_small_tasks(spark, process, crowd
     assert_same_rows(result, job(spark, crowded_dir))
 
 
+@pytest.mark.parametrize(
+    ("name", "key", "date"),
+    [
+        ("reproduction_number", "country_code", "date_reported"),
+        ("calendar_weekly_growth", "country_code", "date_reported"),
+        ("interpolate_vaccinations", "location_key", "date"),
+    ],
+)
+def test_a_tasks_share_includes_the_days_that_it_fills_in(spark, weekly_dir, name, key, date):
+    result = all_jobs()[name](spark, weekly_dir)
+
+    days = (F.datediff(F.max(date), F.min(date)) + 1).alias("days")
+    series = result.withColumn("task", F.spark_partition_id()).groupBy("task", key).agg(days)
+    assert max(dict(series.groupBy("task").sum("days").collect()).values()) <= MOST_ROWS
+    assert_same_rows(result, specified_rows(weekly_dir, name))
+
+
 def test_a_hot_group_takes_its_own_route_to_the_same_aggregate(lopsided):
     def sums(rows):
         return rows.groupBy("key").agg(F.sum("id").alias("ids"))
